@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from claimfold.functions.columns import stack_datasets
 from claimfold.functions.missing import fill_missing, sentinel_to_null
 from claimfold.functions.randomness import with_noise
-from claimfold.operators.indicators import OneHotEncoder, OneHotEncoding
+from claimfold.operators.indicators import OneHotEncoder
 from claimfold.operators.label_codes import LabelCoder
 from claimfold.operators.splits import key_folds
 from claimfold.operators.statistics import level_coverage
-from claimfold.operators.target_encoding import TargetEncoder, TargetEncoding
+from claimfold.operators.target_encoding import TargetEncoder
 from claimfold.plans.features import CROSS_NAMES, crossed
 from claimfold.plans.presets import DEPTHWISE_SMOOTHING, N_FOLDS, VEHICLE_CATEGORIES, VEHICLE_MODEL
 from claimfold.schema import CATEGORIES, DATASET, FEATURES, FOLD, KEY, SENTINEL
@@ -24,8 +24,8 @@ def cross_vocabulary(
 ) -> DataFrame:
     """Fit and save the codes of the crossed categories over both tables."""
     levels = level_coverage(*_crossed_tables(spark, data_dir), CROSS_NAMES)
-    codes = LabelCoder(CROSS_NAMES).fit_levels(levels)
-    codes.save(OutputFolder(spark, output_dir).path("cross_codes"))
+    fitted = LabelCoder(CROSS_NAMES).fit_levels(levels)
+    codes = OutputFolder(spark, output_dir).write_model("cross_codes", fitted)
     return codes.table.selectExpr(
         "feature", "level AS level_text", "level_code", "n_train", "n_test"
     )
@@ -45,9 +45,8 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the levels of the features that have three to six, and flag them on scoring policies."""
     train, test = policy_tables(spark, data_dir)
-    path = OutputFolder(spark, output_dir).path("one_hot")
-    OneHotEncoder(FEATURES).fit(fill_missing(spread(train), FEATURES)).save(path)
-    encoding = OneHotEncoding.load(spark, path)
+    fitted = OneHotEncoder(FEATURES).fit(fill_missing(spread(train), FEATURES))
+    encoding = OutputFolder(spark, output_dir).write_model("one_hot", fitted)
     entries = ", ".join(
         f"'{name}', array({', '.join(encoding.indicators_of(name))})" for name in encoding.levels
     )
@@ -67,9 +66,8 @@ def smoothed_target_encode(
 ) -> DataFrame:
     """Save the smoothed claim rates of all categories, and apply them to the scoring policies."""
     train, test = policy_tables(spark, data_dir)
-    path = OutputFolder(spark, output_dir).path("target_encoding")
-    _smoothed_encoder(*CATEGORIES).fit(train).save(path)
-    encoding = TargetEncoding.load(spark, path)
+    fitted = _smoothed_encoder(*CATEGORIES).fit(train)
+    encoding = OutputFolder(spark, output_dir).write_model("target_encoding", fitted)
     return encoding.transform(test).select(KEY, *encoding.output_columns)
 
 

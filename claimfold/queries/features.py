@@ -85,5 +85,5 @@ def drop_all_duplicates(
         table_shapes(rows, [], len(rows.columns)).withColumn("stage", F.lit(stage))
         for stage, rows in (("before", train), ("after", cleaned))
     )
-    outputs.write_report("reports/cleaning", before.unionByName(after))
+    outputs.write_report("cleaning", before.unionByName(after))
     return cleaned

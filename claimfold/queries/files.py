@@ -106,7 +106,7 @@ def run_log_append(
     rows = with_labels(predictions, tables.labelled_policies(spark, data_dir))
     mean_gini = GINI.mean_over(rows, [OUTER_SPLIT, INNER_SPLIT])
 
-    log = RunLog(spark, OutputFolder(spark, output_dir).path("run_log"))
+    log = RunLog(spark, OutputFolder(spark, output_dir).folder("run_log"))
     log.start_from(tables.read_table(spark, data_dir, "run_log"))
     log.append(run_name, presets.logged_parameters(presets.LEAFWISE), mean_gini)
     is_new = F.col("run_name").eqNullSafe(run_name).alias("is_new")

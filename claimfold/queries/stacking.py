@@ -39,8 +39,8 @@ def stack_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacker_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the blending regression, and report its coefficients and log loss."""
     rows = materialize(_labelled_inputs(spark, data_dir).dropna())
-    model = LogisticRegression(INPUTS).fit(rows)
-    model.save(OutputFolder(spark, output_dir).path("blender"))
+    fitted = LogisticRegression(INPUTS).fit(rows)
+    model = OutputFolder(spark, output_dir).write_model("blender", fitted)
     terms = dict(zip(["intercept", *MODELS], model.coefficients.get(0, [])))
     entries = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))
     coefficients = F.explode(entries.cast("map<string, double>")).alias("term", "coefficient")
@@ -71,7 +71,7 @@ def stack_saved_predictions(
     outputs = OutputFolder(spark, output_dir)
     n_policies = tables.scoring_policies(spark, data_dir).count()
     gaps = scored.selectExpr(f"{n_policies} n_policies", f"{n_policies} - count(*) n_lacking_input")
-    outputs.write_report("reports/coverage", gaps)
+    outputs.write_report("coverage", gaps)
     outputs.write_predictions("submission", scored.dropna())
     return scored.dropna()
 

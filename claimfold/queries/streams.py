@@ -20,7 +20,7 @@ from claimfold.streaming.replay import replay
 
 def labelled_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's newly labelled and corrected policies into the labelled table."""
-    feed, path = _feed(spark, data_dir), OutputFolder(spark, output_dir).path("merged")
+    feed, path = _feed(spark, data_dir), OutputFolder(spark, output_dir).folder("merged")
     merged = LabelledPolicies(spark, path)
     merged.start_from(tables.labelled_policies(spark, data_dir), feed)
     replay(feed, merged.following, path)
@@ -32,7 +32,7 @@ def stream_score_policies(
 ) -> DataFrame:
     """Score arriving policy versions with the saved models, keeping each policy's newest."""
     model = BoostedTrees.from_nodes(tables.tree_nodes(spark, data_dir), SENTINEL)
-    path = OutputFolder(spark, output_dir).path("scores")
+    path = OutputFolder(spark, output_dir).folder("scores")
     scores = PolicyScores(spark, path, model.transform)
     replay(_feed(spark, data_dir), scores.following, path)
     return scores.read().select(KEY, "delivery_id", PROBABILITY)
@@ -42,7 +42,7 @@ def stream_target_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the smoothed claim rate of every level current as labels and corrections arrive."""
-    path = OutputFolder(spark, output_dir).path("encoding")
+    path = OutputFolder(spark, output_dir).folder("encoding")
     encoding = LiveTargetEncoding(spark, path, CATEGORIES, DEPTHWISE_SMOOTHING)
     replay(_feed(spark, data_dir), encoding.following, path)
     return encoding.read().selectExpr(
@@ -59,7 +59,7 @@ def stream_unseen_levels(
         _feed(spark, data_dir),
         lambda feed: monitors.daily_unseen_levels(feed, known, CATEGORIES),
         ["sent_day", "feature", "level_code"],
-        OutputFolder(spark, output_dir).path("unseen_levels"),
+        OutputFolder(spark, output_dir).folder("unseen_levels"),
     )
 
 
@@ -71,7 +71,7 @@ def stream_fold_average(
         tables.read_table(spark, data_dir, "test_scores"),
         lambda scores: monitors.running_fold_average(claim_predictions(scores), N_STACKING_FOLDS),
         [MODEL_NAME, KEY],
-        OutputFolder(spark, output_dir).path("fold_average"),
+        OutputFolder(spark, output_dir).folder("fold_average"),
     )
 
 
@@ -84,7 +84,7 @@ def stream_daily_log_loss(
         tables.read_table(spark, data_dir, "holdout_scores"),
         lambda predictions: monitors.daily_calibration(predictions, train),
         [MODEL_NAME, "scored_day"],
-        OutputFolder(spark, output_dir).path("daily_log_loss"),
+        OutputFolder(spark, output_dir).folder("daily_log_loss"),
     )
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import quoted
-from claimfold.storage import child, committed_children, mark_committed
+from claimfold.storage import child, current_versions, new_version
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -20,6 +21,12 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
 
 
+class _Batch(NamedTuple):
+    number: int
+    kind: str
+    path: str
+
+
 class KeyedTable:
     """A table with one row per key that numbered batches update.
 
@@ -38,7 +45,7 @@ class KeyedTable:
 
     def has_batch(self, batch_no: int) -> bool:
         """Tell whether this batch has been applied."""
-        return any(_batch_of(folder) == batch_no for folder in self._folders())
+        return any(batch.number == batch_no for batch in self._batches())
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """Return the table, or None if nothing is stored.
@@ -47,8 +54,8 @@ class KeyedTable:
         another frame, ahead of any shuffle of the stored rows.
         """
         parts = []
-        for folder in self._live_folders(before):
-            rows = self._spark.read.parquet(child(self._path, folder))
+        for path in self._live_folders(before):
+            rows = self._spark.read.parquet(path)
             parts.append(rows if among is None else rows.join(among, self.keys, "left_semi"))
         return self._merged(parts) if parts else None
 
@@ -79,24 +86,21 @@ class KeyedTable:
         latest = newest_per_key(changed, self.keys, ["_order"]).drop("_order")
         return snapshot.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(latest)
 
-    def _folders(self) -> list[str]:
-        return committed_children(self._spark, self._path)
+    def _batches(self) -> list[_Batch]:
+        stored = current_versions(self._spark, self._path)
+        parts = ((*name.split("-"), path) for name, path in stored.items())
+        return [_Batch(int(number), kind, path) for number, kind, path in parts]
 
     def _live_folders(self, before: int | None) -> list[str]:
         """Return the last snapshot and the changes after it."""
         live = []
-        for folder in self._folders():
-            if before is None or _batch_of(folder) < before:
-                live = [folder] if folder.endswith(_SNAPSHOT) else [*live, folder]
+        for batch in self._batches():
+            if before is None or batch.number < before:
+                live = [batch.path] if batch.kind == _SNAPSHOT else [*live, batch.path]
         return live
 
     def _write(self, rows: DataFrame, batch_no: int, kind: str) -> None:
-        if any(_batch_of(folder) > batch_no for folder in self._folders()):
+        if any(batch.number > batch_no for batch in self._batches()):
             raise ValueError(f"Batch {batch_no} comes after a batch with a higher number.")
-        folder = child(self._path, f"{batch_no:012d}-{kind}")
-        rows.write.mode("overwrite").parquet(folder)
-        mark_committed(self._spark, folder)
-
-
-def _batch_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+        with new_version(self._spark, child(self._path, f"{batch_no:012d}-{kind}")) as path:
+            rows.write.parquet(path)

@@ -1,14 +1,16 @@
-"""A job's output folder: tables, prediction files and reports, each under its own name."""
+"""A job's output folder: tables, prediction files, models and reports, each under its name."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfold.functions.numbers import fixed_decimals
 from claimfold.operators.predictions import MODEL_NAME
 from claimfold.schema import KEY, LABEL, PROBABILITY
-from claimfold.storage import child, scratch_folder
+from claimfold.storage import child, current_version, new_version, scratch_folder
 
 # Stacking files carry this many decimals.
 STACKING_DECIMALS = 6
@@ -19,29 +21,39 @@ logger = logging.getLogger(__name__)
 
 
 class OutputFolder:
-    """Writes named results below one folder.
+    """Writes named results below one folder, or below a new one in the shared folder.
 
-    Writing a name again replaces that result, so a rerun leaves no row twice; nothing else in
-    the folder is touched. Without a path, a new folder below the shared folder is used.
+    Writing a name again replaces that result as a whole once the new version is complete, so a
+    rerun leaves no row twice and a failed rerun leaves the earlier result in force.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self._spark = spark
         self.root = path or scratch_folder(spark, "output")
 
-    def path(self, name: str) -> str:
-        """Return where the result called ``name`` is kept."""
+    def folder(self, name: str) -> str:
+        """Return the folder that belongs to ``name``."""
         return child(self.root, name)
 
+    def current(self, name: str) -> str:
+        """Return the path of the files that now make up the result called ``name``."""
+        path = current_version(self._spark, self.folder(name))
+        if path is None:
+            raise FileNotFoundError(f"{self.folder(name)} holds no finished result.")
+        return path
+
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return the written copy."""
-        _replacing(frame).parquet(self.path(name))
-        return self._spark.read.schema(frame.schema).parquet(self.path(name))
+        return self._spark.read.schema(frame.schema).parquet(self._write(name, frame.write.parquet))
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Write CSV files with a header, at full precision, and return the written copy."""
-        _replacing(frame).csv(self.path(name), header=True)
-        return self._spark.read.csv(self.path(name), frame.schema, header=True, mode="FAILFAST")
+        path = self._write(name, frame.write.option("header", True).csv)
+        return self._spark.read.csv(path, frame.schema, header=True, mode="FAILFAST")
+
+    def write_model[M: Model](self, name: str, model: M) -> M:
+        """Save a fitted encoder or learner and return the saved copy."""
+        return type(model).load(self._spark, self._write(name, model.save))
 
     def write_predictions(
         self, name: str, frame: DataFrame, value: str = PROBABILITY, decimals: int | None = None
@@ -55,7 +67,7 @@ class OutputFolder:
         """Write one folder of ``id,target`` files for each ``model_name``, in a single job."""
         folders = frame.withColumn(_MODEL_FOLDER, F.url_encode(MODEL_NAME))
         table = prediction_table(folders, PROBABILITY, decimals, _MODEL_FOLDER)
-        _replacing(table).partitionBy(_MODEL_FOLDER).csv(self.path(name), header=True)
+        self._write(name, table.write.partitionBy(_MODEL_FOLDER).option("header", True).csv)
 
     def read_model_predictions(self, name: str) -> DataFrame:
         """Read what :meth:`write_model_predictions` wrote as ``(model_name, id, target)``."""
@@ -66,16 +78,22 @@ class OutputFolder:
         return self._read_model_folders(name, "csv_line string", separator="\t")
 
     def write_report(self, name: str, report: DataFrame) -> None:
-        """Write a summary of a few rows as JSON lines, and log it."""
-        path = self.path(name)
-        _replacing(report.repartition(1)).json(path, ignoreNullFields=False)
+        """Write a summary of a few rows as JSON lines below ``reports``, and log it."""
+        writer = report.repartition(1).write.option("ignoreNullFields", False)
+        path = self._write(f"reports/{name}", writer.json)
         if logger.isEnabledFor(logging.INFO):
             for line in self._spark.read.text(path).toLocalIterator():
                 logger.info("%s: %s", name, line.value)
 
+    def _write(self, name: str, write: Callable[[str], None]) -> str:
+        with new_version(self._spark, self.folder(name)) as path:
+            write(path)
+        logger.info("Wrote %s", path)
+        return path
+
     def _read_model_folders(self, name: str, schema: str, separator: str) -> DataFrame:
         reader = self._spark.read.schema(f"{schema}, {_MODEL_FOLDER} string")
-        rows = reader.csv(self.path(name), sep=separator, header=True, mode="FAILFAST")
+        rows = reader.csv(self.current(name), sep=separator, header=True, mode="FAILFAST")
         # Spark reads the folder of an empty name as null.
         model = F.url_decode(F.coalesce(_MODEL_FOLDER, F.lit("")))
         return rows.select(model.alias(MODEL_NAME), "*").drop(_MODEL_FOLDER)
@@ -87,7 +105,3 @@ def prediction_table(
     """Pair each ``id`` with its prediction as ``target``, as text if ``decimals`` is given."""
     target = F.col(value) if decimals is None else fixed_decimals(F.col(value), decimals)
     return frame.select(KEY, target.alias(LABEL), *keep)
-
-
-def _replacing(frame: DataFrame) -> DataFrameWriter:
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

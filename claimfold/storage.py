@@ -1,12 +1,18 @@
-"""The cluster's shared folder: checkpoints, scratch space and commit markers.
+"""The cluster's shared folder, checkpoints, and results that are replaced without deleting.
 
 Everything that must outlive an executor goes below ``spark.checkpoint.dir``. Paths are handled
 by Hadoop's file system layer, so they may name HDFS or an object store.
+
+A stored result is a folder of versions ``v000001``, ``v000002`` and so on. The last version with
+a commit marker is the result. A write that fails halfway therefore changes nothing, and a job may
+replace the very table that it reads. Superseded versions are left to the storage's retention.
 """
 
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMMIT_MARKER = "_COMMITTED"
 DESCRIPTION_FILE = "description.json"
 
+_VERSION_DIGITS = 6
+_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make Spark checkpoint into it.
@@ -47,16 +56,26 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
-    """Record that ``folder`` is completely written. Readers skip folders without the mark."""
-    write_bytes(spark, child(folder, COMMIT_MARKER), b"")
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield an unused path for the next version of a result, and commit it unless that fails."""
+    numbers = [int(path.getName()[1:]) for path in _matching(spark, folder, _ANY_VERSION)]
+    path = child(folder, f"v{max(numbers, default=0) + 1:0{_VERSION_DIGITS}d}")
+    yield path
+    write_bytes(spark, child(path, COMMIT_MARKER), b"")
+
 
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Return the path of a result's last committed version, or None if it has none."""
+    markers = _matching(spark, folder, _ANY_VERSION, COMMIT_MARKER)
+    return max((child(folder, marker.getParent().getName()) for marker in markers), default=None)
 
-def committed_children(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names of the completely written folders directly below ``folder``."""
-    file_system, pattern = _resolve(spark, child(folder, "*", COMMIT_MARKER))
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+def current_versions(spark: SparkSession, parent: str) -> dict[str, str]:
+    """Return :func:`current_version` for each committed result in ``parent``, sorted by name."""
+    versions = [path.getParent() for path in _matching(spark, parent, "*", "v*", COMMIT_MARKER)]
+    names = sorted((path.getParent().getName(), path.getName()) for path in versions)
+    return {name: child(parent, name, version) for name, version in names}
 
 
 def write_description(spark: SparkSession, folder: str, description: dict) -> None:
@@ -75,15 +94,20 @@ def read_description(spark: SparkSession, folder: str) -> dict:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file."""
+    """Write one small file, which must not exist yet."""
     file_system, target = _resolve(spark, path)
-    stream = file_system.create(target)
+    stream = file_system.create(target, False)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
+def _matching(spark: SparkSession, folder: str, *patterns: str) -> list:
+    file_system, pattern = _resolve(spark, child(folder, *patterns))
+    return [status.getPath() for status in file_system.globStatus(pattern) or []]
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimfold.storage import child, committed_children, mark_committed
+from claimfold.storage import child
 
 
 def replay(
@@ -16,15 +16,11 @@ def replay(
 
     ``job`` turns the stream into a writer with a checkpoint. It is started for each batch and
     stops when it has caught up, as it would under a scheduler, so each start resumes the last.
-    A backfill that was interrupted goes on where it was when it is run again with the same path.
+    A backfill that is run again delivers its rows again; this package's jobs count them once.
     """
-    spark, landing = history.sparkSession, child(path, "landing")
-    delivered = committed_children(spark, landing)
+    landing = child(path, "landing")
     batch_of_row = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), n_batches)
     for batch_no in range(n_batches):
-        name = f"{batch_no}-of-{n_batches}"
-        if name not in delivered:
-            history.where(batch_of_row == batch_no).write.parquet(child(landing, name), "overwrite")
-            mark_committed(spark, child(landing, name))
-        stream = spark.readStream.schema(history.schema).parquet(child(landing, "*"))
+        history.where(batch_of_row == batch_no).write.parquet(landing, mode="append")
+        stream = history.sparkSession.readStream.schema(history.schema).parquet(landing)
         job(stream).trigger(availableNow=True).start().awaitTermination()
