@@ -4,6 +4,7 @@ Wide projections are written as SQL text throughout the library: one call into t
 expression builds a plan many times faster than one call per operator.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,18 @@ def quoted(name: str) -> str:
 
 def double_literal(value: float | None) -> str:
     """Return SQL for exactly this double. A bare ``0.1`` would be read as a decimal."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+    if value is None:
+        return "double(NULL)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def literal(value: str | int | float | None) -> str:
+    """Return SQL for a collected value. Text is given as its bytes, so nothing needs escaping."""
+    if isinstance(value, str):
+        return f"string(X'{value.encode().hex()}')"
+    if isinstance(value, float):
+        return double_literal(value)
+    return "NULL" if value is None else str(value)
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], needed_by: str) -> None:
@@ -87,7 +99,7 @@ def as_array(columns: Iterable[str], element_type: str = "double") -> Column:
 
 def entry_at(values: Sequence, position: Column) -> Column:
     """Return the entry of a short constant list at a zero-based position."""
-    return F.get(F.lit(list(values)), position)
+    return F.get(F.expr(f"array({', '.join(map(literal, values))})"), position)
 
 
 def value_for(values: Mapping[int, float | None], key: str) -> Column:
@@ -104,9 +116,24 @@ def melt(
     value_type: str = "double",
 ) -> DataFrame:
     """Turn columns into rows ``(*keep, feature, value)``, so one aggregate serves them all."""
-    cells = [f"CAST({quoted(name)} AS {value_type}) AS {quoted(name)}" for name in columns]
-    typed = frame.selectExpr(*map(quoted, keep), *cells)
-    return typed.unpivot([quoted(name) for name in keep], None, "feature", value)
+    return name_features(melt_numbered(frame, columns, keep, value, value_type), columns)
+
+
+def melt_numbered(
+    frame: DataFrame,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    value: str = "value",
+    value_type: str = "double",
+) -> DataFrame:
+    """Do :func:`melt` with the column's position as ``feature``, which is faster to group by."""
+    cells = F.posexplode_outer(as_array(columns, value_type)).alias("feature", value)
+    return frame.select(*map(quoted, keep), cells)
+
+
+def name_features(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the positions that :func:`melt_numbered` gave by the columns' names."""
+    return frame.withColumn("feature", entry_at(columns, F.col("feature")))
 
 
 def stack_datasets(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ _FRACTION_BITS = 52
 
 def random_order(key: str, *seeds: int | str | Column) -> Column:
     """Return a 64-bit number that orders rows at random. Distinct integer keys never collide."""
-    return F.xxhash64(*map(F.lit, seeds), key)
+    constants = [F.lit(seed) for seed in seeds if not isinstance(seed, Column)]
+    per_row = [seed for seed in seeds if isinstance(seed, Column)]
+    return F.xxhash64(F.xxhash64(F.lit(0), *constants), *per_row, key)
 
 
 def uniform(key: str, *seeds: int | str | Column) -> Column:

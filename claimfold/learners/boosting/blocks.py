@@ -5,6 +5,7 @@ one place where the library uses an RDD: it spares each scan query planning and
 of rows to arrays. Tasks keep no state, so a lost block is simply computed again.
 """
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -113,19 +114,21 @@ class LeafOverlaps(NamedTuple):
     trees: Sequence[Tree]
 
     def answer(self, view: BlockView) -> np.ndarray:
-        """Return one block's share of the square matrix over all the trees' leaves."""
+        """Return one block's share: per tree, the flat matrix of its leaves by earlier leaves."""
         _, hessians = view.derivatives()
-        starts = np.cumsum([0, *(len(leaf_values(tree)) for tree in self.trees)])
-        leaves = np.stack([view.router.leaf_numbers(tree) for tree in self.trees]).astype(np.intp)
-        overlaps = np.zeros((starts[-1], starts[-1]))
+        sizes = [len(leaf_values(tree)) for tree in self.trees]
+        width = max(sizes)
+        leaves = [view.router.leaf_numbers(tree) for tree in self.trees]
+        matrices = []
         for later in range(1, len(self.trees)):
             weights = hessians * view.mask(self.bags[later])
-            rows = overlaps[starts[later] : starts[later + 1]]
-            for earlier in range(later):
-                part = rows[:, starts[earlier] : starts[earlier + 1]]
-                cells = leaves[later] * part.shape[1] + leaves[earlier]
-                part[:] = np.bincount(cells, weights, part.size).reshape(part.shape)
-        return overlaps
+            starts, n_cells = leaves[later].astype(np.intp) * width, sizes[later] * width
+            parts = [
+                np.bincount(starts + earlier, weights, n_cells).reshape(-1, width)[:, :size]
+                for earlier, size in zip(leaves[:later], sizes)
+            ]
+            matrices.append(np.hstack(parts).ravel())
+        return np.concatenate(matrices)
 
 
 Request = NodeHistograms | LeafOverlaps
@@ -170,6 +173,7 @@ class BlockScanner:
         work = [(key, request, self._lacking(key, trees[key])) for key, request in requests.items()]
 
         def answer(partition: int, blocks: Iterable[Block]) -> Iterable:
+            _spare_loaded_modules()
             sums = {}
             for block in blocks:
                 for number, (key, request, lacking) in enumerate(work):
@@ -239,6 +243,12 @@ def _view(block: Block, key: ModelKey, layouts: Layouts, trees: Sequence[Tree])
     return BlockView(block, key, layouts[key.fold, key.settings.max_bins], trees)
 
 
+@cache
+def _spare_loaded_modules() -> None:
+    """Keep the garbage collection that follows every task from walking all imported modules."""
+    gc.freeze()
+
+
 def _cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -14,8 +14,9 @@ from claimfold.functions.columns import double_literal
 from claimfold.functions.probability import class_weight, sigmoid
 from claimfold.learners.binning import FEATURE_VECTOR
 from claimfold.learners.boosting.blocks import ModelKey
-from claimfold.learners.boosting.growth import Choice, Draft
-from claimfold.learners.boosting.settings import GAIN_DECIMALS, BoostingSettings
+from claimfold.learners.boosting.growth import Draft, DraftNode
+from claimfold.learners.boosting.histograms import Choice
+from claimfold.learners.boosting.settings import GAIN_DECIMALS, BoostingSettings, Totals
 from claimfold.learners.boosting.trees import Branch, Path, Split, Tree
 from claimfold.operators.running import running_sums
 from claimfold.schema import FOLD, LABEL
@@ -74,19 +75,19 @@ def _grow_tree(rows: DataFrame, draft: Draft, settings: BoostingSettings) -> Tre
         (weight * probability * (1 - probability)).alias("h"),
         F.lit(1.0).alias("n"),
     )
-    draft.totals[()] = np.array(rows.agg(*map(F.sum, _SUMS)).first())
-    while paths := draft.open_nodes():
-        choices = _best_splits(rows, {path: draft.totals[path] for path in paths}, settings)
-        for number, path in enumerate(paths):
-            draft.record(path, draft.totals[path], choices.get(number))
-    return draft.settle(iter(draft.leaf_totals())).tree
+    draft.root.totals = Totals(*rows.agg(*map(F.sum, _SUMS)).first())
+    while nodes := draft.open_nodes():
+        choices = _best_splits(rows, nodes, settings)
+        for number, node in enumerate(nodes):
+            draft.record(node, node.totals, choices.get(number))
+    return draft.settle(draft.leaf_totals()).tree
 
 
 def _best_splits(
-    rows: DataFrame, nodes: Mapping[Path, np.ndarray], settings: BoostingSettings
+    rows: DataFrame, nodes: Sequence[DraftNode], settings: BoostingSettings
 ) -> dict[int, Choice]:
     """Return the best allowed split of each node, by the node's position in ``nodes``."""
-    cases = " ".join(f"WHEN {_reaches(path)} THEN {number}" for number, path in enumerate(nodes))
+    cases = " ".join(f"WHEN {_reaches(node.path)} THEN {no}" for no, node in enumerate(nodes))
     by_value = (
         rows.selectExpr(f"CASE {cases} END AS node", "*")
         .where("node IS NOT NULL")
@@ -97,7 +98,7 @@ def _best_splits(
     )
     wholes = [
         f"array({', '.join(map(double_literal, sums))})[node] AS {name}_whole"
-        for name, sums in zip(_SUMS, zip(*nodes.values()))
+        for name, sums in zip(_SUMS, zip(*(node.totals for node in nodes)))
     ]
     lefts = [f"{s}_so_far + IF(missing_left, {s}_whole - {s}_total, 0) AS {s}_left" for s in _SUMS]
     scores = [_score(side, settings) for side in ("left", "right", "whole")]
@@ -118,7 +119,7 @@ def _best_splits(
         node: Choice(
             Split(found.feature, float(np.nextafter(found.value, np.inf)), found.missing_left),
             found.gain,
-            np.array(found.sums),
+            Totals(*found.sums),
         )
         for node, found in best.collect()
     }

@@ -10,27 +10,34 @@ tree that has lost too much of its gain ends the wave, and its round is drafted
 import heapq
 from collections import defaultdict
 from collections.abc import Generator, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
 
 from claimfold.learners.boosting.blocks import LeafOverlaps, ModelKey, Node, NodeHistograms, Request
-from claimfold.learners.boosting.histograms import Candidates
-from claimfold.learners.boosting.settings import GAIN_DECIMALS
-from claimfold.learners.boosting.trees import Branch, Path, Split, Tree
+from claimfold.learners.boosting.histograms import Candidates, Choice
+from claimfold.learners.boosting.settings import GAIN_DECIMALS, Totals
+from claimfold.learners.boosting.trees import Branch, Path, Tree
 
 # The share of its drafted gain that a tree must still have when it is settled.
 _MIN_RETAINED_GAIN = 0.6
+_NODES_RATED_AT_ONCE = 16
 
 Steps = Generator[Request, np.ndarray, None]
 
 
-class Choice(NamedTuple):
-    """The best split of a node, with the sums of the rows that it sends left."""
+@dataclass(eq=False, slots=True)
+class DraftNode:
+    """A node of a tree in the making. It is open until its best split has been looked for."""
 
-    split: Split
-    gain: float
-    left: np.ndarray
+    path: Path = ()
+    totals: Totals | None = None
+    is_open: bool = True
+    is_smaller_sibling: bool = True
+    choice: Choice | None = None
+    children: Sequence["DraftNode"] = ()
 
 
 class Settled(NamedTuple):
@@ -38,7 +45,7 @@ class Settled(NamedTuple):
 
     tree: Tree
     gain: float
-    totals: np.ndarray
+    totals: Totals
     values: list[float]
 
 
@@ -52,59 +59,68 @@ class Draft:
         self.bag = 2 * int(np.random.default_rng([*stream, 0, bag_no]).integers(2**63)) + 1
         order = np.random.default_rng([*stream, 1, round_no]).permutation(n_features)
         self.sees_feature = order < max(1, round(settings.column_share * n_features))
-        self.totals: dict[Path, np.ndarray] = {}
-        self._choices: dict[Path, Choice | None] = {}
-        self._taken: set[Path] = set()
-
-    def record(self, path: Path, totals: np.ndarray, choice: Choice | None) -> None:
-        """Note a node's sums and its best split."""
-        self.totals[path] = totals
-        if choice is None or not self._settings.is_worth_splitting(choice.gain):
-            self._choices[path] = None
+        self.root = DraftNode()
+        self._taken: set[DraftNode] = set()
+
+    def record(self, node: DraftNode, totals: Totals, choice: Choice | None) -> None:
+        """Close a node with its sums and its best split."""
+        settings = self._settings
+        node.totals, node.is_open = totals, False
+        if choice is None or not settings.is_worth_splitting(choice.gain):
             return
-        self._choices[path] = choice
-        left, right = self._children(path)
-        self.totals[left], self.totals[right] = choice.left, totals - choice.left
+        may_deepen = len(node.path) + 1 != settings.max_depth
+        is_left_smaller = 2 * choice.left.n_rows <= totals.n_rows
+        node.choice = choice
+        node.children = [
+            DraftNode(
+                (*node.path, (choice.split, is_left)),
+                side,
+                is_open=may_deepen and settings.can_hold(side, n_leaves=2),
+                is_smaller_sibling=is_left == is_left_smaller,
+            )
+            for is_left, side in ((True, choice.left), (False, totals.minus(choice.left)))
+        ]
 
-    def open_nodes(self) -> list[Path]:
+    def open_nodes(self) -> list[DraftNode]:
         """Grow best leaf first as far as splits are known, and return the nodes to examine next.
 
         A later split may displace one that is taken now. Once no node is open, the tree is the
         one that examining a single node at a time would have given.
         """
-        settings, self._taken = self._settings, set()
-        unexamined, queue, reached = [], [], [()]
-        while len(self._taken) + 1 != settings.max_leaves:
-            for path in reached:
-                if self._choices.get(path):
-                    heapq.heappush(queue, (-round(self._choices[path].gain, GAIN_DECIMALS), path))
-                elif path not in self._choices and self._may_split(path):
-                    unexamined.append(path)
+        self._taken = set()
+        still_open, queue, reached, arrival = [], [], [self.root], count()
+        while len(self._taken) + 1 != self._settings.max_leaves:
+            for node in reached:
+                if node.is_open:
+                    still_open.append(node)
+                elif node.choice:
+                    loss = -round(node.choice.gain * 10**GAIN_DECIMALS)
+                    heapq.heappush(queue, (loss, next(arrival), node))
             if not queue:
                 break
-            _, best = heapq.heappop(queue)
+            *_, best = heapq.heappop(queue)
             self._taken.add(best)
-            reached = self._children(best)
-        return unexamined
-
-    def leaf_totals(self, path: Path = ()) -> list[np.ndarray]:
-        """Return the sums of the leaves from left to right."""
-        if path not in self._taken:
-            return [self.totals[path]]
-        left, right = self._children(path)
-        return self.leaf_totals(left) + self.leaf_totals(right)
+            reached = best.children
+        return still_open
+
+    def leaf_totals(self, node: DraftNode | None = None) -> Iterator[Totals]:
+        """Yield the sums of the leaves from left to right."""
+        node = node or self.root
+        if node in self._taken:
+            for child in node.children:
+                yield from self.leaf_totals(child)
+        else:
+            yield node.totals
 
-    def settle(self, leaf_totals: Iterator[np.ndarray], path: Path = ()) -> Settled:
+    def settle(self, leaf_totals: Iterator[Totals], node: DraftNode | None = None) -> Settled:
         """Finish the tree from these sums, undoing the splits that they do not justify."""
-        settings = self._settings
-        if path in self._taken:
-            left, right = (self.settle(leaf_totals, child) for child in self._children(path))
-            totals, values = left.totals + right.totals, left.values + right.values
-            gain = float(
-                settings.score(left.totals) + settings.score(right.totals) - settings.score(totals)
-            )
+        settings, node = self._settings, node or self.root
+        if node in self._taken:
+            left, right = (self.settle(leaf_totals, child) for child in node.children)
+            totals, values = left.totals.plus(right.totals), left.values + right.values
+            gain = sum(map(settings.score, (left.totals, right.totals))) - settings.score(totals)
             if settings.is_worth_splitting(gain):
-                branch = Branch(self._choices[path].split, gain, left.tree, right.tree)
+                branch = Branch(node.choice.split, gain, left.tree, right.tree)
                 return Settled(branch, gain + left.gain + right.gain, totals, values)
             n_leaves = len(values)
         else:
@@ -112,16 +128,6 @@ class Draft:
         value = settings.leaf_value(totals)
         return Settled(value, 0.0, totals, [value] * n_leaves)
 
-    def _children(self, path: Path) -> tuple[Path, Path]:
-        split = self._choices[path].split
-        return (*path, (split, True)), (*path, (split, False))
-
-    def _may_split(self, path: Path) -> bool:
-        if not path:
-            return True
-        is_at_limit = len(path) == self._settings.max_depth
-        return not is_at_limit and self._settings.can_hold(self.totals[path], n_leaves=2)
-
 
 class Grower:
     """Grows one model. Its steps yield a request for a scan and resume with the answer."""
@@ -129,6 +135,7 @@ class Grower:
     def __init__(self, key: ModelKey, candidates: Candidates) -> None:
         self.trees: list[Tree] = []
         self._key = key
+        self._settings = key.settings
         self._candidates = candidates
         self._wave_size = 1
         # Without sampling, all the trees of a wave would be drafted alike.
@@ -148,53 +155,41 @@ class Grower:
             self._wave_size = min(max(size, self._wave_size // 2), self._max_wave)
 
     def _draft(self, drafts: Sequence[Draft]) -> Steps:
-        histograms: dict[Node, np.ndarray] = {}
-        while True:
-            waiting = defaultdict(list)
-            for draft in drafts:
-                for path in draft.open_nodes():
-                    waiting[draft.bag, path].append(draft)
-            if not waiting:
-                return
-            # Of two siblings only the smaller is counted; the other is what their parent has left.
-            sources = (_smaller_sibling(node, owners[0]) for node, owners in waiting.items())
-            counted = [node for node in dict.fromkeys(sources) if node not in histograms]
-            if counted:
-                histograms.update(zip(counted, (yield NodeHistograms(counted))))
-            for (bag, path), owners in waiting.items():
-                if (bag, path) not in histograms:
-                    parent, sibling = histograms[bag, path[:-1]], histograms[bag, _sibling(path)]
-                    histograms[bag, path] = parent - sibling
-                self._choose(path, histograms[bag, path], owners)
-
-    def _choose(self, path: Path, histogram: np.ndarray, drafts: Sequence[Draft]) -> None:
-        candidates = self._candidates
-        totals = candidates.totals(histogram)
-        gains, left = candidates.rate(histogram, self._key.settings)
-        tied_gains = gains.round(GAIN_DECIMALS)
-        for draft in drafts:
-            choice = None
-            if (seen := np.flatnonzero(draft.sees_feature[candidates.features])).size:
-                best = seen[tied_gains[seen].argmax()]
-                choice = Choice(candidates.splits[best], float(gains[best]), left[:, best].copy())
-            draft.record(path, totals, choice)
+        """Choose the splits of all drafts. Those that reach the same node share its histogram."""
+        candidates, histograms = self._candidates, {}
+        seen = {draft: np.flatnonzero(draft.sees_feature[candidates.features]) for draft in drafts}
+        while still_open := [(draft, node) for draft in drafts for node in draft.open_nodes()]:
+            owners, smaller = defaultdict(list), {}
+            for draft, node in still_open:
+                owners[draft.bag, node.path].append((draft, node))
+                path = node.path if node.is_smaller_sibling else _sibling(node.path)
+                smaller[draft.bag, path] = None
+            if uncounted := [name for name in smaller if name not in histograms]:
+                histograms.update(zip(uncounted, (yield NodeHistograms(uncounted))))
+            for names in batched(owners, _NODES_RATED_AT_ONCE):
+                rated = candidates.rate([_histogram(histograms, n) for n in names], self._settings)
+                for name, ratings in zip(names, rated):
+                    for draft, node in owners[name]:
+                        draft.record(node, ratings.totals, candidates.best(ratings, seen[draft]))
+            drafts = list(dict.fromkeys(draft for draft, _ in still_open))
 
     def _settle(self, drafts: Sequence[Draft]) -> Steps:
-        drafted = [draft.settle(iter(draft.leaf_totals())) for draft in drafts]
+        """Append the drafts' trees in order, up to the first that has gone stale."""
+        drafted = [draft.settle(draft.leaf_totals()) for draft in drafts]
         if len(drafts) == 1:
             self.trees.append(drafted[0].tree)
             return
         overlaps = yield LeafOverlaps([each.bag for each in drafts], [it.tree for it in drafted])
-        values, start = np.zeros(len(overlaps)), 0
+        values, start = [], 0
         for draft, as_drafted in zip(drafts, drafted):
-            totals = np.array(draft.leaf_totals())
-            leaves = slice(start, start + len(totals))
-            totals[:, 0] += overlaps[leaves] @ values
-            settled = draft.settle(iter(totals))
+            shape = len(as_drafted.values), len(values)
+            shared = overlaps[start : start + shape[0] * shape[1]].reshape(shape)
+            shifts = (Totals(shift, 0.0, 0.0) for shift in (shared @ values).tolist())
+            settled = draft.settle(map(Totals.plus, draft.leaf_totals(), shifts))
             if settled.gain < _MIN_RETAINED_GAIN * as_drafted.gain:
                 return
             self.trees.append(settled.tree)
-            values[leaves], start = settled.values, leaves.stop
+            values, start = values + settled.values, start + shared.size
 
 
 def _sibling(path: Path) -> Path:
@@ -202,8 +197,9 @@ def _sibling(path: Path) -> Path:
     return (*path[:-1], (split, not is_left))
 
 
-def _smaller_sibling(node: Node, draft: Draft) -> Node:
-    bag, path = node
-    if not path:
-        return node
-    return bag, min(path, _sibling(path), key=lambda each: (draft.totals[each][2], each[-1]))
+def _histogram(known: dict[Node, np.ndarray], node: Node) -> np.ndarray:
+    """Only the smaller of two siblings is counted; the other is what their parent has left."""
+    if node not in known:
+        bag, path = node
+        known[node] = known[bag, path[:-1]] - known[bag, _sibling(path)]
+    return known[node]

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import cached_property
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
 from claimfold.learners.binning import FeatureBins
-from claimfold.learners.boosting.settings import BoostingSettings
+from claimfold.learners.boosting.settings import GAIN_DECIMALS, BoostingSettings, Totals
 from claimfold.learners.boosting.trees import Split
 
 _CODES_PER_BYTE = 256
@@ -94,6 +95,22 @@ class Layout:
         ]
 
 
+class Ratings(NamedTuple):
+    """A node's sums, and each split's gain (minus infinity if not allowed) and left sums."""
+
+    totals: Totals
+    gains: np.ndarray
+    lefts: np.ndarray
+
+
+class Choice(NamedTuple):
+    """The best split of a node, with the sums of the rows that it sends left."""
+
+    split: Split
+    gain: float
+    left: Totals
+
+
 class Candidates:
     """All splits that the bins allow, by feature, then threshold, then missing values right."""
 
@@ -115,19 +132,27 @@ class Candidates:
         self.features = np.array([split.feature for split in self.splits], int)
         self._starts, self._ends, self._missing = np.array(ranges, int).reshape(-1, 3).T.copy()
 
-    def totals(self, histogram: np.ndarray) -> np.ndarray:
-        """Return the sums over all rows of a node."""
-        return histogram[:, : self._first_size].sum(axis=1)
-
-    def rate(
-        self, histogram: np.ndarray, settings: BoostingSettings
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Return every split's gain at a node, minus infinity if not allowed, and its left sums."""
-        nothing = np.zeros((3, 1))
-        before = np.hstack([nothing, histogram]).cumsum(axis=1)
-        left = before.take(self._ends, axis=1) - before.take(self._starts, axis=1)
-        left += np.hstack([histogram, nothing]).take(self._missing, axis=1)
-        whole = self.totals(histogram)
-        right = whole[:, None] - left
+    def rate(self, histograms: Sequence[np.ndarray], settings: BoostingSettings) -> list[Ratings]:
+        """Rate every split at each of the nodes with these histograms."""
+        # A column of zeros in front starts the running sums and stands in for "no missing bin".
+        sums = np.pad(np.stack(histograms, axis=1), [(0, 0), (0, 0), (1, 0)])
+        before = sums.cumsum(axis=2)
+        lefts = before.take(self._ends, axis=2) - before.take(self._starts, axis=2)
+        lefts += sums.take(self._missing + 1, axis=2)
+        wholes = before[:, :, self._first_size]
+        left, whole = Totals(*lefts), Totals(*wholes[:, :, None])
+        right = whole.minus(left)
         gains = settings.score(left) + settings.score(right) - settings.score(whole)
-        return np.where(settings.can_hold(left) & settings.can_hold(right), gains, -np.inf), left
+        gains[~(settings.can_hold(left) & settings.can_hold(right))] = -np.inf
+        return [
+            Ratings(Totals(*totals), gains[node], lefts[:, node])
+            for node, totals in enumerate(wholes.T.tolist())
+        ]
+
+    def best(self, ratings: Ratings, among: np.ndarray) -> Choice | None:
+        """Return the first split of greatest gain among those with the given numbers."""
+        if not among.size:
+            return None
+        number = among[ratings.gains.take(among).round(GAIN_DECIMALS).argmax()]
+        left = Totals(*ratings.lefts[:, number].tolist())
+        return Choice(self.splits[number], float(ratings.gains[number]), left)

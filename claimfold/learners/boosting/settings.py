@@ -1,6 +1,9 @@
 """The settings of a booster, and the regularised objective that they define."""
 
+import math
 from dataclasses import dataclass
+from operator import add, sub
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +13,22 @@ GAIN_DECIMALS = 6
 _LEAST_DIVISOR = 1e-12
 
 
+class Totals(NamedTuple):
+    """Sums over the rows of a node. The fields are arrays where many nodes are rated at once."""
+
+    gradient: float | np.ndarray
+    hessian: float | np.ndarray
+    n_rows: float | np.ndarray
+
+    def plus(self, other: "Totals") -> "Totals":
+        """Return the sums over the rows of both."""
+        return Totals(*map(add, self, other))
+
+    def minus(self, part: "Totals") -> "Totals":
+        """Return the sums over the rows outside ``part``."""
+        return Totals(*map(sub, self, part))
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
     """How to boost.
@@ -63,29 +82,28 @@ class BoostingSettings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1.")
 
-    def score(self, totals: np.ndarray) -> np.ndarray:
-        """Return how much a leaf lowers the loss, from its sums of gradients, hessians and rows."""
-        gradient, hessian, n_rows = totals
-        curvature = hessian if self.second_order else n_rows
-        return self._shrunk(gradient) ** 2 / np.maximum(curvature + self.l2, _LEAST_DIVISOR)
+    def score(self, totals: Totals) -> float | np.ndarray:
+        """Return how much a leaf with these sums lowers the loss."""
+        curvature = totals.hessian if self.second_order else totals.n_rows
+        return self._excess(totals.gradient) ** 2 / (abs(curvature) + (self.l2 or _LEAST_DIVISOR))
 
-    def leaf_value(self, totals: np.ndarray) -> float:
+    def leaf_value(self, totals: Totals) -> float:
         """Return what a leaf with these sums adds to the log odds of its rows."""
-        gradient, hessian, _ = totals
-        step = self._shrunk(gradient) / max(hessian + self.l2, _LEAST_DIVISOR)
-        return float(-self.learning_rate * step)
+        step = self._excess(totals.gradient) / (abs(totals.hessian) + (self.l2 or _LEAST_DIVISOR))
+        return -self.learning_rate * math.copysign(step, totals.gradient)
 
-    def can_hold(self, totals: np.ndarray, n_leaves: int = 1) -> np.ndarray:
+    def can_hold(self, totals: Totals, n_leaves: int = 1) -> bool | np.ndarray:
         """Tell whether rows with these sums are enough for so many leaves."""
-        _, hessian, n_rows = totals
-        enough_rows = n_rows >= n_leaves * self.min_leaf_rows
-        return enough_rows & (hessian >= n_leaves * self.min_leaf_hessian)
+        enough_rows = totals.n_rows >= n_leaves * self.min_leaf_rows
+        return enough_rows & (totals.hessian >= n_leaves * self.min_leaf_hessian)
 
     def is_worth_splitting(self, gain: float) -> bool:
         """Tell whether a gain exceeds the minimum, and is more than rounding noise."""
         return gain > max(self.min_gain, 10.0**-GAIN_DECIMALS)
 
-    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
+    def _excess(self, gradient: float | np.ndarray) -> float | np.ndarray:
+        """Return the part of the gradient's size that the L1 penalty leaves."""
         if not self.l1:
-            return gradient
-        return gradient - np.minimum(np.maximum(gradient, -self.l1), self.l1)
+            return abs(gradient)
+        excess = abs(gradient) - self.l1
+        return excess * (excess > 0)

@@ -10,15 +10,17 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimfold.functions.columns import double_literal, entry_at, melt, quoted
+from claimfold.functions.columns import double_literal, entry_at, quoted
 from claimfold.functions.probability import surprise
 from claimfold.operators.metrics import ranking_scores, ranking_scores_from_counts
 from claimfold.operators.running import running_sums
-from claimfold.operators.statistics import claim_rate, for_every_feature, level_type, melt_levels
+from claimfold.operators.splits import for_each
+from claimfold.operators.statistics import claim_rate, for_every_feature, level_type, value_counts
 from claimfold.operators.target_encoding import (
     Smoothing,
     encoded_rate,
     out_of_fold_counts,
+    out_of_fold_level_counts,
     out_of_fold_priors,
 )
 from claimfold.schema import FOLD, LABEL
@@ -46,10 +48,8 @@ def cross_ginis(
     A null forms levels like any other value.
     """
     pairs = list(combinations(sorted(columns), 2))
-    slots = {name: _typed_slots(rows, name) for name in columns}
-    cells = ", ".join(f"{number}, {slots[a]}, {slots[b]}" for number, (a, b) in enumerate(pairs))
-    level = ["pair_no", "whole_a", "other_a", "whole_b", "other_b"]
-    levels = rows.selectExpr(FOLD, label, f"stack({len(pairs)}, {cells}) AS ({', '.join(level)})")
+    levels = _crossed_levels(rows, pairs, [FOLD, label])
+    level = [name for name in levels.columns if name not in (FOLD, label)]
     priors = out_of_fold_priors(rows, n_folds, label)
     counts = materialize(out_of_fold_counts(levels, level, priors, label).drop(*level[1:]))
 
@@ -149,19 +149,13 @@ def best_splits(
     def score(size: str, claims: str) -> str:
         return f"try_divide(pow({size} * {rate} - {claims}, 2), {hessian(size)} + {l2}D)"
 
-    counts = (
-        melt(rows, columns, [label], "threshold")
-        .where("threshold IS NOT NULL")
-        .groupBy("feature", "threshold")
-        .agg(F.count("*").alias("n"), F.sum(label).alias("claims"))
-    )
     n_right, claims_right = f"({n_rows} - n_left)", f"({n_claims} - claims_left)"
     candidates = (
-        running_sums(counts, ["feature"], ["threshold"], ["n", "claims"])
+        running_sums(value_counts(rows, columns, label), ["feature"], ["value"], ["n", "claims"])
         .selectExpr("*", "explode(array(false, true)) AS missing_left")
         .selectExpr(
             "feature",
-            "threshold",
+            "value AS threshold",
             "missing_left",
             f"n_so_far + IF(missing_left, {n_rows} - n_total, 0) AS n_left",
             f"claims_so_far + IF(missing_left, {n_claims} - claims_total, 0) AS claims_left",
@@ -178,21 +172,27 @@ def best_splits(
 def _category_counts(
     rows: DataFrame, columns: Sequence[str], n_folds: int, label: str
 ) -> DataFrame:
-    levels = melt_levels(rows, columns, [FOLD, label])
     priors = out_of_fold_priors(rows, n_folds, label)
-    return out_of_fold_counts(levels, ["feature", "level"], priors, label).where("n_rows > 0")
+    return out_of_fold_level_counts(rows, columns, priors, label).where("n_rows > 0")
 
 
 def _level_score(smoothing: Smoothing | None) -> Column:
     return F.when(F.col("level").isNull(), F.col("prior")).otherwise(encoded_rate(smoothing))
 
 
-def _typed_slots(rows: DataFrame, column: str) -> str:
-    """Spell a value as a whole number or else a text, so columns of any type share one key."""
-    if level_type(rows, [column]) == "bigint":
-        return f"bigint({quoted(column)}), string(NULL)"
-    is_text = rows.schema[column].dataType.typeName() == "string"
-    return f"bigint(NULL), string({quoted(column)}{'' if is_text else ' + 0'})"
+def _crossed_levels(
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str]
+) -> DataFrame:
+    """Repeat each row per ``pair_no``, with the pair's two values in columns of their own types."""
+    types = dict(rows.dtypes)
+    slots = sorted({(side, types[name]) for pair in pairs for side, name in enumerate(pair)})
+    arrays = []
+    for number, (side, slot_type) in enumerate(slots):
+        cells = [quoted(pair[side]) if types[pair[side]] == slot_type else "NULL" for pair in pairs]
+        arrays.append(f"array({', '.join(cells)}) AS slot_{number}")
+    picks = [f"slot_{number}[pair_no] AS slot_{number}" for number in range(len(slots))]
+    repeated = for_each(rows.selectExpr(*keep, *arrays), "pair_no", len(pairs))
+    return repeated.selectExpr(*keep, "pair_no", *picks)
 
 
 def _pair_names(pairs: Sequence[tuple[str, str]], number: Column) -> list[Column]:

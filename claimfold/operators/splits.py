@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimfold.functions.columns import literal
 from claimfold.functions.randomness import random_order
 from claimfold.operators.cut_points import values_at_ranks
 from claimfold.schema import FIT, FOLD, HOLDOUT, KEY, LABEL, ROLE, TEST, VALID
@@ -165,8 +166,10 @@ def _stratified_draw(
 def _cuts_passed(
     stratum: Column, order: Column, cuts: Mapping[int, Sequence[int | None]]
 ) -> Column:
+    """Count the cuts of a row's stratum that lie below it. A cut of None lies below all rows."""
     passed = F.lit(0)
-    for name, values in cuts.items():
-        terms = [F.lit(1) if cut is None else (order > cut).cast("int") for cut in values]
-        passed = F.when(stratum == name, sum(terms, F.lit(0))).otherwise(passed)
+    for same_cut in zip(*cuts.values()):
+        entries = ", ".join(f"{name}, bigint({literal(cut)})" for name, cut in zip(cuts, same_cut))
+        cut = F.try_element_at(F.expr(f"map({entries})"), stratum)
+        passed += F.when(order <= cut, 0).otherwise(1)
     return passed

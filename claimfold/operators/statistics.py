@@ -6,12 +6,21 @@ unless a function says otherwise.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from claimfold.functions.columns import double_literal, melt, quoted, stack_datasets
+from claimfold.functions.columns import (
+    double_literal,
+    literal,
+    melt,
+    melt_numbered,
+    name_features,
+    quoted,
+    stack_datasets,
+)
 from claimfold.operators.running import running_sums
 from claimfold.schema import DATASET, LABEL, SENTINEL, TEST, TRAIN
 
@@ -41,11 +50,26 @@ def dataset_shapes(train: DataFrame, test: DataFrame) -> DataFrame:
     return stack_datasets(*(table_shapes(rows, [], len(rows.columns)) for rows in (train, test)))
 
 
+def value_counts(frame: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
+    """Return each ``feature`` and distinct ``value`` with its ``n`` rows and, if asked, ``claims``.
+
+    Medians, means, quantiles and vocabularies all follow from this table without another scan.
+    """
+    labels = [label] if label else []
+    counts = (
+        melt_numbered(frame, columns, labels)
+        .where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("n"), *[F.sum(name).alias("claims") for name in labels])
+    )
+    return name_features(counts, columns)
+
+
 def profile(frame: DataFrame, columns: Sequence[str], sentinel: int = SENTINEL) -> DataFrame:
     """Count each column's rows, nulls and sentinels, and describe its remaining values."""
     known = f"FILTER (WHERE value != {sentinel})"
     summary = (
-        _value_counts(frame, columns)
+        _distinct_values(frame, columns)
         .groupBy("feature")
         .agg(
             F.expr("sum(n) AS n_rows"),
@@ -62,16 +86,15 @@ def profile(frame: DataFrame, columns: Sequence[str], sentinel: int = SENTINEL)
 
 def means(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each column's ``mean_value``."""
-    wide = frame.selectExpr(*[f"avg({quoted(name)}) AS {quoted(name)}" for name in columns])
-    return melt(wide, columns, value="mean_value")
+    averages = melt_numbered(frame, columns).groupBy("feature").agg(F.expr("avg(value) mean_value"))
+    return for_every_feature(name_features(averages, columns), columns)
 
 
-def medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return each column's ``n_present``, exact ``median_value`` and ``n_above`` the median."""
-    holds_middle = "n_so_far >= (n_total + 1) div 2 AND n_so_far - n <= n_total div 2"
-    middles = (
-        _ranked_values(frame, columns)
-        .where(holds_middle)
+def medians(counts: DataFrame) -> DataFrame:
+    """From :func:`value_counts`, return ``n_present``, exact ``median_value`` and ``n_above``."""
+    return (
+        _ranked(counts)
+        .where("n_so_far >= (n_total + 1) div 2 AND n_so_far - n <= n_total div 2")
         .groupBy("feature")
         .agg(
             F.expr("max(n_total) AS n_present"),
@@ -88,53 +111,39 @@ def medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             "n_present - IF(high > median_value, up_to_low, up_to_high) AS n_above",
         )
     )
-    return for_every_feature(middles, columns, ["n_present", "n_above"])
 
 
-def quantile_edges(frame: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
-    """Return each column's exact ``edge_value`` for ``edge_no`` 1 to ``n_bins - 1``.
+def quantile_edges(counts: DataFrame, n_bins: int) -> dict[str, list[float]]:
+    """From :func:`value_counts`, return each feature's distinct exact bin edges, ascending.
 
-    Edge k of n values is the one at position ``ceil(k * n / n_bins)`` in ascending order.
+    Edge k of n values is the one at position ``ceil(k * n / n_bins)``, for k below ``n_bins``.
     """
-    return (
-        _ranked_values(frame, columns)
-        .selectExpr(
-            "feature",
-            "value",
-            f"int((n_so_far - n) * {n_bins} div n_total) + 1 AS first_edge",
-            f"least(int(n_so_far * {n_bins} div n_total), {n_bins - 1}) AS last_edge",
-        )
-        .where("first_edge <= last_edge")
-        .selectExpr(
-            "feature", "explode(sequence(first_edge, last_edge)) AS edge_no", "value AS edge_value"
-        )
+    edges_before = f"(n_so_far - n) * {n_bins} div n_total"
+    edges_so_far = f"least(n_so_far * {n_bins} div n_total, {n_bins - 1})"
+    edges = _ranked(counts).where(f"{edges_so_far} > {edges_before}")
+    return dict(edges.groupBy("feature").agg(F.sort_array(F.collect_list("value"))).collect())
+
+
+def assign_bins(frame: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace each feature by its bin: the number of its edges strictly below the value."""
+    return frame.withColumns(
+        {
+            name: F.expr(" + ".join(f"int({quoted(name)} > {double_literal(e)})" for e in own))
+            for name, own in edges.items()
+        }
     )
 
 
-def bin_numbers(edges: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Return SQL for each column's bin: the number of distinct edges strictly below its value."""
-    by_feature = dict(edges.groupBy("feature").agg(F.collect_set("edge_value")).collect())
-    return {
-        name: " + ".join(
-            f"int({quoted(name)} > {double_literal(edge)})"
-            for edge in sorted(by_feature.get(name, [float("inf")]))
-        )
-        for name in columns
-    }
-
-
-def bin_summary(frame: DataFrame, bins: Mapping[str, str], label: str = LABEL) -> DataFrame:
-    """Return the range, rows and claims of every non-empty bin of :func:`bin_numbers`."""
-    cells = ", ".join(f"'{name}', {sql}, double({quoted(name)})" for name, sql in bins.items())
-    return (
-        frame.selectExpr(label, f"stack({len(bins)}, {cells}) AS (feature, bin_no, value)")
-        .groupBy("feature", "bin_no")
-        .agg(
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.count("*").alias("n_rows"),
-            F.sum(label).alias("n_claims"),
-        )
+def bin_summary(counts: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """From labelled :func:`value_counts`, return each non-empty bin's range, rows and claims."""
+    entries = [f"{literal(f)}, array({', '.join(map(literal, own))})" for f, own in edges.items()]
+    own_edges = f"CAST(map({', '.join(entries)}) AS MAP<STRING, ARRAY<DOUBLE>>)[feature]"
+    bin_no = F.expr(f"size(filter({own_edges}, edge -> edge < value)) AS bin_no")
+    return counts.groupBy("feature", bin_no).agg(
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.sum("n").alias("n_rows"),
+        F.sum("claims").alias("n_claims"),
     )
 
 
@@ -148,17 +157,17 @@ def approximate_quantiles(
     # Merging sketches can double their error, hence the factor of two.
     estimates = F.percentile_approx("value", list(shares), round(2 / rank_error))
     summary = (
-        melt(frame, columns)
+        melt_numbered(frame, columns)
         .groupBy("feature")
         .agg(F.count("value").alias("n_present"), estimates.alias("quantiles"))
     )
-    return for_every_feature(summary, columns, ["n_present"])
+    return for_every_feature(name_features(summary, columns), columns, ["n_present"])
 
 
 def cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each column's exact number of distinct values as ``n_levels``."""
-    counts = _value_counts(frame, columns).groupBy("feature").agg(F.expr("count(value) n_levels"))
-    return for_every_feature(counts, columns, ["n_levels"])
+    values = _distinct_values(frame, columns).groupBy("feature")
+    return for_every_feature(values.agg(F.count("value").alias("n_levels")), columns, ["n_levels"])
 
 
 def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -177,11 +186,12 @@ def level_counts(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """Return ``n_rows`` and ``n_claims`` per ``feature`` and ``level``, the null level included."""
-    return (
-        melt_levels(frame, columns, [*by, label])
+    counts = (
+        melt_numbered(frame, columns, [*by, label], "level", level_type(frame, columns))
         .groupBy(*by, "feature", "level")
         .agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_claims"))
     )
+    return name_features(counts, columns)
 
 
 def claim_rate(frame: DataFrame, label: str = LABEL) -> float | None:
@@ -191,8 +201,9 @@ def claim_rate(frame: DataFrame, label: str = LABEL) -> float | None:
 
 def level_coverage(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return every ``feature`` and ``level`` of either table, with ``n_train`` and ``n_test``."""
-    return (
-        melt_levels(stack_datasets(train, test), columns, [DATASET])
+    both = stack_datasets(train, test)
+    counts = (
+        melt_numbered(both, columns, [DATASET], "level", level_type(both, columns))
         .where("level IS NOT NULL")
         .groupBy("feature", "level")
         .agg(
@@ -200,6 +211,7 @@ def level_coverage(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
             F.count_if(F.col(DATASET) == TEST).alias("n_test"),
         )
     )
+    return name_features(counts, columns)
 
 
 def for_every_feature(
@@ -207,29 +219,23 @@ def for_every_feature(
 ) -> DataFrame:
     """Give a summary with at most one row per feature exactly one, with 0 for absent counts."""
     names = summary.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("feature")
+        F.expr(f"explode(array({', '.join(map(literal, columns))})) AS feature")
     )
     return names.join(summary, "feature", "left").fillna(0, list(counts))
 
 
-def _value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return each ``feature`` and distinct ``value``, null included, with its ``n`` rows."""
-    # Whole numbers beyond 2**53 can share a double, so they are also grouped as they are.
-    cells = ", ".join(
-        f"'{name}', double({quoted(name)}), "
-        f"bigint({quoted(name) if level_type(frame, [name]) == 'bigint' else 0})"
-        for name in columns
-    )
-    values = frame.selectExpr(f"stack({len(columns)}, {cells}) AS (feature, value, whole)")
-    return values.groupBy("feature", "value", "whole").agg(F.count("*").alias("n"))
+def _distinct_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`value_counts`, but with nulls, and exact for whole numbers beyond 2**53 too."""
+    whole = [name for name in columns if level_type(frame, [name]) == "bigint"]
+    by_type = {"bigint": whole, "double": [name for name in columns if name not in whole]}
+    parts = []
+    for value_type, names in by_type.items():
+        if names:
+            cells = melt_numbered(frame, names, value_type=value_type)
+            counts = name_features(cells.groupBy("feature", "value").count(), names)
+            parts.append(counts.selectExpr("feature", "double(value) AS value", "count AS n"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _ranked_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return each feature's distinct values with ``n``, ``n_so_far`` and ``n_total`` rows."""
-    counts = (
-        melt(frame, columns)
-        .where("value IS NOT NULL")
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    return running_sums(counts, ["feature"], ["value"], ["n"])
+def _ranked(counts: DataFrame) -> DataFrame:
+    return running_sums(counts.select("feature", "value", "n"), ["feature"], ["value"], ["n"])

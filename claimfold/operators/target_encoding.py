@@ -7,11 +7,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimfold.functions.columns import require_columns, value_for
+from claimfold.functions.columns import melt_numbered, name_features, require_columns, value_for
 from claimfold.functions.missing import sentinel_to_null
 from claimfold.functions.randomness import with_noise
-from claimfold.operators.joins import lookup_levels
-from claimfold.operators.statistics import level_counts, melt_levels
+from claimfold.operators.level_lookup import lookup_levels
+from claimfold.operators.statistics import level_counts, level_type
 from claimfold.schema import FOLD, KEY, LABEL
 from claimfold.storage import child, materialize, read_description, write_description
 
@@ -86,6 +86,14 @@ def out_of_fold_counts(
     )
 
 
+def out_of_fold_level_counts(
+    rows: DataFrame, columns: Sequence[str], priors: Mapping[int, float | None], label: str = LABEL
+) -> DataFrame:
+    """Do :func:`out_of_fold_counts` for every ``feature`` and ``level``, null included."""
+    levels = melt_numbered(rows, columns, [FOLD, label], "level", level_type(rows, columns))
+    return name_features(out_of_fold_counts(levels, ["feature", "level"], priors, label), columns)
+
+
 @dataclass(eq=False)
 class TargetEncoder(Estimator):
     """Learns the claim rate of every level of ``columns``.
@@ -131,8 +139,7 @@ class TargetEncoder(Estimator):
         Applied to ``dataset`` itself, the result gives every row values free of its fold's labels.
         """
         priors = out_of_fold_priors(dataset, n_folds, self.label)
-        levels = melt_levels(self._cleaned(dataset), self.columns, [FOLD, self.label])
-        counts = out_of_fold_counts(levels, ["feature", "level"], priors, self.label)
+        counts = out_of_fold_level_counts(self._cleaned(dataset), self.columns, priors, self.label)
         return replace(self, per_fold=True)._encoding(counts, priors)
 
     def prior_column(self, priors: Mapping[int, float | None]) -> Column:

@@ -24,6 +24,7 @@ from claimfold.operators.duplicates import drop_all_duplicates
 from claimfold.operators.indicators import CentreFlagger, OneHotEncoder
 from claimfold.operators.label_codes import LabelCoder
 from claimfold.operators.splits import in_role
+from claimfold.operators.statistics import value_counts
 from claimfold.operators.target_encoding import TargetEncoder
 from claimfold.plans import presets
 from claimfold.schema import (
@@ -37,6 +38,7 @@ from claimfold.schema import (
     REAL_FEATURES,
     SENTINEL,
 )
+from claimfold.storage import materialize
 
 # The delivered features that bear on claims.
 OWN_FEATURES = without_prefix(FEATURES, CALCULATED_PREFIX)
@@ -147,8 +149,9 @@ def stacked_features(train: DataFrame, test: DataFrame) -> FeatureTable:
     Everything is fitted on all labelled rows; those that have a duplicate are then left out.
     """
     train = fill_missing(train, FEATURES)
-    flags = CentreFlagger(without_token(OWN_FEATURES, FLAG_TOKEN)).fit(train)
-    one_hot = OneHotEncoder(OWN_FEATURES).fit(train)
+    counts = materialize(value_counts(train, OWN_FEATURES))
+    flags = CentreFlagger(without_token(OWN_FEATURES, FLAG_TOKEN)).fit_counts(counts)
+    one_hot = OneHotEncoder(OWN_FEATURES).fit_counts(counts)
     product = interactions.products([presets.STACKED_PRODUCT])
     count = {"negative_one_vals": sentinel_count(FEATURES)}
     train, test = (drop_by_prefix(t.withColumns(count), CALCULATED_PREFIX) for t in (train, test))

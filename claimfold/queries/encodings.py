@@ -14,7 +14,7 @@ from claimfold.plans.features import CROSS_NAMES, crossed
 from claimfold.plans.presets import DEPTHWISE_SMOOTHING, N_FOLDS, VEHICLE_CATEGORIES, VEHICLE_MODEL
 from claimfold.schema import CATEGORIES, DATASET, FEATURES, FOLD, KEY, SENTINEL
 from claimfold.sources.outputs import OutputFolder
-from claimfold.sources.tables import labelled_policies, policy_tables, spread
+from claimfold.sources.tables import labelled_policies, policy_tables
 
 NOISE_LEVEL = 0.01
 
@@ -45,7 +45,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the levels of the features that have three to six, and flag them on scoring policies."""
     train, test = policy_tables(spark, data_dir)
-    fitted = OneHotEncoder(FEATURES).fit(fill_missing(spread(train), FEATURES))
+    fitted = OneHotEncoder(FEATURES).fit(fill_missing(train, FEATURES))
     encoding = OutputFolder(spark, output_dir).write_model("one_hot", fitted)
     entries = ", ".join(
         f"'{name}', array({', '.join(encoding.indicators_of(name))})" for name in encoding.levels

@@ -13,13 +13,13 @@ from claimfold.plans import features as recipes
 from claimfold.plans import presets
 from claimfold.schema import CATEGORIES, DATASET, FIT, FOLD, HOLDOUT, KEY, LABEL, ROLE, VALID
 from claimfold.sources.outputs import OutputFolder
-from claimfold.sources.tables import labelled_policies, policy_tables, spread
+from claimfold.sources.tables import labelled_policies, policy_tables
 
 
 def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the forest job's features for both datasets, with the products in one array."""
     train, test = policy_tables(spark, data_dir)
-    table = recipes.forest_features(spread(stack_datasets(train, test)), train)
+    table = recipes.forest_features(stack_datasets(train, test), train)
     return table.packed(DATASET, KEY, LABEL)
 
 
@@ -43,7 +43,7 @@ def depthwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stacking job's features, without the labelled policies that have a duplicate."""
     train, test = policy_tables(spark, data_dir)
-    return recipes.stacked_features(spread(train), test).packed(DATASET, KEY, LABEL)
+    return recipes.stacked_features(train, test).packed(DATASET, KEY, LABEL)
 
 
 def pairwise_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from claimfold.plans.presets import CROSSES, LISTED_FEATURES, PRODUCT_FACTORS, VEHICLE_CATEGORIES
-from claimfold.queries.sql_parts import BOTH, OWN, cross_text, each, melted, smoothed
+from claimfold.queries.sql_parts import BOTH, OWN, cross_text, each, smoothed
 from claimfold.schema import CATEGORIES, FEATURES, REAL_FEATURES
 
 _SCALED = f"""(
@@ -17,6 +17,7 @@ _CROSS_CODES = ", ".join(
 )
 _ENCODED = [name for name in (*LISTED_FEATURES, *_CROSSES) if "_cat" in name]
 _FLAGGED = [name for name in OWN if "_bin" not in name]
+_LEVELS = "list_sort(list(DISTINCT #))"
 _DUPLICATE_KEY = f"""{each("coalesce(#, -1)", OWN)},
     {each("(coalesce(#, -1) = -1)::INT", FEATURES, " + ")}"""
 
@@ -62,22 +63,16 @@ WITH filled AS (SELECT id, target, {each("coalesce(#, -1) AS #", FEATURES)} FROM
 rows AS (
     SELECT 'train' AS dataset, * FROM filled
     UNION ALL BY NAME SELECT 'test' AS dataset, * FROM policy_test),
-cells AS (FROM {melted("rows", OWN, "dataset, id", "#::DOUBLE")}),
 fitted AS (
-    SELECT feature, list_position({_FLAGGED}, feature) AS place,
-        median(nullif(value, -1)) AS middle, avg(nullif(value, -1)) AS mean,
-        list_sort(list(DISTINCT value)) AS levels
-    FROM cells WHERE dataset = 'train' GROUP BY feature),
-flags AS (
-    SELECT dataset, id,
-        list(if(value > middle, 1, 0) ORDER BY place) FILTER (place > 0) AS median_range,
-        list(if(value > mean, 1, 0) ORDER BY place) FILTER (place > 0) AS mean_range,
-        flatten(list([if(value = level, 1, 0) FOR level IN levels] ORDER BY feature)
-            FILTER (len(levels) BETWEEN 3 AND 6)) AS one_hot
-    FROM cells JOIN fitted USING (feature) GROUP BY dataset, id)
+    SELECT {each("median(nullif(#, -1)) AS #_median, avg(nullif(#, -1)) AS #_mean", _FLAGGED)},
+        {each(f"if(count(DISTINCT #) BETWEEN 3 AND 6, {_LEVELS}, []) AS #_levels", OWN)}
+    FROM filled)
 SELECT dataset, id, target, {each("#", OWN)}, ps_car_13 * ps_reg_03 AS ps_car_13_x_ps_reg_03,
-    {_SENTINELS} AS negative_one_vals, median_range, mean_range, coalesce(one_hot, []) AS one_hot
-FROM rows JOIN flags USING (dataset, id)
+    {_SENTINELS} AS negative_one_vals,
+    [{each("if(# > #_median, 1, 0)", _FLAGGED)}] AS median_range,
+    [{each("if(# > #_mean, 1, 0)", _FLAGGED)}] AS mean_range,
+    flatten([{each("[if(# = level, 1, 0) FOR level IN #_levels]", sorted(OWN))}]) AS one_hot
+FROM rows JOIN (SELECT *, unnest(['train', 'test']) AS dataset FROM fitted) USING (dataset)
 QUALIFY dataset = 'test'
     OR count(*) OVER (PARTITION BY dataset, {each("#", OWN)}, negative_one_vals) = 1"""
 

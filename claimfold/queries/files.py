@@ -119,4 +119,4 @@ def parameter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread(tables.read_table(spark, data_dir, "policy_csv_lines"))
+    return tables.spread(tables.read_table(spark, data_dir, "policy_csv_lines"), "line_no")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from claimfold.functions.columns import stack_datasets
 from claimfold.functions.missing import fill_missing, sentinel_count, sentinel_to_null
 from claimfold.operators import statistics
-from claimfold.schema import CATEGORIES, DATASET, FEATURES, KEY, LABEL, TEST, TRAIN
+from claimfold.schema import CATEGORIES, DATASET, FEATURES, LABEL, TEST, TRAIN
 from claimfold.sources.outputs import OutputFolder
-from claimfold.sources.tables import labelled_policies, policy_tables, spread
+from claimfold.sources.tables import labelled_policies, policy_tables
+from claimfold.storage import materialize
 
 N_BINS = 10
 RANK_ERROR = 0.001
@@ -17,12 +18,13 @@ RANK_ERROR = 0.001
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature of both tables: missing values, cardinality, range and mean."""
     tables = policy_tables(spark, data_dir)
-    return stack_datasets(*(statistics.profile(spread(table), FEATURES) for table in tables))
+    return stack_datasets(*(statistics.profile(table, FEATURES) for table in tables))
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median of every feature's known values."""
-    return statistics.medians(_known_values(spark, data_dir), FEATURES)
+    medians = statistics.medians(statistics.value_counts(_known_values(spark, data_dir), FEATURES))
+    return statistics.for_every_feature(medians, FEATURES, ["n_present", "n_above"])
 
 
 def column_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every feature's cardinality over both tables, to choose its encoding."""
     both = stack_datasets(*policy_tables(spark, data_dir))
-    return statistics.approximate_cardinalities(spread(both), FEATURES)
+    return statistics.approximate_cardinalities(both, FEATURES)
 
 
 def distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +102,10 @@ def claim_rate_by_missing_count(spark: SparkSession, data_dir: str) -> DataFrame
 def quantile_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bin every feature at its exact deciles, write the binned table and summarise the bins."""
     rows = _filled_values(spark, data_dir)
-    bins = statistics.bin_numbers(statistics.quantile_edges(rows, FEATURES, N_BINS), FEATURES)
-    binned = rows.selectExpr(KEY, LABEL, *[f"{sql} AS {name}" for name, sql in bins.items()])
-    OutputFolder(spark, output_dir).write_table("binned", binned)
-    return statistics.bin_summary(rows, bins)
+    counts = materialize(statistics.value_counts(rows, FEATURES, LABEL))
+    edges = statistics.quantile_edges(counts, N_BINS)
+    OutputFolder(spark, output_dir).write_table("binned", statistics.assign_bins(rows, edges))
+    return statistics.bin_summary(counts, edges)
 
 
 def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +120,8 @@ def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentinel_to_null(spread(labelled_policies(spark, data_dir)), FEATURES)
+    return sentinel_to_null(labelled_policies(spark, data_dir), FEATURES)
 
 
 def _filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_missing(spread(labelled_policies(spark, data_dir)), FEATURES)
+    return fill_missing(labelled_policies(spark, data_dir), FEATURES)

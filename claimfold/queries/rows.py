@@ -154,7 +154,7 @@ def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _centre_flags(spark: SparkSession, data_dir: str, statistic: str) -> DataFrame:
     flagger = CentreFlagger(columns.without_token(FEATURES, FLAG_TOKEN), [statistic])
-    flags = flagger.fit(tables.spread(labelled_policies(spark, data_dir)))
+    flags = flagger.fit(labelled_policies(spark, data_dir))
     flagged = flags.transform(_everyone(spark, data_dir))
     return flagged.select(DATASET, KEY, *flags.flags_of(statistic))
 

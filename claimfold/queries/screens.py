@@ -45,7 +45,7 @@ def encoding_leakage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every feature's best single split, and the side that its missing values take."""
-    rows = sentinel_to_null(spread(labelled_policies(spark, data_dir)), FEATURES)
+    rows = sentinel_to_null(labelled_policies(spark, data_dir), FEATURES)
     return screens.best_splits(rows, FEATURES, DEPTHWISE.l2, DEPTHWISE.min_leaf_hessian)
 
 

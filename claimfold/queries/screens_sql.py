@@ -71,21 +71,23 @@ FROM {ginis("scored", "feature, fold", "inside")} a
 GROUP BY feature"""
 
 BEST_SPLIT_PER_FEATURE = f"""
-WITH sums AS (
-    SELECT DISTINCT feature, value AS threshold, avg(target) OVER whole AS p,
-        count(*) OVER whole AS n, sum(target) OVER whole AS c,
-        count(*) OVER up_to AS n_up_to, sum(target) OVER up_to AS c_up_to,
-        count(*) FILTER (value IS NULL) OVER whole AS n_missing,
-        count(*) FILTER (value IS NULL AND target = 1) OVER whole AS c_missing
-    FROM {melted("policy_train", FEATURES, "target", "nullif(#, -1)::DOUBLE")}
-    WINDOW whole AS (PARTITION BY feature),
-        up_to AS (PARTITION BY feature ORDER BY value NULLS LAST)),
+WITH cells AS (FROM {melted("policy_train", FEATURES, "target", "nullif(#, -1)::DOUBLE")}),
+wholes AS (
+    SELECT feature, avg(target) AS p, count(*) AS n, sum(target) AS c, n - count(value) n_missing,
+        count(*) FILTER (value IS NULL AND target = 1) AS c_missing
+    FROM cells GROUP BY feature),
+thresholds AS (
+    SELECT feature, value AS threshold, (sum(count(*)) OVER up_to)::BIGINT AS n_up_to,
+        sum(sum(target)) OVER up_to AS c_up_to
+    FROM cells WHERE value IS NOT NULL GROUP BY feature, value
+    WINDOW up_to AS (PARTITION BY feature ORDER BY value)),
 candidates AS (
     SELECT *, n_up_to + if(missing_left, n_missing, 0) AS n_left, n - n_left AS n_right,
         (c_up_to + if(missing_left, c_missing, 0))::BIGINT AS claims_left,
         (n_left * p - claims_left) ** 2 / (n_left * p * (1 - p) + 1.3)
             + (n_right * p - (c - claims_left)) ** 2 / (n_right * p * (1 - p) + 1.3) AS gain
-    FROM (SELECT *, unnest([false, true]) AS missing_left FROM sums WHERE threshold IS NOT NULL)),
+    FROM (SELECT *, unnest([false, true]) AS missing_left FROM thresholds)
+        JOIN wholes USING (feature)),
 best AS (
     FROM candidates WHERE least(n_left, n_right) * p * (1 - p) >= 6
     QUALIFY row_number() OVER (

@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 
 from claimfold.storage import scratch_folder, write_bytes
 
+# The JVM never compiles a method of more than 8000 bytes, and Spark fuses the operators on a
+# policy table into larger ones. With this limit it runs them unfused, several times faster.
+WIDE_ROW_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
+    **WIDE_ROW_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +40,13 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the wide-row defaults that it has not set itself."""
+    for name, value in WIDE_ROW_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     context = spark.sparkContext

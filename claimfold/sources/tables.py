@@ -5,21 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from claimfold.functions.probability import claim_probability
 from claimfold.operators.predictions import MODEL_NAME
 from claimfold.schema import FOLD, KEY, PROBABILITY
+from claimfold.session import tune_for_wide_rows
 from claimfold.storage import child
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
+    tune_for_wide_rows(spark)
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, key: str = KEY) -> DataFrame:
     """Give every core a share of a scan that is too small to be split by itself.
 
     Use it ahead of work that multiplies the rows. A large scan is returned as it is.
     """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+    return scan.repartition(n_cores, key) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
 
 
 def labelled_policies(spark: SparkSession, data_dir: str) -> DataFrame:

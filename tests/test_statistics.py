@@ -19,13 +19,16 @@ def test_medians_of_odd_even_tied_and_empty_columns(spark, many_slices):
         [(1, 1, 5, None), (2, 2, 5, None), (4, 9, 5, None), (9, None, 7, None)],
         "even int, odd int, tied int, empty int",
     )
-    found = {row.feature: row[1:] for row in statistics.medians(rows, rows.columns).collect()}
+    medians = statistics.medians(statistics.value_counts(rows, rows.columns))
+    complete = statistics.for_every_feature(medians, rows.columns, ["n_present", "n_above"])
+    found = {row.feature: row[1:] for row in complete.collect()}
     assert found == {"even": (4, 3, 2), "odd": (3, 2, 1), "tied": (4, 5, 1), "empty": (0, None, 0)}
 
 
-def test_fewer_rows_than_bins_repeat_edges(spark):
-    edges = statistics.quantile_edges(spark.range(1, 4), ["id"], 10).orderBy("edge_no").collect()
-    assert [row.edge_value for row in edges] == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+@pytest.mark.parametrize(("n_bins", "edges"), [(10, [1, 2, 3]), (3, [1, 2]), (2, [2])])
+def test_equal_edges_count_once(spark, n_bins, edges):
+    counts = statistics.value_counts(spark.range(1, 4), ["id"])
+    assert statistics.quantile_edges(counts, n_bins) == {"id": edges}
 
 
 def test_large_whole_numbers_stay_distinct(spark):
