@@ -1,19 +1,13 @@
 """The incremental jobs, run over the stored feed and predictions. Each returns its final table."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimfold.learners.boosting import BoostedTrees
-from claimfold.operators.predictions import MODEL_NAME
 from claimfold.plans.presets import DEPTHWISE_SMOOTHING, N_STACKING_FOLDS
 from claimfold.schema import CATEGORIES, FEATURES, KEY, LABEL, PROBABILITY, SENTINEL
 from claimfold.sources import tables
-from claimfold.sources.keyed_table import KeyedTable
 from claimfold.sources.outputs import OutputFolder
-from claimfold.sources.tables import claim_predictions
-from claimfold.storage import child
-from claimfold.streaming import monitors
+from claimfold.streaming.monitors import DailyCalibration, FoldAverages, UnseenLevels
 from claimfold.streaming.policy_feed import LabelledPolicies, LiveTargetEncoding, PolicyScores
 from claimfold.streaming.replay import replay
 
@@ -54,48 +48,32 @@ def stream_unseen_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count per day the deliveries with a category level that no labelled policy has."""
-    known = monitors.known_levels(tables.labelled_policies(spark, data_dir), CATEGORIES)
-    return _monitored(
-        _feed(spark, data_dir),
-        lambda feed: monitors.daily_unseen_levels(feed, known, CATEGORIES),
-        ["sent_day", "feature", "level_code"],
-        OutputFolder(spark, output_dir).folder("unseen_levels"),
-    )
+    path = OutputFolder(spark, output_dir).folder("unseen_levels")
+    unseen = UnseenLevels(spark, path, tables.labelled_policies(spark, data_dir), CATEGORIES)
+    replay(_feed(spark, data_dir), unseen.following, path)
+    return unseen.read().withColumnRenamed("level", "level_code")
 
 
 def stream_fold_average(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each policy's fold-averaged prediction current while the folds deliver."""
-    return _monitored(
-        tables.read_table(spark, data_dir, "test_scores"),
-        lambda scores: monitors.running_fold_average(claim_predictions(scores), N_STACKING_FOLDS),
-        [MODEL_NAME, KEY],
-        OutputFolder(spark, output_dir).folder("fold_average"),
-    )
+    path = OutputFolder(spark, output_dir).folder("fold_average")
+    averages = FoldAverages(spark, path, N_STACKING_FOLDS)
+    scores = tables.read_table(spark, data_dir, "test_scores")
+    replay(scores, lambda stream: averages.following(tables.claim_predictions(stream)), path)
+    return averages.read()
 
 
 def stream_daily_log_loss(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track each model's daily log loss and calibration as its held-out predictions arrive."""
-    train = tables.labelled_policies(spark, data_dir)
-    return _monitored(
-        tables.read_table(spark, data_dir, "holdout_scores"),
-        lambda predictions: monitors.daily_calibration(predictions, train),
-        [MODEL_NAME, "scored_day"],
-        OutputFolder(spark, output_dir).folder("daily_log_loss"),
-    )
+    path = OutputFolder(spark, output_dir).folder("daily_log_loss")
+    daily = DailyCalibration(spark, path, tables.labelled_policies(spark, data_dir))
+    replay(tables.read_table(spark, data_dir, "holdout_scores"), daily.following, path)
+    return daily.read()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "policy_feed")
-
-
-def _monitored(
-    history: DataFrame, monitor: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str
-) -> DataFrame:
-    table = KeyedTable(history.sparkSession, child(path, "table"), keys)
-    checkpoint = child(path, "checkpoint")
-    replay(history, lambda stream: monitors.upserting(monitor(stream), table, checkpoint), path)
-    return table.read()

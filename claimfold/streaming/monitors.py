@@ -4,63 +4,116 @@ A late row counts however late it is, so there is no watermark and the state tha
 repeated rows grows with the stream. Use the RocksDB state store for long streams.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimfold.functions.dates import utc_date
 from claimfold.functions.missing import sentinel_to_null
-from claimfold.operators.joins import broadcast_if_small
 from claimfold.operators.metrics import calibration
-from claimfold.operators.predictions import MODEL_NAME, fold_average, with_labels
-from claimfold.operators.statistics import melt_levels
-from claimfold.schema import FOLD, KEY
+from claimfold.operators.predictions import MODEL_NAME, with_labels
+from claimfold.operators.statistics import level_counts, melt_levels
+from claimfold.schema import FOLD, KEY, PROBABILITY
 from claimfold.sources.keyed_table import KeyedTable
-
-
-def upserting(updates: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Return a writer that upserts the changed groups of a streaming aggregate into ``table``."""
-
-    def write_batch(changes: DataFrame, batch_no: int) -> None:
-        if table.has_batch(batch_no):
-            # The state of a repeated batch is only saved if the batch is computed again.
-            changes.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changes, batch_no)
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(write_batch)
-
-
-def running_fold_average(predictions: DataFrame, n_folds: int) -> DataFrame:
-    """Average each model's fold predictions per policy, and flag those that have all folds."""
-    once = predictions.dropDuplicates([MODEL_NAME, KEY, FOLD])
-    averages = fold_average(once, [MODEL_NAME, KEY]).withColumnRenamed("n_models", "n_folds")
-    return averages.withColumn("is_complete", F.col("n_folds") >= n_folds)
-
-
-def daily_calibration(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Track log loss, claims and expected claims per model and UTC day of ``scored_at``."""
-    once = predictions.dropDuplicates([MODEL_NAME, KEY])
-    dated = once.withColumn("scored_day", utc_date(once, "scored_at"))
-    return calibration(with_labels(dated, labelled), [MODEL_NAME, "scored_day"])
-
-
-def known_levels(labelled: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Collect the levels of the labelled table once, so that no batch scans that table again."""
-    return broadcast_if_small(melt_levels(labelled, categories).distinct())
-
-
-def daily_unseen_levels(feed: DataFrame, known: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Count per UTC day of ``sent_at`` the deliveries with a level that is not ``known``."""
-    dated = sentinel_to_null(feed, categories).withColumn("sent_day", utc_date(feed, "sent_at"))
-    return (
-        melt_levels(dated, categories, ["delivery_id", "sent_day"])
-        .where("level IS NOT NULL")
-        .join(known, ["feature", "level"], "left_anti")
-        .dropDuplicates(["delivery_id", "feature"])
-        .groupBy("sent_day", "feature", F.col("level").alias("level_code"))
-        .agg(F.count("*").alias("n_deliveries"))
-    )
+from claimfold.storage import child, materialize
+from claimfold.streaming.sinks import accumulating, upserting
+
+_LEVEL = ["feature", "level"]
+
+
+class Monitor(ABC):
+    """A stored summary of a stream, with one row per value of ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self._table = KeyedTable(spark, child(path, "table"), keys)
+        self._checkpoint = child(path, "checkpoint")
+
+    @abstractmethod
+    def following(self, stream: DataFrame) -> DataStreamWriter:
+        """Return a writer that keeps the summary current, resuming where it last stopped."""
+
+    def read(self) -> DataFrame | None:
+        """Return the summary, or None before the first batch."""
+        return self._table.read()
+
+
+class FoldAverages(Monitor):
+    """Each model's mean prediction per policy, and whether all ``n_folds`` have delivered."""
+
+    def __init__(self, spark: SparkSession, path: str, n_folds: int) -> None:
+        super().__init__(spark, path, [MODEL_NAME, KEY])
+        self._n_folds = n_folds
+
+    def following(self, stream: DataFrame) -> DataStreamWriter:
+        # The set has one entry per fold, however often a prediction is repeated.
+        given = F.when(F.col(PROBABILITY).isNotNull(), F.struct(FOLD, PROBABILITY))
+        folds = stream.groupBy(MODEL_NAME, KEY).agg(F.collect_set(given).alias("folds"))
+        total = f"aggregate(sort_array(folds).{PROBABILITY}, 0D, (a, b) -> a + b)"
+        averages = folds.selectExpr(
+            MODEL_NAME,
+            KEY,
+            "size(folds) AS n_folds",
+            f"try_divide({total}, size(folds)) AS {PROBABILITY}",
+            f"size(folds) >= {self._n_folds} AS is_complete",
+        )
+        return upserting(averages, self._table, self._checkpoint)
+
+
+class DailyCalibration(Monitor):
+    """Log loss, claims and expected claims per model and UTC day of ``scored_at``."""
+
+    def __init__(self, spark: SparkSession, path: str, labelled: DataFrame) -> None:
+        super().__init__(spark, path, [MODEL_NAME, "scored_day"])
+        self._labelled = labelled
+
+    def following(self, stream: DataFrame) -> DataStreamWriter:
+        day = utc_date(stream, "scored_at").alias("scored_day")
+        predictions = stream.select(MODEL_NAME, KEY, PROBABILITY, day)
+        return accumulating(predictions, self._sums, self._table, self._checkpoint)
+
+    def read(self) -> DataFrame | None:
+        sums = super().read()
+        return sums and sums.withColumn("log_loss", F.expr("loss / n_rows")).drop("loss")
+
+    def _sums(self, predictions: DataFrame) -> DataFrame:
+        scores = calibration(with_labels(predictions, self._labelled), self._table.keys)
+        return scores.withColumn("loss", F.expr("log_loss * n_rows")).drop("log_loss")
+
+
+class UnseenLevels(Monitor):
+    """The deliveries, per UTC day of ``sent_at``, with a level that no labelled policy has.
+
+    The ``n_common`` most frequent known levels are broadcast to keep most rows out of the state.
+    The other known levels are removed from each batch's counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        labelled: DataFrame,
+        categories: Sequence[str],
+        n_common: int = 100_000,
+    ) -> None:
+        super().__init__(spark, path, ["sent_day", *_LEVEL])
+        self._categories = categories
+        self._known = materialize(level_counts(labelled, categories))
+        common = self._known.orderBy(F.desc("n_rows"), *_LEVEL).limit(n_common)
+        self._common = materialize(common.select(*_LEVEL))
+
+    def following(self, stream: DataFrame) -> DataStreamWriter:
+        present = sentinel_to_null(stream, self._categories)
+        dated = present.withColumn("sent_day", utc_date(stream, "sent_at"))
+        uncommon = (
+            melt_levels(dated, self._categories, ["delivery_id", "sent_day"])
+            .where("level IS NOT NULL")
+            .join(F.broadcast(self._common), _LEVEL, "left_anti")
+        )
+        return accumulating(uncommon, self._counts, self._table, self._checkpoint)
+
+    def _counts(self, levels: DataFrame) -> DataFrame:
+        counts = levels.groupBy(*self._table.keys).agg(F.count("*").alias("n_deliveries"))
+        return counts.join(self._known, _LEVEL, "left_anti")

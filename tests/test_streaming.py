@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from claimfold.operators.target_encoding import Smoothing
 from claimfold.sources.keyed_table import KeyedTable
@@ -75,19 +74,29 @@ def test_a_correction_is_counted_once_despite_a_stop(spark, tmp_path, monkeypatc
     assert counts == [(8, 2, 0, 1 / 3)]
 
 
-def test_an_aggregate_resumes_after_a_stop_behind_its_write(spark, tmp_path, monkeypatch):
-    landing, table = str(tmp_path / "landing"), KeyedTable(spark, str(tmp_path / "table"), ["id"])
+def deliver(rows, monitor, folder) -> None:
+    landing = str(folder / "landing")
+    rows.write.parquet(landing, mode="append")
+    run_to_end(monitor.following(rows.sparkSession.readStream.schema(rows.schema).parquet(landing)))
 
-    def deliver(*folds: int) -> None:
-        rows = spark.range(1).select("id", F.explode(F.lit(list(folds))).alias("fold"))
-        rows = rows.selectExpr("*", "'plain' AS model_name", "fold / 4 AS probability")
-        rows.write.parquet(landing, mode="append")
-        stream = spark.readStream.schema(rows.schema).parquet(landing)
-        averages = monitors.running_fold_average(stream, 3)
-        run_to_end(monitors.upserting(averages, table, str(tmp_path / "checkpoint")))
 
+def test_an_average_resumes_after_a_stop_behind_its_write(spark, tmp_path, monkeypatch):
+    averages = monitors.FoldAverages(spark, str(tmp_path), n_folds=3)
+    folds = spark.range(3).selectExpr("'plain' model_name", "7 id", "id fold", "id / 4 probability")
     fail_once_after(monkeypatch, "upsert")
     with pytest.raises(StreamingQueryException, match="stopped"):
-        deliver(0, 1)
-    deliver(1, 2)
-    assert table.read().select("n_folds", "probability", "is_complete").collect() == [(3, 0.25, True)]
+        deliver(folds.where("fold < 2"), averages, tmp_path)
+    deliver(folds.where("fold > 0"), averages, tmp_path)
+    assert averages.read().collect() == [("plain", 7, 3, 0.25, True)]
+
+
+def test_sums_count_a_row_once_across_repeats_and_stops(spark, tmp_path, monkeypatch):
+    labelled = spark.range(3).selectExpr("id div 2 AS kind", "0 AS target")
+    unseen = monitors.UnseenLevels(spark, str(tmp_path), labelled, ["kind"], n_common=1)
+    rows = [(number, 1, 5, None, kind) for number, kind in enumerate([9, 0, 1, -1, None, 9])]
+    deliver(deliveries(spark, rows[0], *rows[:3]), unseen, tmp_path)
+    fail_once_after(monkeypatch, "upsert")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        deliver(deliveries(spark, *rows), unseen, tmp_path)
+    deliver(deliveries(spark, *rows), unseen, tmp_path)
+    assert unseen.read().collect() == [(dt.date(2025, 3, 5), "kind", 9, 2)]
