@@ -5,14 +5,15 @@ the counts do not depend on the order or partitioning of the rows, so neither do
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimfold.functions.columns import quoted
 from claimfold.schema import FOLD
 
 FEATURE_VECTOR = "_features"
@@ -38,6 +39,15 @@ class FeatureBins(NamedTuple):
         return np.where(np.isnan(values), len(self.lower_bounds), present)
 
 
+def feature_vector(features: Sequence[str], sentinel: int | None = None) -> Column:
+    """Return a row's features as an array of doubles, with null for the sentinel."""
+    # Models that never split use no feature, and get one placeholder.
+    cells = [f"double({quoted(name)})" for name in features] or ["0D"]
+    if sentinel is not None:
+        cells = [f"IF({cell} = {sentinel}, NULL, {cell})" for cell in cells]
+    return F.expr(f"array({', '.join(cells)})").alias(FEATURE_VECTOR)
+
+
 def fit_bins(
     rows: DataFrame, limits: Iterable[int | None]
 ) -> dict[tuple[int, int | None], list[FeatureBins]]:
@@ -103,6 +113,30 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_binary(matrix: np.ndarray) -> pa.Array:
+    """Turn a matrix of bytes into an Arrow column with one binary value per row."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), buffers).cast("binary")
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Undo :func:`to_binary`."""
+    content = b"".join(column.to_numpy(zero_copy_only=False))
+    return np.frombuffer(content, np.uint8).reshape(len(column), -1)
+
+
+def coded_features(encode: Callable[[int, np.ndarray], np.ndarray]) -> Column:
+    """Return ``codes``: the bytes that ``encode(fold, matrix)`` gives a row's feature vector."""
+
+    @F.arrow_udf("binary")
+    def codes(folds: pa.Array, vectors: pa.Array) -> pa.Array:
+        matrix, parts = to_matrix(vectors), rows_by_fold(folds)
+        by_fold = pa.concat_arrays([to_binary(encode(fold, matrix[own])) for fold, own in parts])
+        return by_fold.take(np.concatenate([own for _, own in parts]).argsort())
+
+    return codes(FOLD, FEATURE_VECTOR).alias("codes")
+
+
 def rows_by_fold(folds: pa.Array) -> list[tuple[int, np.ndarray]]:
     """Return each fold in an Arrow column with the positions of its rows."""
     values = folds.to_numpy()

@@ -20,11 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimfold.functions.columns import value_for
 from claimfold.functions.randomness import uniform
-from claimfold.learners.binning import FEATURE_VECTOR, rows_by_fold, to_matrix
+from claimfold.learners.binning import coded_features, from_binary, rows_by_fold
 from claimfold.learners.boosting.histograms import Layout
 from claimfold.learners.boosting.settings import BoostingSettings
 from claimfold.learners.boosting.trees import Path, Router, Tree, leaf_values, to_probability
@@ -132,7 +131,9 @@ class LeafOverlaps(NamedTuple):
 
 
 Request = NodeHistograms | LeafOverlaps
-Layouts = Mapping[tuple[int, int | None], Layout]
+
+# By fold, and then by the limit on the bins.
+Layouts = Mapping[int, Mapping[int | None, Layout]]
 
 
 class BlockScanner:
@@ -147,12 +148,17 @@ class BlockScanner:
             min(context.defaultParallelism, n_rows // _MIN_PARTITION_ROWS),
             2,
         )
-        packed = (
-            rows.repartitionById(n_partitions, _partition_of(fold_sizes, n_partitions))
+
+        def pack(fold: int, matrix: np.ndarray) -> np.ndarray:
+            return np.hstack([each.pack(matrix) for each in shared_layouts.value[fold].values()])
+
+        blocks = (
+            rows.select(FOLD, ROW_HASH, LABEL, coded_features(pack))
+            .repartitionById(n_partitions, _partition_of(fold_sizes, n_partitions))
             .sortWithinPartitions(FOLD, ROW_HASH)
-            .mapInArrow(lambda batches: _packed(batches, shared_layouts.value), "block binary")
+            .mapInArrow(lambda batches: _to_blocks(batches, shared_layouts.value), "block binary")
         )
-        self._blocks = _cached(materialize(packed).rdd.map(lambda row: loads(row.block)))
+        self._blocks = _cached(materialize(blocks).rdd.map(lambda row: loads(row.block)))
         self._trees_in_margins: dict[ModelKey, int] = defaultdict(int)
         self._trees_reapplied = 0.0
         self._n_refreshes = 0
@@ -223,24 +229,21 @@ def _partition_of(fold_sizes: Mapping[int, int], n_partitions: int) -> Column:
     return (start + width * uniform(ROW_HASH, "partition")).cast("int")
 
 
-def _packed(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
+def _to_blocks(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
     for group in batched(batches, _ARROW_BATCHES_PER_BLOCK):
         batch = pa.concat_batches(group)
-        matrix = to_matrix(batch[FEATURE_VECTOR])
         row_hashes = batch[ROW_HASH].to_numpy().view(np.uint64)
         labels = batch[LABEL].to_numpy() == 1
         for fold, rows in rows_by_fold(batch[FOLD]):
-            codes = {
-                limit: layout.pack(matrix[rows])
-                for (layout_fold, limit), layout in layouts.items()
-                if layout_fold == fold
-            }
+            packed, codes = from_binary(batch["codes"].take(rows)), {}
+            for limit, layout in layouts[fold].items():
+                codes[limit], packed = layout.unpack(packed)
             block = Block(fold, row_hashes[rows], labels[rows], codes, {})
             yield pa.record_batch({"block": [dumps(block)]})
 
 
 def _view(block: Block, key: ModelKey, layouts: Layouts, trees: Sequence[Tree]) -> BlockView:
-    return BlockView(block, key, layouts[key.fold, key.settings.max_bins], trees)
+    return BlockView(block, key, layouts[key.fold][key.settings.max_bins], trees)
 
 
 @cache

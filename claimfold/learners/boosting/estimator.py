@@ -7,24 +7,23 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import require_columns
-from claimfold.learners.binning import fit_bins
+from claimfold.learners.binning import feature_vector, fit_bins
 from claimfold.learners.boosting.blocks import ROW_HASH, BlockScanner, ModelKey
 from claimfold.learners.boosting.exact import ExactTrainer, has_few_values
 from claimfold.learners.boosting.growth import Grower
 from claimfold.learners.boosting.histograms import Candidates, Layout
-from claimfold.learners.boosting.model import BoostedTrees, feature_vector
+from claimfold.learners.boosting.model import BoostedTrees
 from claimfold.learners.boosting.settings import BoostingSettings
 from claimfold.learners.boosting.trees import Tree, shifted
 from claimfold.operators.metrics import LOG_LOSS, Metric
 from claimfold.operators.splits import in_role
 from claimfold.schema import FIT, FOLD, KEY, LABEL, ROLE, VALID
 from claimfold.session import ship_package
-from claimfold.storage import materialize
+from claimfold.stages import Estimator
 
 # Validation scores are computed for this many rounds at once, or a quarter of those so far.
 _MIN_ROUNDS_PER_CHECK = 32
@@ -75,9 +74,6 @@ class Booster(Estimator):
     key: str = KEY
     label: str = LABEL
 
-    def __post_init__(self) -> None:
-        super().__init__()
-
     def _fit(self, dataset: DataFrame) -> BoostedTrees:
         return fit_together(self, dataset, [self.settings])[0]
 
@@ -134,7 +130,6 @@ def fit_together(
         F.col(booster.label).alias(LABEL),
         feature_vector(booster.features, booster.sentinel),
     )
-    fitting = materialize(fitting)
     folds = _fold_counts(fitting)
     base_margins = {
         ModelKey(fold, settings): _base_margin(counts, settings)
@@ -223,7 +218,7 @@ def _trainer(
     bins = fit_bins(fitting, limits)
     candidates = {name: Candidates(each) for name, each in bins.items()}
     growers = {k: Grower(k, candidates[k.fold, k.settings.max_bins]) for k in base_margins}
-    layouts = {name: Layout(each) for name, each in bins.items()}
+    layouts = {fold: {limit: Layout(bins[fold, limit]) for limit in limits} for fold in fold_sizes}
     with BlockScanner(fitting, fold_sizes, layouts) as scanner:
         yield HistogramTrainer(scanner, growers, base_margins)
 

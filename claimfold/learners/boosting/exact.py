@@ -33,7 +33,7 @@ def has_few_values(rows: DataFrame) -> bool:
     limit = rows.sparkSession.conf.get(
         MAX_HISTOGRAM_VALUES_SETTING, str(DEFAULT_MAX_HISTOGRAM_VALUES)
     )
-    return rows.select(F.posexplode(FEATURE_VECTOR)).distinct().count() <= int(limit)
+    return rows.select(F.posexplode_outer(FEATURE_VECTOR)).distinct().count() <= int(limit)
 
 
 class ExactTrainer:
@@ -51,8 +51,8 @@ class ExactTrainer:
         self._n_features = n_features
         self._trees: dict[ModelKey, list[Tree]] = {key: [] for key in base_margins}
         self._rows = {
-            key: rows.where(F.col(FOLD) == key.fold).withColumn("margin", F.lit(margin))
-            for key, margin in base_margins.items()
+            key: materialize(rows.where(F.col(FOLD) == key.fold)).withColumn("margin", F.lit(start))
+            for key, start in base_margins.items()
         }
 
     def grow(self, n_trees: Mapping[ModelKey, int]) -> Mapping[ModelKey, Sequence[Tree]]:
@@ -91,7 +91,7 @@ def _best_splits(
     by_value = (
         rows.selectExpr(f"CASE {cases} END AS node", "*")
         .where("node IS NOT NULL")
-        .selectExpr("node", *_SUMS, f"posexplode({FEATURE_VECTOR}) AS (feature, value)")
+        .selectExpr("node", *_SUMS, f"posexplode_outer({FEATURE_VECTOR}) AS (feature, value)")
         .where("value IS NOT NULL AND NOT isnan(value)")
         .groupBy("node", "feature", "value")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])

@@ -31,15 +31,20 @@ class Layout:
                 self._bundles.append([])
             self._bundles[-1].append(feature)
         self._offsets = np.cumsum([0, *(prod(self._shape(each)) for each in self._bundles)])
+        self._code_type = np.min_scalar_type(np.diff(self._offsets).max() - 1)
 
     def pack(self, matrix: np.ndarray) -> np.ndarray:
-        """Return the codes of a matrix of rows by features."""
-        code_type = np.min_scalar_type(np.diff(self._offsets).max() - 1)
-        codes = np.empty((len(matrix), len(self._bundles)), code_type)
+        """Return the codes of a matrix of rows by features, as bytes."""
+        codes = np.empty((len(matrix), len(self._bundles)), self._code_type)
         for place, bundle in enumerate(self._bundles):
             digits = [self.bins[feature].assign(matrix[:, feature]) for feature in bundle]
             codes[:, place] = np.ravel_multi_index(digits, self._shape(bundle))
-        return codes
+        return codes.view(np.uint8)
+
+    def unpack(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the codes at the start of each row of bytes, and the bytes that follow."""
+        own, rest = np.hsplit(packed, [len(self._bundles) * self._code_type.itemsize])
+        return own.copy().view(self._code_type), rest
 
     def column(self, codes: np.ndarray, feature: int) -> np.ndarray:
         """Unpack a feature as the lower bounds of its bins, which every split treats alike."""

@@ -7,16 +7,22 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimfold.functions.columns import quoted, require_columns
+from claimfold.functions.columns import require_columns
 from claimfold.functions.probability import LEAST_PROBABILITY
-from claimfold.learners.binning import FEATURE_VECTOR, rows_by_fold, to_matrix, to_vectors
+from claimfold.learners.binning import (
+    FEATURE_VECTOR,
+    feature_vector,
+    rows_by_fold,
+    to_matrix,
+    to_vectors,
+)
 from claimfold.learners.boosting.trees import Branch, Router, Split, Tree, to_probability
 from claimfold.schema import FOLD, LABEL, PROBABILITY
 from claimfold.session import ship_package
+from claimfold.stages import Model
 from claimfold.storage import child, read_description, write_description
 
 NODE_SCHEMA = pa.schema(
@@ -39,14 +45,6 @@ NO_CHILD = -1
 MAX_NODES = 5_000_000
 
 
-def feature_vector(features: Sequence[str], sentinel: int | None) -> Column:
-    """Return a row's features as an array of doubles, with null for the sentinel."""
-    cells = [f"double({quoted(name)})" for name in features]
-    if sentinel is not None:
-        cells = [f"IF({cell} = {sentinel}, NULL, {cell})" for cell in cells]
-    return F.expr(f"array({', '.join(cells)})").alias(FEATURE_VECTOR)
-
-
 @dataclass(eq=False)
 class BoostedTrees(Model):
     """One boosted model per fold. A row's log odds are the sum of the leaves that it reaches.
@@ -62,9 +60,6 @@ class BoostedTrees(Model):
     per_fold: bool = False
     history: Mapping[int, Sequence[float]] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        super().__init__()
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(PROBABILITY, self.probability(dataset))
 
@@ -93,7 +88,7 @@ class BoostedTrees(Model):
         def score(vectors: pa.Array) -> pa.Array:
             router = Router.of_matrix(to_matrix(vectors))
             margins = [router.margins(trees.value[fold]) for fold in sorted(trees.value)]
-            return to_vectors(to_probability(np.reshape(margins, (-1, len(vectors))).T))
+            return to_vectors(to_probability(np.reshape(margins, (len(margins), len(vectors))).T))
 
         return score(feature_vector(self.features, self.sentinel))
 

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from claimfold.operators.target_encoding import Smoothing, TargetEncoder, TargetEncoding
 from claimfold.schema import PROBABILITY
+from claimfold.stages import Estimator, Model
 
 
 @dataclass(eq=False)
@@ -16,9 +16,6 @@ class LevelRates(Estimator):
     category: str
     smoothing: Smoothing | None = None
 
-    def __post_init__(self) -> None:
-        super().__init__()
-
     def _fit(self, dataset: DataFrame) -> "LevelRatesModel":
         return LevelRatesModel(TargetEncoder([self.category], self.smoothing).fit(dataset))
 
@@ -29,9 +26,6 @@ class LevelRatesModel(Model):
 
     encoding: TargetEncoding
 
-    def __post_init__(self) -> None:
-        super().__init__()
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         (rate,) = self.encoding.output_columns
         return self.encoding.transform(dataset).withColumnRenamed(rate, PROBABILITY)

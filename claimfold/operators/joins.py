@@ -45,12 +45,6 @@ def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and measure ``table``, and mark it for broadcast if it is within the limit."""
-    table = materialize(table)
-    return F.broadcast(table) if can_broadcast(table.sparkSession, measure_bytes(table)) else table
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -106,8 +100,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     copied_table = table.join(hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    joined = salted_rows.drop("_salts").join(copied_table.drop("_salts"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    joined = salted_rows.join(copied_table.drop("_salts").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salts", "_salt")
 
 
 def _salt(rows: DataFrame, on: list[str], n_salts: Column, n_partitions: int) -> Column:

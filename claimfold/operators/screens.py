@@ -15,7 +15,7 @@ from claimfold.functions.probability import surprise
 from claimfold.operators.metrics import ranking_scores, ranking_scores_from_counts
 from claimfold.operators.running import running_sums
 from claimfold.operators.splits import for_each
-from claimfold.operators.statistics import claim_rate, for_every_feature, level_type, value_counts
+from claimfold.operators.statistics import claim_rate, for_every_feature, value_counts
 from claimfold.operators.target_encoding import (
     Smoothing,
     encoded_rate,

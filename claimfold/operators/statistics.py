@@ -221,7 +221,7 @@ def for_every_feature(
     names = summary.sparkSession.range(1, numPartitions=1).select(
         F.expr(f"explode(array({', '.join(map(literal, columns))})) AS feature")
     )
-    return names.join(summary, "feature", "left").fillna(0, list(counts))
+    return names.join(F.broadcast(summary), "feature", "left").fillna(0, list(counts))
 
 
 def _distinct_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

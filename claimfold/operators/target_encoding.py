@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from claimfold.functions.randomness import with_noise
 from claimfold.operators.level_lookup import lookup_levels
 from claimfold.operators.statistics import level_counts, level_type
 from claimfold.schema import FOLD, KEY, LABEL
+from claimfold.stages import Estimator, Model
 from claimfold.storage import child, materialize, read_description, write_description
 
 
@@ -118,9 +118,6 @@ class TargetEncoder(Estimator):
     key: str = KEY
     label: str = LABEL
 
-    def __post_init__(self) -> None:
-        super().__init__()
-
     @property
     def groups(self) -> list[str]:
         """The columns that tell separate encodings apart."""
@@ -168,9 +165,6 @@ class TargetEncoding(Model):
     table: DataFrame
     priors: Mapping[int, float | None]
 
-    def __post_init__(self) -> None:
-        super().__init__()
-
     @property
     def output_columns(self) -> list[str]:
         """The columns that ``transform`` adds."""

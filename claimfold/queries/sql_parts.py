@@ -51,7 +51,8 @@ def smoothed(n: str, rate: str, prior: str, midpoint: object = 200, width: objec
 
 def log_loss(probability: str = "probability") -> str:
     """Return the aggregate of mean log loss."""
-    return f"avg(-ln(greatest(if(target = 1, {probability}, 1 - {probability}), 1e-15)))"
+    given = f"if(target = 1, {probability}, 1 - {probability})"
+    return f"avg(-ln(greatest({given}, 1e-15))) FILTER ({probability} IS NOT NULL)"
 
 
 def ginis(rows: str, by: str, score: str = "probability") -> str:

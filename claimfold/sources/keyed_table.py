@@ -1,7 +1,8 @@
 """Repeatable upserts into plain Parquet, as ``foreachBatch`` sinks need them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,8 @@ class KeyedTable:
 
     def has_batch(self, batch_no: int) -> bool:
         """Tell whether this batch has been applied."""
-        return any(batch.number == batch_no for batch in self._batches())
+        numbers = (batch.number for batch in self._batches())
+        return batch_no in takewhile(lambda number: number >= batch_no, numbers)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """Return the table, or None if nothing is stored.
@@ -53,9 +55,10 @@ class KeyedTable:
         ``before`` gives the table as it was before that batch. ``among`` keeps only the keys of
         another frame, ahead of any shuffle of the stored rows.
         """
-        parts = []
+        parts, reader = [], self._spark.read
         for path in self._live_folders(before):
-            rows = self._spark.read.parquet(path)
+            rows = reader.parquet(path)
+            reader = reader.schema(rows.schema)
             parts.append(rows if among is None else rows.join(among, self.keys, "left_semi"))
         return self._merged(parts) if parts else None
 
@@ -86,21 +89,25 @@ class KeyedTable:
         latest = newest_per_key(changed, self.keys, ["_order"]).drop("_order")
         return snapshot.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(latest)
 
-    def _batches(self) -> list[_Batch]:
-        stored = current_versions(self._spark, self._path)
-        parts = ((*name.split("-"), path) for name, path in stored.items())
-        return [_Batch(int(number), kind, path) for number, kind, path in parts]
+    def _batches(self) -> Iterator[_Batch]:
+        """Yield the committed batches from the latest back, so that a long history costs little."""
+        for name, path in current_versions(self._spark, self._path):
+            number, kind = name.split("-")
+            yield _Batch(int(number), kind, path)
 
     def _live_folders(self, before: int | None) -> list[str]:
         """Return the last snapshot and the changes after it."""
         live = []
         for batch in self._batches():
             if before is None or batch.number < before:
-                live = [batch.path] if batch.kind == _SNAPSHOT else [*live, batch.path]
+                live.insert(0, batch.path)
+                if batch.kind == _SNAPSHOT:
+                    break
         return live
 
     def _write(self, rows: DataFrame, batch_no: int, kind: str) -> None:
-        if any(batch.number > batch_no for batch in self._batches()):
-            raise ValueError(f"Batch {batch_no} comes after a batch with a higher number.")
+        latest = next(self._batches(), None)
+        if latest and latest.number > batch_no:
+            raise ValueError(f"Batch {batch_no} cannot follow batch {latest.number}.")
         with new_version(self._spark, child(self._path, f"{batch_no:012d}-{kind}")) as path:
             rows.write.parquet(path)

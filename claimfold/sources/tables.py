@@ -8,6 +8,8 @@ from claimfold.schema import FOLD, KEY, PROBABILITY
 from claimfold.session import tune_for_wide_rows
 from claimfold.storage import child
 
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -15,13 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
-def spread(scan: DataFrame, key: str = KEY) -> DataFrame:
-    """Give every core a share of a scan that is too small to be split by itself.
+def spread(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """Give every core a share of files that are too small for Spark to split among them.
 
-    Use it ahead of work that multiplies the rows. A large scan is returned as it is.
+    Use it ahead of work that is heavy per row. Anything larger is returned as it is.
     """
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, key) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(n_cores, key) if n_bytes < n_cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def labelled_policies(spark: SparkSession, data_dir: str) -> DataFrame:

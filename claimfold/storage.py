@@ -71,11 +71,11 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
     return max((child(folder, marker.getParent().getName()) for marker in markers), default=None)
 
 
-def current_versions(spark: SparkSession, parent: str) -> dict[str, str]:
-    """Return :func:`current_version` for each committed result in ``parent``, sorted by name."""
-    versions = [path.getParent() for path in _matching(spark, parent, "*", "v*", COMMIT_MARKER)]
-    names = sorted((path.getParent().getName(), path.getName()) for path in versions)
-    return {name: child(parent, name, version) for name, version in names}
+def current_versions(spark: SparkSession, parent: str) -> Iterator[tuple[str, str]]:
+    """Yield the name and current path of each committed result in ``parent``, last name first."""
+    for folder in _matching(spark, parent, "*"):
+        if path := current_version(spark, child(parent, name := folder.getName())):
+            yield name, path
 
 
 def write_description(spark: SparkSession, folder: str, description: dict) -> None:
@@ -103,9 +103,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def _matching(spark: SparkSession, folder: str, *patterns: str) -> list:
+def _matching(spark: SparkSession, folder: str, *patterns: str) -> Iterator:
+    """Yield the paths that match below ``folder``, in descending order."""
     file_system, pattern = _resolve(spark, child(folder, *patterns))
-    return [status.getPath() for status in file_system.globStatus(pattern) or []]
+    statuses = file_system.globStatus(pattern) or []
+    for place in reversed(range(len(statuses))):
+        yield statuses[place].getPath()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -65,6 +65,10 @@ def probabilities(model, rows) -> np.ndarray:
     return model.transform(rows).toArrow().sort_by("id")["probability"].to_numpy()
 
 
+def brute_force(table: pd.DataFrame, variant: BoostingSettings) -> np.ndarray:
+    return by_hand.boosted_probabilities(table[FEATURES].values, table.target.values, variant)
+
+
 def depth(tree) -> int:
     return 1 + max(depth(tree.left), depth(tree.right)) if isinstance(tree, Branch) else 0
 
@@ -77,14 +81,14 @@ def test_unsampled_boosters_equal_brute_force(rows, table):
         replace(DEPTHWISE, min_gain=1000),
     ]
     for variant, model in zip(variants, fit_together(Booster(FEATURES), rows, variants)):
-        expected = by_hand.boosted_probabilities(table[FEATURES].values, table.target.values, variant)
+        expected = brute_force(table, variant)
         np.testing.assert_allclose(probabilities(model, rows), expected, rtol=1e-9)
 
 
 def test_too_many_values_for_a_histogram_give_the_same_model(rows, table, configure, many_slices):
     configure(MAX_HISTOGRAM_VALUES_SETTING, 10)
     exact = replace(DEPTHWISE, rounds=2, max_depth=2, claim_weight=1.6, max_bins=None)
-    expected = by_hand.boosted_probabilities(table[FEATURES].values, table.target.values, exact)
+    expected = brute_force(table, exact)
     model = Booster(FEATURES, exact).fit(rows)
     np.testing.assert_allclose(probabilities(model, rows), expected, rtol=1e-9)
 

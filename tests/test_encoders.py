@@ -1,5 +1,7 @@
 """The fitted encoders, on cases worked by hand."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -58,7 +60,7 @@ def test_a_folds_labels_never_reach_its_own_encoding(spark):
     rows = key_folds(spark.range(300).selectExpr("id", "id % 7 c", "int(id % 11 < 3) target"), 3)
     flipped = rows.withColumn("target", F.expr("IF(fold = 0, 1 - target, target)"))
     encoder = TargetEncoder(["c"], SMOOTHING)
-    refitted = TargetEncoder(["c"], SMOOTHING, per_fold=True).fit(in_role(fold_roles(rows, 3), "fit"))
+    refitted = replace(encoder, per_fold=True).fit(in_role(fold_roles(rows, 3), "fit"))
     before, after, slow = (
         encoding.transform(rows).toPandas().set_index("id").sort_index()
         for encoding in (*(encoder.fit_out_of_fold(each, 3) for each in (rows, flipped)), refitted)
@@ -87,7 +89,7 @@ def test_noisy_target_encode(spark, awkward_dir):
 
 def test_label_codes_follow_byte_order(spark, many_slices):
     codes = {"2.0_1": 2, "10.0_1": 0, "2.0_-1": 1, "2.0_nan": 4, "2.0_10": 3, None: None}
-    texts = spark.createDataFrame([(text, text) for text in [*codes, "new"]], "text string, c string")
+    texts = spark.createDataFrame([(text, text) for text in [*codes, "new"]], ["text", "c"])
     fitted = saved_copy(spark, LabelCoder(["c"]).fit(texts.where("NOT c <=> 'new'")))
     assert dict(fitted.transform(texts).collect()) == {**codes, "new": None}
 

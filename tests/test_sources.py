@@ -65,7 +65,8 @@ def test_a_delivery_is_split_into_rows_and_quarantine(spark, tmp_path):
         (9, "6,,1", "bad_target"),
         (10, "7,1,7d", "bad_feature"),
     ]
-    report = {row.verdict: row[2:] for row in csv_lines.validation_report([(lines, SCHEMA)]).collect()}
+    verdicts = csv_lines.validation_report([(lines, SCHEMA)]).collect()
+    report = {row.verdict: row[2:] for row in verdicts}
     assert (report["ok"], report["repeated_id"], report["header"]) == ((2, 2), (1, 11), (2, 1))
 
 

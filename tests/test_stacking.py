@@ -66,8 +66,8 @@ def test_stack_saved_predictions(spark, awkward_dir, inputs, tmp_path):
     result = stacking.stack_saved_predictions(spark, awkward_dir, str(tmp_path)).toArrow()
     expected = blended(inputs["test"], solved(inputs["train"]))
     np.testing.assert_allclose(result.sort_by("id")["probability"], expected, rtol=1e-9)
-    outputs = OutputFolder(spark, str(tmp_path))
-    written = spark.read.csv(outputs.current("submission"), "id long, probability double", header=True)
+    outputs, schema = OutputFolder(spark, str(tmp_path)), "id long, probability double"
+    written = spark.read.csv(outputs.current("submission"), schema, header=True)
     assert_same_rows(written.toArrow(), result, tolerance=0)
     report = spark.read.json(outputs.current("reports/coverage")).first()
     assert report.n_lacking_input == 10_000 - len(expected)
@@ -92,7 +92,8 @@ def test_library_and_mllib_learners_can_be_stacked(rows):
     scored = model.transform(rows).toPandas()
     assert list(scored.columns) == [*rows.columns, "p_rates", "p_tree", "probability"]
     assert model.out_of_fold.dropna().count() == len(scored) == 1200
-    assert by_hand.auc(scored.target, scored.probability) > by_hand.auc(scored.target, scored.p_rates)
+    blend, rates = (by_hand.auc(scored.target, scored[name]) for name in ("probability", "p_rates"))
+    assert blend > rates
 
 
 def test_cross_validation_takes_any_metric(rows):
