@@ -1,8 +1,4 @@
-"""Reducing numeric features to a few ordered bins, as the tree learners need them.
-
-Values are counted on a logarithmic grid (Masson, Rim and Lee, 2019). Unlike a quantile sketch,
-the counts do not depend on the order or partitioning of the rows, so neither do the bins.
-"""
+"""Feature vectors, and reducing them to the few ordered bins that the tree learners need."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -14,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import quoted
+from claimfold.operators.statistics import grid_counts
 from claimfold.schema import FOLD
 
 FEATURE_VECTOR = "_features"
@@ -53,13 +50,11 @@ def fit_bins(
 ) -> dict[tuple[int, int | None], list[FeatureBins]]:
     """Bin each feature of ``(fold, _features)`` once for each fold and limit on the bin count.
 
-    Bins hold about equally many rows. The limit None gives every distinct value its own bin; the
-    caller must have checked that they are few.
+    Bins hold about equally many rows, whatever their order. The limit None gives every distinct
+    value its own bin; the caller must have checked that they are few.
     """
     limits = set(limits)
-    cell = "value" if None in limits else f"floor(ln(abs(value)) * {_CELLS_PER_E_FOLD})"
     feature = f"PARTITION BY {FOLD}, feature"
-    ascending = f"{feature} ORDER BY low"
     limit_list = ", ".join("int(NULL)" if limit is None else str(limit) for limit in limits)
     bin_no = """
         CASE WHEN low IS NULL THEN NULL
@@ -67,19 +62,13 @@ def fit_bins(
              ELSE cell_no END AS bin_no"""
     # The outer variant keeps Spark from inferring a filter on the whole vector, whose constraints
     # would grow exponentially with the number of features.
+    cells = rows.selectExpr(FOLD, f"posexplode_outer({FEATURE_VECTOR}) AS (feature, raw)")
+    values = cells.withColumn("value", F.expr("nanvl(raw, NULL)"))
     bounds = (
-        rows.selectExpr(FOLD, f"posexplode_outer({FEATURE_VECTOR}) AS (feature, raw)")
-        .selectExpr(FOLD, "feature", "nanvl(raw, NULL) AS value")
-        .groupBy(FOLD, "feature", F.signum("value"), F.expr(cell))
-        .agg(F.count("value").alias("n"), F.min("value").alias("low"))
+        grid_counts(values, [FOLD, "feature"], None if None in limits else _CELLS_PER_E_FOLD)
         .selectExpr(
-            FOLD,
-            "feature",
-            "low",
-            "n",
-            f"sum(n) OVER ({ascending}) AS n_so_far",
-            f"row_number() OVER ({ascending}) AS cell_no",
-            f"sum(n) OVER ({feature}) AS n_total",
+            "*",
+            f"row_number() OVER ({feature} ORDER BY low) AS cell_no",
             f"count(low) OVER ({feature}) AS n_cells",
         )
         .selectExpr("*", f"explode(array({limit_list})) AS max_bins")

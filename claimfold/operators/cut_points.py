@@ -74,13 +74,13 @@ def values_at_ranks(
 
 def _narrow(values: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
     """Advance all searches with one scan."""
-    entries = ", ".join(
-        f"({number}, {search.stratum}, {search.low}L, {search.high}L, {search.shift})"
-        for number, search in enumerate(searches)
-    )
-    ranges = values.sparkSession.sql(f"VALUES {entries} AS t(search, stratum, low, high, shift)")
+    ranges = defaultdict(list)
+    for number, search in enumerate(searches):
+        bounds = f"{search.low}L AS low, {search.high}L AS high, {search.shift} AS shift"
+        ranges[search.stratum].append(f"struct({number} AS search, {bounds})")
+    entries = ", ".join(f"{stratum}, array({', '.join(own)})" for stratum, own in ranges.items())
     candidates = (
-        values.join(F.broadcast(ranges), "stratum")
+        values.selectExpr("value", f"inline_outer(try_element_at(map({entries}), stratum))")
         .where("value BETWEEN low AND high")
         .selectExpr("search", "shiftright(value, shift) AS bucket", "value")
     )

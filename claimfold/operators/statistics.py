@@ -8,7 +8,7 @@ unless a function says otherwise.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,6 +23,7 @@ from claimfold.functions.columns import (
 )
 from claimfold.operators.running import running_sums
 from claimfold.schema import DATASET, LABEL, SENTINEL, TEST, TRAIN
+from claimfold.storage import materialize
 
 # A sketch of 2**14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -147,21 +148,61 @@ def bin_summary(counts: DataFrame, edges: Mapping[str, Sequence[float]]) -> Data
     )
 
 
+def grid_counts(values: DataFrame, by: Sequence[str], cells_per_e_fold: int | None) -> DataFrame:
+    """Count each group's ``value`` on a logarithmic grid (Masson, Rim and Lee, 2019).
+
+    Returns each cell's ``n`` values from ``low`` to ``high``, with ``n_so_far`` in ascending order
+    and the group's ``n_total``. Nulls form an empty cell. The grid bounds the number of cells, and
+    unlike a quantile sketch it does not depend on the order of the rows. Without a resolution
+    every distinct value is a cell; the caller must have checked that they are few.
+    """
+    cell = f"floor(ln(abs(value)) * {cells_per_e_fold})" if cells_per_e_fold else "value"
+    group = Window.partitionBy(*by)
+    return (
+        values.groupBy(*by, F.signum("value"), F.expr(cell))
+        .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .select(
+            *by,
+            "n",
+            "low",
+            "high",
+            F.sum("n").over(group.orderBy("low")).alias("n_so_far"),
+            F.sum("n").over(group).alias("n_total"),
+        )
+    )
+
+
 def approximate_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """Return each column's ``n_present`` and its ``quantiles``, from one pass of sketches.
+    """Return each column's ``n_present`` and its ``quantiles`` at the ascending ``shares``.
 
-    Every quantile is a value of the column whose rank is off by at most ``rank_error * n``.
+    Every quantile is a value of the column whose rank is off by at most ``rank_error * n``. One
+    scan counts the values on a grid, which shows how far off it is. Only columns that crowd into
+    its cells are scanned again, with Spark's several times slower quantile sketch.
     """
-    # Merging sketches can double their error, hence the factor of two.
-    estimates = F.percentile_approx("value", list(shares), round(2 / rank_error))
-    summary = (
-        melt_numbered(frame, columns)
+    ranks = ", ".join(f"greatest(ceil({double_literal(share)} * n_total), 1)" for share in shares)
+    above_low, below_high = "rank - (n_so_far - n + 1)", "n_so_far - rank"
+    nearer_end = f"IF({above_low} <= {below_high}, low, high)"
+    on_grid = (
+        grid_counts(melt_numbered(frame, columns), ["feature"], round(8 / rank_error))
+        .selectExpr("*", f"explode(array({ranks})) AS rank")
+        .where(f"least({above_low}, {below_high}) >= 0")
         .groupBy("feature")
-        .agg(F.count("value").alias("n_present"), estimates.alias("quantiles"))
+        .agg(
+            F.expr("max(n_total) AS n_present"),
+            F.expr(f"sort_array(collect_list({nearer_end})) AS quantiles"),
+            F.expr(f"max(IF(low = high, 0, least({above_low}, {below_high})) / n_total) AS error"),
+        )
     )
-    return for_every_feature(name_features(summary, columns), columns, ["n_present"])
+    on_grid, is_close = materialize(name_features(on_grid, columns)), F.col("error") <= rank_error
+    summary = on_grid.where(is_close).drop("error")
+    if crowded := [row.feature for row in on_grid.where(~is_close).collect()]:
+        # Merging sketches can double their error, hence the factor of two.
+        estimates = F.percentile_approx("value", list(shares), round(2 / rank_error))
+        sketched = melt(frame, crowded).groupBy("feature").agg(F.count("value"), estimates)
+        summary = summary.union(sketched)
+    return for_every_feature(summary, columns, ["n_present"])
 
 
 def cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -174,9 +215,12 @@ def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataF
     """Return each column's exact ``n_values`` and a HyperLogLog estimate of its ``n_levels``."""
 
     def summary(name: str) -> str:
-        value_hash = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({value_hash}, {_SKETCH_BITS}))"
-        return f"struct(count({quoted(name)}) AS n_values, {estimate} AS n_levels) {quoted(name)}"
+        column = quoted(name)
+        # The sketch takes only whole numbers as they are.
+        hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
+        item = f"bigint({column})" if level_type(frame, [name]) == "bigint" else hashed
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({item}, {_SKETCH_BITS}))"
+        return f"struct(count({column}) AS n_values, {estimate} AS n_levels) AS {column}"
 
     wide = frame.selectExpr(*map(summary, columns))
     return wide.unpivot([], None, "feature", "summary").select("feature", "summary.*")

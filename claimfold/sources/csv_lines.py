@@ -5,6 +5,7 @@ files. Cells are separated by commas and never quoted. Every line is judged wher
 huge file is spread over the cluster like many small ones.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from claimfold.functions import numbers
-from claimfold.functions.columns import entry_at, quoted
+from claimfold.functions.columns import entry_at, literal, quoted
 from claimfold.operators.joins import lookup_join
 from claimfold.operators.running import row_numbers
 from claimfold.schema import KEY, LABEL
@@ -25,6 +26,8 @@ SKIPPED_VERDICTS = ("blank", "header")
 # Inferred types, from narrow to wide.
 _TYPES = ("bigint", "double", "string")
 
+logger = logging.getLogger(__name__)
+
 
 class HeaderMismatchError(ValueError):
     """A delivered file does not start with the declared columns."""
@@ -47,14 +50,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_headers(lines: DataFrame, schema: StructType) -> None:
-    """Raise :class:`HeaderMismatchError` unless line 1 of every file names the schema's columns."""
-    is_declared = _cells().eqNullSafe(F.lit(schema.names))
-    wrong = lines.where((F.col("line_no") == 1) & ~is_declared)
-    n_files, example = wrong.agg(F.count("*"), F.min("file_name")).first()
-    if n_files:
-        raise HeaderMismatchError(
-            f"{n_files} file(s), such as {example}, do not start with {','.join(schema.names)}"
-        )
+    """Raise :class:`HeaderMismatchError` if a file's header differs from the schema's columns.
+
+    A file whose first line names none of them has lost its header. It is read by position, with a
+    warning.
+    """
+    declared = F.expr(f"array({', '.join(map(literal, schema.names))})")
+    state = (
+        F.when(F.col("cells") == declared, "declared")
+        .when(F.arrays_overlap("cells", declared), "different")
+        .otherwise("lost")
+    )
+    first_lines = lines.where("line_no = 1").withColumn("cells", _cells())
+    found = first_lines.groupBy(state).agg(F.count("*"), F.min("file_name")).collect()
+    files = {name: f"{n_files} file(s), such as {example}," for name, n_files, example in found}
+    if "different" in files:
+        raise HeaderMismatchError(f"{files['different']} lack the header {','.join(schema.names)}")
+    if "lost" in files:
+        logger.warning("%s have no header and are read by position.", files["lost"])
 
 
 def parse_cells(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -78,6 +78,16 @@ def test_columns_in_another_order_are_refused(spark, tmp_path):
         read_csv(spark, path, SCHEMA).collect()
 
 
+def test_a_file_that_lost_its_header_is_loaded_with_a_warning(spark, caplog):
+    lines = spark.createDataFrame(
+        [("a.csv", 1, None), ("a.csv", 2, "1,0,0.5"), ("b.csv", 1, "2,1,")],
+        "file_name string, line_no bigint, line_text string",
+    )
+    accepted, rejected = csv_lines.load_lines(lines, SCHEMA)
+    assert (accepted.count(), rejected.count()) == (2, 0)
+    assert "2 file(s), such as a.csv, have no header" in caplog.text
+
+
 @pytest.mark.parametrize("schema", [SCHEMA, None], ids=["declared", "inferred"])
 def test_the_sentinel_is_missing_however_it_is_spelt(spark, tmp_path, schema):
     path = csv_file(tmp_path, "id,target,x", "-1,0,-1", "2,1,-1.00", "3,0,NaN", "4,0,-1.5")

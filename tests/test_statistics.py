@@ -40,6 +40,14 @@ def test_an_empty_table_still_has_a_profile(spark):
     assert statistics.profile(spark.range(0), ["id"]).first() == ("id", 0, 0, 0, 0, *[None] * 3)
 
 
+def test_quantiles_keep_their_bound_where_values_crowd(spark):
+    rows = spark.range(20_000).selectExpr("1e12 + id AS crowded", "id - 5000 AS around_zero")
+    estimates = statistics.approximate_quantiles(rows, rows.columns, [0.1, 0.25, 0.5], 0.001)
+    found = {row.feature: np.array(row.quantiles) for row in estimates.collect()}
+    np.testing.assert_allclose(found["crowded"] - 1e12, [1999, 4999, 9999], atol=20)
+    np.testing.assert_allclose(found["around_zero"] + 5000, [1999, 4999, 9999], atol=20)
+
+
 def test_column_medians_approx(spark, awkward_dir, train):
     rows = profiles.column_medians_approx(spark, awkward_dir).collect()
     assert len(rows) == len(FEATURES)
