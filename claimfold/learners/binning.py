@@ -15,6 +15,9 @@ from claimfold.schema import FOLD
 
 FEATURE_VECTOR = "_features"
 
+# Trees cost a few array operations per node, so they are applied to several batches at a time.
+ARROW_BATCHES_PER_BLOCK = 4
+
 # Values that differ by more than a thousandth fall into different cells of the grid.
 _CELLS_PER_E_FOLD = 1024
 

@@ -23,7 +23,12 @@ from pyspark.sql import Column, DataFrame
 
 from claimfold.functions.columns import value_for
 from claimfold.functions.randomness import uniform
-from claimfold.learners.binning import coded_features, from_binary, rows_by_fold
+from claimfold.learners.binning import (
+    ARROW_BATCHES_PER_BLOCK,
+    coded_features,
+    from_binary,
+    rows_by_fold,
+)
 from claimfold.learners.boosting.histograms import Layout
 from claimfold.learners.boosting.settings import BoostingSettings
 from claimfold.learners.boosting.trees import Path, Router, Tree, leaf_values, to_probability
@@ -34,7 +39,6 @@ ROW_HASH = "_row_hash"
 
 _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 4_000_000
-_ARROW_BATCHES_PER_BLOCK = 4
 # How many partial sums of one model are added up in one place.
 _FAN_IN = 32
 # Margins are cached anew once scans have applied this many trees per fold on top of them.
@@ -230,8 +234,7 @@ def _partition_of(fold_sizes: Mapping[int, int], n_partitions: int) -> Column:
 
 
 def _to_blocks(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
-    for group in batched(batches, _ARROW_BATCHES_PER_BLOCK):
-        batch = pa.concat_batches(group)
+    for batch in map(pa.concat_batches, batched(batches, ARROW_BATCHES_PER_BLOCK)):
         row_hashes = batch[ROW_HASH].to_numpy().view(np.uint64)
         labels = batch[LABEL].to_numpy() == 1
         for fold, rows in rows_by_fold(batch[FOLD]):

@@ -1,8 +1,9 @@
 """Fitted boosted trees: scoring, loss curves, and storage as a table of nodes."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from claimfold.functions.columns import require_columns
 from claimfold.functions.probability import LEAST_PROBABILITY
 from claimfold.learners.binning import (
+    ARROW_BATCHES_PER_BLOCK,
     FEATURE_VECTOR,
     feature_vector,
     rows_by_fold,
@@ -71,12 +73,14 @@ class BoostedTrees(Model):
         trees = self._shared_trees(rows)
 
         @F.arrow_udf("double")
-        def score(folds: pa.Array, vectors: pa.Array) -> pa.Array:
-            matrix, margins = to_matrix(vectors), np.full(len(folds), np.nan)
-            for fold, own in rows_by_fold(folds):
-                if fold in trees.value:
-                    margins[own] = Router.of_matrix(matrix[own]).margins(trees.value[fold])
-            return pa.array(to_probability(margins), from_pandas=True)
+        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for group in batched(batches, ARROW_BATCHES_PER_BLOCK):
+                folds, vectors = map(pa.concat_arrays, zip(*group))
+                matrix, margins = to_matrix(vectors), np.full(len(folds), np.nan)
+                for fold, own in rows_by_fold(folds):
+                    if fold in trees.value:
+                        margins[own] = Router.of_matrix(matrix[own]).margins(trees.value[fold])
+                yield pa.array(to_probability(margins), from_pandas=True)
 
         return score(FOLD, feature_vector(self.features, self.sentinel))
 
@@ -85,10 +89,13 @@ class BoostedTrees(Model):
         trees = self._shared_trees(rows)
 
         @F.arrow_udf("array<double>")
-        def score(vectors: pa.Array) -> pa.Array:
-            router = Router.of_matrix(to_matrix(vectors))
-            margins = [router.margins(trees.value[fold]) for fold in sorted(trees.value)]
-            return to_vectors(to_probability(np.reshape(margins, (len(margins), len(vectors))).T))
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for vectors in map(pa.concat_arrays, batched(batches, ARROW_BATCHES_PER_BLOCK)):
+                router = Router.of_matrix(to_matrix(vectors))
+                margins = np.empty((len(vectors), len(trees.value)))
+                for place, fold in enumerate(sorted(trees.value)):
+                    margins[:, place] = router.margins(trees.value[fold])
+                yield to_vectors(to_probability(margins))
 
         return score(feature_vector(self.features, self.sentinel))
 
@@ -188,12 +195,12 @@ class BoostedTrees(Model):
         vector = feature_vector(self.features, self.sentinel)
         return rows.select(*[FOLD] * self.per_fold, F.col(label).cast("int"), vector)
 
-    def _stages(self, rows: DataFrame, skip: int, label: str):
+    def _stages(self, rows: DataFrame, skip: int, label: str) -> Callable:
         """Return a task function that yields fold, round, labels and probabilities per stage."""
         trees, per_fold = self._shared_trees(rows), self.per_fold
 
         def stages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in batches:
+            for batch in map(pa.concat_batches, batched(batches, ARROW_BATCHES_PER_BLOCK)):
                 matrix, labels = to_matrix(batch[FEATURE_VECTOR]), batch[label].to_numpy()
                 everyone = dict.fromkeys(trees.value, slice(None))
                 parts = dict(rows_by_fold(batch[FOLD])) if per_fold else everyone

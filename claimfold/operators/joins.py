@@ -40,9 +40,9 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(total_bytes(table)).first()[0]
 
 
-def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Tell whether a table of this size is within the session's broadcast limit."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the size, in measured bytes, of the largest table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup_join(
@@ -60,7 +60,7 @@ def lookup_join(
     if table_bytes is None:
         table = materialize(table)
         table_bytes = measure_bytes(table)
-    if can_broadcast(rows.sparkSession, table_bytes):
+    if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 

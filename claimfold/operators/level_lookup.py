@@ -1,62 +1,63 @@
 """Applying a fitted table of levels to many columns, each in the cheapest way its size allows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import literal, quoted
-from claimfold.operators.joins import can_broadcast, lookup_join, total_bytes
+from claimfold.operators.joins import broadcast_limit, lookup_join, total_bytes
 
 # Spark searches a constant map from its start, which beats a join only while the map is short.
 _MAX_INLINE_LEVELS = 160
 _MAX_INLINE_BYTES = 128 * 2**10
 
 
-def lookup_levels(
-    rows: DataFrame,
-    table: DataFrame,
-    value: str,
-    outputs: Mapping[str, str],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Look up many columns in one stored table of ``(*by, feature, level, value)``.
+class LevelLookup:
+    """Looks up many columns in one stored table of ``(*by, feature, level, value)``.
 
-    ``outputs`` maps each feature to the new column that receives its value, null without an
-    entry. ``by`` has a handful of values, such as the folds. Every feature is measured: one with
+    ``by`` has a handful of values, such as the folds. Every feature is measured first: one with
     few levels becomes a constant expression, and any other a broadcast or a salted join.
     """
-    entries = table.select("feature", *by, "level", value)
-    n_bytes, n_levels = dict.fromkeys(outputs, 0), dict.fromkeys(outputs, 0)
-    wanted = entries.where(F.col("feature").isin(*outputs)).groupBy("feature", *by)
-    for feature, *_, size, count in wanted.agg(total_bytes(entries), F.count("*")).collect():
-        n_bytes[feature] += size
-        n_levels[feature] = max(n_levels[feature], count)
-    few = [
-        feature
-        for feature, size in n_bytes.items()
-        if 0 < n_levels[feature] <= _MAX_INLINE_LEVELS
-        and size <= _MAX_INLINE_BYTES
-        and can_broadcast(rows.sparkSession, size)
-    ]
 
-    types = dict(entries.dtypes)
-    levels = {feature: f"CAST({quoted(feature)} AS {types['level']})" for feature in outputs}
-    found = {feature: quoted(name) for feature, name in outputs.items()}
-    joined = rows
-    for feature in [feature for feature in outputs if feature not in few]:
-        own = entries.where(F.col("feature") == feature).selectExpr(
-            *by, "level AS _level", f"{value} AS {found[feature]}"
-        )
-        keyed = joined.withColumn("_level", F.expr(levels[feature]))
-        joined = lookup_join(keyed, own, [*by, "_level"], table_bytes=n_bytes[feature])
-    for feature, own in _grouped(entries.where(F.col("feature").isin(few)).collect()).items():
-        found[feature] = _constant_map(own)
-        for key in (*by, levels[feature]):
-            found[feature] = f"try_element_at({found[feature]}, {key})"
-    results = [f"CAST({found[f]} AS {types[value]}) AS {quoted(outputs[f])}" for f in outputs]
-    return joined.selectExpr(*map(quoted, rows.columns), *results)
+    def __init__(self, table: DataFrame, value: str, by: Sequence[str] = ()) -> None:
+        self._by = by
+        self._entries = entries = table.select("feature", *by, "level", F.col(value).alias("value"))
+        self._n_bytes, n_levels = Counter(), Counter()
+        sizes = entries.groupBy("feature", *by).agg(total_bytes(entries), F.count("*"))
+        for feature, *_, n_bytes, count in sizes.collect():
+            self._n_bytes[feature] += n_bytes
+            n_levels[feature] = max(n_levels[feature], count)
+        max_bytes = min(_MAX_INLINE_BYTES, broadcast_limit(table.sparkSession))
+        few = [
+            feature
+            for feature, count in n_levels.items()
+            if count <= _MAX_INLINE_LEVELS and self._n_bytes[feature] <= max_bytes
+        ]
+        inlined = _grouped(entries.where(F.col("feature").isin(few)).collect())
+        self._constants = {feature: _constant_map(own) for feature, own in inlined.items()}
+
+    def apply(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        """Set the column that ``outputs`` names for each feature; null where there is no entry."""
+        types, joined = dict(self._entries.dtypes), rows
+        columns = {name: quoted(name) for name in rows.columns}
+        for number, (feature, output) in enumerate(outputs.items()):
+            level = f"CAST({quoted(feature)} AS {types['level']})"
+            if feature in self._constants:
+                found = self._constants[feature]
+                for key in (*self._by, level):
+                    found = f"try_element_at({found}, {key})"
+            else:
+                found = f"_found_{number}"
+                joined = self._joined(joined.withColumn("_level", F.expr(level)), feature, found)
+            columns[output] = f"CAST({found} AS {types['value']}) AS {quoted(output)}"
+        return joined.selectExpr(*columns.values())
+
+    def _joined(self, rows: DataFrame, feature: str, found: str) -> DataFrame:
+        own = self._entries.where(F.col("feature") == feature)
+        renamed = own.selectExpr(*self._by, "level AS _level", f"value AS {found}")
+        return lookup_join(rows, renamed, [*self._by, "_level"], table_bytes=self._n_bytes[feature])
 
 
 def _grouped(records: Sequence[Sequence]) -> dict:

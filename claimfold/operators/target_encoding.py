@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from claimfold.functions.columns import melt_numbered, name_features, require_columns, value_for
 from claimfold.functions.missing import sentinel_to_null
 from claimfold.functions.randomness import with_noise
-from claimfold.operators.level_lookup import lookup_levels
+from claimfold.operators.level_lookup import LevelLookup
 from claimfold.operators.statistics import level_counts, level_type
 from claimfold.schema import FOLD, KEY, LABEL
 from claimfold.stages import Estimator, Model
@@ -170,12 +171,15 @@ class TargetEncoding(Model):
         """The columns that ``transform`` adds."""
         return [name + self.encoder.suffix for name in self.encoder.columns]
 
+    @cached_property
+    def _lookup(self) -> LevelLookup:
+        return LevelLookup(self.table, "encoded", self.encoder.groups)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         encoder = self.encoder
         require_columns(dataset, [*encoder.columns, *encoder.groups], "the fitted target encoding")
         names = self.output_columns
-        outputs = dict(zip(encoder.columns, names))
-        encoded = lookup_levels(dataset, self.table, "encoded", outputs, encoder.groups)
+        encoded = self._lookup.apply(dataset, dict(zip(encoder.columns, names)))
         if encoder.fill_with_prior:
             prior = encoder.prior_column(self.priors)
             encoded = encoded.withColumns({name: F.coalesce(name, prior) for name in names})

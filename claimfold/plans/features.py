@@ -4,7 +4,7 @@ The order of the steps matters: a scaled sentinel is no longer counted as missin
 calculated columns feed counts and products before they are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,6 @@ from claimfold.schema import (
     FEATURES,
     FIT,
     FLAG_TOKEN,
-    FOLD,
     REAL_FEATURES,
     SENTINEL,
 )
@@ -44,6 +43,9 @@ from claimfold.storage import materialize
 OWN_FEATURES = without_prefix(FEATURES, CALCULATED_PREFIX)
 CROSS_NAMES = [interactions.cross_name(pair) for pair in presets.CROSSES]
 
+# Turns the labelled and the scoring table into rows with a ``fold`` and a ``split_role``.
+Splitter = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Family(NamedTuple):
     """A run of features of one kind and SQL type."""
@@ -109,17 +111,17 @@ def forest_features(rows: DataFrame, fitting: DataFrame, per_fold: bool = False)
     )
 
 
-def leafwise_features(rows: DataFrame) -> FeatureTable:
-    """Derive smoothed claim rates, a missing count, products and coded crosses.
+def leafwise_features(train: DataFrame, test: DataFrame, split: Splitter) -> FeatureTable:
+    """Derive smoothed claim rates, a missing count, products and coded crosses, once per fold.
 
-    ``rows`` hold every policy once per ``fold``. A fold's rates come from its fitting rows alone.
+    A fold's rates come from its fitting rows alone.
     """
+    rows = split(*_with_coded_crosses(in_whole_tenths(train), in_whole_tenths(test)))
     encoder = TargetEncoder(CATEGORIES, presets.LEAFWISE_SMOOTHING, per_fold=True)
     rates = encoder.fit(in_role(rows, FIT))
     products = _own_products(REAL_FEATURES)
-    derived = {"nan_sum": sentinel_count(FEATURES), **products}
     return FeatureTable(
-        rates.transform(_with_coded_crosses(in_whole_tenths(rows))).withColumns(derived),
+        rates.transform(rows).withColumns({"nan_sum": sentinel_count(FEATURES), **products}),
         [
             *OWN_FEATURES,
             Family("category_avgs", rates.output_columns),
@@ -130,17 +132,18 @@ def leafwise_features(rows: DataFrame) -> FeatureTable:
     )
 
 
-def depthwise_features(rows: DataFrame) -> FeatureTable:
-    """Read the sentinel as missing, and add coded crosses and smoothed claim rates.
+def depthwise_features(train: DataFrame, test: DataFrame, split: Splitter) -> FeatureTable:
+    """Read the sentinel as missing, and add coded crosses and smoothed claim rates, once per fold.
 
-    ``rows`` hold every policy once per ``fold``. A fold's rates come from its fitting rows alone.
+    A fold's rates come from its fitting rows alone.
     """
-    coded = _with_coded_crosses(sentinel_to_null(rows, presets.LISTED_FEATURES))
+    known = (sentinel_to_null(table, presets.LISTED_FEATURES) for table in (train, test))
+    rows = split(*_with_coded_crosses(*known))
     inputs = [*presets.LISTED_FEATURES, *CROSS_NAMES]
     categories = with_token(inputs, CATEGORY_TOKEN)
     encoder = TargetEncoder(categories, presets.DEPTHWISE_SMOOTHING, per_fold=True)
-    rates = encoder.fit(in_role(coded, FIT))
-    return FeatureTable(rates.transform(coded), [*inputs, *rates.output_columns])
+    rates = encoder.fit(in_role(rows, FIT))
+    return FeatureTable(rates.transform(rows), [*inputs, *rates.output_columns])
 
 
 def stacked_features(train: DataFrame, test: DataFrame) -> FeatureTable:
@@ -177,7 +180,8 @@ def _own_products(factors: Sequence[str]) -> dict[str, Column]:
     return {name: products[name] for name in without_prefix(products, CALCULATED_PREFIX)}
 
 
-def _with_coded_crosses(rows: DataFrame) -> DataFrame:
-    texts = crossed(rows)
-    # Each fold holds all policies, so one of them shows every text.
-    return LabelCoder(CROSS_NAMES).fit(texts.where(F.col(FOLD) == 0)).transform(texts)
+def _with_coded_crosses(train: DataFrame, test: DataFrame) -> list[DataFrame]:
+    """Code the crosses alike in both tables. No label is involved, so this precedes the folds."""
+    texts = crossed(train), crossed(test)
+    codes = LabelCoder(CROSS_NAMES).fit(stack_datasets(*texts))
+    return [codes.transform(table) for table in texts]

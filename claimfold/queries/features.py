@@ -1,6 +1,6 @@
 """The feature tables of the claim jobs, and other derived views of the policies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfold.functions import interactions
@@ -25,19 +25,17 @@ def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leafwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the leaf-wise job's features for a 64/16/20 split by the remainder of the id."""
-    train, test = policy_tables(spark, data_dir)
     place = F.pmod(KEY, F.lit(25))
     role = F.when(place < 5, HOLDOUT).when(place < 9, VALID).otherwise(FIT)
-    rows = splits.with_scoring_rows(train.withColumns({FOLD: F.lit(0), ROLE: role}), test, 1)
-    return recipes.leafwise_features(rows).packed(ROLE, KEY, LABEL)
+    table = recipes.leafwise_features(*policy_tables(spark, data_dir), _single_split(role))
+    return table.packed(ROLE, KEY, LABEL)
 
 
 def depthwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the depth-wise job's features with every id that is a multiple of five held out."""
-    train, test = policy_tables(spark, data_dir)
-    first_fold = splits.fold_roles(splits.key_folds(train, presets.N_FOLDS), 1)
-    rows = splits.with_scoring_rows(first_fold, test, 1)
-    return recipes.depthwise_features(rows).packed(ROLE, KEY, LABEL)
+    role = F.when(F.col(KEY) % presets.N_FOLDS == 0, HOLDOUT).otherwise(FIT)
+    table = recipes.depthwise_features(*policy_tables(spark, data_dir), _single_split(role))
+    return table.packed(ROLE, KEY, LABEL)
 
 
 def stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +85,8 @@ def drop_all_duplicates(
     )
     outputs.write_report("cleaning", before.unionByName(after))
     return cleaned
+
+
+def _single_split(role: Column) -> recipes.Splitter:
+    roles = {FOLD: F.lit(0), ROLE: role}
+    return lambda train, test: splits.with_scoring_rows(train.withColumns(roles), test, n_folds=1)

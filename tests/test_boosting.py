@@ -85,8 +85,14 @@ def test_unsampled_boosters_equal_brute_force(rows, table):
         np.testing.assert_allclose(probabilities(model, rows), expected, rtol=1e-9)
 
 
-def test_too_many_values_for_a_histogram_give_the_same_model(rows, table, configure, many_slices):
-    configure(MAX_HISTOGRAM_VALUES_SETTING, 10)
+@pytest.mark.parametrize("histogram_limit", [1000, 10], ids=["histogram", "sorted"])
+def test_boosting_without_bins_equals_brute_force(
+    rows, table, configure, many_slices, histogram_limit
+):
+    configure(MAX_HISTOGRAM_VALUES_SETTING, histogram_limit)
+    # More ages than one byte can number.
+    rows = rows.withColumn("age", F.expr("age + pmod(id, 32) / 32"))
+    table = table.assign(age=table.age + table.id % 32 / 32)
     exact = replace(DEPTHWISE, rounds=2, max_depth=2, claim_weight=1.6, max_bins=None)
     expected = brute_force(table, exact)
     model = Booster(FEATURES, exact).fit(rows)
@@ -193,7 +199,8 @@ def test_packed_codes_give_the_histograms_of_the_single_features(shapes):
     numbers = np.column_stack([random.integers(0, each.size, 200) for each in bins])
     matrix = np.where(numbers < [n for n, _ in shapes], numbers, np.nan)
     layout, (g, h), mask = Layout(bins), random.random((2, 200)), random.random(200) < 0.5
-    codes = layout.pack(matrix)
+    codes, rest = layout.unpack(layout.pack(matrix))
+    assert rest.size == 0
     expected = [
         np.concatenate([np.bincount(n, w * mask, b.size) for n, b in zip(numbers.T, bins)])
         for w in (g, h, 1.0)
