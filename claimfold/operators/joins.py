@@ -83,16 +83,11 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     the list of hot keys is safe to broadcast. The salt hashes the row, so retries repeat it.
     """
     on = list(on)
-    rows = materialize(rows)
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = rows.count() // n_partitions + 1
-    hot_keys = F.broadcast(
-        materialize(
-            rows.groupBy(*on)
-            .agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
-            .where("_salts > 1")
-        )
-    )
+    loads = materialize(rows.groupBy(*on).agg(F.count("*").alias("_load")))
+    fair_share = (loads.agg(F.sum("_load")).first()[0] or 0) // n_partitions + 1
+    salts = loads.select(*on, F.ceil(F.col("_load") / fair_share).alias("_salts"))
+    hot_keys = F.broadcast(salts.where("_salts > 1"))
     n_salts = F.coalesce("_salts", F.lit(1))
     salted_rows = rows.join(hot_keys, on, "left").withColumn(
         "_salt", _salt(rows, on, n_salts, n_partitions)

@@ -15,7 +15,7 @@ from claimfold.sources.inputs import read_csv, read_source
 from claimfold.sources.keyed_table import KeyedTable
 from claimfold.sources.outputs import OutputFolder
 from claimfold.sources.run_log import RunLog
-from claimfold.sources.tables import read_table
+from claimfold.sources.tables import read_table, spread
 from tests.comparison import assert_same_rows
 
 SCHEMA = StructType().add("id", LongType()).add("target", IntegerType()).add("x", DoubleType())
@@ -167,6 +167,13 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_only_small_inputs_are_spread_over_the_cores(spark):
+    small, large = spark.range(100, numPartitions=1), spark.range(10**15)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    for rows in (large, large.join(large, "id"), spark.createDataFrame([(1,)], "id bigint")):
+        assert spread(rows) is rows
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert storage.scratch_folder(spark, "test").startswith(storage.shared_folder(spark))
 
