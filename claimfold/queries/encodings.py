@@ -22,7 +22,11 @@ NOISE_LEVEL = 0.01
 def cross_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save the codes of the crossed categories over both tables."""
+    """Fit and save the codes of the crossed categories over both tables.
+
+    One row per cross and text, with its code and how many policies of each table have it. A missing
+    value is spelt ``nan``.
+    """
     levels = level_coverage(*_crossed_tables(spark, data_dir), CROSS_NAMES)
     fitted = LabelCoder(CROSS_NAMES).fit_levels(levels)
     codes = OutputFolder(spark, output_dir).write_model("cross_codes", fitted)
@@ -43,7 +47,11 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the levels of the features that have three to six, and flag them on scoring policies."""
+    """Save the levels of the features that have three to six, and flag them on scoring policies.
+
+    One row per policy and such feature, with an indicator per ascending level. Missing is a level
+    of the labelled table; a null or unseen value gives all zeros.
+    """
     train, test = policy_tables(spark, data_dir)
     fitted = OneHotEncoder(FEATURES).fit(fill_missing(train, FEATURES))
     encoding = OutputFolder(spark, output_dir).write_model("one_hot", fitted)
@@ -64,7 +72,10 @@ def mean_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_target_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the smoothed claim rates of all categories, and apply them to the scoring policies."""
+    """Save the smoothed claim rates of all categories, and apply them to the scoring policies.
+
+    Rare levels are drawn towards the overall rate, and missing or unseen ones get it outright.
+    """
     train, test = policy_tables(spark, data_dir)
     fitted = _smoothed_encoder(*CATEGORIES).fit(train)
     encoding = OutputFolder(spark, output_dir).write_model("target_encoding", fitted)
@@ -72,21 +83,32 @@ def smoothed_target_encode(
 
 
 def fold_encoding_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every fold the smoothed claim rates of all levels, fitted on the other folds."""
+    """Give every fold the smoothed claim rates of all levels, fitted on the other folds.
+
+    Five folds go by the remainder of the id. A level that the other folds lack gets their overall
+    rate.
+    """
     rows = key_folds(labelled_policies(spark, data_dir), N_FOLDS)
     encoding = _smoothed_encoder(*CATEGORIES).fit_out_of_fold(rows, N_FOLDS)
     return encoding.table.withColumnRenamed("level", "level_code")
 
 
 def oof_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every labelled policy smoothed claim rates that owe nothing to its own fold."""
+    """Give every labelled policy smoothed claim rates that owe nothing to its own fold.
+
+    Five folds go by the remainder of the id. Missing values get the other folds' overall rate.
+    """
     rows = key_folds(labelled_policies(spark, data_dir), N_FOLDS)
     encoding = _smoothed_encoder(*CATEGORIES).fit_out_of_fold(rows, N_FOLDS)
     return encoding.transform(rows).select(KEY, FOLD, *encoding.output_columns)
 
 
 def noisy_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the vehicle model, with and without reproducible multiplicative noise."""
+    """Encode the vehicle model, with and without reproducible multiplicative noise.
+
+    The noise keeps a learner from reading a rare level's labels off its rate. It is normal, one
+    percent in size, and fixed for each id.
+    """
     train = labelled_policies(spark, data_dir)
     encoding = _smoothed_encoder(VEHICLE_MODEL).fit(train)
     encoded = encoding.transform(train).select(KEY, *encoding.output_columns).toDF(KEY, "encoded")

@@ -17,14 +17,22 @@ from claimfold.sources.tables import labelled_policies, policy_tables
 
 
 def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the forest job's features for both datasets, with the products in one array."""
+    """Build the forest job's features for both datasets, with the products in one array.
+
+    One row per policy. The ``_bayes`` columns are claim rates over all labelled policies, so they
+    include a labelled policy's own outcome.
+    """
     train, test = policy_tables(spark, data_dir)
     table = recipes.forest_features(stack_datasets(train, test), train)
     return table.packed(DATASET, KEY, LABEL)
 
 
 def leafwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the leaf-wise job's features for a 64/16/20 split by the remainder of the id."""
+    """Build the leaf-wise job's features for a 64/16/20 split by the remainder of the id.
+
+    One row per policy, with its ``split_role``. Of every 25 ids, five are held out and four
+    validate; neither group's labels affect a feature.
+    """
     place = F.pmod(KEY, F.lit(25))
     role = F.when(place < 5, HOLDOUT).when(place < 9, VALID).otherwise(FIT)
     table = recipes.leafwise_features(*policy_tables(spark, data_dir), _single_split(role))
@@ -32,20 +40,31 @@ def leafwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def depthwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the depth-wise job's features with every id that is a multiple of five held out."""
+    """Build the depth-wise job's features with every id that is a multiple of five held out.
+
+    One row per policy, with its ``split_role`` and 50 features. Held-out labels affect none of
+    them.
+    """
     role = F.when(F.col(KEY) % presets.N_FOLDS == 0, HOLDOUT).otherwise(FIT)
     table = recipes.depthwise_features(*policy_tables(spark, data_dir), _single_split(role))
     return table.packed(ROLE, KEY, LABEL)
 
 
 def stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stacking job's features, without the labelled policies that have a duplicate."""
+    """Build the stacking job's features, without the labelled policies that have a duplicate.
+
+    The flags and indicators come as arrays. Nulls read as the sentinel in labelled policies only,
+    and scoring policies are never dropped.
+    """
     train, test = policy_tables(spark, data_dir)
     return recipes.stacked_features(train, test).packed(DATASET, KEY, LABEL)
 
 
 def pairwise_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide each of the forest's factors by every later one; a zero divisor gives null."""
+    """Divide each of the forest's factors by every later one; a zero divisor gives null.
+
+    One row per policy, with all quotients in pair order. The regional ratings are scaled first.
+    """
     rows = recipes.in_whole_tenths(stack_datasets(*policy_tables(spark, data_dir)))
     ratios = interactions.pairwise_ratios(presets.PRODUCT_FACTORS)
     return rows.select(DATASET, KEY, F.array(*ratios.values()).alias("ratios"))
@@ -60,7 +79,10 @@ def typed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the listed features of each labelled policy into an array, with its class weight."""
+    """Pack the listed features of each labelled policy into an array, with its class weight.
+
+    Nulls become the sentinel, for learners that cannot take missing values.
+    """
     listed = presets.LISTED_FEATURES
     rows = select_columns(labelled_policies(spark, data_dir), [KEY, LABEL, *listed])
     weight = class_weight(presets.DEPTHWISE.claim_weight).alias("weight")
@@ -68,14 +90,22 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labelled policies whose features repeat under another id."""
+    """List the labelled policies whose features repeat under another id.
+
+    The calculated features only count through the number of missing values, and null equals the
+    sentinel. Each member comes with its group's smallest id, size and claims.
+    """
     return duplicates.duplicate_groups(labelled_policies(spark, data_dir), recipes.duplicate_key())
 
 
 def drop_all_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the labelled table without any member of a duplicate group, and report its size."""
+    """Write the labelled table without any member of a duplicate group, and report its size.
+
+    Equal policies may carry different labels and would leak between folds, so none of them is kept.
+    The survivors are unchanged.
+    """
     train, outputs = labelled_policies(spark, data_dir), OutputFolder(spark, output_dir)
     unique = duplicates.drop_all_duplicates(train, recipes.duplicate_key())
     cleaned = outputs.write_table("policy_train", unique)

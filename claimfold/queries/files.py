@@ -21,7 +21,11 @@ SCORING_FILE_PREFIX = "test_"
 def csv_load_labelled(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the labelled CSV files as a typed table, and quarantine the lines that do not fit."""
+    """Load the labelled CSV files as a typed table, and quarantine the lines that do not fit.
+
+    A line fits if it has the declared number of cells, all of them valid numbers or null, an id,
+    and a label of 0 or 1. Rows keep their file and line number; repeats and sentinels stay.
+    """
     lines = _lines(spark, data_dir).where(F.col("file_name").startswith(LABELLED_FILE_PREFIX))
     accepted, rejected = csv_lines.load_lines(lines, LABELLED_SCHEMA)
     outputs = OutputFolder(spark, output_dir)
@@ -32,7 +36,11 @@ def csv_load_labelled(
 def csv_load_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the unlabelled CSV files with a quarantine, reading the sentinel as missing."""
+    """Load the unlabelled CSV files with a quarantine, reading the sentinel as missing.
+
+    A line fits if it has the declared number of cells, all of them valid numbers or null, and an
+    id.
+    """
     lines = _lines(spark, data_dir).where(F.col("file_name").startswith(SCORING_FILE_PREFIX))
     accepted, rejected = csv_lines.load_lines(lines, SCORING_SCHEMA)
     outputs = OutputFolder(spark, output_dir)
@@ -41,7 +49,11 @@ def csv_load_scoring(
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's lines by the first check that they fail."""
+    """Count each delivered file's lines by the first check that they fail.
+
+    The verdicts, in order, are blank, header, cell_count, bad_id, bad_target, bad_feature,
+    repeated_id and ok. Each comes with the first line that got it.
+    """
     lines = _lines(spark, data_dir)
     is_labelled = F.col("file_name").startswith(LABELLED_FILE_PREFIX)
     return csv_lines.validation_report(
@@ -50,7 +62,11 @@ def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered file's column types, and show where the files disagree."""
+    """Infer each delivered file's column types, and show where the files disagree.
+
+    A column is bigint, double or string. ``common_type`` is the widest over all files, and so the
+    one to declare.
+    """
     return csv_lines.infer_types(_lines(spark, data_dir))
 
 
@@ -71,7 +87,11 @@ def csv_sink_fixed(spark: SparkSession, data_dir: str, output_dir: str | None =
 def submission_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each model's fold-averaged submission at full precision, and read them back."""
+    """Write each model's fold-averaged submission at full precision, and read them back.
+
+    Failed predictions and ids that are not scoring policies are left out; the mean is over the
+    folds that remain.
+    """
     averages = fold_average(tables.fold_predictions(spark, data_dir), [MODEL_NAME, KEY])
     known = averages.join(tables.scoring_policies(spark, data_dir), KEY, "left_semi")
     outputs = OutputFolder(spark, output_dir)
@@ -80,7 +100,10 @@ def submission_export(
 
 
 def holdout_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each model's out-of-fold predictions with six decimals, and read the lines back."""
+    """Write each model's out-of-fold predictions with six decimals, and read the lines back.
+
+    Only labelled policies are written. A failed prediction leaves its cell empty.
+    """
     predictions = tables.holdout_predictions(spark, data_dir)
     known = predictions.join(tables.labelled_policies(spark, data_dir), KEY, "left_semi")
     outputs = OutputFolder(spark, output_dir)
@@ -101,7 +124,11 @@ def run_log_append(
     output_dir: str | None = None,
     run_name: str = "nested-validation",
 ) -> DataFrame:
-    """Add the saved nested validation's settings and mean Gini to the log, and return the log."""
+    """Add the saved nested validation's settings and mean Gini to the log, and return the log.
+
+    Earlier entries come back unchanged, broken ones included. Running it again with the same
+    ``run_name`` and folder adds nothing.
+    """
     predictions = tables.nested_predictions(spark, data_dir)
     rows = with_labels(predictions, tables.labelled_policies(spark, data_dir))
     mean_gini = GINI.mean_over(rows, [OUTER_SPLIT, INNER_SPLIT])
@@ -114,7 +141,11 @@ def run_log_append(
 
 
 def parameter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the logged runs by every value of every numeric setting."""
+    """Compare the logged runs by every value of every numeric setting.
+
+    Runs that were stopped count in ``n_runs`` but not in the scores. Of equally good runs, the
+    lowest id is the best.
+    """
     return compare_parameters(tables.read_table(spark, data_dir, "run_log"))
 
 

@@ -15,7 +15,10 @@ from claimfold.sources import tables
 
 
 def pooled_gini(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each model's exact raw and normalised Gini over all its folds together."""
+    """Compute each model's exact raw and normalised Gini over all its folds together.
+
+    Like all metrics here, it uses each successful prediction of a labelled policy once.
+    """
     scores = metrics.ranking_scores(_held_out(spark, data_dir), [MODEL_NAME])
     return scores.select(MODEL_NAME, "n_rows", "n_claims", "raw_gini", "gini")
 
@@ -45,7 +48,10 @@ def holdout_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_claims_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each model's policies by predicted risk, with the running claim counts."""
+    """Rank each model's policies by predicted risk, with the running claim counts.
+
+    The order is ascending with ties by id, and ``claim_share`` traces the curve behind the Gini.
+    """
     return metrics.claims_curve(_held_out(spark, data_dir), [MODEL_NAME])
 
 
@@ -66,7 +72,11 @@ def nested_split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_metric_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the models by negated Gini, and by how far apart they put claims and non-claims."""
+    """Rank the models by negated Gini, and by how far apart they put claims and non-claims.
+
+    Both are supplied as any user metric would be, and averaged over the folds that have both
+    classes.
+    """
     supplied = [
         metrics.Metric("neg_gini", higher_is_better=False, measure=_negated_gini),
         metrics.Metric("separation", higher_is_better=True, measure=_separation),
@@ -75,7 +85,11 @@ def custom_metric_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the best round of every recorded validation curve, and where it would have stopped."""
+    """Find the best round of every recorded validation curve, and where it would have stopped.
+
+    Gini should rise and any other metric fall. Rounds after the stop are ignored even if they are
+    better.
+    """
     curves = tables.read_table(spark, data_dir, "round_metrics")
     is_gini = F.col("metric_name") == metrics.GINI.name
     return stopping_rounds(curves, ["run_id", "split_no", "metric_name"], PATIENCE, is_gini)

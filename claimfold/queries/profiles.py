@@ -16,13 +16,20 @@ RANK_ERROR = 0.001
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every feature of both tables: missing values, cardinality, range and mean."""
+    """Profile every feature of both tables: missing values, cardinality, range and mean.
+
+    Nulls and sentinels are counted apart, and left out of the other figures.
+    """
     tables = policy_tables(spark, data_dir)
     return stack_datasets(*(statistics.profile(table, FEATURES) for table in tables))
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the exact median of every feature's known values."""
+    """Find the exact median of every feature's known values.
+
+    An even count gives the midpoint of the middle two. ``n_above`` is how many values an
+    above-median flag would mark.
+    """
     medians = statistics.medians(statistics.value_counts(_known_values(spark, data_dir), FEATURES))
     return statistics.for_every_feature(medians, FEATURES, ["n_present", "n_above"])
 
@@ -41,7 +48,10 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every feature's cardinality over both tables, to choose its encoding."""
+    """Estimate every feature's cardinality over both tables, to choose its encoding.
+
+    The sentinel is a level and null is not. The standard error is below one percent.
+    """
     both = stack_datasets(*policy_tables(spark, data_dir))
     return statistics.approximate_cardinalities(both, FEATURES)
 
@@ -52,7 +62,10 @@ def distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count policies and claims at every level of every category, beside the overall rate."""
+    """Count policies and claims at every level of every category, beside the overall rate.
+
+    The sentinel is a level. Null is not, but its policies count towards the overall rate.
+    """
     train = labelled_policies(spark, data_dir)
     return (
         statistics.level_counts(train, CATEGORIES)
@@ -76,7 +89,10 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the category levels of both tables, and which of the tables have them."""
+    """List the category levels of both tables, and which of the tables have them.
+
+    A level that is ``test_only`` can have no fitted encoding.
+    """
     presence = "CASE WHEN n_test = 0 THEN 'train_only' WHEN n_train = 0 THEN 'test_only' END"
     return (
         statistics.level_coverage(*policy_tables(spark, data_dir), CATEGORIES)
@@ -86,7 +102,11 @@ def level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_rate_by_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count policies and claims by how many of a policy's features are missing."""
+    """Count policies and claims by how many of a policy's features are missing.
+
+    This shows whether missing values predict claims, and whether both tables are alike in them.
+    Nulls and sentinels both count.
+    """
     return (
         stack_datasets(*policy_tables(spark, data_dir))
         .groupBy(sentinel_count(FEATURES, count_nulls=True).alias("n_missing"))
@@ -100,7 +120,11 @@ def claim_rate_by_missing_count(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quantile_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bin every feature at its exact deciles, write the binned table and summarise the bins."""
+    """Bin every feature at its exact deciles, write the binned table and summarise the bins.
+
+    Null reads as the sentinel, which is binned like any value. Equal values share a bin, so a
+    feature may have fewer than ten.
+    """
     rows = _filled_values(spark, data_dir)
     counts = materialize(statistics.value_counts(rows, FEATURES, LABEL))
     edges = statistics.quantile_edges(counts, N_BINS)

@@ -19,7 +19,11 @@ _LOSS_DECIMALS = 9
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the scoring policies with every fold's saved model, and write the mean."""
+    """Score the scoring policies with every fold's saved model, and write the mean.
+
+    The least and greatest of the models' probabilities show how far they agree. Null and the
+    sentinel are both missing.
+    """
     test = tables.spread(tables.scoring_policies(spark, data_dir))
     model = BoostedTrees.from_nodes(tables.tree_nodes(spark, data_dir), SENTINEL)
     by_fold = test.select(KEY, model.fold_probabilities(test).alias("by_fold"))
@@ -58,7 +62,10 @@ def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_by_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write both tables without the features rated too low, and count the values written."""
+    """Write both tables without the features rated too low, and count the values written.
+
+    A feature is dropped if the ratings name it exactly and none of them is above the threshold.
+    """
     ratings = tables.read_table(spark, data_dir, "feature_ratings")
     decisions = materialize(rate_features(ratings, FEATURES, IMPORTANCE_THRESHOLD))
     outputs = OutputFolder(spark, output_dir)

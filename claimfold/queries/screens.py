@@ -15,19 +15,31 @@ CROSS_CANDIDATES = ("ps_reg_01", *CATEGORIES)
 
 
 def category_gini_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each category predicts claims in folds that it was not fitted on."""
+    """Show how well each category predicts claims in folds that it was not fitted on.
+
+    One row per category and fold, with the Gini of the smoothed claim rate. Five folds go by the
+    remainder of the id.
+    """
     rows = sentinel_to_null(_folds(spark, data_dir), CATEGORIES)
     return screens.category_ginis(rows, CATEGORIES, N_FOLDS, DEPTHWISE_SMOOTHING)
 
 
 def cross_gini_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the cross of every pair of categories by its out-of-fold Gini."""
+    """Rate the cross of every pair of categories by its out-of-fold Gini.
+
+    The first regional rating counts as a category. A cross is worth adding if it beats both its
+    parts.
+    """
     rows = sentinel_to_null(spread(_folds(spark, data_dir)), CROSS_CANDIDATES)
     return screens.cross_ginis(rows, CROSS_CANDIDATES, N_FOLDS, DEPTHWISE_SMOOTHING)
 
 
 def product_gini_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every pairwise product by its Gini, beside those of its factors."""
+    """Rate every pairwise product by its Gini, beside those of its factors.
+
+    Values are unscaled and null reads as the sentinel. A negative Gini marks a product that falls
+    as the risk rises.
+    """
     rows = fill_missing(spread(labelled_policies(spark, data_dir)), PRODUCT_FACTORS)
     return screens.product_ginis(rows, PRODUCT_FACTORS)
 
@@ -39,12 +51,19 @@ def smoothing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoding_leakage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much claim rates overstate a category when they are fitted before splitting."""
+    """Show how much claim rates overstate a category when they are fitted before splitting.
+
+    Both Ginis are means over five folds. The gap is widest for categories with many rare levels.
+    """
     return screens.leakage_gaps(_folds(spark, data_dir), CATEGORIES, N_FOLDS)
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every feature's best single split, and the side that its missing values take."""
+    """Find every feature's best single split, and the side that its missing values take.
+
+    Every value is tried as a threshold. A feature that cannot leave enough rows on both sides gets
+    nulls.
+    """
     rows = sentinel_to_null(labelled_policies(spark, data_dir), FEATURES)
     return screens.best_splits(rows, FEATURES, DEPTHWISE.l2, DEPTHWISE.min_leaf_hessian)
 

@@ -22,7 +22,11 @@ INPUTS = [model_column(name) for name in MODELS]
 def repeated_holdout_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Combine overlapping holdouts into one value per labelled policy, and write it."""
+    """Combine overlapping holdouts into one value per labelled policy, and write it.
+
+    The file holds the ``stacking_value``, a sum over holdouts. ``mean_probability`` is the
+    calibrated alternative.
+    """
     predictions = tables.nested_predictions(spark, data_dir)
     train = tables.labelled_policies(spark, data_dir)
     totals = materialize(holdout_totals(predictions, train, OUTER_SPLIT, N_REPEATS))
@@ -32,12 +36,20 @@ def repeated_holdout_predictions(
 
 
 def stack_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up the base models' predictions: out of fold if labelled, else averaged over folds."""
+    """Line up the base models' predictions: out of fold if labelled, else averaged over folds.
+
+    One row per known policy that at least one base model predicted; the other models' columns are
+    null.
+    """
     return stack_datasets(_labelled_inputs(spark, data_dir), _scoring_inputs(spark, data_dir))
 
 
 def stacker_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the blending regression, and report its coefficients and log loss."""
+    """Fit and save the blending regression, and report its coefficients and log loss.
+
+    It uses the labelled policies that all base models predicted. If those lack a class there are no
+    rows.
+    """
     rows = materialize(_labelled_inputs(spark, data_dir).dropna())
     fitted = LogisticRegression(INPUTS).fit(rows)
     model = OutputFolder(spark, output_dir).write_model("blender", fitted)

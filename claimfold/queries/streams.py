@@ -13,7 +13,11 @@ from claimfold.streaming.replay import replay
 
 
 def labelled_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed's newly labelled and corrected policies into the labelled table."""
+    """Merge the feed's newly labelled and corrected policies into the labelled table.
+
+    A policy's newest labelled delivery replaces all its values, whenever it arrives. Deliveries
+    without a label are ignored.
+    """
     feed, path = _feed(spark, data_dir), OutputFolder(spark, output_dir).folder("merged")
     merged = LabelledPolicies(spark, path)
     merged.start_from(tables.labelled_policies(spark, data_dir), feed)
@@ -35,7 +39,10 @@ def stream_score_policies(
 def stream_target_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the smoothed claim rate of every level current as labels and corrections arrive."""
+    """Keep the smoothed claim rate of every level current as labels and corrections arrive.
+
+    Each policy counts once, by its newest labelled delivery. Missing values form no level.
+    """
     path = OutputFolder(spark, output_dir).folder("encoding")
     encoding = LiveTargetEncoding(spark, path, CATEGORIES, DEPTHWISE_SMOOTHING)
     replay(_feed(spark, data_dir), encoding.following, path)
@@ -47,7 +54,10 @@ def stream_target_encoding(
 def stream_unseen_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count per day the deliveries with a category level that no labelled policy has."""
+    """Count per day the deliveries with a category level that no labelled policy has.
+
+    Every version of a policy counts, on the day it was sent; a repeated delivery counts once.
+    """
     path = OutputFolder(spark, output_dir).folder("unseen_levels")
     unseen = UnseenLevels(spark, path, tables.labelled_policies(spark, data_dir), CATEGORIES)
     replay(_feed(spark, data_dir), unseen.following, path)
@@ -68,7 +78,10 @@ def stream_fold_average(
 def stream_daily_log_loss(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track each model's daily log loss and calibration as its held-out predictions arrive."""
+    """Track each model's daily log loss and calibration as its held-out predictions arrive.
+
+    A late prediction counts towards the day it was made, and a repeated one once.
+    """
     path = OutputFolder(spark, output_dir).folder("daily_log_loss")
     daily = DailyCalibration(spark, path, tables.labelled_policies(spark, data_dir))
     replay(tables.read_table(spark, data_dir, "holdout_scores"), daily.following, path)
