@@ -35,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="claimfold-")
-    if context.getCheckpointDir() is None:
+    file_system, path = _resolve(spark, folder)
+    if not (context.getCheckpointDir() or "").startswith(str(file_system.makeQualified(path))):
         context.setCheckpointDir(folder)
     return folder
 
@@ -74,7 +75,8 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 def current_versions(spark: SparkSession, parent: str) -> Iterator[tuple[str, str]]:
     """Yield the name and current path of each committed result in ``parent``, last name first."""
     for folder in _matching(spark, parent, "*"):
-        if path := current_version(spark, child(parent, name := folder.getName())):
+        name = folder.getName()
+        if path := current_version(spark, child(parent, name)):
             yield name, path
 
 

@@ -149,6 +149,12 @@ def test_a_saved_model_scores_alike_and_takes_the_sentinel_for_null(spark, rows)
         copy.transform(rows.drop("rating"))
 
 
+def test_a_saved_model_without_any_split_predicts_the_claim_rate(spark, rows, table):
+    model = Booster(FEATURES, replace(DEPTHWISE, rounds=2, min_gain=1000)).fit(rows)
+    copy = OutputFolder(spark).write_model("model", model)
+    np.testing.assert_allclose(probabilities(copy, rows.select("id")), table.target.mean())
+
+
 @pytest.mark.parametrize("metric", [LOG_LOSS, GINI], ids=lambda metric: metric.name)
 def test_early_stopping_keeps_the_trees_up_to_the_best_round(rows, metric):
     split = rows.withColumn("split_role", F.expr("IF(id % 4 = 0, 'valid', 'fit')"))

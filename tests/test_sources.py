@@ -174,8 +174,15 @@ def test_only_small_inputs_are_spread_over_the_cores(spark):
         assert spread(rows) is rows
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert storage.scratch_folder(spark, "test").startswith(storage.shared_folder(spark))
+def test_checkpoints_and_scratch_space_lie_in_the_shared_folder(spark, tmp_path):
+    named = spark.conf.get(storage.SHARED_FOLDER_SETTING, None)
+    if named:
+        spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert storage.materialize(spark.range(3)).count() == 3
+    folder = storage.shared_folder(spark)
+    assert named in (None, folder)
+    assert folder in spark.sparkContext.getCheckpointDir()
+    assert storage.scratch_folder(spark, "test").startswith(folder)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -121,7 +121,7 @@ def test_a_stopped_cross_validation_redoes_only_unfinished_folds(spark, rows, tm
     learner.fits_left = 2
     with pytest.raises(KeyboardInterrupt):
         cross_validate(learner, *data, outputs)
-    rows.write.parquet(str(Path(outputs.folder("folds")) / "2" / "v000001"))
+    rows.write.parquet(str(Path(outputs.folder("folds")) / "2-of-3" / "v000001"))
 
     learner.fits_left = 1
     resumed = cross_validate(learner, *data, outputs)
