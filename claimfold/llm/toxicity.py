@@ -85,7 +85,7 @@ class ToxicityModel:
 
     def sentence_margins(self, words: Words, bounds: np.ndarray) -> np.ndarray:
         """Return the log odds of each sentence."""
-        found = _sentence_features(words, bounds, self.features)
+        found = _sentence_features(words, bounds, self.features, self.weights)
         return self.bias + np.bincount(found.owners, self.weights[found.values], len(bounds) - 1)
 
 
@@ -109,7 +109,7 @@ def fit_toxicity_model(
     features, evidence = _telling_features(chosen, max_features)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), _BIAS_RANGE[0])
-    fitted = _fit_noisy_or(_bags(chosen, features), evidence, np.random.default_rng(seed))
+    fitted = _fit_noisy_or(_bags(chosen, features, evidence), evidence, np.random.default_rng(seed))
     used = fitted[:-1] > 0
     return ToxicityModel(features[used], fitted[:-1][used], float(fitted[-1]))
 
@@ -208,11 +208,11 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     return features[order], best["evidence"].to_numpy()[order]
 
 
-def _bags(sample: DataFrame, features: np.ndarray) -> Bags:
+def _bags(sample: DataFrame, features: np.ndarray, evidence: np.ndarray) -> Bags:
     def reduced(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch[TEXT])
         bounds = words.sentence_offsets()
-        found = _sentence_features(words, bounds, features)
+        found = _sentence_features(words, bounds, features, evidence)
         text_offsets = np.searchsorted(bounds, words.offsets)
         offsets = np.searchsorted(found.owners, text_offsets)
         return (
@@ -239,15 +239,21 @@ def _bags(sample: DataFrame, features: np.ndarray) -> Bags:
     )
 
 
-def _sentence_features(words: Words, bounds: np.ndarray, features: np.ndarray) -> Features:
-    """Return the distinct pairs of a sentence and the number of one of ``features`` in it."""
+def _sentence_features(
+    words: Words, bounds: np.ndarray, features: np.ndarray, strengths: np.ndarray
+) -> Features:
+    """Return the sentence and the number among ``features`` for each word that has one of them.
+
+    A word counts only through its strongest feature. Otherwise a stem would share its weight with
+    the endings seen in training, and be too weak with a new one.
+    """
     spelt = spelling_features(words.forms, (), _AFFIX_SIZES)
     numbers = np.searchsorted(features, spelt.values)
-    is_known = np.append(features, np.uint64(0))[numbers] == spelt.values
-    found = _word_features(words, Features(spelt.owners[is_known], numbers[is_known]))
-    width = len(features) + 1
-    cells = np.unique(owners_of(np.diff(bounds))[found.owners] * width + found.values)
-    return Features(*np.divmod(cells, width))
+    known = np.flatnonzero(np.append(features, np.uint64(0))[numbers] == spelt.values)
+    known = known[np.lexsort((-strengths[numbers[known]], spelt.owners[known]))]
+    strongest = known[run_bounds(spelt.owners[known])[:-1]]
+    found = _word_features(words, Features(spelt.owners[strongest], numbers[strongest]))
+    return Features(owners_of(np.diff(bounds))[found.owners], found.values)
 
 
 def _word_features(words: Words, of_forms: Features) -> Features:
