@@ -110,21 +110,23 @@ class TokenizersCounter(TokenCounter):
 
 
 class SentencePieceCounter(TokenCounter):
-    """Counts with SentencePiece, which puts a space before a text but must not before a piece."""
+    """Counts with SentencePiece, which puts a space before whatever it is given."""
 
     @cached_property
-    def _processors(self) -> dict[bool, SentencePieceProcessor]:
-        for_texts, for_pieces = (SentencePieceProcessor(model_proto=self._content) for _ in range(2))
-        for_pieces.override_normalizer_spec(add_dummy_prefix=False)
-        return {False: for_texts, True: for_pieces}
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._content)
 
     def _prepared(self, texts: pa.Array) -> pa.Array:
         return pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
 
     def _encode(self, texts: list[str], are_pieces: bool) -> list:
-        return self._processors[are_pieces].encode(texts, num_threads=1)
+        if not are_pieces:
+            return self._processor.encode(texts, num_threads=1)
+        # Every piece starts with a space. One that is nothing else is a single token.
+        encoded = self._processor.encode([piece[1:] for piece in texts], num_threads=1)
+        return [tokens or [" "] for tokens in encoded]
 
     def _phrases(self) -> list[str]:
-        processor = self._processors[False]
+        processor = self._processor
         spelt = (processor.id_to_piece(no).replace("▁", " ") for no in range(len(processor)))
         return [token for token in spelt if " " in token.lstrip()]
