@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimfold.functions.probability import row_log_loss
-from claimfold.operators.running import running_sums
+from claimfold.operators.running import SLICE, running_sums, with_slices
 from claimfold.schema import FOLD, KEY, LABEL, PROBABILITY
 from claimfold.storage import materialize
 
@@ -47,12 +47,11 @@ def ranking_scores_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> Dat
     merged = counts.groupBy(*by, "score").agg(
         F.expr("sum(n_claims) AS claims"), F.expr("sum(n_rows - n_claims) AS others")
     )
-    sliced = merged.repartitionByRange("score", *by).selectExpr(
-        "*", "spark_partition_id() AS slice"
-    )
+    sliced, n_slices = with_slices(materialize(merged), ["score", *by])
+    sliced = sliced.repartitionById(n_slices, SLICE)
     tied = f"CAST(claims AS {_PAIR_COUNT}) * others"
-    slices = _merge_in_order(sliced, [*by, "slice"], "score", "0", tied)
-    groups = _merge_in_order(slices, by, "slice", "n_misordered", "n_tied")
+    slices = _merge_in_order(sliced, [*by, SLICE], "score", "0", tied)
+    groups = _merge_in_order(slices, by, SLICE, "n_misordered", "n_tied")
     return (
         groups.selectExpr(
             *by,

@@ -1,7 +1,8 @@
 """Running aggregates over groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are cut into ordered slices by a
-range shuffle, windows run within slices, and what the other slices hold is joined back.
+A plain window sorts a whole group in one task. Here the rows are cut into ordered slices at
+sampled bounds, each slice goes to a partition of its own in one shuffle, windows run within
+slices, and what the other slices hold is joined in.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from claimfold.functions.columns import quoted
 from claimfold.storage import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
+
 _GROUP = "_group"
+_SAMPLES_PER_SLICE = 64
 
 
 def running_sums(
@@ -43,6 +46,31 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
+def with_slices(stored: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add ``_slice``, which cuts the order into about equal runs; return the number of slices too.
+
+    The frame is read twice. The bounds, one per partition, are collected from a sample, so they
+    are the same whenever a task is run again. Each row finds its place by binary search.
+    """
+    most = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*map(quoted, order))
+    shuffled = stored.select(key.alias("key")).orderBy(F.xxhash64("key"))
+    sample = shuffled.limit(most * _SAMPLES_PER_SLICE)
+    keys = F.sort_array(F.collect_list("key"))
+    every_nth = F.filter(keys, lambda _, place: (place > 0) & (place % _SAMPLES_PER_SLICE == 0))
+    found = sample.agg(every_nth.alias("bounds"))
+    n_bounds, as_json = found.select(F.size("bounds"), F.to_json("bounds")).first()
+    # Spark folds this into a constant of any type of key.
+    bounds = F.sort_array(F.from_json(F.lit(as_json), found.schema["bounds"].dataType))
+
+    sliced = stored.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(max(n_bounds.bit_length(), 1))):
+        further = F.col(SLICE) + 2**bit
+        is_reached = key >= F.get(bounds, further - 1)
+        sliced = sliced.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
+    return sliced, n_bounds + 1
+
+
 def _running(
     frame: DataFrame,
     by: Sequence[str],
@@ -51,12 +79,10 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = materialize(
-        frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(*by) if by else F.col(_SLICE) >= 0)
+    sliced, n_slices = with_slices(materialize(frame), [*by, *order])
+    sliced = sliced.withColumn(_GROUP, F.struct(*by) if by else F.col(SLICE) >= 0)
 
-    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    in_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     results = []
@@ -66,7 +92,7 @@ def _running(
         results += [running.alias(f"{name}_so_far"), total.alias(f"{name}_total")]
 
     carried = F.broadcast(_carried_between_slices(sliced, columns, aggregate))
-    joined = sliced.join(carried, [_SLICE, _GROUP], "left")
+    joined = sliced.repartitionById(n_slices, SLICE).join(carried, [SLICE, _GROUP], "left")
     return joined.select(*map(quoted, frame.columns), *results)
 
 
@@ -78,12 +104,12 @@ def _carried_between_slices(
     Only the first and last group of a slice can, so this has at most two rows per slice.
     """
     group = Window.partitionBy(_GROUP)
-    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.groupBy(_SLICE, _GROUP)
+        sliced.groupBy(SLICE, _GROUP)
         .agg(*[aggregate(name).alias(name) for name in columns])
         .select(
-            _SLICE,
+            SLICE,
             _GROUP,
             F.count("*").over(group).alias("_n_slices"),
             *[aggregate(name).over(earlier).alias(f"{name}_before") for name in columns],

@@ -42,3 +42,12 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     plan = plan_of("holdout_log_loss")
     assert columns_read(plan) == {"id", "target", "model_name", "fold", "probability"}
     assert re.search(r"PushedFilters: .*IsNotNull\(probability\)", plan)
+
+
+@pytest.mark.parametrize("name", ["cumulative_claims_curve", "pooled_gini"])
+def test_ranked_rows_are_shuffled_once_straight_to_their_slices(plan_of, name):
+    exchanges = re.findall(r"Arguments: (\w+partitioning|\w+passthrough)\((.*)", plan_of(name))
+    assert [kind for kind, _ in exchanges].count("shufflepartitionidpassthrough") == 1
+    # The other exchanges move one row per slice and group.
+    assert not any(kind == "rangepartitioning" for kind, _ in exchanges)
+    assert not any("_slice" in keys and "model_name" in keys for _, keys in exchanges)
