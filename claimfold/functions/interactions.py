@@ -23,9 +23,14 @@ def scale_columns(frame: DataFrame, columns: Iterable[str], factor: float) -> Da
     return frame.withColumns({name: F.expr(quoted(name)) * factor for name in columns})
 
 
+def product_name(pair: Pair) -> str:
+    """Return the name of the column that multiplies two others."""
+    return "_x_".join(pair)
+
+
 def products(pairs: Iterable[Pair]) -> dict[str, Column]:
     """Return ``a_x_b`` for each pair, as a double that is null if either factor is."""
-    return {f"{a}_x_{b}": F.expr(f"CAST({quoted(a)} AS DOUBLE) * {quoted(b)}") for a, b in pairs}
+    return {product_name((a, b)): F.expr(f"double({quoted(a)}) * {quoted(b)}") for a, b in pairs}
 
 
 def pairwise_products(columns: Sequence[str]) -> dict[str, Column]:
@@ -51,14 +56,17 @@ def cross_name(pair: Pair) -> str:
     return "_plus_".join(pair)
 
 
-def cross_categories(frame: DataFrame, pairs: Iterable[Pair], decimals: int = 1) -> DataFrame:
+def cross_categories(
+    frame: DataFrame, pairs: Iterable[Pair], decimals: int = 1, sentinel: int | None = None
+) -> DataFrame:
     """Add ``a_plus_b`` for each pair: both values as text, such as ``0.7_1`` or ``0.7_nan``.
 
-    Real numbers get a fixed number of decimals, so equal values read the same in every table.
+    Real numbers get a fixed number of decimals, so equal values read the same in every table. A
+    ``sentinel`` is spelt like null.
     """
 
     def text(name: str) -> str:
-        value = quoted(name)
+        value = quoted(name) if sentinel is None else f"nullif({quoted(name)}, {sentinel})"
         if isinstance(frame.schema[name].dataType, FractionalType):
             value = f"CAST({value} AS DECIMAL(38, {decimals}))"
         return f"coalesce(CAST({value} AS STRING), '{MISSING_TEXT}')"

@@ -51,9 +51,13 @@ class OutputFolder:
         path = self._write(name, frame.write.option("header", True).csv)
         return self._spark.read.csv(path, frame.schema, header=True, mode="FAILFAST")
 
+    def save_model(self, name: str, model: Model) -> str:
+        """Save a fitted encoder, learner or pipeline and return its path."""
+        return self._write(name, model.save)
+
     def write_model[M: Model](self, name: str, model: M) -> M:
-        """Save a fitted encoder or learner and return the saved copy."""
-        return type(model).load(self._spark, self._write(name, model.save))
+        """Save a model and return the saved copy."""
+        return type(model).load(self.save_model(name, model))
 
     def write_predictions(
         self, name: str, frame: DataFrame, value: str = PROBABILITY, decimals: int | None = None

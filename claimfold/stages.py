@@ -1,20 +1,137 @@
 """Bases for ``pyspark.ml`` stages whose settings are dataclass fields instead of ``Param``s.
 
-Such stages work in a ``Pipeline``. Models that can be stored have ``save`` and ``load``.
+Such stages work in a ``Pipeline``, and are saved and loaded like Spark's own, alone or with their
+pipeline. A saved stage is a folder: its tables and inner stages, and then a description of its
+fields. The description is written last, so a folder without one is incomplete.
 """
 
+import dataclasses
+from collections.abc import Mapping
+from functools import reduce
+from importlib import import_module
+from itertools import count
+from types import FunctionType
+from typing import Any, Self
+
 from pyspark import ml
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame, SparkSession
 
+from claimfold.storage import child, read_description, write_description
 
-class Estimator(ml.Estimator):
-    """An estimator that is declared as a dataclass."""
+
+class Stage(MLWritable, MLReadable):
+    """A stage that is declared as a dataclass."""
 
     def __post_init__(self) -> None:
         super().__init__()
 
+    def stored_fields(self, spark: SparkSession) -> dict[str, Any]:
+        """Return what is saved of the stage."""
+        return _fields(self)
 
-class Model(ml.Model):
-    """A model that is declared as a dataclass."""
+    @classmethod
+    def from_stored_fields(cls, **fields: Any) -> Self:
+        """Undo :meth:`stored_fields`."""
+        return cls(**fields)
 
-    def __post_init__(self) -> None:
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
+
+class Estimator(Stage, ml.Estimator):
+    """An estimator that is declared as a dataclass."""
+
+
+class Model(Stage, ml.Model):
+    """A model, or a step that needs no fitting, that is declared as a dataclass."""
+
+
+def describe(value: Any) -> Any:
+    """Return the settings of a stage of this library or of Spark as plain data, to compare them."""
+    if isinstance(value, ml.param.Params) and not dataclasses.is_dataclass(value):
+        # Spark names the output columns that were not set after a random id.
+        settings = {param.name: each for param, each in value.extractParamMap().items()}
+        own = {name: each for name, each in settings.items() if value.uid not in str(each)}
+        return {"class": _name(type(value)), **describe(own)}
+    if dataclasses.is_dataclass(value):
+        return {"class": _name(type(value)), **describe(_fields(value))}
+    if isinstance(value, Mapping):
+        return {str(key): describe(each) for key, each in value.items()}
+    if isinstance(value, list | tuple):
+        return [describe(each) for each in value]
+    return _name(value) if isinstance(value, FunctionType) else str(value)
+
+
+class _Writer(MLWriter):
+    def __init__(self, stage: Stage) -> None:
         super().__init__()
+        self._stage = stage
+        self._part_names = (f"part-{number}" for number in count())
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
+        write_description(self.sparkSession, path, self._stored(self._stage, path))
+
+    def _stored(self, value: Any, path: str) -> Any:
+        """Return a value as JSON data, after writing what is too large for that to a subfolder."""
+        if dataclasses.is_dataclass(value):
+            is_stage = isinstance(value, Stage)
+            fields = value.stored_fields(self.sparkSession) if is_stage else _fields(value)
+            stored = {name: self._stored(each, path) for name, each in fields.items()}
+            return {"class": _name(type(value)), "fields": stored}
+        if isinstance(value, DataFrame):
+            value.write.parquet(child(path, part := next(self._part_names)))
+            return {"table": part}
+        if isinstance(value, MLWritable):
+            value.save(child(path, part := next(self._part_names)))
+            return {"class": _name(type(value)), "folder": part}
+        if isinstance(value, FunctionType):
+            return {"function": _name(value)}
+        if isinstance(value, Mapping):
+            return {"items": [[key, self._stored(each, path)] for key, each in value.items()]}
+        if isinstance(value, list | tuple):
+            return [self._stored(each, path) for each in value]
+        return value
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> Stage:
+        return self._restored(read_description(self.sparkSession, path), path)
+
+    def _restored(self, stored: Any, path: str) -> Any:
+        match stored:
+            case {"class": name, "fields": fields}:
+                kind = _named(name)
+                if not dataclasses.is_dataclass(kind):
+                    raise TypeError(f"{path} names {name}, which is neither a stage nor settings.")
+                make = kind.from_stored_fields if issubclass(kind, Stage) else kind
+                return make(**{field: self._restored(each, path) for field, each in fields.items()})
+            case {"class": name, "folder": part}:
+                return _named(name).load(child(path, part))
+            case {"table": part}:
+                return self.sparkSession.read.parquet(child(path, part))
+            case {"function": name}:
+                return _named(name)
+            case {"items": items}:
+                return {key: self._restored(each, path) for key, each in items}
+            case list():
+                return [self._restored(each, path) for each in stored]
+        return stored
+
+
+def _fields(value: Any) -> dict[str, Any]:
+    return {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+
+
+def _name(defined: type | FunctionType) -> str:
+    return f"{defined.__module__}:{defined.__qualname__}"
+
+
+def _named(name: str) -> Any:
+    module, _, path = name.partition(":")
+    return reduce(getattr, path.split("."), import_module(module))

@@ -80,14 +80,21 @@ def current_versions(spark: SparkSession, parent: str) -> Iterator[tuple[str, st
             yield name, path
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the names in ``folder`` that match a glob pattern."""
+    return [path.getName() for path in _matching(spark, folder, pattern)]
+
+
 def write_description(spark: SparkSession, folder: str, description: dict) -> None:
-    """Store the settings of a fitted encoder or model in its folder."""
+    """Store what a folder holds, such as the settings of a fitted model, in that folder."""
     write_bytes(spark, child(folder, DESCRIPTION_FILE), json.dumps(description, indent=2).encode())
 
 
 def read_description(spark: SparkSession, folder: str) -> dict:
     """Read what :func:`write_description` stored."""
     file_system, source = _resolve(spark, child(folder, DESCRIPTION_FILE))
+    if not file_system.exists(source):
+        raise FileNotFoundError(f"{folder} is missing or incomplete: it has no {DESCRIPTION_FILE}.")
     stream = file_system.open(source)
     try:
         return json.loads(stream.readAllBytes())
