@@ -1,4 +1,4 @@
-"""Feature vectors, and reducing them to the few ordered bins that the tree learners need."""
+"""Feature vectors, and reducing them to the ordered bins that boosting counts by."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -10,20 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import quoted
-from claimfold.operators.statistics import grid_counts
-from claimfold.schema import FOLD
+from claimfold.operators.running import running_sums
+from claimfold.schema import FOLD, LABEL
 
 FEATURE_VECTOR = "_features"
 
 # Trees cost a few array operations per node, so they are applied to several batches at a time.
 ARROW_BATCHES_PER_BLOCK = 4
 
-# Values that differ by more than a thousandth fall into different cells of the grid.
-_CELLS_PER_E_FOLD = 1024
-
 
 class FeatureBins(NamedTuple):
-    """The least value of each bin, ascending. Missing values, if any, get one more bin."""
+    """The lower bound of each bin, ascending. Missing values, if any, get one more bin."""
 
     lower_bounds: np.ndarray
     has_missing: bool
@@ -48,52 +45,52 @@ def feature_vector(features: Sequence[str], sentinel: int | None = None) -> Colu
     return F.expr(f"array({', '.join(cells)})").alias(FEATURE_VECTOR)
 
 
+def count_values(rows: DataFrame) -> DataFrame:
+    """Count ``n`` rows, ``claims`` and ``others`` per fold, ``feature`` and ``value`` or null."""
+    # The outer variant keeps Spark from inferring a filter on the whole vector, whose constraints
+    # would grow exponentially with the number of features.
+    cells = rows.selectExpr(FOLD, LABEL, f"posexplode_outer({FEATURE_VECTOR}) AS (feature, raw)")
+    return cells.groupBy(FOLD, "feature", F.expr("nanvl(raw, NULL) AS value")).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"count_if({LABEL} = 1) AS claims"),
+        F.expr(f"count_if({LABEL} = 0) AS others"),
+    )
+
+
 def fit_bins(
-    rows: DataFrame, limits: Iterable[int | None]
+    counts: DataFrame, limits: Iterable[int | None]
 ) -> dict[tuple[int, int | None], list[FeatureBins]]:
-    """Bin each feature of ``(fold, _features)`` once for each fold and limit on the bin count.
+    """From :func:`count_values`, bin each feature once for each fold and limit on the bin count.
 
-    Bins hold about equally many rows, whatever their order. The limit None gives every distinct
-    value its own bin; the caller must have checked that they are few.
+    Only the order of the values matters. Where they fit, each gets its own bin; otherwise bins
+    are cut at exact ranks and hold about equally many rows. Under the limit None a bin starts
+    just above the value before it; the caller must have checked that the values are few.
     """
-    limits = set(limits)
-    feature = f"PARTITION BY {FOLD}, feature"
-    limit_list = ", ".join("int(NULL)" if limit is None else str(limit) for limit in limits)
+    limit_list = ", ".join("int(NULL)" if limit is None else str(limit) for limit in set(limits))
     bin_no = """
-        CASE WHEN low IS NULL THEN NULL
-             WHEN n_cells > max_bins THEN floor((n_so_far - n / 2) * max_bins / n_total)
-             ELSE cell_no END AS bin_no"""
-    # The outer variant keeps Spark from inferring a filter on the whole vector, whose constraints
-    # would grow exponentially with the number of features.
-    cells = rows.selectExpr(FOLD, f"posexplode_outer({FEATURE_VECTOR}) AS (feature, raw)")
-    values = cells.withColumn("value", F.expr("nanvl(raw, NULL)"))
+        CASE WHEN value IS NULL THEN NULL
+             WHEN values_total > max_bins THEN floor((n_so_far - n / 2) * max_bins / n_total)
+             ELSE values_so_far END AS bin_no"""
+    present = counts.selectExpr(
+        FOLD, "feature", "value", "IF(value IS NULL, 0, n) AS n", "int(value IS NOT NULL) AS values"
+    )
     bounds = (
-        grid_counts(values, [FOLD, "feature"], None if None in limits else _CELLS_PER_E_FOLD)
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({feature} ORDER BY low) AS cell_no",
-            f"count(low) OVER ({feature}) AS n_cells",
-        )
+        running_sums(present, [FOLD, "feature"], ["value"], ["n", "values"])
         .selectExpr("*", f"explode(array({limit_list})) AS max_bins")
         .groupBy(FOLD, "feature", "max_bins", F.expr(bin_no))
-        .agg(F.min("low").alias("low"))
+        .agg(F.min("value").alias("low"))
         .groupBy(FOLD, "feature", "max_bins")
         .agg(F.collect_list("low").alias("lows"), F.expr("any(low IS NULL) AS has_missing"))
     )
     bins = defaultdict(list)
     for row in sorted(bounds.collect(), key=lambda row: row.feature):
-        bins[row[FOLD], row.max_bins].append(FeatureBins(np.sort(row.lows), row.has_missing))
+        lows = np.sort(row.lows)
+        if row.max_bins is None:
+            lows[1:] = np.nextafter(lows[:-1], np.inf)
+        bins[row[FOLD], row.max_bins].append(FeatureBins(lows, row.has_missing))
     return dict(bins)
 
 
-def bin_matrix(bins: Sequence[FeatureBins], matrix: np.ndarray) -> np.ndarray:
-    """Return the bins of a matrix of rows by features, one byte each."""
-    codes = np.empty(matrix.shape, np.uint8)
-    for feature, feature_bins in enumerate(bins):
-        codes[:, feature] = feature_bins.assign(matrix[:, feature])
-    return codes
-
-
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """Turn a non-empty Arrow column of equally long arrays into a matrix; null becomes NaN."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimfold.functions.columns import value_for
 from claimfold.functions.randomness import uniform
@@ -31,11 +32,13 @@ from claimfold.learners.binning import (
 )
 from claimfold.learners.boosting.histograms import Layout
 from claimfold.learners.boosting.settings import BoostingSettings
-from claimfold.learners.boosting.trees import Path, Router, Tree, leaf_values, to_probability
+from claimfold.learners.boosting.trees import Path, Router, Tree, to_probability
 from claimfold.schema import FOLD, LABEL
 from claimfold.storage import materialize
 
 ROW_HASH = "_row_hash"
+# A row hash has one bit less than a bag, so that their product fits into a signed 64-bit integer.
+BAG_BITS = 32
 
 _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 4_000_000
@@ -53,10 +56,20 @@ class ModelKey(NamedTuple):
     settings: BoostingSettings
 
 
-# A bag is an odd multiplier: it holds the rows whose hash, so multiplied, is small enough.
+# A bag, and the way to a node.
 Node = tuple[int, Path]
 
 
+def row_hash(key: str) -> Column:
+    """Return the number that decides which bags a row is in."""
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - BAG_BITS + 1).alias(ROW_HASH)
+
+
+def is_in_bag[T: (np.ndarray, Column)](row_hashes: T, bag: int, share: float) -> T:
+    """A bag is an odd multiplier: it holds the rows whose hash, so multiplied, is small enough."""
+    return row_hashes * bag % 2**BAG_BITS < math.ceil(share * 2**BAG_BITS)
+
+
 @dataclass(frozen=True)
 class Block:
     """Some rows of one fold, with their codes per bin limit and their log odds per model."""
@@ -93,48 +106,15 @@ class BlockView:
                 split, is_left = path[-1]
                 mask = self.mask(bag, path[:-1]) & (self.router.goes_left(split) == is_left)
             else:
-                greatest = math.ceil(self._settings.row_share * 2**64) - 1
-                mask = self._block.row_hashes * np.uint64(bag) <= np.uint64(greatest)
+                mask = is_in_bag(self._block.row_hashes, bag, self._settings.row_share)
             self._masks[bag, path] = mask
         return self._masks[bag, path]
 
+    def histograms(self, nodes: Sequence[Node]) -> np.ndarray:
+        """Return this block's share of the histogram of each node."""
+        masks = [self.mask(*node) for node in nodes]
+        return self.layout.histograms(self.codes, masks, *self.derivatives())
 
-class NodeHistograms(NamedTuple):
-    """Asks a scan for the histogram of each node."""
-
-    nodes: Sequence[Node]
-
-    def answer(self, view: BlockView) -> np.ndarray:
-        """Return one block's share of the sums."""
-        masks = [view.mask(*node) for node in self.nodes]
-        return view.layout.histograms(view.codes, masks, *view.derivatives())
-
-
-class LeafOverlaps(NamedTuple):
-    """Asks a scan for the hessian that each leaf's bagged rows share with each earlier leaf."""
-
-    bags: Sequence[int]
-    trees: Sequence[Tree]
-
-    def answer(self, view: BlockView) -> np.ndarray:
-        """Return one block's share: per tree, the flat matrix of its leaves by earlier leaves."""
-        _, hessians = view.derivatives()
-        sizes = [len(leaf_values(tree)) for tree in self.trees]
-        width = max(sizes)
-        leaves = [view.router.leaf_numbers(tree) for tree in self.trees]
-        matrices = []
-        for later in range(1, len(self.trees)):
-            weights = hessians * view.mask(self.bags[later])
-            starts, n_cells = leaves[later].astype(np.intp) * width, sizes[later] * width
-            parts = [
-                np.bincount(starts + earlier, weights, n_cells).reshape(-1, width)[:, :size]
-                for earlier, size in zip(leaves[:later], sizes)
-            ]
-            matrices.append(np.hstack(parts).ravel())
-        return np.concatenate(matrices)
-
-
-Request = NodeHistograms | LeafOverlaps
 
 # By fold, and then by the limit on the bins.
 Layouts = Mapping[int, Mapping[int | None, Layout]]
@@ -152,6 +132,7 @@ class BlockScanner:
             min(context.defaultParallelism, n_rows // _MIN_PARTITION_ROWS),
             2,
         )
+        self.rows_per_task = n_rows // n_partitions
 
         def pack(fold: int, matrix: np.ndarray) -> np.ndarray:
             return np.hstack([each.pack(matrix) for each in shared_layouts.value[fold].values()])
@@ -175,9 +156,9 @@ class BlockScanner:
         self._layouts.unpersist()
 
     def scan(
-        self, requests: Mapping[ModelKey, Request], trees: Mapping[ModelKey, Sequence[Tree]]
+        self, requests: Mapping[ModelKey, Sequence[Node]], trees: Mapping[ModelKey, Sequence[Tree]]
     ) -> dict[ModelKey, np.ndarray]:
-        """Sum each model's request over all rows of its fold, given the model's trees so far."""
+        """Sum the histograms of each model's nodes over its fold, given its trees so far."""
         outdated = self._refresh_if_due({key: trees[key] for key in requests})
         layouts = self._layouts
         work = [(key, request, self._lacking(key, trees[key])) for key, request in requests.items()]
@@ -188,7 +169,7 @@ class BlockScanner:
             for block in blocks:
                 for number, (key, request, lacking) in enumerate(work):
                     if key.fold == block.fold:
-                        share = request.answer(_view(block, key, layouts.value, lacking))
+                        share = _view(block, key, layouts.value, lacking).histograms(request)
                         sums[number] = sums[number] + share if number in sums else share
             return [((number, partition), total) for number, total in sums.items()]
 

@@ -10,23 +10,28 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimfold.functions.columns import require_columns
-from claimfold.learners.binning import feature_vector, fit_bins
-from claimfold.learners.boosting.blocks import ROW_HASH, BlockScanner, ModelKey
+from claimfold.functions.columns import require_columns, select_columns
+from claimfold.learners.binning import count_values, feature_vector, fit_bins
+from claimfold.learners.boosting.blocks import BlockScanner, ModelKey, row_hash
 from claimfold.learners.boosting.exact import ExactTrainer, has_few_values
 from claimfold.learners.boosting.growth import Grower
 from claimfold.learners.boosting.histograms import Candidates, Layout
 from claimfold.learners.boosting.model import BoostedTrees
 from claimfold.learners.boosting.settings import BoostingSettings
 from claimfold.learners.boosting.trees import Tree, shifted
+from claimfold.learners.boosting.validation import Validation
 from claimfold.operators.metrics import LOG_LOSS, Metric
-from claimfold.operators.splits import in_role
+from claimfold.operators.splits import fold_roles, in_role
 from claimfold.schema import FIT, FOLD, KEY, LABEL, ROLE, VALID
 from claimfold.session import ship_package
 from claimfold.stages import Estimator
+from claimfold.storage import materialize
 
-# Validation scores are computed for this many rounds at once, or a quarter of those so far.
-_MIN_ROUNDS_PER_CHECK = 32
+# Validation scores are computed for this many rounds at once, or an eighth of those so far.
+_MIN_ROUNDS_PER_CHECK = 24
+# Rehearsing about doubles the sums per tree to halve its scans, which pays while tasks are short.
+_REHEARSED_ROUNDS = 2
+_MAX_REHEARSING_TASK_ROWS = 100_000
 _LEAST_CLAIM_RATE = 1e-12
 
 logger = logging.getLogger(__name__)
@@ -115,9 +120,15 @@ class HistogramTrainer:
 
 
 def fit_together(
-    booster: Booster, dataset: DataFrame, variants: Sequence[BoostingSettings]
+    booster: Booster,
+    dataset: DataFrame,
+    variants: Sequence[BoostingSettings],
+    out_of_folds: int | None = None,
 ) -> list[BoostedTrees]:
-    """Fit ``booster`` once with each of the ``variants`` for its settings, in the same scans."""
+    """Fit ``booster`` once with each of the ``variants`` for its settings, in the same scans.
+
+    With ``out_of_folds``, each of so many folds gets a model fitted on the rows of the others.
+    """
     roles = [ROLE] if booster.stopping else []
     needed = [*booster.features, booster.key, booster.label, *roles, *[FOLD] * booster.per_fold]
     require_columns(dataset, needed, "the booster")
@@ -126,20 +137,29 @@ def fit_together(
         dataset = dataset.withColumn(FOLD, F.lit(0))
     fitting = (in_role(dataset, FIT) if booster.stopping else dataset).select(
         F.col(FOLD).cast("int"),
-        F.xxhash64(booster.key).alias(ROW_HASH),
+        row_hash(booster.key),
         F.col(booster.label).alias(LABEL),
         feature_vector(booster.features, booster.sentinel),
     )
-    folds = _fold_counts(fitting)
+    values = count_values(fitting)
+    if out_of_folds:
+        # Every row is counted once, in its own fold; only the counts are copied to the others.
+        values, fitting = (
+            in_role(fold_roles(each, out_of_folds), FIT) for each in (values, fitting)
+        )
+        sums = (F.sum(name).alias(name) for name in ("n", "claims", "others"))
+        values = values.groupBy(FOLD, "feature", "value").agg(*sums)
+    values = materialize(values)
+    folds = _fold_counts(values)
     base_margins = {
         ModelKey(fold, settings): _base_margin(counts, settings)
         for settings in variants
         for fold, counts in folds.items()
     }
-    run = _Run(booster, dataset, base_margins)
+    run = _Run(booster, select_columns(dataset, list(dict.fromkeys([*needed, FOLD]))), base_margins)
     if folds:
         fold_sizes = {fold: counts.n_rows for fold, counts in folds.items()}
-        with _trainer(fitting, fold_sizes, base_margins, len(booster.features)) as trainer:
+        with _trainer(fitting, values, fold_sizes, base_margins, len(booster.features)) as trainer:
             run.train(trainer)
     return [replace(run.model(settings), per_fold=booster.per_fold) for settings in variants]
 
@@ -151,15 +171,20 @@ class _Run:
         self, booster: Booster, dataset: DataFrame, base_margins: Mapping[ModelKey, float]
     ) -> None:
         self._booster = booster
-        self._dataset = dataset
         self._base_margins = base_margins
         self._trees: dict[ModelKey, list[Tree]] = {}
         self._history: dict[ModelKey, list[float]] = {key: [] for key in base_margins}
+        if booster.stopping:
+            rows = materialize(in_role(dataset, VALID))
+            self._validations = {
+                key.settings: Validation(rows, booster.stopping.metric, booster.label)
+                for key in base_margins
+            }
 
     def train(self, trainer: Trainer) -> None:
         stopping, running, n_done = self._booster.stopping, list(self._base_margins), 0
         while running:
-            horizon = n_done + max(_MIN_ROUNDS_PER_CHECK, n_done // 4) if stopping else math.inf
+            horizon = n_done + max(_MIN_ROUNDS_PER_CHECK, n_done // 8) if stopping else math.inf
             grown = trainer.grow({key: min(horizon, key.settings.rounds) for key in running})
             for key, (first, *rest) in grown.items():
                 self._trees[key] = [shifted(first, self._base_margins[key]), *rest]
@@ -168,8 +193,8 @@ class _Run:
             self._validate(running, n_done)
             running, n_done = [key for key in running if not self._finish_if_due(key)], horizon
 
-    def model(self, settings: BoostingSettings, among: Sequence[ModelKey] = ()) -> BoostedTrees:
-        keys = [key for key in among or self._trees if key.settings == settings]
+    def model(self, settings: BoostingSettings) -> BoostedTrees:
+        keys = [key for key in self._trees if key.settings == settings]
         return BoostedTrees(
             self._booster.features,
             {key.fold: self._trees[key] for key in keys},
@@ -180,19 +205,12 @@ class _Run:
 
     def _validate(self, keys: Sequence[ModelKey], n_done: int) -> None:
         """Add the validation scores of the rounds after ``n_done`` to the history."""
-        metric, label = self._booster.stopping.metric, self._booster.label
-        rows = in_role(self._dataset, VALID)
         for settings in dict.fromkeys(key.settings for key in keys):
-            model = self.model(settings, keys)
-            if metric == LOG_LOSS:
-                curve = model.loss_curve(rows, n_done, label)
-            else:
-                staged = model.staged_predictions(rows, n_done, label)
-                curve = metric.evaluate(staged, [FOLD, "round_no"])
-            scores = {(fold, round_no): score for fold, round_no, score in curve.collect()}
-            for fold, trees in model.trees.items():
+            new = {key.fold: self._trees[key][n_done:] for key in keys if key.settings == settings}
+            scores = self._validations[settings].scores(replace(self.model(settings), trees=new))
+            for fold, trees in new.items():
                 self._history[ModelKey(fold, settings)] += [
-                    scores.get((fold, index + 1)) or 0.0 for index in range(n_done, len(trees))
+                    scores.get((fold, index + 1)) or 0.0 for index in range(len(trees))
                 ]
 
     def _finish_if_due(self, key: ModelKey) -> bool:
@@ -204,30 +222,58 @@ class _Run:
         return True
 
 
+class _Trainers:
+    """Hands each model to the trainer that it belongs to."""
+
+    def __init__(self, trainers: Mapping[ModelKey, Trainer]) -> None:
+        self._trainers = trainers
+
+    def grow(self, n_trees: Mapping[ModelKey, int]) -> Mapping[ModelKey, Sequence[Tree]]:
+        trees = {}
+        for trainer in dict.fromkeys(self._trainers[key] for key in n_trees):
+            trees |= trainer.grow(
+                {k: n for k, n in n_trees.items() if self._trainers[k] is trainer}
+            )
+        return trees
+
+
 @contextmanager
 def _trainer(
     fitting: DataFrame,
+    values: DataFrame,
     fold_sizes: Mapping[int, int],
     base_margins: Mapping[ModelKey, float],
     n_features: int,
 ) -> Iterator[Trainer]:
-    limits = {key.settings.max_bins for key in base_margins}
-    if None in limits and not has_few_values(fitting):
-        yield ExactTrainer(fitting, base_margins, n_features)
+    """Train by histograms, or to the same trees by sorting where unbinned values are too many."""
+    trainers = {}
+    unbinned = {key: start for key, start in base_margins.items() if key.settings.max_bins is None}
+    if unbinned and not has_few_values(values):
+        trainers = dict.fromkeys(unbinned, ExactTrainer(fitting, unbinned, n_features))
+    binned = [key for key in base_margins if key not in trainers]
+    if not binned:
+        yield _Trainers(trainers)
         return
-    bins = fit_bins(fitting, limits)
+    limits = {key.settings.max_bins for key in binned}
+    bins = fit_bins(values, limits)
     candidates = {name: Candidates(each) for name, each in bins.items()}
-    growers = {k: Grower(k, candidates[k.fold, k.settings.max_bins]) for k in base_margins}
     layouts = {fold: {limit: Layout(bins[fold, limit]) for limit in limits} for fold in fold_sizes}
     with BlockScanner(fitting, fold_sizes, layouts) as scanner:
-        yield HistogramTrainer(scanner, growers, base_margins)
-
-
-def _fold_counts(fitting: DataFrame) -> dict[int, Row]:
-    counts = fitting.groupBy(FOLD).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col(LABEL) == 1).alias("n_claims"),
-        F.count_if(F.col(LABEL) == 0).alias("n_others"),
+        n_rehearsed = _REHEARSED_ROUNDS * (scanner.rows_per_task <= _MAX_REHEARSING_TASK_ROWS)
+        growers = {
+            key: Grower(key, candidates[key.fold, key.settings.max_bins], n_rehearsed)
+            for key in binned
+        }
+        by_histograms = HistogramTrainer(scanner, growers, base_margins)
+        yield _Trainers(trainers | dict.fromkeys(binned, by_histograms))
+
+
+def _fold_counts(values: DataFrame) -> dict[int, Row]:
+    # Any one feature counts every row once.
+    counts = values.where("feature = 0").groupBy(FOLD).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("claims").alias("n_claims"),
+        F.sum("others").alias("n_others"),
     )
     folds = {row[FOLD]: row for row in counts.collect()}
     if None in folds or any(row.n_claims + row.n_others < row.n_rows for row in folds.values()):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimfold.functions.columns import double_literal
 from claimfold.functions.probability import class_weight, sigmoid
 from claimfold.learners.binning import FEATURE_VECTOR
-from claimfold.learners.boosting.blocks import ModelKey
+from claimfold.learners.boosting.blocks import ROW_HASH, ModelKey, is_in_bag
 from claimfold.learners.boosting.growth import Draft, DraftNode
 from claimfold.learners.boosting.histograms import Choice
 from claimfold.learners.boosting.settings import GAIN_DECIMALS, BoostingSettings, Totals
@@ -26,32 +26,28 @@ MAX_HISTOGRAM_VALUES_SETTING = "spark.claimfold.maxHistogramValues"
 DEFAULT_MAX_HISTOGRAM_VALUES = 50_000
 
 _SUMS = ("g", "h", "n")
+_ROUNDS_PER_CHECKPOINT = 8
 
 
-def has_few_values(rows: DataFrame) -> bool:
-    """Tell whether the distinct values of all features together fit into one histogram."""
-    limit = rows.sparkSession.conf.get(
+def has_few_values(counts: DataFrame) -> bool:
+    """Tell whether the counted values of all features together fit into one histogram."""
+    limit = counts.sparkSession.conf.get(
         MAX_HISTOGRAM_VALUES_SETTING, str(DEFAULT_MAX_HISTOGRAM_VALUES)
     )
-    return rows.select(F.posexplode_outer(FEATURE_VECTOR)).distinct().count() <= int(limit)
+    return counts.select("feature", "value").distinct().count() <= int(limit)
 
 
 class ExactTrainer:
-    """Grows unsampled trees one at a time, trying every value of every feature."""
+    """Grows the same trees as a histogram with one bin for every value would."""
 
     def __init__(
         self, rows: DataFrame, base_margins: Mapping[ModelKey, float], n_features: int
     ) -> None:
-        for _, settings in base_margins:
-            if settings.max_bins is not None or min(settings.row_share, settings.column_share) < 1:
-                raise ValueError(
-                    "With this many distinct values, boosting without bins cannot sample rows or "
-                    "columns, nor share a run with binned settings."
-                )
         self._n_features = n_features
         self._trees: dict[ModelKey, list[Tree]] = {key: [] for key in base_margins}
+        rows = materialize(rows)
         self._rows = {
-            key: materialize(rows.where(F.col(FOLD) == key.fold)).withColumn("margin", F.lit(start))
+            key: rows.where(F.col(FOLD) == key.fold).withColumn("margin", F.lit(start))
             for key, start in base_margins.items()
         }
 
@@ -63,28 +59,31 @@ class ExactTrainer:
                 tree = _grow_tree(self._rows[key], draft, key.settings)
                 self._trees[key].append(tree)
                 margin = F.expr(f"margin + {_leaf_value(tree)}")
-                self._rows[key] = materialize(self._rows[key].withColumn("margin", margin))
+                self._rows[key] = self._rows[key].withColumn("margin", margin)
+                if (round_no + 1) % _ROUNDS_PER_CHECKPOINT == 0:
+                    self._rows[key] = materialize(self._rows[key])
         return {key: self._trees[key] for key in n_trees}
 
 
 def _grow_tree(rows: DataFrame, draft: Draft, settings: BoostingSettings) -> Tree:
     probability, weight = sigmoid(F.col("margin")), class_weight(settings.claim_weight)
-    rows = rows.select(
+    rows = rows.where(is_in_bag(F.col(ROW_HASH), draft.bag, settings.row_share)).select(
         FEATURE_VECTOR,
         (weight * (probability - F.col(LABEL))).alias("g"),
         (weight * probability * (1 - probability)).alias("h"),
         F.lit(1.0).alias("n"),
     )
-    draft.root.totals = Totals(*rows.agg(*map(F.sum, _SUMS)).first())
+    draft.root.totals = Totals(*(total or 0.0 for total in rows.agg(*map(F.sum, _SUMS)).first()))
+    features = np.flatnonzero(draft.sees_feature).tolist()
     while nodes := draft.open_nodes():
-        choices = _best_splits(rows, nodes, settings)
+        choices = _best_splits(rows, nodes, features, settings)
         for number, node in enumerate(nodes):
             draft.record(node, node.totals, choices.get(number))
-    return draft.settle(draft.leaf_totals()).tree
+    return draft.tree()
 
 
 def _best_splits(
-    rows: DataFrame, nodes: Sequence[DraftNode], settings: BoostingSettings
+    rows: DataFrame, nodes: Sequence[DraftNode], features: list[int], settings: BoostingSettings
 ) -> dict[int, Choice]:
     """Return the best allowed split of each node, by the node's position in ``nodes``."""
     cases = " ".join(f"WHEN {_reaches(node.path)} THEN {no}" for no, node in enumerate(nodes))
@@ -92,7 +91,7 @@ def _best_splits(
         rows.selectExpr(f"CASE {cases} END AS node", "*")
         .where("node IS NOT NULL")
         .selectExpr("node", *_SUMS, f"posexplode_outer({FEATURE_VECTOR}) AS (feature, value)")
-        .where("value IS NOT NULL AND NOT isnan(value)")
+        .where(F.col("feature").isin(features) & F.expr("value IS NOT NULL AND NOT isnan(value)"))
         .groupBy("node", "feature", "value")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
     )

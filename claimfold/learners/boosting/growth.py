@@ -1,31 +1,25 @@
-"""Turning the sums of the scans into trees.
+"""Turning the sums of the scans into trees, one tree per round.
 
-A tree needs one scan per level, and scans are what training costs. So the trees of several
-rounds, a wave, are drafted in the same scans, each from its own rows and columns. They are then
-settled in order: a tree's sums are corrected for the trees before it through the hessians that
-their leaves share, and its gains and leaf values are taken from the corrected sums. The first
-tree that has lost too much of its gain ends the wave, and its round is drafted again.
+Every split and leaf value of a round comes from the gradients after the round before. Taken level
+by level that costs a scan per level, and on modest tables starting a scan costs more than running
+it. So the scans also rehearse the next rounds on today's gradients, only to learn which nodes
+those rounds are likely to ask for. When its turn comes, a round has all these nodes counted afresh
+in one scan, and asks for more only where it splits differently. Rehearsals change no tree.
 """
 
 import heapq
-from collections import defaultdict
 from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
 
-from claimfold.learners.boosting.blocks import LeafOverlaps, ModelKey, Node, NodeHistograms, Request
+from claimfold.learners.boosting.blocks import BAG_BITS, ModelKey, Node
 from claimfold.learners.boosting.histograms import Candidates, Choice
-from claimfold.learners.boosting.settings import GAIN_DECIMALS, Totals
+from claimfold.learners.boosting.settings import GAIN_DECIMALS, BoostingSettings, Totals
 from claimfold.learners.boosting.trees import Branch, Path, Tree
 
-# The share of its drafted gain that a tree must still have when it is settled.
-_MIN_RETAINED_GAIN = 0.6
-_NODES_RATED_AT_ONCE = 16
-
-Steps = Generator[Request, np.ndarray, None]
+Steps = Generator[Sequence[Node], np.ndarray, None]
 
 
 @dataclass(eq=False, slots=True)
@@ -40,15 +34,6 @@ class DraftNode:
     children: Sequence["DraftNode"] = ()
 
 
-class Settled(NamedTuple):
-    """A finished subtree, what it gains, and the value it gives each drafted leaf."""
-
-    tree: Tree
-    gain: float
-    totals: Totals
-    values: list[float]
-
-
 class Draft:
     """The tree of one round while its splits are being chosen."""
 
@@ -56,7 +41,7 @@ class Draft:
         settings = self._settings = key.settings
         stream = [settings.seed, key.fold % 2**32]
         bag_no = round_no // settings.resample_every if settings.row_share < 1 else 0
-        self.bag = 2 * int(np.random.default_rng([*stream, 0, bag_no]).integers(2**63)) + 1
+        self.bag = int(np.random.default_rng([*stream, 0, bag_no]).integers(2**BAG_BITS)) | 1
         order = np.random.default_rng([*stream, 1, round_no]).permutation(n_features)
         self.sees_feature = order < max(1, round(settings.column_share * n_features))
         self.root = DraftNode()
@@ -103,103 +88,87 @@ class Draft:
             reached = best.children
         return still_open
 
-    def leaf_totals(self, node: DraftNode | None = None) -> Iterator[Totals]:
-        """Yield the sums of the leaves from left to right."""
+    def tree(self, node: DraftNode | None = None) -> Tree:
+        """Return the finished tree."""
         node = node or self.root
         if node in self._taken:
-            for child in node.children:
-                yield from self.leaf_totals(child)
-        else:
-            yield node.totals
+            return Branch(node.choice.split, node.choice.gain, *map(self.tree, node.children))
+        return self._settings.leaf_value(node.totals)
 
-    def settle(self, leaf_totals: Iterator[Totals], node: DraftNode | None = None) -> Settled:
-        """Finish the tree from these sums, undoing the splits that they do not justify."""
-        settings, node = self._settings, node or self.root
-        if node in self._taken:
-            left, right = (self.settle(leaf_totals, child) for child in node.children)
-            totals, values = left.totals.plus(right.totals), left.values + right.values
-            gain = sum(map(settings.score, (left.totals, right.totals))) - settings.score(totals)
-            if settings.is_worth_splitting(gain):
-                branch = Branch(node.choice.split, gain, left.tree, right.tree)
-                return Settled(branch, gain + left.gain + right.gain, totals, values)
-            n_leaves = len(values)
+
+class Search:
+    """Grows a draft as far as the histograms counted for it allow."""
+
+    def __init__(self, draft: Draft, candidates: Candidates, settings: BoostingSettings) -> None:
+        self.draft = draft
+        self.counted: dict[Path, np.ndarray] = {}
+        self._candidates = candidates
+        self._settings = settings
+        self._seen = np.flatnonzero(draft.sees_feature[candidates.features])
+        self._examined: dict[Path, np.ndarray] = {}
+
+    def advance(self) -> list[Path]:
+        """Examine the nodes that can be, and return those that must be counted to go on."""
+        while True:
+            nodes = self.draft.open_nodes()
+            ready = [node for node in nodes if self._is_known(node.path)]
+            if not ready:
+                return list(dict.fromkeys(map(_smaller_of_pair, nodes)))
+            histograms = [self._histogram(node.path) for node in ready]
+            for node, ratings in zip(ready, self._candidates.rate(histograms, self._settings)):
+                self.draft.record(node, ratings.totals, self._candidates.best(ratings, self._seen))
+
+    def _is_known(self, path: Path) -> bool:
+        return path in self.counted or bool(path) and _sibling(path) in self.counted
+
+    def _histogram(self, path: Path) -> np.ndarray:
+        """Only one of two siblings is counted; the other is what their parent has left."""
+        if path in self.counted:
+            self._examined[path] = self.counted[path]
         else:
-            totals, n_leaves = next(leaf_totals), 1
-        value = settings.leaf_value(totals)
-        return Settled(value, 0.0, totals, [value] * n_leaves)
+            self._examined[path] = self._examined[path[:-1]] - self.counted[_sibling(path)]
+        return self._examined[path]
 
 
 class Grower:
-    """Grows one model. Its steps yield a request for a scan and resume with the answer."""
+    """Grows one model. Its steps yield the nodes for a scan and resume with their histograms."""
 
-    def __init__(self, key: ModelKey, candidates: Candidates) -> None:
+    def __init__(self, key: ModelKey, candidates: Candidates, n_rehearsed: int) -> None:
         self.trees: list[Tree] = []
         self._key = key
-        self._settings = key.settings
         self._candidates = candidates
-        self._wave_size = 1
-        # Without sampling, all the trees of a wave would be drafted alike.
-        is_sampled = key.settings.row_share < 1 or key.settings.column_share < 1
-        self._max_wave = key.settings.max_wave if is_sampled else 1
+        self._n_rehearsed = n_rehearsed
+        self._rehearsals: dict[int, Search] = {}
 
     def grow_to(self, n_trees: int) -> Steps:
-        """Add waves until there are ``n_trees``, widening them for as long as they hold up."""
-        while len(self.trees) < n_trees:
-            first = len(self.trees)
-            rounds = range(first, min(first + self._wave_size, n_trees))
-            drafts = [Draft(self._key, no, self._candidates.n_features) for no in rounds]
-            yield from self._draft(drafts)
-            yield from self._settle(drafts)
-            n_settled = len(self.trees) - first
-            size = 2 * self._wave_size if n_settled == len(drafts) else n_settled + 1
-            self._wave_size = min(max(size, self._wave_size // 2), self._max_wave)
-
-    def _draft(self, drafts: Sequence[Draft]) -> Steps:
-        """Choose the splits of all drafts. Those that reach the same node share its histogram."""
-        candidates, histograms = self._candidates, {}
-        seen = {draft: np.flatnonzero(draft.sees_feature[candidates.features]) for draft in drafts}
-        while still_open := [(draft, node) for draft in drafts for node in draft.open_nodes()]:
-            owners, smaller = defaultdict(list), {}
-            for draft, node in still_open:
-                owners[draft.bag, node.path].append((draft, node))
-                path = node.path if node.is_smaller_sibling else _sibling(node.path)
-                smaller[draft.bag, path] = None
-            if uncounted := [name for name in smaller if name not in histograms]:
-                histograms.update(zip(uncounted, (yield NodeHistograms(uncounted))))
-            for names in batched(owners, _NODES_RATED_AT_ONCE):
-                rated = candidates.rate([_histogram(histograms, n) for n in names], self._settings)
-                for name, ratings in zip(names, rated):
-                    for draft, node in owners[name]:
-                        draft.record(node, ratings.totals, candidates.best(ratings, seen[draft]))
-            drafts = list(dict.fromkeys(draft for draft, _ in still_open))
-
-    def _settle(self, drafts: Sequence[Draft]) -> Steps:
-        """Append the drafts' trees in order, up to the first that has gone stale."""
-        drafted = [draft.settle(draft.leaf_totals()) for draft in drafts]
-        if len(drafts) == 1:
-            self.trees.append(drafted[0].tree)
-            return
-        overlaps = yield LeafOverlaps([each.bag for each in drafts], [it.tree for it in drafted])
-        values, start = [], 0
-        for draft, as_drafted in zip(drafts, drafted):
-            shape = len(as_drafted.values), len(values)
-            shared = overlaps[start : start + shape[0] * shape[1]].reshape(shape)
-            shifts = (Totals(shift, 0.0, 0.0) for shift in (shared @ values).tolist())
-            settled = draft.settle(map(Totals.plus, draft.leaf_totals(), shifts))
-            if settled.gain < _MIN_RETAINED_GAIN * as_drafted.gain:
-                return
-            self.trees.append(settled.tree)
-            values, start = values + settled.values, start + shared.size
+        """Add trees until there are ``n_trees``."""
+        for round_no in range(len(self.trees), n_trees):
+            search, rehearsal = self._search(round_no), self._rehearsals.pop(round_no, None)
+            paths = [*rehearsal.counted, *rehearsal.advance()] if rehearsal else search.advance()
+            while paths:
+                wanted = [(search, path) for path in paths] + list(self._rehearse_after(round_no))
+                histograms = yield [(each.draft.bag, path) for each, path in wanted]
+                for (each, path), histogram in zip(wanted, histograms):
+                    each.counted[path] = histogram
+                paths = search.advance()
+            self.trees.append(search.draft.tree())
+
+    def _rehearse_after(self, round_no: int) -> Iterator[tuple[Search, Path]]:
+        for later in range(round_no + 1, self._key.settings.rounds)[: self._n_rehearsed]:
+            if later not in self._rehearsals:
+                self._rehearsals[later] = self._search(later)
+            rehearsal = self._rehearsals[later]
+            yield from ((rehearsal, path) for path in rehearsal.advance())
+
+    def _search(self, round_no: int) -> Search:
+        draft = Draft(self._key, round_no, self._candidates.n_features)
+        return Search(draft, self._candidates, self._key.settings)
+
+
+def _smaller_of_pair(node: DraftNode) -> Path:
+    return node.path if node.is_smaller_sibling else _sibling(node.path)
 
 
 def _sibling(path: Path) -> Path:
     split, is_left = path[-1]
     return (*path[:-1], (split, not is_left))
-
-
-def _histogram(known: dict[Node, np.ndarray], node: Node) -> np.ndarray:
-    """Only the smaller of two siblings is counted; the other is what their parent has left."""
-    if node not in known:
-        bag, path = node
-        known[node] = known[bag, path[:-1]] - known[bag, _sibling(path)]
-    return known[node]

@@ -2,8 +2,9 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import require_columns
-from claimfold.functions.probability import LEAST_PROBABILITY
+from claimfold.functions.probability import LEAST_PROBABILITY, sigmoid
 from claimfold.learners.binning import (
     ARROW_BATCHES_PER_BLOCK,
     FEATURE_VECTOR,
@@ -25,7 +26,6 @@ from claimfold.learners.boosting.trees import Branch, Router, Split, Tree, to_pr
 from claimfold.schema import FOLD, LABEL, PROBABILITY
 from claimfold.session import ship_package
 from claimfold.stages import Model
-from claimfold.storage import child, read_description, write_description
 
 NODE_SCHEMA = pa.schema(
     {
@@ -70,19 +70,24 @@ class BoostedTrees(Model):
         if not self.per_fold:
             total = F.aggregate(self.fold_probabilities(rows), F.lit(0.0), lambda a, b: a + b)
             return F.try_divide(total, F.lit(len(self.trees)))
+        return sigmoid(self.log_odds(rows, F.lit(0.0)))
+
+    def log_odds(self, rows: DataFrame, start: Column) -> Column:
+        """Return ``start`` plus the leaves that a row reaches in the model of its ``fold``."""
         trees = self._shared_trees(rows)
 
         @F.arrow_udf("double")
-        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for group in batched(batches, ARROW_BATCHES_PER_BLOCK):
-                folds, vectors = map(pa.concat_arrays, zip(*group))
+                folds, starts, vectors = map(pa.concat_arrays, zip(*group))
                 matrix, margins = to_matrix(vectors), np.full(len(folds), np.nan)
                 for fold, own in rows_by_fold(folds):
                     if fold in trees.value:
-                        margins[own] = Router.of_matrix(matrix[own]).margins(trees.value[fold])
-                yield pa.array(to_probability(margins), from_pandas=True)
+                        router = Router.of_matrix(matrix[own])
+                        margins[own] = router.margins(trees.value[fold], starts.to_numpy()[own])
+                yield pa.array(margins, from_pandas=True)
 
-        return score(FOLD, feature_vector(self.features, self.sentinel))
+        return score(FOLD, start, feature_vector(self.features, self.sentinel))
 
     def fold_probabilities(self, rows: DataFrame) -> Column:
         """Return an array with the probability from every fold's model, in fold order."""
@@ -99,9 +104,14 @@ class BoostedTrees(Model):
 
         return score(feature_vector(self.features, self.sentinel))
 
-    def staged_predictions(self, rows: DataFrame, skip: int = 0, label: str = LABEL) -> DataFrame:
-        """Return ``(fold, round_no, target, probability)`` per row for each round past ``skip``."""
-        stages = self._stages(rows, skip, label)
+    def staged_predictions(
+        self, rows: DataFrame, label: str = LABEL, start: str | None = None
+    ) -> DataFrame:
+        """Return ``(fold, round_no, target, probability)`` for each row and round.
+
+        ``start`` names a column of log odds that the trees add to.
+        """
+        stages = self._stages(rows, label)
 
         def predictions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fold, round_no, labels, probabilities in stages(batches):
@@ -110,11 +120,13 @@ class BoostedTrees(Model):
 
         names = [FOLD, "round_no", LABEL, PROBABILITY]
         schema = f"{FOLD} int, round_no int, {LABEL} int, {PROBABILITY} double"
-        return self._labelled_vectors(rows, label).mapInArrow(predictions, schema)
+        return self._labelled_vectors(rows, label, start).mapInArrow(predictions, schema)
 
-    def loss_curve(self, rows: DataFrame, skip: int = 0, label: str = LABEL) -> DataFrame:
+    def loss_curve(
+        self, rows: DataFrame, label: str = LABEL, start: str | None = None
+    ) -> DataFrame:
         """Return the ``log_loss`` per ``fold`` and ``round_no``. Only sums leave the tasks."""
-        stages = self._stages(rows, skip, label)
+        stages = self._stages(rows, label)
 
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(lambda: np.zeros(2))
@@ -126,7 +138,7 @@ class BoostedTrees(Model):
                 yield pa.record_batch(columns, [FOLD, "round_no", "n_rows", "loss"])
 
         return (
-            self._labelled_vectors(rows, label)
+            self._labelled_vectors(rows, label, start)
             .mapInArrow(losses, f"{FOLD} int, round_no int, n_rows double, loss double")
             .groupBy(FOLD, "round_no")
             .agg((F.sum("loss") / F.sum("n_rows")).alias("log_loss"))
@@ -170,32 +182,25 @@ class BoostedTrees(Model):
             trees[fold].append(_nested(by_tree[fold, tree_no], numbers))
         return cls(features, dict(trees), sentinel, per_fold)
 
-    def save(self, path: str) -> None:
-        """Write the models to a new folder."""
-        spark = SparkSession.active()
-        self.nodes(spark).write.parquet(child(path, "nodes"))
-        description = {"sentinel": self.sentinel, "per_fold": self.per_fold}
-        write_description(spark, path, {**description, "history": list(self.history.items())})
+    def stored_fields(self, spark: SparkSession) -> dict[str, Any]:
+        settings = {"sentinel": self.sentinel, "per_fold": self.per_fold}
+        return {"nodes": self.nodes(spark), "history": self.history, **settings}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
-        """Read models written by :meth:`save`."""
-        description = read_description(spark, path)
-        history = dict(description.pop("history"))
-        model = cls.from_nodes(spark.read.parquet(child(path, "nodes")), **description)
-        model.history = history
-        return model
+    def from_stored_fields(cls, history: Mapping, **fields: Any) -> "BoostedTrees":
+        return replace(cls.from_nodes(**fields), history=history)
 
     def _shared_trees(self, rows: DataFrame) -> Broadcast:
         require_columns(rows, [*self.features, *[FOLD] * self.per_fold], "the boosted trees")
         ship_package(rows.sparkSession)
         return rows.sparkSession.sparkContext.broadcast(self.trees)
 
-    def _labelled_vectors(self, rows: DataFrame, label: str) -> DataFrame:
+    def _labelled_vectors(self, rows: DataFrame, label: str, start: str | None) -> DataFrame:
         vector = feature_vector(self.features, self.sentinel)
-        return rows.select(*[FOLD] * self.per_fold, F.col(label).cast("int"), vector)
+        margin = (F.col(start) if start else F.lit(0.0)).alias("_start")
+        return rows.select(*[FOLD] * self.per_fold, F.col(label).cast("int"), margin, vector)
 
-    def _stages(self, rows: DataFrame, skip: int, label: str) -> Callable:
+    def _stages(self, rows: DataFrame, label: str) -> Callable:
         """Return a task function that yields fold, round, labels and probabilities per stage."""
         trees, per_fold = self._shared_trees(rows), self.per_fold
 
@@ -206,8 +211,8 @@ class BoostedTrees(Model):
                 parts = dict(rows_by_fold(batch[FOLD])) if per_fold else everyone
                 for fold in parts.keys() & trees.value.keys():
                     router, model = Router.of_matrix(matrix[parts[fold]]), trees.value[fold]
-                    running = router.running_margins(model[skip:], router.margins(model[:skip]))
-                    for round_no, margins in enumerate(running, skip + 1):
+                    running = router.running_margins(model, batch["_start"].to_numpy()[parts[fold]])
+                    for round_no, margins in enumerate(running, 1):
                         yield fold, round_no, labels[parts[fold]], to_probability(margins)
 
         return stages

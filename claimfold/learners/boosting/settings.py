@@ -49,8 +49,6 @@ class BoostingSettings:
         column_share: The share of the features that a tree sees.
         second_order: Rate splits by hessians; otherwise by squared error of the gradients.
         max_bins: The most bins per feature; None tries every distinct value as a threshold.
-        max_wave: The most trees that are grown in the same scans. With 1, every split is chosen
-            from the gradients of the round just before, at the price of several scans per tree.
         seed: Decides the rows and columns drawn.
     """
 
@@ -68,8 +66,7 @@ class BoostingSettings:
     resample_every: int = 1
     column_share: float = 1.0
     second_order: bool = True
-    max_bins: int | None = 63
-    max_wave: int = 32
+    max_bins: int | None = 255
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -78,7 +75,7 @@ class BoostingSettings:
         for name in ("learning_rate", "row_share", "column_share"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1.")
-        for name in ("rounds", "min_leaf_rows", "resample_every", "max_wave"):
+        for name in ("rounds", "min_leaf_rows", "resample_every"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1.")
 

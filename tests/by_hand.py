@@ -29,17 +29,30 @@ def logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def boosted_probabilities(x: np.ndarray, y: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Boost without sampling, one split at a time, trying every threshold on the rows."""
+    """Boost without sampling."""
+    everything = np.ones(len(y), bool), np.ones(x.shape[1], bool)
+    return boosted_rounds(x, y, settings, [everything] * settings.rounds)[-1]
+
+
+def boosted_rounds(
+    x: np.ndarray, y: np.ndarray, settings: BoostingSettings, draws: list, fits=slice(None)
+) -> list[np.ndarray]:
+    """Return all rows' probabilities after each round, making one split at a time.
+
+    ``draws`` holds each round's masks of rows and columns, and ``fits`` selects the fitting rows.
+    A split sends left what is at most one of the values in its node.
+    """
     weights = np.where(y == 1, settings.claim_weight, 1.0)
-    rate = np.average(y, weights=weights)
-    margins = np.full(len(y), np.log(rate / (1 - rate)))
-    for _ in range(settings.rounds):
+    rate = np.average(y[fits], weights=weights[fits])
+    margins, rounds = np.full(len(y), np.log(rate / (1 - rate))), []
+    for in_bag, columns in draws:
         p = 1 / (1 + np.exp(-margins))
-        g, h = weights * (p - y), weights * p * (1 - p)
-        for leaf in _leaves(x, g, h, settings):
+        g, h = in_bag * weights * (p - y), in_bag * weights * p * (1 - p)
+        for leaf in _leaves(x[:, columns], g, h, settings):
             step = _shrunk(g[leaf].sum(), settings) / (h[leaf].sum() + settings.l2)
             margins[leaf] -= settings.learning_rate * step
-    return 1 / (1 + np.exp(-margins))
+        rounds.append(1 / (1 + np.exp(-margins)))
+    return rounds
 
 
 def _shrunk(total: float, settings: BoostingSettings) -> float:
@@ -66,7 +79,7 @@ def _split(x, g, h, rows, settings: BoostingSettings) -> tuple[float, np.ndarray
     g, h = g[rows], h[rows]
 
     def score(side: np.ndarray) -> float:
-        size, hessian = side.sum(), h @ side
+        size, hessian = np.count_nonzero(h[side]), h @ side
         if size < settings.min_leaf_rows or hessian < settings.min_leaf_hessian:
             return -np.inf
         curvature = hessian if settings.second_order else size

@@ -10,15 +10,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import MissingColumnsError
-from claimfold.learners.binning import FEATURE_VECTOR, FeatureBins, fit_bins
+from claimfold.learners.binning import FEATURE_VECTOR, FeatureBins, count_values, fit_bins
 from claimfold.learners.boosting import (
     Booster,
     BoostingSettings,
     EarlyStopping,
     blocks,
+    estimator,
     fit_together,
 )
 from claimfold.learners.boosting.exact import MAX_HISTOGRAM_VALUES_SETTING
+from claimfold.learners.boosting.growth import Draft
 from claimfold.learners.boosting.histograms import Layout
 from claimfold.learners.boosting.trees import Branch, Router, leaf_values
 from claimfold.operators.metrics import GINI, LOG_LOSS
@@ -99,14 +101,65 @@ def test_boosting_without_bins_equals_brute_force(
     np.testing.assert_allclose(probabilities(model, rows), expected, rtol=1e-9)
 
 
-def test_waves_come_close_to_one_tree_at_a_time(rows, table):
-    variants = [SAMPLED, replace(SAMPLED, max_wave=1)]
-    in_waves, singly = (
-        probabilities(model, rows) for model in fit_together(Booster(FEATURES), rows, variants)
+def sampled_by_hand(rows, table: pd.DataFrame, variant: BoostingSettings, fits=True) -> list:
+    """Boost by brute force, on the rows and columns that the booster draws for each round."""
+    hashes = rows.orderBy("id").select(blocks.row_hash("id")).toArrow()[0].to_numpy()
+    drafts = [Draft(blocks.ModelKey(0, variant), no, len(FEATURES)) for no in range(variant.rounds)]
+    fits = np.broadcast_to(fits, len(table))
+    draws = [
+        (fits & blocks.is_in_bag(hashes, d.bag, variant.row_share), d.sees_feature) for d in drafts
+    ]
+    return by_hand.boosted_rounds(table[FEATURES].values, table.target.values, variant, draws, fits)
+
+
+@pytest.mark.parametrize("n_rehearsed", [0, 2])
+def test_sampled_boosters_equal_sequential_brute_force(rows, table, monkeypatch, n_rehearsed):
+    monkeypatch.setattr(estimator, "_REHEARSED_ROUNDS", n_rehearsed)
+    sampled = replace(SAMPLED, rounds=12, learning_rate=0.2)
+    variants = [sampled, replace(sampled, max_depth=None, max_leaves=5, resample_every=5, l1=1)]
+    for variant, model in zip(variants, fit_together(Booster(FEATURES), rows, variants)):
+        expected = sampled_by_hand(rows, table, variant)[-1]
+        np.testing.assert_allclose(probabilities(model, rows), expected, rtol=1e-9)
+
+
+def test_a_sampled_booster_stops_where_brute_force_does(rows, table):
+    split = rows.withColumn("split_role", F.expr("IF(id % 4 = 0, 'valid', 'fit')"))
+    eager, fits = replace(SAMPLED, learning_rate=0.07, resample_every=5), table.id.values % 4 != 0
+    stopping = EarlyStopping(patience=2)
+    model = Booster(FEATURES, eager, stopping).fit(split)
+    rounds = sampled_by_hand(rows, table, eager, fits)
+    losses = [-np.log(np.where(table.target, p, 1 - p)[~fits]).mean() for p in rounds]
+    best, stop = stopping.judge(losses)
+    assert best > estimator._MIN_ROUNDS_PER_CHECK
+    np.testing.assert_allclose(model.history[0], losses[:stop], rtol=1e-9)
+    np.testing.assert_allclose(probabilities(model, rows), rounds[best - 1], rtol=1e-9)
+
+
+def test_bags_and_columns_have_their_shares_and_periods(rows):
+    hashes = rows.select(blocks.row_hash("id")).toArrow()[0].to_numpy()
+    key = blocks.ModelKey(0, replace(SAMPLED, resample_every=5))
+    drafts = [Draft(key, round_no, n_features=20) for round_no in range(10)]
+    bags = np.array([blocks.is_in_bag(hashes, draft.bag, 0.8) for draft in drafts])
+    assert (bags[:5] == bags[0]).all() and (bags[5:] == bags[5]).all()
+    assert (bags.mean(), (bags[0] & bags[5]).mean()) == pytest.approx((0.8, 0.64), abs=0.03)
+    assert {draft.sees_feature.sum() for draft in drafts} == {16}
+    assert len({draft.sees_feature.tobytes() for draft in drafts}) == 10
+
+
+def test_the_sorting_trainer_samples_and_shares_a_run_with_binned_settings(rows, table, configure):
+    configure(MAX_HISTOGRAM_VALUES_SETTING, 10)
+    variants = [replace(SAMPLED, rounds=2, max_bins=limit) for limit in (None, 255)]
+    for variant, model in zip(variants, fit_together(Booster(FEATURES), rows, variants)):
+        expected = sampled_by_hand(rows, table, variant)[-1]
+        np.testing.assert_allclose(probabilities(model, rows), expected, rtol=1e-9)
+
+
+def test_a_large_offset_in_a_feature_changes_no_prediction(rows):
+    learner = Booster(FEATURES, replace(DEPTHWISE, max_bins=8))
+    shifted = rows.withColumn("age", rows.age + 2e7)
+    np.testing.assert_allclose(
+        probabilities(learner.fit(shifted), shifted), probabilities(learner.fit(rows), rows)
     )
-    losses = [-np.log(np.where(table.target, p, 1 - p)).mean() for p in (in_waves, singly)]
-    assert losses[0] == pytest.approx(losses[1], rel=0.01)
-    assert np.abs(in_waves - singly).mean() < 0.01
 
 
 def test_the_model_does_not_depend_on_partitions_or_cached_blocks(spark, rows, monkeypatch):
@@ -190,10 +243,10 @@ def test_impossible_settings_are_refused(wrong):
 
 def test_bins_keep_rare_levels_and_even_out_continuous_values(spark):
     vector = "array(double(id = 7), exp(id / 1000), IF(id % 2 = 0, NULL, -1D))"
-    values = spark.range(10_000).selectExpr("0 AS fold", f"{vector} AS {FEATURE_VECTOR}")
-    rare, continuous, partly_missing = fit_bins(values, [10])[0, 10]
+    values = spark.range(10_000).selectExpr("0 fold", "0 target", f"{vector} AS {FEATURE_VECTOR}")
+    rare, continuous, partly_missing = fit_bins(count_values(values), [10])[0, 10]
     assert rare.lower_bounds.tolist() == [0, 1]
-    np.testing.assert_allclose(np.log(continuous.lower_bounds), np.arange(10), atol=0.01)
+    np.testing.assert_allclose(np.log(continuous.lower_bounds), np.arange(10), atol=1e-12)
     assert partly_missing.lower_bounds.tolist() == [-1] and partly_missing.has_missing
 
 
