@@ -1,12 +1,13 @@
-"""Random forests of unlimited depth (Breiman, 2001), kept and applied as tables.
+"""Random forests (Breiman, 2001) and extremely randomised trees (Geurts et al., 2006), as tables.
 
 Fully grown trees are as large as their data, so MLlib, which holds a model in one process and
-stops at depth 30, cannot fit them. Here Spark splits the rows by aggregation until every cell is
-of bounded size, and each cell's subtrees are grown in a task (Panda et al., 2009). A grove of
-trees shares those first splits, its crown, so that the rows are shuffled once per grove and not
-once per tree (Gieseke and Igel, 2018).
+stops at depth 30, cannot fit them. Here Spark splits a tree's large nodes by aggregation; they
+form its crown. A node of bounded size is a cell, and a task grows all that lies below it (Panda
+et al., 2009). Every random draw is a hash of the tree, node or row that it belongs to, and both
+ways of splitting follow the same rule, so the trees do not depend on where the cells begin.
 """
 
-from claimfold.learners.forest.estimator import FOREST_NO, Forest, ForestSettings, RandomForest
+from claimfold.learners.forest.estimator import FOREST_NO, Forest, RandomForest
+from claimfold.learners.forest.settings import ForestSettings
 
 __all__ = ["FOREST_NO", "Forest", "ForestSettings", "RandomForest"]
