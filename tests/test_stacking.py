@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from claimfold.learners.cross_validation import cross_val_scores, cross_validate
+from claimfold.learners.cross_validation import DifferentRunError, cross_val_scores, cross_validate
 from claimfold.learners.level_rates import LevelRates
 from claimfold.learners.logistic import LogisticRegression
 from claimfold.learners.stacking import Stack
@@ -85,11 +85,11 @@ def test_a_single_class_gives_no_model(spark):
     assert LogisticRegression(["x"]).fit(rows).transform(rows).first().probability is None
 
 
-def test_library_and_mllib_learners_can_be_stacked(rows):
+def test_library_and_mllib_learners_can_be_stacked_and_saved(spark, rows):
     assembler = VectorAssembler(inputCols=["a", "b"], outputCol="features")
     tree = Pipeline(stages=[assembler, DecisionTreeClassifier(labelCol="target", maxDepth=3)])
     model = Stack({"rates": LevelRates("a"), "tree": tree}, n_folds=2).fit(rows)
-    scored = model.transform(rows).toPandas()
+    scored = OutputFolder(spark).write_model("stack", model).transform(rows).toPandas()
     assert list(scored.columns) == [*rows.columns, "p_rates", "p_tree", "probability"]
     assert model.out_of_fold.dropna().count() == len(scored) == 1200
     blend, rates = (by_hand.auc(scored.target, scored[name]) for name in ("probability", "p_rates"))
@@ -127,3 +127,15 @@ def test_a_stopped_cross_validation_redoes_only_unfinished_folds(spark, rows, tm
     resumed = cross_validate(learner, *data, outputs)
     uninterrupted = cross_validate(LevelRates("a"), *data, OutputFolder(spark))
     assert_same_rows(resumed.toArrow(), uninterrupted.toArrow())
+
+
+def test_resuming_with_another_learner_or_other_rows_is_refused(spark, rows, tmp_path):
+    labelled, rest = key_folds(rows, 3), (
+        rows.drop("target"), 3, OutputFolder(spark, str(tmp_path))
+    )
+    assert cross_validate(LevelRates("a"), labelled, *rest, max_new_folds=1) is None
+    assert cross_validate(LevelRates("a"), labelled.repartition(3), *rest, max_new_folds=0) is None
+    with pytest.raises(DifferentRunError, match="other learner"):
+        cross_validate(LevelRates("b"), labelled, *rest)
+    with pytest.raises(DifferentRunError, match="other inputs"):
+        cross_validate(LevelRates("a"), labelled.withColumn("target", 1 - labelled.target), *rest)
