@@ -8,6 +8,7 @@ huge file is spread over the cluster like many small ones.
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,36 +35,42 @@ class HeaderMismatchError(ValueError):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line_text)``, numbering each file from 1."""
+    """Read text files as ``(file_name, line_no, line_text)``, numbering each file from 1.
+
+    A file is named by its path below the folder that all the files have in common.
+    """
     # A task reads its part of a file in order, so this counter orders the lines of that part.
     positioned = materialize(
         spark.read.text(path, lineSep="\n").selectExpr(
             "_metadata.file_path",
-            "_metadata.file_name",
             "_metadata.file_block_start",
             "monotonically_increasing_id() AS position",
             "value AS line_text",
         )
     )
     numbered = row_numbers(positioned, ["file_path"], ["file_block_start", "position"])
-    return numbered.selectExpr("file_name", "row_no AS line_no", "line_text")
+    extremes = positioned.agg(F.min("file_path"), F.max("file_path")).first()
+    folder_length = commonprefix([each or "" for each in extremes]).rfind("/") + 1
+    # The path is a URI, in which a plus sign stands for itself.
+    name = f"url_decode(replace(substr(file_path, {folder_length + 1}), '+', '%2B')) AS file_name"
+    return numbered.selectExpr(name, "row_no AS line_no", "line_text")
 
 
 def check_headers(lines: DataFrame, schema: StructType) -> None:
-    """Raise :class:`HeaderMismatchError` if a file's header differs from the schema's columns.
+    """Raise :class:`HeaderMismatchError` unless each file starts with the schema's columns.
 
-    A file whose first line names none of them has lost its header. It is read by position, with a
-    warning.
+    A file whose first line that is not blank is a valid row has merely lost its header. It is
+    read by position, with a warning.
     """
-    declared = F.expr(f"array({', '.join(map(literal, schema.names))})")
+    first = F.min(F.struct("line_no", "line_text"))["line_text"].alias("line_text")
+    first_lines = lines.where(~_is_blank()).groupBy("file_name").agg(first)
     state = (
-        F.when(F.col("cells") == declared, "declared")
-        .when(F.arrays_overlap("cells", declared), "different")
-        .otherwise("lost")
+        F.when(_cells() == F.expr(f"array({', '.join(map(literal, schema.names))})"), "declared")
+        .when(F.col("verdict") == ACCEPTED, "lost")
+        .otherwise("different")
     )
-    first_lines = lines.where("line_no = 1").withColumn("cells", _cells())
-    found = first_lines.groupBy(state).agg(F.count("*"), F.min("file_name")).collect()
-    files = {name: f"{n_files} file(s), such as {example}," for name, n_files, example in found}
+    found = judge_lines(first_lines, schema).groupBy(state).agg(F.count("*"), F.min("file_name"))
+    files = {name: f"{n} file(s), such as {example}," for name, n, example in found.collect()}
     if "different" in files:
         raise HeaderMismatchError(f"{files['different']} lack the header {','.join(schema.names)}")
     if "lost" in files:
@@ -101,7 +108,7 @@ def parse_cells(rows: DataFrame, schema: StructType) -> DataFrame:
 def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's typed values and its ``verdict``: the first check it fails, or ``ok``."""
     checks = {
-        "blank": F.coalesce(F.btrim("line_text", F.lit(numbers.PADDING)), F.lit("")) == "",
+        "blank": _is_blank(),
         "header": F.get("cells", 0) == schema.names[0],
         "cell_count": F.size("cells") != len(schema),
         "bad_id": F.col(KEY).isNull(),
@@ -203,5 +210,9 @@ def infer_types(lines: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def _is_blank() -> Column:
+    return F.coalesce(F.btrim("line_text", F.lit(numbers.PADDING)), F.lit("")) == ""
+
+
 def _cells() -> Column:
     return F.transform(F.split("line_text", ","), numbers.clean_cell)
