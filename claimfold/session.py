@@ -41,8 +41,13 @@ def build_session(
 
 
 def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the wide-row defaults that it has not set itself."""
-    for name, value in WIDE_ROW_DEFAULTS.items():
+    """Give a session that was built elsewhere the wide-row defaults."""
+    set_defaults(spark, WIDE_ROW_DEFAULTS)
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set those of the settings that the session has not set itself."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -1,18 +1,28 @@
 """Repeatable upserts into plain Parquet, as ``foreachBatch`` sinks need them."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimfold.functions.columns import quoted
-from claimfold.storage import child, current_versions, new_version
+from claimfold.storage import (
+    child,
+    current_versions,
+    materialize,
+    names_in,
+    new_version,
+    read_description,
+    write_description,
+)
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+BUCKETS_SETTING = "spark.claimfold.tableBuckets"
+
+_BUCKET = "bucket_no"
+_BATCH = "_batch_no"
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,18 +32,23 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
 
 
-class _Batch(NamedTuple):
-    number: int
-    kind: str
-    path: str
+class _Manifest(NamedTuple):
+    """The table after some batch. Each bucket lists its base folder, and then those of changes."""
+
+    schema: StructType
+    folders: list[list[str]]
 
 
 class KeyedTable:
-    """A table with one row per key that numbered batches update.
+    """A table with one row per key that numbered batches update, at the cost of what they touch.
+
+    Keys are hashed into buckets, sorted within each. A batch writes only the rows it changes, and
+    counts once its list of all live folders is committed; repeating it then does nothing. A bucket
+    with ``max_changes`` folders of changes is rewritten by the next batch that touches it. Older
+    folders are left in place.
 
-    A batch writes only the rows it changes, to a folder of its own, and counts once that folder
-    is committed. Repeating a committed batch does nothing. After ``max_changes`` such folders a
-    batch writes the whole table instead, so reads stay cheap. Older folders are left in place.
+    The number of buckets is fixed by the first batch, from ``spark.claimfold.tableBuckets`` or
+    else the cluster's parallelism.
     """
 
     def __init__(
@@ -41,73 +56,100 @@ class KeyedTable:
     ) -> None:
         self.keys = list(keys)
         self._spark = spark
-        self._path = path
+        self._path = child(path)
         self._max_changes = max_changes
 
     def has_batch(self, batch_no: int) -> bool:
         """Tell whether this batch has been applied."""
-        numbers = (batch.number for batch in self._batches())
+        numbers = (number for number, _ in self._batches())
         return batch_no in takewhile(lambda number: number >= batch_no, numbers)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """Return the table, or None if nothing is stored.
 
         ``before`` gives the table as it was before that batch. ``among`` keeps only the keys of
-        another frame, ahead of any shuffle of the stored rows.
+        another frame, which is read twice, and opens only the buckets of these keys.
         """
-        parts, reader = [], self._spark.read
-        for path in self._live_folders(before):
-            rows = reader.parquet(path)
-            reader = reader.schema(rows.schema)
-            parts.append(rows if among is None else rows.join(among, self.keys, "left_semi"))
-        return self._merged(parts) if parts else None
+        if (manifest := self._manifest(before)) is None:
+            return None
+        buckets = range(len(manifest.folders)) if among is None else self._touched(among, manifest)
+        return self._rows(manifest, buckets, among)
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Insert or replace the rows of ``changes``, which has one per key."""
         if self.has_batch(batch_no):
             return
-        n_folders = len(self._live_folders(batch_no))
-        if n_folders == 0:
-            self._write(changes, batch_no, _SNAPSHOT)
-        elif n_folders > self._max_changes:
-            self._write(self._merged([self.read(batch_no), changes]), batch_no, _SNAPSHOT)
-        else:
-            self._write(changes, batch_no, _CHANGES)
+        manifest = self._manifest(batch_no) or self._empty_manifest(changes)
+        full = {no for no, own in enumerate(manifest.folders) if len(own) > self._max_changes}
+        if full:
+            changes = materialize(changes)
+            full &= self._touched(changes, manifest)
+            unchanged = self._rows(manifest, full).join(changes, self.keys, "left_anti")
+            changes = changes.unionByName(unchanged)
+            for bucket in full:
+                manifest.folders[bucket].clear()
+        self._write(changes, batch_no, manifest)
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_batch(batch_no):
-            self._write(rows, batch_no, _SNAPSHOT)
-
-    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """Apply changes in order. Only they are aggregated, never the snapshot before them."""
-        snapshot, *changes = parts
-        if not changes:
-            return snapshot
-        numbered = [rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        latest = newest_per_key(changed, self.keys, ["_order"]).drop("_order")
-        return snapshot.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(latest)
-
-    def _batches(self) -> Iterator[_Batch]:
+            self._write(rows, batch_no, self._empty_manifest(rows))
+
+    def _rows(
+        self, manifest: _Manifest, buckets: Collection[int], among: DataFrame | None = None
+    ) -> DataFrame:
+        """Apply the buckets' changes. Only they are aggregated, never the bases before them."""
+
+        def stored(folders: list[str]) -> DataFrame:
+            reader = self._spark.read.schema(StructType([*manifest.schema]).add(_BATCH, "long"))
+            rows = reader.parquet(*(child(self._path, folder) for folder in folders))
+            return rows if among is None else rows.join(among, self.keys, "left_semi")
+
+        live = [manifest.folders[bucket] for bucket in buckets]
+        rows = stored([folder for own in live for folder in own[:1]])
+        if later := [folder for own in live for folder in own[1:]]:
+            changed = stored(later)
+            unchanged = rows.join(changed.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(newest_per_key(changed, self.keys, [_BATCH]))
+        return rows.select(*map(quoted, manifest.schema.names))
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        keys = [F.col(name).cast(manifest.schema[name].dataType) for name in self.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(len(manifest.folders))).cast("int")
+
+    def _touched(self, rows: DataFrame, manifest: _Manifest) -> set[int]:
+        return set(rows.agg(F.collect_set(self._bucket(manifest))).first()[0])
+
+    def _batches(self) -> Iterator[tuple[int, str]]:
         """Yield the committed batches from the latest back, so that a long history costs little."""
-        for name, path in current_versions(self._spark, self._path):
-            number, kind = name.split("-")
-            yield _Batch(int(number), kind, path)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """Return the last snapshot and the changes after it."""
-        live = []
-        for batch in self._batches():
-            if before is None or batch.number < before:
-                live.insert(0, batch.path)
-                if batch.kind == _SNAPSHOT:
-                    break
-        return live
-
-    def _write(self, rows: DataFrame, batch_no: int, kind: str) -> None:
-        latest = next(self._batches(), None)
-        if latest and latest.number > batch_no:
-            raise ValueError(f"Batch {batch_no} cannot follow batch {latest.number}.")
-        with new_version(self._spark, child(self._path, f"{batch_no:012d}-{kind}")) as path:
-            rows.write.parquet(path)
+        return ((int(name), path) for name, path in current_versions(self._spark, self._path))
+
+    def _manifest(self, before: int | None) -> _Manifest | None:
+        for number, path in self._batches():
+            if before is None or number < before:
+                stored = read_description(self._spark, path)
+                return _Manifest(StructType.fromJson(stored["schema"]), stored["folders"])
+        return None
+
+    def _empty_manifest(self, rows: DataFrame) -> _Manifest:
+        default = str(self._spark.sparkContext.defaultParallelism)
+        n_buckets = int(self._spark.conf.get(BUCKETS_SETTING, default))
+        return _Manifest(rows.schema, [[] for _ in range(n_buckets)])
+
+    def _write(self, rows: DataFrame, batch_no: int, manifest: _Manifest) -> None:
+        latest, _ = next(self._batches(), (batch_no, None))
+        if latest > batch_no:
+            raise ValueError(f"Batch {batch_no} cannot follow batch {latest}.")
+        placed = (
+            rows.withColumn(_BUCKET, self._bucket(manifest))
+            .withColumn(_BATCH, F.lit(batch_no).cast("long"))
+            .repartitionById(len(manifest.folders), _BUCKET)
+            .sortWithinPartitions(_BUCKET, *self.keys)
+        )
+        with new_version(self._spark, child(self._path, f"{batch_no:012d}")) as path:
+            placed.write.partitionBy(_BUCKET).parquet(path)
+            for name in names_in(self._spark, path, f"{_BUCKET}=*"):
+                relative = child(path, name).removeprefix(f"{self._path}/")
+                manifest.folders[int(name.partition("=")[2])].append(relative)
+            stored = {"schema": manifest.schema.jsonValue(), "folders": manifest.folders}
+            write_description(self._spark, path, stored)

@@ -1,7 +1,7 @@
 """Streaming aggregates over predictions and deliveries, kept in keyed tables.
 
 A late row counts however late it is, so there is no watermark and the state that recognises
-repeated rows grows with the stream. Use the RocksDB state store for long streams.
+repeated rows grows with the stream. It lives in RocksDB, unless the session names another store.
 """
 
 from abc import ABC, abstractmethod
@@ -16,7 +16,7 @@ from claimfold.functions.missing import sentinel_to_null
 from claimfold.operators.metrics import calibration
 from claimfold.operators.predictions import MODEL_NAME, with_labels
 from claimfold.operators.statistics import level_counts, melt_levels
-from claimfold.schema import FOLD, KEY, PROBABILITY
+from claimfold.schema import FOLD, KEY, LABEL, PROBABILITY
 from claimfold.sources.keyed_table import KeyedTable
 from claimfold.storage import child, materialize
 from claimfold.streaming.sinks import accumulating, upserting
@@ -63,11 +63,15 @@ class FoldAverages(Monitor):
 
 
 class DailyCalibration(Monitor):
-    """Log loss, claims and expected claims per model and UTC day of ``scored_at``."""
+    """Log loss, claims and expected claims per model and UTC day of ``scored_at``.
+
+    The labels are stored once by key, so that a batch looks up only its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, labelled: DataFrame) -> None:
         super().__init__(spark, path, [MODEL_NAME, "scored_day"])
-        self._labelled = labelled
+        self._labels = KeyedTable(spark, child(path, "labels"), [KEY])
+        self._labels.replace(labelled.select(KEY, LABEL), 0)
 
     def following(self, stream: DataFrame) -> DataStreamWriter:
         day = utc_date(stream, "scored_at").alias("scored_day")
@@ -79,7 +83,8 @@ class DailyCalibration(Monitor):
         return sums and sums.withColumn("log_loss", F.expr("loss / n_rows")).drop("loss")
 
     def _sums(self, predictions: DataFrame) -> DataFrame:
-        scores = calibration(with_labels(predictions, self._labelled), self._table.keys)
+        labels = self._labels.read(among=predictions.select(KEY))
+        scores = calibration(with_labels(predictions, labels), self._table.keys)
         return scores.withColumn("loss", F.expr("log_loss * n_rows")).drop("log_loss")
 
 

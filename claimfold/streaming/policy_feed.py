@@ -17,6 +17,7 @@ from claimfold.operators.target_encoding import Smoothing, encoded_rate
 from claimfold.schema import KEY, LABEL, PROBABILITY
 from claimfold.sources.keyed_table import KeyedTable, newest_per_key
 from claimfold.storage import child, materialize
+from claimfold.streaming.sinks import added_to_stored
 
 # The later of two versions has the greater values here.
 VERSION = ("sent_at", "delivery_id")
@@ -99,7 +100,8 @@ class LiveTargetEncoding(FeedTable):
     """Smoothed claim rates over the newest labelled version of each policy.
 
     A correction takes the replaced version out of the counts and puts the new one in, so a batch
-    aggregates only the policies it changes.
+    aggregates only the policies it changes, and writes only their levels. The overall rate, which
+    every batch moves, is applied on reading.
     """
 
     def __init__(
@@ -119,31 +121,29 @@ class LiveTargetEncoding(FeedTable):
         versions = labelled.select(KEY, *VERSION, LABEL, *self._categories)
         known = sentinel_to_null(versions, self._categories)
         newer = materialize(self._newer_versions(known, batch_no))
-        self._levels.replace(self._encoded(self._updated_counts(newer, batch_no)), batch_no)
+        self._levels.upsert(self._updated_counts(newer, batch_no), batch_no)
         self._policies.upsert(newer.drop("previous"), batch_no)
 
     def read(self) -> DataFrame | None:
         """Return ``n_fit``, ``claims_fit``, ``prior`` and ``encoded`` per feature and level."""
         levels = self._levels.read()
-        return None if levels is None else levels.where("level IS NOT NULL")
+        if levels is None:
+            return None
+        # A key must not be null, so the overall counts are stored under a feature without a name.
+        prior = levels.where("feature = ''").agg(F.try_divide(F.sum("claims_fit"), F.sum("n_fit")))
+        known = levels.where("feature != '' AND n_fit > 0")
+        with_prior = known.withColumn("prior", F.lit(prior.first()[0]).cast("double"))
+        return with_prior.withColumn("encoded", encoded_rate(self._smoothing))
 
     def _updated_counts(self, newer: DataFrame, batch_no: int) -> DataFrame:
         added = newer.drop("previous").withColumn("sign", F.lit(1))
         removed = newer.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign")
-        levels = melt_levels(added.unionByName(removed), self._categories, ["sign", LABEL])
-        counts = levels.selectExpr("feature", "level", "sign n_fit", f"sign * {LABEL} claims_fit")
-        stored = self._levels.read(batch_no)
-        if stored is not None:
-            counts = counts.unionByName(stored.select(*counts.columns))
-        return materialize(
-            counts.groupBy("feature", "level")
-            .agg(F.sum("n_fit").alias("n_fit"), F.sum("claims_fit").alias("claims_fit"))
-            .where("n_fit > 0")
+        signed = added.unionByName(removed)
+        levels = melt_levels(signed, self._categories, ["sign", LABEL]).where("level IS NOT NULL")
+        any_level = F.lit(0).cast(levels.schema["level"].dataType)
+        changes = materialize(
+            levels.union(signed.select("sign", LABEL, F.lit(""), any_level))
+            .groupBy(*self._levels.keys)
+            .agg(F.expr("sum(sign) AS n_fit"), F.expr(f"sum(sign * {LABEL}) AS claims_fit"))
         )
-
-    def _encoded(self, counts: DataFrame) -> DataFrame:
-        # With its null level, any one category counts every policy exactly once.
-        everyone = counts.where(F.col("feature") == self._categories[0])
-        prior = everyone.agg(F.sum("claims_fit") / F.sum("n_fit")).first()[0]
-        with_prior = counts.withColumn("prior", F.lit(prior).cast("double"))
-        return with_prior.withColumn("encoded", encoded_rate(self._smoothing))
+        return added_to_stored(changes, self._levels, batch_no)

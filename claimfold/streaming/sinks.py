@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimfold.session import set_defaults
 from claimfold.sources.keyed_table import KeyedTable
 from claimfold.storage import materialize
 
+# State without a watermark grows with the stream, so it is kept on disk and not on the heap, and
+# a batch checkpoints only its changes to it.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Return a writer that upserts the changed groups of a streaming aggregate."""
@@ -28,15 +38,19 @@ def accumulating(
     """
 
     def add(new_rows: DataFrame, batch_no: int) -> None:
-        sums = materialize(summarise(new_rows))
-        stored = table.read(batch_no, among=sums)
-        both = sums if stored is None else sums.unionByName(stored)
-        totals = [F.sum(name).alias(name) for name in sums.columns if name not in table.keys]
-        table.upsert(both.groupBy(*table.keys).agg(*totals), batch_no)
+        table.upsert(added_to_stored(materialize(summarise(new_rows)), table, batch_no), batch_no)
 
     return _on_updates(_first_arrivals(stream), add, checkpoint)
 
 
+def added_to_stored(sums: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
+    """Return a batch's sums plus those that the table held for their keys before the batch."""
+    stored = table.read(batch_no, among=sums)
+    both = sums if stored is None else sums.unionByName(stored)
+    totals = [F.sum(name).alias(name) for name in sums.columns if name not in table.keys]
+    return both.groupBy(*table.keys).agg(*totals)
+
+
 def _first_arrivals(stream: DataFrame) -> DataFrame:
     """Emit each distinct row in the batch that first brings it.
 
@@ -52,6 +66,7 @@ def _first_arrivals(stream: DataFrame) -> DataFrame:
 def _on_updates(
     aggregate: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:
+    set_defaults(aggregate.sparkSession, STATE_DEFAULTS)
     # The state of a batch is saved by computing all its rows, which must happen exactly once even
     # if ``apply`` finds that it has already stored them.
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -12,7 +12,7 @@ from claimfold import storage
 from claimfold.queries.files import csv_load_labelled
 from claimfold.sources import csv_lines
 from claimfold.sources.inputs import read_csv, read_source
-from claimfold.sources.keyed_table import KeyedTable
+from claimfold.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from claimfold.sources.outputs import OutputFolder
 from claimfold.sources.run_log import RunLog
 from claimfold.sources.tables import read_table, spread
@@ -70,8 +70,17 @@ def test_a_delivery_is_split_into_rows_and_quarantine(spark, tmp_path):
     assert (report["ok"], report["repeated_id"], report["header"]) == ((2, 2), (1, 11), (2, 1))
 
 
-def test_columns_in_another_order_are_refused(spark, tmp_path):
-    path = csv_file(tmp_path, "id,x,target", "1,1,0")
+def test_files_with_equal_base_names_are_told_apart(spark, tmp_path):
+    for folder in ("x", "y +z"):
+        (tmp_path / folder).mkdir()
+        csv_file(tmp_path / folder, folder, name="train.csv")
+    lines = csv_lines.read_lines(spark, f"{tmp_path}/*/train.csv").collect()
+    assert sorted(lines) == [("x/train.csv", 1, "x"), ("y +z/train.csv", 1, "y +z")]
+
+
+@pytest.mark.parametrize("header", ["id,x,target", "ID,X,TARGET", "\nID,X,TARGET"])
+def test_columns_in_another_order_are_refused(spark, tmp_path, header):
+    path = csv_file(tmp_path, header, "1,1,0")
     with pytest.raises(csv_lines.HeaderMismatchError, match="policies.csv"):
         csv_lines.load_lines(csv_lines.read_lines(spark, path), SCHEMA)
     with pytest.raises(Exception, match="policies.csv"):
@@ -152,7 +161,8 @@ def test_the_run_log_keeps_history_and_logs_a_retry_once(spark, small_dir, tmp_p
     ]
 
 
-def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
+def test_upserts_survive_repeats_and_compaction(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, 2)
     table, expected, earlier = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2), {}, []
     assert table.read() is None
     for batch_no in range(5):
@@ -164,7 +174,19 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
         assert dict(table.read().collect()) == expected
     assert dict(table.read(before=3).collect()) == earlier[3]
     assert table.read(among=spark.range(3, 4)).collect() == [(3, 3)]
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert not any("/000000000000/" in file for file in table.read().inputFiles())
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, 10)
+    table, one = KeyedTable(spark, str(tmp_path), ["id"], max_changes=1), spark.range(7, 8)
+    table.replace(spark.range(1000).withColumn("value", F.lit(0)), 0)
+    assert len(table.read(among=one).inputFiles()) == 1
+    for batch_no in (1, 2):
+        table.upsert(one.withColumn("value", F.lit(batch_no)), batch_no)
+    assert spark.read.parquet(f"{tmp_path}/000000000002/*/bucket*").count() < 150
+    assert len(table.read().inputFiles()) == 10
+    assert dict(table.read().collect()) == dict.fromkeys(range(1000), 0) | {7: 2}
 
 
 def test_only_small_inputs_are_spread_over_the_cores(spark):

@@ -66,7 +66,7 @@ def test_a_correction_is_counted_once_despite_a_stop(spark, tmp_path, monkeypatc
     run_to_end(encoding.following(feed))
 
     deliveries(spark, (4, 1, 2, 0, 8)).write.parquet(landing, mode="append")
-    fail_once_after(monkeypatch, "replace")
+    fail_once_after(monkeypatch, "upsert")
     with pytest.raises(StreamingQueryException, match="stopped"):
         run_to_end(encoding.following(feed))
     run_to_end(encoding.following(feed))
@@ -88,6 +88,9 @@ def test_an_average_resumes_after_a_stop_behind_its_write(spark, tmp_path, monke
         deliver(folds.where("fold < 2"), averages, tmp_path)
     deliver(folds.where("fold > 0"), averages, tmp_path)
     assert averages.read().collect() == [("plain", 7, 3, 0.25, True)]
+    # Only RocksDB writes changelogs; the store on the heap writes deltas.
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert not any(tmp_path.glob("checkpoint/state/**/*.delta"))
 
 
 def test_sums_count_a_row_once_across_repeats_and_stops(spark, tmp_path, monkeypatch):
