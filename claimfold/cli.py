@@ -1,4 +1,4 @@
-"""The command line: train a claim model, load a CSV delivery, or run a ready-made query."""
+"""The command line: train or apply a claim model, load a CSV delivery, or run a query."""
 
 import argparse
 import dataclasses
@@ -10,8 +10,16 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from claimfold import queries
-from claimfold.plans import depthwise_job, forest_job, leafwise_job, selection_job, stacked_job
-from claimfold.schema import LABELLED_SCHEMA, SCORING_SCHEMA
+from claimfold.plans import (
+    depthwise_job,
+    forest_job,
+    leafwise_job,
+    scoring_job,
+    selection_job,
+    shadow_job,
+    stacked_job,
+)
+from claimfold.schema import KEY, LABELLED_SCHEMA, SCORING_SCHEMA
 from claimfold.session import build_session
 from claimfold.sources.csv_lines import load_lines, read_lines
 from claimfold.sources.outputs import OutputFolder
@@ -22,6 +30,7 @@ JOBS = {
     "depthwise": depthwise_job,
     "stacked": stacked_job,
     "selection": selection_job,
+    "shadow": shadow_job,
 }
 SCHEMAS = {"labelled": LABELLED_SCHEMA, "scoring": SCORING_SCHEMA}
 
@@ -74,6 +83,11 @@ def _train(options: argparse.Namespace) -> None:
     job.run(spark, options.train, options.test, options.output, settings).show(5)
 
 
+def _score(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    scoring_job.run(spark, options.job_dir, options.policies, options.output, options.key).show(5)
+
+
 def _load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     accepted, rejected = load_lines(read_lines(spark, options.files), SCHEMAS[options.kind])
@@ -113,6 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     train.set_defaults(run=_train)
 
+    score = commands.add_parser("score", help="score policies with a trained job")
+    score.add_argument("job_dir", help="the output folder of the training run")
+    score.add_argument("--policies", required=True, help=_SOURCE_HELP)
+    score.add_argument("--output", required=True, help="the folder for the predictions")
+    score.add_argument("--key", default=KEY, help="the column that names a row")
+    score.set_defaults(run=_score)
+
     load = commands.add_parser("load", help="load raw CSV files, quarantining bad lines")
     load.add_argument("kind", choices=SCHEMAS)
     load.add_argument("--files", required=True, help="a file, a folder or a pattern")

@@ -1,10 +1,13 @@
 """The feature recipes of the four claim jobs.
 
+A recipe finds its features, categories and calculated columns among its input's by their names.
 The order of the steps matters: a scaled sentinel is no longer counted as missing, and the
 calculated columns feed counts and products before they are dropped.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +17,17 @@ from claimfold.functions import interactions
 from claimfold.functions.columns import (
     as_array,
     drop_by_prefix,
+    feature_columns,
     stack_datasets,
     with_token,
     without_prefix,
     without_token,
 )
-from claimfold.functions.missing import fill_missing, sentinel_count, sentinel_to_null
+from claimfold.functions.missing import fill_missing, sentinel_count
 from claimfold.operators.duplicates import drop_all_duplicates
 from claimfold.operators.indicators import CentreFlagger, OneHotEncoder
 from claimfold.operators.label_codes import LabelCoder
+from claimfold.operators.row_steps import CountSentinels, Cross, Multiply, Scale, SentinelToNull
 from claimfold.operators.splits import in_role
 from claimfold.operators.statistics import value_counts
 from claimfold.operators.target_encoding import TargetEncoder
@@ -34,9 +39,13 @@ from claimfold.schema import (
     FEATURES,
     FIT,
     FLAG_TOKEN,
+    FOLD,
+    KEY,
+    LABEL,
     REAL_FEATURES,
     SENTINEL,
 )
+from claimfold.stages import Model
 from claimfold.storage import materialize
 
 # The delivered features that bear on claims.
@@ -56,10 +65,15 @@ class Family(NamedTuple):
 
 
 class FeatureTable(NamedTuple):
-    """Rows with one column per feature. ``layout`` lists single features and families in order."""
+    """Rows with one column per feature. ``layout`` lists single features and families in order.
+
+    The fitted ``steps`` derive the same features from the ``inputs`` of any further policies.
+    """
 
     rows: DataFrame
     layout: Sequence[str | Family]
+    inputs: Sequence[str]
+    steps: Sequence[Model]
 
     @property
     def features(self) -> list[str]:
@@ -80,7 +94,7 @@ class FeatureTable(NamedTuple):
 
 def in_whole_tenths(rows: DataFrame) -> DataFrame:
     """Multiply the regional ratings by ten."""
-    return interactions.scale_columns(rows, presets.TENTHS, 10)
+    return _whole_tenths().transform(rows)
 
 
 def crossed(rows: DataFrame) -> DataFrame:
@@ -94,21 +108,27 @@ def duplicate_key() -> list[Column]:
     return [*values, sentinel_count(FEATURES, count_nulls=True).alias("_n_missing")]
 
 
-def forest_features(rows: DataFrame, fitting: DataFrame, per_fold: bool = False) -> FeatureTable:
+def apply_steps(steps: Sequence[Model], rows: DataFrame) -> DataFrame:
+    """Apply fitted steps in order."""
+    return reduce(lambda so_far, step: step.transform(so_far), steps, rows)
+
+
+def forest_features(
+    rows: DataFrame, fitting: DataFrame, inputs: Sequence[str] = FEATURES, per_fold: bool = False
+) -> FeatureTable:
     """Derive plain claim rates of the vehicle categories, a missing count and products.
 
     The rates are those of the ``fitting`` rows, and null for a level that these do not have.
+    Categories that the declared layout does not know get a rate too.
     """
-    encoder = TargetEncoder(
-        presets.VEHICLE_CATEGORIES, suffix="_bayes", fill_with_prior=False, per_fold=per_fold
-    )
-    rates = encoder.fit(fitting)
-    products = _own_products(presets.PRODUCT_FACTORS)
-    derived = {"nan_sum": sentinel_count(FEATURES), **products}
-    return FeatureTable(
-        rates.transform(in_whole_tenths(rows)).withColumns(derived),
-        [*OWN_FEATURES, *rates.output_columns, "nan_sum", Family("products", list(products))],
-    )
+    own = without_prefix(inputs, CALCULATED_PREFIX)
+    unrated = set(CATEGORIES) - set(presets.VEHICLE_CATEGORIES)
+    categories = [name for name in with_token(own, CATEGORY_TOKEN) if name not in unrated]
+    encoder = TargetEncoder(categories, suffix="_bayes", fill_with_prior=False, per_fold=per_fold)
+    rates, products = encoder.fit(fitting), _own_products(presets.PRODUCT_FACTORS)
+    steps = [_whole_tenths(), rates, CountSentinels(inputs, "nan_sum"), products]
+    layout = [*own, *rates.output_columns, "nan_sum", Family("products", products.output_columns)]
+    return FeatureTable(apply_steps(steps, rows), layout, inputs, steps)
 
 
 def leafwise_features(train: DataFrame, test: DataFrame, split: Splitter) -> FeatureTable:
@@ -116,34 +136,47 @@ def leafwise_features(train: DataFrame, test: DataFrame, split: Splitter) -> Fea
 
     A fold's rates come from its fitting rows alone.
     """
-    rows = split(*_with_coded_crosses(in_whole_tenths(train), in_whole_tenths(test)))
-    encoder = TargetEncoder(CATEGORIES, presets.LEAFWISE_SMOOTHING, per_fold=True)
-    rates = encoder.fit(in_role(rows, FIT))
-    products = _own_products(REAL_FEATURES)
-    return FeatureTable(
-        rates.transform(rows).withColumns({"nan_sum": sentinel_count(FEATURES), **products}),
-        [
-            *OWN_FEATURES,
-            Family("category_avgs", rates.output_columns),
-            "nan_sum",
-            Family("products", list(products)),
-            *CROSS_NAMES,
-        ],
-    )
-
-
-def depthwise_features(train: DataFrame, test: DataFrame, split: Splitter) -> FeatureTable:
+    inputs = feature_columns(train)
+    own = without_prefix(inputs, CALCULATED_PREFIX)
+    before = _with_coded_crosses(_whole_tenths(), train, test)
+    rows = split(apply_steps(before, train), apply_steps(before, test))
+    categories = with_token(own, CATEGORY_TOKEN)
+    encoder = TargetEncoder(categories, presets.LEAFWISE_SMOOTHING, per_fold=True)
+    rates, products = encoder.fit(in_role(rows, FIT)), _own_products(REAL_FEATURES)
+    after = [rates, CountSentinels(inputs, "nan_sum"), products]
+    layout = [
+        *own,
+        Family("category_avgs", rates.output_columns),
+        "nan_sum",
+        Family("products", products.output_columns),
+        *CROSS_NAMES,
+    ]
+    return FeatureTable(apply_steps(after, rows), layout, inputs, before + after)
+
+
+def depthwise_features(
+    train: DataFrame, test: DataFrame, split: Splitter, n_folds: int | None = None
+) -> FeatureTable:
     """Read the sentinel as missing, and add coded crosses and smoothed claim rates, once per fold.
 
-    A fold's rates come from its fitting rows alone.
+    The features are the listed ones and any that the declared layout does not know. A fold's rates
+    come from its fitting rows alone. If these are simply the other ``n_folds`` folds of ``train``,
+    each row is counted only once.
     """
-    known = (sentinel_to_null(table, presets.LISTED_FEATURES) for table in (train, test))
-    rows = split(*_with_coded_crosses(*known))
-    inputs = [*presets.LISTED_FEATURES, *CROSS_NAMES]
-    categories = with_token(inputs, CATEGORY_TOKEN)
+    further = [name for name in feature_columns(train, [KEY, LABEL, FOLD]) if name not in FEATURES]
+    listed = [name for name in presets.LISTED_FEATURES if name in train.columns]
+    inputs = [*listed, *without_prefix(further, CALCULATED_PREFIX)]
+    before = _with_coded_crosses(SentinelToNull(inputs), train, test)
+    labelled = apply_steps(before, train)
+    rows = split(labelled, apply_steps(before, test))
+    categories = with_token([*inputs, *CROSS_NAMES], CATEGORY_TOKEN)
     encoder = TargetEncoder(categories, presets.DEPTHWISE_SMOOTHING, per_fold=True)
-    rates = encoder.fit(in_role(rows, FIT))
-    return FeatureTable(rates.transform(rows), [*inputs, *rates.output_columns])
+    if n_folds:
+        rates = encoder.fit_out_of_fold(labelled, n_folds)
+    else:
+        rates = encoder.fit(in_role(rows, FIT))
+    layout = [*inputs, *CROSS_NAMES, *rates.output_columns]
+    return FeatureTable(rates.transform(rows), layout, inputs, [*before, rates])
 
 
 def stacked_features(train: DataFrame, test: DataFrame) -> FeatureTable:
@@ -151,37 +184,41 @@ def stacked_features(train: DataFrame, test: DataFrame) -> FeatureTable:
 
     Everything is fitted on all labelled rows; those that have a duplicate are then left out.
     """
-    train = fill_missing(train, FEATURES)
-    counts = materialize(value_counts(train, OWN_FEATURES))
-    flags = CentreFlagger(without_token(OWN_FEATURES, FLAG_TOKEN)).fit_counts(counts)
-    one_hot = OneHotEncoder(OWN_FEATURES).fit_counts(counts)
-    product = interactions.products([presets.STACKED_PRODUCT])
-    count = {"negative_one_vals": sentinel_count(FEATURES)}
-    train, test = (drop_by_prefix(t.withColumns(count), CALCULATED_PREFIX) for t in (train, test))
+    inputs = feature_columns(train)
+    own = without_prefix(inputs, CALCULATED_PREFIX)
+    train = fill_missing(train, inputs)
+    counts = materialize(value_counts(train, own))
+    flags = CentreFlagger(without_token(own, FLAG_TOKEN)).fit_counts(counts)
+    one_hot = OneHotEncoder(own).fit_counts(counts)
+    count = CountSentinels(inputs, "negative_one_vals")
+    product = Multiply([presets.STACKED_PRODUCT])
+    train, test = (drop_by_prefix(count.transform(t), CALCULATED_PREFIX) for t in (train, test))
 
     # All other features follow from these, so duplicates can go before the rows grow wide.
-    unique = drop_all_duplicates(train, [*OWN_FEATURES, *count])
-    rows = stack_datasets(unique, test).withColumns(product)
-    return FeatureTable(
-        one_hot.transform(flags.transform(rows)),
-        [
-            *OWN_FEATURES,
-            *product,
-            *count,
-            Family("median_range", flags.flags_of("median"), "int"),
-            Family("mean_range", flags.flags_of("mean"), "int"),
-            Family("one_hot", one_hot.output_columns, "int"),
-        ],
-    )
-
-
-def _own_products(factors: Sequence[str]) -> dict[str, Column]:
-    products = interactions.pairwise_products(factors)
-    return {name: products[name] for name in without_prefix(products, CALCULATED_PREFIX)}
-
-
-def _with_coded_crosses(train: DataFrame, test: DataFrame) -> list[DataFrame]:
+    unique = drop_all_duplicates(train, [*own, count.output])
+    widening = [product, flags, one_hot]
+    layout = [
+        *own,
+        *product.output_columns,
+        count.output,
+        Family("median_range", flags.flags_of("median"), "int"),
+        Family("mean_range", flags.flags_of("mean"), "int"),
+        Family("one_hot", one_hot.output_columns, "int"),
+    ]
+    rows = apply_steps(widening, stack_datasets(unique, test))
+    return FeatureTable(rows, layout, inputs, [count, *widening])
+
+
+def _whole_tenths() -> Scale:
+    return Scale(presets.TENTHS, 10)
+
+
+def _own_products(factors: Sequence[str]) -> Multiply:
+    pairs = combinations(factors, 2)
+    return Multiply([pair for pair in pairs if not pair[0].startswith(CALCULATED_PREFIX)])
+
+
+def _with_coded_crosses(first: Model, train: DataFrame, test: DataFrame) -> list[Model]:
     """Code the crosses alike in both tables. No label is involved, so this precedes the folds."""
-    texts = crossed(train), crossed(test)
-    codes = LabelCoder(CROSS_NAMES).fit(stack_datasets(*texts))
-    return [codes.transform(table) for table in texts]
+    steps = [first, Cross(presets.CROSSES)]
+    return [*steps, LabelCoder(CROSS_NAMES).fit(apply_steps(steps, stack_datasets(train, test)))]

@@ -1,6 +1,7 @@
 """The column lists and settings of the claim jobs."""
 
 from claimfold.learners.boosting import BoostingSettings, EarlyStopping
+from claimfold.learners.forest import ForestSettings
 from claimfold.operators.metrics import GINI, LOG_LOSS
 from claimfold.operators.target_encoding import Smoothing
 from claimfold.schema import CATEGORIES, REAL_FEATURES
@@ -111,6 +112,20 @@ BASE_MODELS = {
     "plain": PLAIN,
 }
 
+# Two forests of bounded size, which may serve as further base models.
+LIMITED_FOREST = ForestSettings(
+    n_trees=200, max_depth=6, min_split_rows=70, min_leaf_rows=30, features_tried=6
+)
+RANDOMISED_TREES = ForestSettings(
+    n_trees=155,
+    max_depth=6,
+    min_split_rows=40,
+    min_leaf_rows=18,
+    features_tried=11,
+    bootstrap=False,
+    random_thresholds=True,
+)
+
 # The names under which the run log records the settings of a leaf-wise run.
 _LOGGED_SETTINGS = {
     "num_leaves": "max_leaves",

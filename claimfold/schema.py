@@ -1,6 +1,8 @@
 """Column names shared by the library, and the layout of the policy tables."""
 
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from collections.abc import Sequence
+
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
 KEY = "id"
 LABEL = "target"
@@ -52,10 +54,18 @@ CALCULATED_PREFIX = "ps_calc_"
 WHOLE_FEATURES = tuple(name for name in FEATURES if name not in REAL_FEATURES)
 CATEGORIES = tuple(name for name in FEATURES if CATEGORY_TOKEN in name)
 
-_FEATURE_FIELDS = [
-    StructField(name, DoubleType() if name in REAL_FEATURES else LongType()) for name in FEATURES
-]
-LABELLED_SCHEMA = StructType(
-    [StructField(KEY, LongType()), StructField(LABEL, IntegerType()), *_FEATURE_FIELDS]
-)
-SCORING_SCHEMA = StructType([StructField(KEY, LongType()), *_FEATURE_FIELDS])
+
+def policy_schema(names: Sequence[str], key: str = KEY) -> StructType:
+    """Type columns by their names. An unknown feature is real unless it is a category or a flag."""
+
+    def type_of(name: str) -> DataType:
+        if name == LABEL:
+            return IntegerType()
+        is_coded = CATEGORY_TOKEN in name or FLAG_TOKEN in name
+        return LongType() if is_coded or name in (KEY, key, *WHOLE_FEATURES) else DoubleType()
+
+    return StructType([StructField(name, type_of(name)) for name in names])
+
+
+LABELLED_SCHEMA = policy_schema([KEY, LABEL, *FEATURES])
+SCORING_SCHEMA = policy_schema([KEY, *FEATURES])

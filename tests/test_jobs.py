@@ -8,11 +8,22 @@ import pandas as pd
 import pytest
 
 from claimfold import cli
+from claimfold.functions.columns import MissingColumnsError
 from claimfold.learners.boosting import BoostingSettings
 from claimfold.learners.forest import ForestSettings
-from claimfold.plans import depthwise_job, forest_job, leafwise_job, stacked_job
+from claimfold.plans import (
+    depthwise_job,
+    forest_job,
+    leafwise_job,
+    scoring_job,
+    shadow_job,
+    stacked_job,
+)
+from claimfold.plans import features as recipes
+from claimfold.queries import saved_jobs
 from claimfold.queries.features_sql import DROP_ALL_DUPLICATES
 from claimfold.schema import FEATURES
+from claimfold.sources.inputs import read_policies
 from claimfold.sources.outputs import OutputFolder
 from claimfold.sources.run_log import RunLog
 from claimfold.sources.tables import policy_tables
@@ -35,8 +46,12 @@ def labels(small_dir) -> pd.Series:
 @pytest.fixture
 def run(spark, small_dir, outputs):
     def run_job(job, settings) -> tuple[pd.DataFrame, pd.DataFrame]:
-        result = job.run(spark, *policy_tables(spark, small_dir), outputs.root, settings)
+        """Run a job, and check that its saved copy gives the test policies the same scores."""
+        train, test = policy_tables(spark, small_dir)
+        result = job.run(spark, train, test, outputs.root, settings)
         rows = result.toPandas().set_index(["dataset", "id"], verify_integrity=True).sort_index()
+        again = scoring_job.run(spark, outputs.root, test).toArrow().sort_by("id")
+        np.testing.assert_allclose(again["probability"], rows.probability["test"], rtol=1e-12)
         return rows.loc["train"], rows.loc["test"]
 
     return run_job
@@ -142,6 +157,79 @@ def test_selection_job_runs_from_the_command_line_on_csv(spark, medium_dir, tmp_
     assert (list(test.columns), len(test)) == (["id", *kept], 10_000)
 
 
+def test_the_saved_stack_scores_every_delivery(spark, small_dir, outputs, tmp_path):
+    settings = stacked_job.Settings(
+        FEW_TREES, replace(FEW_TREES, seed=1), replace(FEW_TREES, seed=2)
+    )
+    rows = saved_jobs.saved_stack_scoring(spark, small_dir, outputs.root, settings).toPandas()
+    feed, test = (own for _, own in rows.groupby("dataset"))
+    deliveries = pd.read_parquet(f"{small_dir}/policy_feed.parquet").drop_duplicates("delivery_id")
+    assert sorted(zip(feed.row_id, feed.id)) == sorted(zip(deliveries.delivery_id, deliveries.id))
+    assert feed.probability.between(0, 1).all() and feed.submitted.isna().all()
+    np.testing.assert_allclose(test.probability, test.submitted, atol=1e-12)
+
+    deliveries.drop(columns=["sent_at", "ps_car_13"]).to_csv(tmp_path / "feed.csv", index=False)
+    arguments = f"--policies {tmp_path}/feed.csv --key delivery_id --output {tmp_path}/scored"
+    with pytest.raises(MissingColumnsError, match="lacks ps_car_13"):
+        cli.main(f"score {outputs.root} {arguments}".split())
+    with pytest.raises(FileNotFoundError, match="no finished result"):
+        cli.main(f"score {tmp_path} {arguments}".split())
+
+
+def test_a_saved_chain_scores_deliveries_by_its_regression(spark, small_dir, tmp_path):
+    train = pd.read_parquet(f"{small_dir}/policy_train.parquet", dtype_backend="pyarrow")
+    train.to_parquet(tmp_path / "policy_train.parquet", index=False)
+    feed = pd.concat([train, train[:9]]).assign(delivery_id=lambda rows: rows.id).fillna(-1)
+    feed.to_parquet(tmp_path / "policy_feed.parquet", index=False)
+    rows = saved_jobs.saved_chain_scoring(spark, str(tmp_path)).toPandas().sort_values("id")
+    inputs = np.array((rows.category_avgs + rows.median_range + rows.one_hot).tolist())
+    intercept, *weights = by_hand.logistic(inputs, train.sort_values("id").target.to_numpy(int))
+    np.testing.assert_allclose(rows.probability, 1 / (1 + np.exp(-intercept - inputs @ weights)))
+    assert set(rows.cross_code) == set(range(rows.cross_code.nunique()))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_features_are_found_in_the_input(spark, small_dir, tmp_path, file_format):
+    paths = [f"{tmp_path}/{name}.{file_format}" for name in ("train", "test")]
+    for table, path, order in zip(policy_tables(spark, small_dir), paths, (1, -1)):
+        own = table.drop("ps_ind_12_bin").selectExpr(
+            "*", "id % 5 branch_cat", "id % 7 ps_calc_20_cat"
+        )
+        own.select(own.columns[::order]).write.save(path, file_format, header=True)
+    train, test = read_policies(spark, *paths)
+    tables = {
+        "branch_cat_avg": recipes.leafwise_features(
+            train, test, leafwise_job.Settings(n_splits=1).split
+        ),
+        "branch_cat_bayes": forest_job.split_features(train, test, forest_job.Settings(n_splits=1)),
+        "branch_cat_oh_4": recipes.stacked_features(train, test),
+    }
+    for derived, table in tables.items():
+        assert {"branch_cat", derived} <= set(table.features) <= set(table.rows.columns)
+        assert not any(name.startswith("ps_calc_") for name in table.features)
+    with pytest.raises(MissingColumnsError, match="lacks branch_cat"):
+        read_policies(spark, train, test.drop("branch_cat"))
+
+
+def test_shadows_are_independent_permutations(spark):
+    rows = spark.range(500).selectExpr("id", "nullif(id % 50, 7) AS a", "nullif(id % 50, 7) AS b")
+    table = shadow_job.with_shadows(rows, ["a", "b"], seed=0).toPandas().fillna(-1)
+    assert sorted(table._shadow_a) == sorted(table._shadow_b) == sorted(table.a)
+    assert (abs(table[["a", "_shadow_a", "_shadow_b"]].corr() - np.eye(3)) < 0.15).all(axis=None)
+
+
+def test_shadow_job(spark, medium_dir, outputs):
+    settings = shadow_job.Settings(replace(shadow_job.Settings().boosting, rounds=12))
+    tables = policy_tables(spark, medium_dir)
+    rows = shadow_job.run(spark, *tables, outputs.root, settings).toPandas()
+    ranked = rows.sort_values(["total_gain", "feature"], ascending=[False, True])
+    assert ranked.rank_no.tolist() == list(range(1, len(FEATURES) + 1))
+    assert rows.kept.equals(rows.total_gain > rows.shadow_gain)
+    kept = set(rows.feature[rows.kept])
+    assert "ps_car_13" in kept
+    assert set(pd.read_parquet(outputs.current("policy_test")).columns) == {"id", *kept}
+
+
 def test_settings_are_changed_by_path():
     settings = cli.with_setting(leafwise_job.Settings(), "boosting.max_depth=null")
     assert (settings.boosting.max_depth, settings.boosting.max_leaves) == (None, 20)
