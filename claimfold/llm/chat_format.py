@@ -145,7 +145,7 @@ def format_conversations(
 
 
 def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add the ``turns`` that the parser finds in each part, and the ``loss_text`` under its mask."""
+    """Add the ``turns`` parsed from each part, and the ``loss_text`` under its mask."""
 
     def masked(span: Column) -> Column:
         return template.unescape(F.col("formatted").substr(span["start"] + 1, span["length"]))
@@ -189,7 +189,8 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
 
 def _loss_spans(turns: Column, template: ChatTemplate, trained_role: str) -> Column:
     def after(so_far: Column, turn: Column) -> Column:
-        start = so_far["end"] + len(template.turn_start + template.role_end) + F.length(turn["role"])
+        header = len(template.turn_start + template.role_end) + F.length(turn["role"])
+        start = so_far["end"] + header
         span = F.struct(start.alias("start"), F.length(turn["text"]).alias("length"))
         is_trained = template.unescape(turn["role"]) == trained_role
         spans = F.when(is_trained, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])

@@ -48,10 +48,10 @@ class UnionFind:
 def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     """Return ``(node, root)`` for each linked node but the least of its component, its root.
 
-    ``links`` has the same two columns, in any direction and with any repeats.
+    ``links`` has the same two columns, and may repeat. Of a link's two ends, one that very many
+    links have must be given as the ``root``.
     """
     ship_package(links.sparkSession)
-    links = links.mapInArrow(_contracted, LINK_SCHEMA)
     while True:
         links = staging.table(links.repartition("node").mapInArrow(_contracted, LINK_SCHEMA))
         ends = links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
@@ -69,7 +69,9 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
         links = jumped.select("node", F.coalesce("parent", "root").alias("root"))
 
 
-def _contracted(batches: Iterator[pa.RecordBatch], max_nodes: int = 2**19) -> Iterator[pa.RecordBatch]:
+def _contracted(
+    batches: Iterator[pa.RecordBatch], max_nodes: int = 2**19
+) -> Iterator[pa.RecordBatch]:
     sets = UnionFind()
     for batch in batches:
         for node, root in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):

@@ -182,10 +182,14 @@ def _similarities(texts: DataFrame, items: DataFrame, places: DataFrame, width:
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
     """Give each item its distinct shingles, weighted by one over the number of items with them."""
-    shingles = items.select("item", ITEM_ID, F.explode(_shingles(F.col("words"), width)).alias("shingle"))
+    shingles = items.select(
+        "item", ITEM_ID, F.explode(_shingles(F.col("words"), width)).alias("shingle")
+    )
     weight = 1 / F.count("*").over(Window.partitionBy("shingle"))
     weighted = shingles.withColumn("weight", weight).groupBy("item", ITEM_ID)
-    return weighted.agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
+    return weighted.agg(
+        F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")
+    )
 
 
 def _words(text: Column) -> Column:

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.llm.components import connected_components
-from claimfold.llm.documents import DOC_ID, DOC_KEY, ROW_TEXT, TEXT, keyed, text_or_empty, with_results
+from claimfold.llm.documents import (
+    DOC_ID,
+    DOC_KEY,
+    ROW_TEXT,
+    TEXT,
+    keyed,
+    text_or_empty,
+    with_results,
+)
 from claimfold.llm.shingle_prefixes import shingle_profiles
 from claimfold.llm.staging import LOAD, Staging, join_spread
 from claimfold.llm.tiles import SET_KEY, tile_links
@@ -44,7 +52,9 @@ def group_near_duplicates(
     with Staging(docs.sparkSession) as staging:
         profiles = staging.table(shingle_profiles(texts, shingle_words, exact))
         roots = _components(profiles, exact, tile_shingles, staging)
-        sizes = profiles.select(*DOC_KEY, "size").join(roots, F.col(DOC_ID) == F.col("node"), "left")
+        sizes = profiles.select(*DOC_KEY, "size").join(
+            roots, F.col(DOC_ID) == F.col("node"), "left"
+        )
         found = sizes.select(F.struct(*DOC_KEY).alias("key"), "size", "root").distinct()
         found = materialize(found)
     results = F.struct(
@@ -80,12 +90,15 @@ def _components(
     mixed = staging.table(_mixed_groups(members, roots, staging))
     if mixed.isEmpty():
         return roots
-    return connected_components(roots.union(links(mixed, mixed.where("component != largest"))), staging)
+    further = links(mixed, mixed.where("component != largest"))
+    return connected_components(roots.union(further), staging)
 
 
 def _groups(sets: DataFrame, threshold: Fraction, staging: Staging) -> DataFrame:
     """Return each set once for every ``group``, named by its leader's digest, that it is in."""
-    postings = sets.select(*SET_KEY, "size", "n_unique", F.posexplode("prefix").alias("no", "shingle"))
+    postings = sets.select(
+        *SET_KEY, "size", "n_unique", F.posexplode("prefix").alias("no", "shingle")
+    )
     n_rarer = F.col("n_unique") + F.col("no")
     # The smaller of two similar sets shares at least 2t / (1 + t) of itself (Xiao et al., 2008),
     # so their first common shingle comes even earlier in it than its prefix requires.
@@ -103,7 +116,7 @@ def _groups(sets: DataFrame, threshold: Fraction, staging: Staging) -> DataFrame
 
 
 def _mixed_groups(members: DataFrame, roots: DataFrame, staging: Staging) -> DataFrame:
-    """Return the members of groups with several components, their ``component`` and the ``largest``."""
+    """Return the members of mixed groups, with their ``component`` and the group's ``largest``."""
     placed = members.join(roots, F.col(DOC_ID) == F.col("node"), "left")
     placed = placed.select(*members.columns, F.coalesce("root", DOC_ID).alias("component"))
     groups = (

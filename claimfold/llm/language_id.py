@@ -75,6 +75,11 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether any language could be learned."""
+        return self.languages != [UNDETERMINED]
+
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``lang_spans``, reading nothing but the text.
 
@@ -102,7 +107,7 @@ class LanguageModel:
         spans = structs(start=start, length=length, lang=names.take(labels[bounds[:-1]]))
         return structs(
             lang_pred=names.take(np.where(n_words, shares.argmax(axis=0), len(self.languages))),
-            score=shares.max(axis=0).clip(0, 1) * (self.languages != [UNDETERMINED]),
+            score=shares.max(axis=0).clip(0, 1) * self.is_trained,
             lang_spans=lists(spans, np.searchsorted(bounds, words.offsets)),
         )
 

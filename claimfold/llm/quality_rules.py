@@ -68,7 +68,7 @@ def apply_quality_rules(
     rules: Sequence[Rule] = DEFAULT_RULES,
     stop_words: Sequence[str] = tuple(" ".join(STOP_WORDS.values()).split()),
 ) -> DataFrame:
-    """Add the counts of :func:`text_counts`, the measures that fail as ``failed_rules``, and ``kept``.
+    """Add the counts of :func:`text_counts`, the names of the ``failed_rules``, and ``kept``.
 
     A value equal to a bound passes. A ratio without a denominator fails no rule, so a null or
     empty text fails only on its number of words. Each row is judged on its own.
@@ -159,4 +159,5 @@ def _n_words_in_repeats(hashes: Column) -> Column:
 
     windows = F.transform(hashes, lambda each, at: F.struct(each.alias("hash"), at.alias("start")))
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-    return F.when(has_repeats, let(let(F.sort_array(windows), repeated_starts), n_covered)).otherwise(0)
+    starts = let(F.sort_array(windows), repeated_starts)
+    return F.when(has_repeats, let(starts, n_covered)).otherwise(0)

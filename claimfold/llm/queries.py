@@ -51,7 +51,9 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and flag those with more than 1,024."""
-    counted = count_tokens(documents(spark, data_dir), tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
+    counted = count_tokens(
+        documents(spark, data_dir), tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    )
     return counted.select(DOC_ID, "n_bytes", "n_tokens", "over_limit")
 
 
@@ -80,7 +82,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(3) == 1
     docs, labels = documents(spark, data_dir), read_table(spark, data_dir, "labels")
     scored = fit_toxicity_model(docs, labels.where(~held_out)).transform(docs)
-    return scored.select(DOC_ID, held_out.alias("held_out"), "score", "predicted", "toxic_sentences")
+    return scored.select(
+        DOC_ID, held_out.alias("held_out"), "score", "predicted", "toxic_sentences"
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def shingle_profiles(
     ship_package(spark)
     n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_blocks))).groupBy("block")
+    block_no = F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_blocks))
+    blocks = texts.withColumn("block", block_no).groupBy("block")
 
     def ask(block: pa.Table) -> pa.Table:
         return _questions(block, width, n_blocks)

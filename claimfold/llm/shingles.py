@@ -67,4 +67,5 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     n_left = (ends.repeat(n_chunks) - places).astype(np.uint64)
     chunks = eight_bytes_at(data)[places] << (64 - 8 * np.minimum(n_left, 8))
     totals = np.append(np.uint64(0), mix(mix(chunks) + n_left * GOLDEN).cumsum())
-    return np.diff(totals[chunk_offsets]), np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    word_offsets = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return np.diff(totals[chunk_offsets]), word_offsets

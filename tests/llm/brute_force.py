@@ -98,7 +98,9 @@ def quality_counts(text: str | None) -> dict[str, int]:
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    covered = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)}
+    covered = {
+        at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -1,4 +1,4 @@
-"""Prose that is made up for the tests, and the odd rows and columns that every operator must take."""
+"""Prose that is made up for the tests, and the odd rows and columns for every operator."""
 
 import random
 

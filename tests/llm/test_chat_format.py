@@ -42,7 +42,9 @@ def test_only_conflicting_content_is_escaped(turns):
 @pytest.mark.parametrize("template", [ChatTemplate(), HEADERS])
 def test_any_mixture_of_markers_and_escapes_survives(turns, template):
     draw = random.Random(0)
-    parts = [*template.controls, *(each[:-1] for each in template.controls), "/s>", "INST]", "|end|>"]
+    parts = [
+        *template.controls, *(each[:-1] for each in template.controls), "/s>", "INST]", "|end|>"
+    ]
     parts += ["&", "#", ";", "&#38;", "&#60;", "&#91;", "#60;", "<", "[", "\n", "\\", "$1", "🙂"]
 
     def content() -> str:
@@ -73,7 +75,9 @@ def test_the_parser_refuses_what_the_grammar_does_not_make(spark):
     assert [row[0] for row in parsed] == [[], [("a", "b")] * 2, *[None] * len(wrong)]
 
 
-@pytest.mark.parametrize("controls", [("<a>", "<a>b", "<c>"), ("<a<", "[b]", "{c}"), ("", "[b]", "&c")])
+@pytest.mark.parametrize(
+    "controls", [("<a>", "<a>b", "<c>"), ("<a<", "[b]", "{c}"), ("", "[b]", "&c")]
+)
 def test_ambiguous_templates_are_refused(controls):
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(*controls)

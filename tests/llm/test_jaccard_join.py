@@ -18,18 +18,24 @@ from claimfold.llm.tiles import Member, Tile, intersection_size
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, edited, passed_on, prose, with_clashing_columns
 
-WORDS = st.sampled_from(["a", "A", "é", "É", "\0", "eight888", "a-rather-long-word", " ", "\n", "\xa0"])
+WORDS = st.sampled_from(
+    ["a", "A", "é", "É", "\0", "eight888", "a-rather-long-word", " ", "\n", "\xa0"]
+)
 SETS = st.sets(st.integers(0, 300), min_size=1)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(WORDS, max_size=30).map("".join), min_size=1, max_size=5), st.integers(1, 5))
+@given(
+    st.lists(st.lists(WORDS, max_size=30).map("".join), min_size=1, max_size=5), st.integers(1, 5)
+)
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     values, offsets = shingle_sets(pa.array(texts), width)
     hashed = [set(own.tolist()) for own in np.split(values, offsets[1:-1])]
     plain = [brute_force.shingle_set(text, width) for text in texts]
     assert np.diff(offsets).tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -66,7 +72,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, many_slices, configure):
     with Staging(spark) as staging:
         loads = staging.table(rows.groupBy("key").agg(F.count("*").alias("load")))
         joined = join_spread(rows, loads, ["key"], F.hash("id"))
-        sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().toPandas()
+        sizes = joined.groupBy(F.spark_partition_id()).count().toPandas()
     assert sizes["count"].sum() == 30_000 and sizes["count"].max() < 7500
 
 
@@ -78,7 +84,8 @@ def assert_equal_to_brute_force(rows, expected):
 def test_clouds_and_chains_of_copies_over_many_tiles(documents, threshold, width):
     draw, texts = random.Random(width), []
     for base in (prose(no, 40 + 30 * no) for no in range(4)):
-        texts += [edited(base, draw.randrange(24 // width) * (6 - width), draw.random()) for _ in range(60)]
+        for _ in range(60):
+            texts.append(edited(base, draw.randrange(24 // width) * (6 - width), draw.random()))
         for _ in range(25):
             texts.append(edited(texts[-1], 1, draw.random()))
     texts += [f"{prose('shared', 60)} {prose(no % 30, no // 3)}" for no in range(90)]

@@ -29,7 +29,9 @@ def test_forward_backward_equals_the_sum_over_all_labellings(monkeypatch, lane_l
     marginals, counts = np.zeros((3, 14)), np.zeros((3, 3))
     for start, end in pairwise(bounds):
         paths, places = np.array(list(product(range(3), repeat=end - start))), np.arange(start, end)
-        weights = np.exp(scores[paths, places].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        weights = np.exp(
+            scores[paths, places].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        )
         for path, share in zip(paths, weights / weights.sum()):
             marginals[path, places] += share
             np.add.at(counts, (path[:-1], path[1:]), share)

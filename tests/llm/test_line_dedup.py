@@ -31,7 +31,9 @@ def test_a_passage_inside_a_line_goes_everywhere_but_the_first_time(documents):
     docs = documents([*texts.items(), (1, texts[1]), (2, texts[2]), (None, passage)])
     rows = passed_on(remove_repeated_units(with_clashing_columns(docs, "kept_text")))
     assert len(rows) == len(texts) + 3
-    assert_equal_to_brute_force(rows, brute_force.without_repeated_units(texts, SPLITS["sentence"], 16))
+    assert_equal_to_brute_force(
+        rows, brute_force.without_repeated_units(texts, SPLITS["sentence"], 16)
+    )
     assert {row.doc_id for row in rows if passage[100:] in (row.kept_text or "")} == {1, None}
     assert {row.doc_id for row in rows if row.n_removed} == {*range(2, 301), 400, 402}
 

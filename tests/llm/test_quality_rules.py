@@ -14,7 +14,9 @@ GOOD = prose("good", 96).replace(". ", " of the ")
 
 def test_counts_equal_brute_force_on_odd_rows_and_columns(documents):
     draw, parts = random.Random(0), ["a ", "a ", "a ", "b\n", "é🙂\t", "#<", "\r\n", " \n", "\xa0"]
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, prose(0, 50_000) + " " + prose(0, 30_000), "a " * 50_000]
+    texts = [
+        *ODD_TEXTS, "a " * 8, "a " * 9, prose(0, 50_000) + " " + prose(0, 30_000), "a " * 50_000
+    ]
     texts += ["".join(draw.choices(parts[: 4 + no % 6], k=no)) for no in range(200)]
     docs = documents([*enumerate(texts), (None, GOOD), (4, "x")])
     rows = passed_on(apply_quality_rules(with_clashing_columns(docs, "kept", "n_words")))
@@ -38,7 +40,8 @@ def test_each_rule_names_the_text_that_breaks_it(documents):
         "bullet_line_share": "- " + GOOD.replace("\n", "\n- "),
         "ellipsis_line_share": GOOD.replace(".\n", "...\n"),
     }
-    rows = apply_quality_rules(documents(list(enumerate(texts.values())))).orderBy("doc_id").collect()
+    docs = documents(list(enumerate(texts.values())))
+    rows = apply_quality_rules(docs).orderBy("doc_id").collect()
     assert [row.failed_rules for row in rows] == [[name] if name else [] for name in texts]
 
 

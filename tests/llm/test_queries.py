@@ -1,4 +1,4 @@
-"""The ready-made text queries and the pipeline, on a data folder and on rows made up for the test."""
+"""The ready-made text queries and the pipeline, on a data folder and on made-up rows."""
 
 import re
 import zlib
@@ -49,7 +49,8 @@ def test_language_id(result, table):
 def test_toxicity(result, table):
     rows = result(queries.toxicity)
     assert rows.held_out.tolist() == [zlib.crc32(b"%d" % key) % 3 == 1 for key in rows.index]
-    flagged = rows[rows.held_out].join(table("labels"), how="inner").groupby("toxic").predicted.mean()
+    labelled = rows[rows.held_out].join(table("labels"), how="inner")
+    flagged = labelled.groupby("toxic").predicted.mean()
     assert flagged[0] < 0.02 and flagged[1] > 0.85
 
 
@@ -92,15 +93,20 @@ def test_benchmark_decontamination(result, table, texts):
 
 
 def test_token_counts_and_round_trip(result, texts, library):
-    ids, encoded = library.encode_ordinary_batch(list(texts.values())), result(queries.byte_bpe_round_trip)
+    ids = library.encode_ordinary_batch(list(texts.values()))
+    encoded = result(queries.byte_bpe_round_trip)
     assert result(queries.token_counts).n_tokens.tolist() == list(map(len, ids))
-    assert encoded.ids_sha256.tolist() == [brute_force.sha256(" ".join(map(str, own))) for own in ids]
+    assert encoded.ids_sha256.tolist() == [
+        brute_force.sha256(" ".join(map(str, own))) for own in ids
+    ]
     assert encoded.decoded_sha256.tolist() == list(map(brute_force.sha256, texts.values()))
 
 
 def write_folder(spark, folder, rows, item: str) -> str:
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
-    docs = with_clashing_columns(docs.selectExpr("*", "bigint(length(text)) n_chars"), "score", "document")
+    docs = with_clashing_columns(
+        docs.selectExpr("*", "bigint(length(text)) n_chars"), "score", "document"
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
     pd.DataFrame({"item_id": [1], "text": [item]}).to_parquet(folder / "benchmark.parquet")
     return str(folder)
@@ -136,7 +142,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
 
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], prose(1, 20))).collect() == []
+    folder = write_folder(spark, tmp_path, [], prose(1, 20))
+    assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_without_any_label_the_language_stage_keeps_texts_with_letters(spark, documents):
+    docs = documents({1: "some words", 2: "123"}).selectExpr("*", "string(NULL) AS lang")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [docs.first()]
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[1:]).values())

@@ -1,4 +1,4 @@
-"""Suffix arrays against sorting, and the removal of repeated strings against a set of all windows."""
+"""Suffix arrays against sorting, and repeated strings against a set of all windows."""
 
 from os.path import commonprefix
 

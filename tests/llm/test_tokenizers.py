@@ -77,7 +77,9 @@ def test_the_memo_computes_only_what_it_lacks_and_forgets_the_oldest():
 def test_counting_odd_rows_and_columns(documents):
     path, expected = tokenizer_file("byte_bpe_50k.json"), library_count("byte_bpe_50k.json")
     docs = documents([*enumerate(ODD_TEXTS), (None, "a b c"), (4, "x"), (20, prose(0, 100_000))])
-    rows = passed_on(count_tokens(with_clashing_columns(docs, "n_tokens"), f"file://{path}", limit=3))
+    rows = passed_on(
+        count_tokens(with_clashing_columns(docs, "n_tokens"), f"file://{path}", limit=3)
+    )
     assert len(rows) == len(ODD_TEXTS) + 3
     for row in rows:
         text = row.text or ""
@@ -98,7 +100,7 @@ def test_sql_encoding_equals_the_library_and_decodes_exactly(name):
 
     settings(deadline=None, database=None, max_examples=40)(given(TEXTS)(check))()
     draw = random.Random(0)
-    check(["".join(draw.choices(letters, k=n)) for letters in ("ab", "etaoins") for n in (64, 65, 300)])
+    check(["".join(draw.choices(own, k=n)) for own in ("ab", "etaoins") for n in (64, 65, 300)])
     check([" " + "a" * 20_001, "ab" * 9999, "=" * 7777, " " * 5000 + "x", "語" * 3000])
 
 

@@ -38,7 +38,9 @@ def test_the_gradient_is_that_of_the_noisy_or_loss():
     bags = Bags(is_toxic, weights, np.array([1, 2, 2, 0]), np.array([0, 0, 1, 3, 3]), features)
 
     def loss(at: np.ndarray) -> float:
-        clean = [np.prod([1 / (1 + np.exp(at[own].sum() + at[-1])) for own in bag]) for bag in sentences]
+        clean = [
+            np.prod([1 / (1 + np.exp(at[own].sum() + at[-1])) for own in bag]) for bag in sentences
+        ]
         return -weights @ np.log(np.where(is_toxic, 1 - np.array(clean), clean))
 
     at = np.array([0.5, 2.0, 1.0, -2.0])
