@@ -29,10 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages in ``lang``, and drop texts of which none has half the words.
 
     Texts that are null or have no letter go too. A null ``lang`` only keeps a row from training;
-    if no row has one, no language is known and nothing is kept.
+    if no row has one, no language is known and every text with a letter stays.
     """
-    predicted = fit_language_model(spread(docs, DOC_ID)).transform(_wrapped(docs))
-    return _kept(predicted, is_identified())
+    model = fit_language_model(spread(docs, DOC_ID))
+    is_kept = is_identified() if model.is_trained else F.size("lang_spans") > 0
+    return _kept(model.transform(_wrapped(docs)), is_kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     become one.
     """
     grouped = group_near_duplicates(_wrapped(docs))
-    firsts = grouped.where(F.col("component_id").eqNullSafe(F.col(DOC_ID)))
-    return firsts.dropDuplicates([DOC_ID, TEXT]).select("document.*")
+    later = grouped.where(F.col("component_id") != F.col(DOC_ID)).select(DOC_ID)
+    firsts = _wrapped(docs).drop(TEXT).join(later, DOC_ID, "left_anti")
+    once = firsts.withColumn("digest", F.xxhash64(f"document.{TEXT}"))
+    return once.dropDuplicates([DOC_ID, "digest"]).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
