@@ -14,7 +14,7 @@ from claimfold.llm.arrays import GOLDEN, mix, run_bounds
 
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 # Small enough for the hashes to stay in the processor's cache.
-_WINDOWS_AT_ONCE = 2**15
+_WINDOWS_AT_ONCE = 2**14
 
 
 class Runs(NamedTuple):

@@ -48,7 +48,9 @@ def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     while len(active):
         n_words = max(1, min(_WORDS_COMPARED_AT_ONCE // len(active), n_matched // 8))
         steps = n_matched + 8 * np.arange(n_words)
-        own, other = (words[(at[:, None] + steps).clip(max=size)] for at in (active, previous[active]))
+        own, other = (
+            words[(at[:, None] + steps).clip(max=size)] for at in (active, previous[active])
+        )
         first = (own != other).argmax(axis=1)
         difference = (own ^ other)[np.arange(len(active)), first]
         n_equal_bytes = np.bitwise_count(~difference & (difference - 1)) // 8
@@ -85,7 +87,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
 
 def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """From sorted leftmost smaller suffixes, place all larger ones, and from these all smaller."""
-    starts = offsets_of(np.bincount(text))
+    starts = offsets_of(np.bincount(text)).astype(np.int32)
     n_larger = np.bincount(text[~is_smaller], minlength=len(starts) - 1)
     larger_slots = ranges(starts[:-1], n_larger)
 
@@ -110,7 +112,7 @@ def _scan(slots: np.ndarray, text: np.ndarray, induces: np.ndarray, heads: np.nd
     The slots up to the next empty one are final, so they are handled in one step.
     """
     done, reach = 0, math.isqrt(len(slots))
-    counting = np.arange(len(slots))
+    counting = np.arange(len(slots), dtype=np.int32)
     while done < len(slots):
         block = slots[done : done + reach]
         least = block.argmin()

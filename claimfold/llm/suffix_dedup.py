@@ -43,8 +43,11 @@ from claimfold.storage import materialize
 
 _REGION_BYTES = 2**16
 _SPLIT_BATCH_BYTES = 2**17
+# Induced sorting jumps around in its arrays, and is fastest while they fit the processor's cache.
+_CACHED_BYTES = 3 * 2**18
 
 _PLACE_SCHEMA = "doc_id long, variant int, start long"
+_RUN_SCHEMA = f"{_PLACE_SCHEMA}, n_windows long"
 _PIECE_SCHEMA = f"{_PLACE_SCHEMA}, home long, text binary"
 _RESULT_SCHEMA = """
     kept_bytes binary, removed_spans array<struct<start: long, length: long>>,
@@ -64,7 +67,7 @@ def remove_repeated_strings(
     into a string. A null text is empty, and a text shorter than the window is kept.
 
     Args:
-        shard_bytes: About how many bytes one suffix array covers. It changes no result.
+        shard_bytes: About how many bytes one task sorts at a time. It changes no result.
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("The window and the shards need at least one byte.")
@@ -77,7 +80,7 @@ def remove_repeated_strings(
         firsts = (
             _sharded(pieces, window, shard_bytes, staging)
             .groupBy("shard")
-            .applyInArrow(lambda shard: first_windows(shard, window), f"{_PLACE_SCHEMA}, n_windows long")
+            .applyInArrow(lambda shard: first_windows(shard, window), _RUN_SCHEMA)
             .groupBy(*DOC_KEY)
             .agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
         )
@@ -92,17 +95,40 @@ def remove_repeated_strings(
     return with_results(rows.join(verdicts, DOC_KEY, "left"), cut(text, "runs", "firsts"))
 
 
-def first_windows(pieces: pa.Table, window: int) -> pa.Table:
+def first_windows(shard: pa.Table, window: int) -> pa.Table:
     """Return the runs of windows, in one shard's pieces, that no equal window precedes."""
-    pieces = pieces.sort_by([(name, "ascending") for name in (*DOC_KEY, "start")])
-    data, offsets = byte_view(pieces[TEXT])
+    part_nos = shard["home"].to_numpy() % math.ceil(shard[TEXT].nbytes / _CACHED_BYTES)
+    parts = (shard.filter(part_nos == number) for number in np.unique(part_nos))
+    return pa.concat_tables(_first_windows(part, window) for part in parts)
+
+
+def later_occurrences(data: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
+    """Return the marked positions whose window also starts at an earlier marked position."""
     order = suffix_array(data)
-    # Suffixes that begin with the same window are neighbours, and position is corpus order.
-    groups = np.flatnonzero(permuted_lcp(data, order)[order] < window)
-    is_whole = _covered(offsets[:-1], offsets[1:] - window + 1, len(data))
-    earliest = np.minimum.reduceat(np.where(is_whole[order], order, len(data)), groups)
-    firsts = np.sort(earliest[earliest < len(data)])
+    # Suffixes that begin with the same window are neighbours.
+    groups = np.cumsum(permuted_lcp(data, order)[order] < window)[is_window[order]]
+    positions, bounds = order[is_window[order]], run_bounds(groups)
+    earliest = np.minimum.reduceat(positions, bounds[:-1])
+    return positions[positions > earliest.repeat(np.diff(bounds))]
+
 
+def _first_windows(pieces: pa.Table, window: int) -> pa.Table:
+    pieces = pieces.sort_by([(name, "ascending") for name in (*DOC_KEY, "start")])
+    data, offsets = byte_view(pieces[TEXT])
+    is_first = _covered(offsets[:-1], offsets[1:] - window + 1, len(data))
+
+    # Many pieces came for a repeat that is shorter than a window, and need not be sorted.
+    runs = anchor_runs(data, offsets, window, _long_anchor(window))
+    _, anchor_nos, counts = np.unique(runs.anchor, return_inverse=True, return_counts=True)
+    is_suspect = runs.recurs | (counts[anchor_nos] > 1)
+    if is_suspect.any():
+        start = (offsets[runs.text_no] + runs.start)[is_suspect]
+        end = start + runs.n_windows[is_suspect]
+        needed = np.flatnonzero(_covered(start, end + window - 1, len(data)))
+        is_window = _covered(start, end, len(data))[needed]
+        is_first[needed[later_occurrences(data[needed], is_window, window)]] = False
+
+    firsts = np.flatnonzero(is_first)
     piece_nos = np.searchsorted(offsets, firsts, side="right") - 1
     bounds = run_bounds(piece_nos, firsts - np.arange(len(firsts)))
     firsts, piece_nos = firsts[bounds[:-1]], piece_nos[bounds[:-1]]
@@ -117,8 +143,7 @@ def _suspect_runs(texts: DataFrame, window: int, staging: Staging) -> DataFrame:
         runs = anchor_runs(*byte_view(batch[TEXT]), window, math.ceil(window / 3))._asdict()
         return _of_documents(batch, runs.pop("text_no"), **runs)
 
-    # Computing the runs twice costs about as much as storing them, and takes no disk.
-    runs = map_texts(texts, runs_of, f"{_PLACE_SCHEMA}, n_windows long, anchor long, recurs boolean")
+    runs = staging.table(map_texts(texts, runs_of, f"{_RUN_SCHEMA}, anchor long, recurs boolean"))
     region = F.xxhash64(*DOC_KEY, F.expr(f"start div {_REGION_BYTES}"))
     anchors = runs.groupBy("anchor").agg(
         F.sum(1 + F.col("recurs").cast("int")).alias(LOAD), F.min(region).alias("home")
@@ -167,8 +192,10 @@ def _earliest_copies(pieces: DataFrame) -> DataFrame:
 def _sharded(pieces: DataFrame, window: int, shard_bytes: int, staging: Staging) -> DataFrame:
     """Add the ``shard``, after splitting the homes that would overfill one."""
     settled, n_bytes = pieces.limit(0), 0
-    for anchor_bytes in window - window // 8, window, None:
-        loads = pieces.groupBy("home").agg(F.count("*").alias(LOAD), F.sum("n_bytes").alias("total"))
+    for anchor_bytes in _long_anchor(window), window, None:
+        loads = pieces.groupBy("home").agg(
+            F.count("*").alias(LOAD), F.sum("n_bytes").alias("total")
+        )
         is_heavy = (F.col("total") > shard_bytes) & F.lit(anchor_bytes is not None)
         light_bytes, any_heavy = loads.agg(
             F.sum(F.when(~is_heavy, F.col("total"))), F.bool_or(is_heavy)
@@ -203,7 +230,9 @@ def _split(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     return map_texts(pieces, split, _PIECE_SCHEMA, _SPLIT_BATCH_BYTES)
 
 
-def _without_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int) -> pa.Array:
+def _without_repeats(
+    texts: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int
+) -> pa.Array:
     """Remove what is covered by the suspect windows that are not first occurrences."""
     data, offsets = byte_view(texts)
 
@@ -225,11 +254,15 @@ def _without_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, wind
     )
 
 
+def _long_anchor(window: int) -> int:
+    return window - window // 8
+
+
 def _covered(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
     """Tell which positions lie in any of the ranges."""
     depth = np.zeros(size + 1, np.int32)
-    np.add.at(depth, start, 1)
-    np.add.at(depth, end, -1)
+    np.add.at(depth, start, np.int32(1))
+    np.add.at(depth, end, np.int32(-1))
     return depth.cumsum(dtype=np.int32)[:-1] > 0
 
 
@@ -246,7 +279,9 @@ def _flat(runs: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return owners, [field.to_numpy() for field in runs.flatten().flatten()]
 
 
-def _of_documents[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, row_nos: np.ndarray, **columns) -> Rows:
+def _of_documents[Rows: (pa.Table, pa.RecordBatch)](
+    rows: Rows, row_nos: np.ndarray, **columns
+) -> Rows:
     """Return the document keys of the given rows, with further columns."""
     keys = {name: rows[name].take(row_nos) for name in DOC_KEY}
     return type(rows).from_pydict({**keys, **columns})
