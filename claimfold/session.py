@@ -1,6 +1,7 @@
 """Starting a Spark session for the library, and getting the library to its workers."""
 
 import io
+import os
 import weakref
 import zipfile
 from collections.abc import Mapping
@@ -27,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP every short Python task waits 40 ms for an acknowledgement, half the time of a boosting
+# scan. On a cluster this is left to the user, as some give executors too long a path for a socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -37,6 +42,8 @@ def build_session(
     builder = SparkSession.builder.appName("claimfold")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=LOCAL_DEFAULTS)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
