@@ -21,24 +21,28 @@ N_BLOCKS = 4
 
 _BLOCK_BITS = 64 // N_BLOCKS
 
+# Spark would fuse the whole network into one method, too large for the JVM to compile. A coalesce
+# that merges no partitions moves no data, but starts a new method.
+_LEVELS_IN_NEW_METHODS = 0, 2
+_ALL_PARTITIONS = 2**31 - 1
+
 
 def with_fingerprint(windows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Return the columns ``keep`` and the ``fingerprint`` of ``size`` features from ``start``.
 
     ``features`` is an array of hashes. The size must be odd, and at most 63.
     """
-    # As many votes for every bit as against it change no majority.
-    abstentions = F.lit([-(place % 2) for place in range(MAX_WINDOW)]).cast("array<long>")
-    votes = F.concat(
-        F.slice("features", F.col("start") + 1, F.col("size")),
-        F.slice(abstentions, 1, MAX_WINDOW - F.col("size")),
-    )
     names = (f"bits_{number}" for number in count())
     by_weight = [[next(names) for _ in range(MAX_WINDOW)]]
-    rows = windows.select(*keep, votes.alias("votes")).selectExpr(
-        *keep, *(f"coalesce(get(votes, {no}), 0L) AS {name}" for no, name in enumerate(by_weight[0]))
-    )
-    while any(len(addends) > 1 for addends in by_weight):
+    # Beyond the window, votes for all bits and against all bits alternate, and so cancel out.
+    votes = (f"coalesce(get(own, {no}), -{no % 2}L) {name}" for no, name in enumerate(by_weight[0]))
+    own = F.slice("features", F.col("start") + 1, F.col("size")).alias("own")
+    rows = windows.select(*keep, own).selectExpr(*keep, *votes)
+    for level in count():
+        if all(len(addends) <= 1 for addends in by_weight):
+            return rows.select(*keep, F.col(by_weight[-1][0]).alias("fingerprint"))
+        if level in _LEVELS_IN_NEW_METHODS:
+            rows = rows.coalesce(_ALL_PARTITIONS)
         columns, reduced = [], [[] for _ in range(MAX_WINDOW.bit_length())]
         for weight, addends in enumerate(by_weight):
             while len(addends) >= 3:
@@ -51,11 +55,10 @@ def with_fingerprint(windows: DataFrame, keep: Sequence[str]) -> DataFrame:
             columns += addends
             reduced[weight] += addends
         rows, by_weight = rows.selectExpr(*keep, *columns), reduced
-    return rows.select(*keep, F.col(by_weight[-1][0]).alias("fingerprint"))
 
 
 def block_keys(fingerprint: Column, size: Column) -> Column:
-    """Return the array of a fingerprint's blocks, each tagged with its place and the window size."""
+    """Return a fingerprint's blocks, each tagged with its place and the window size."""
     blocks = (
         F.shiftrightunsigned(fingerprint, place * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
         + F.shiftleft(size * N_BLOCKS + place, _BLOCK_BITS)

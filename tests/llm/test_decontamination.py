@@ -1,6 +1,7 @@
 """Fingerprints and candidates against brute force, and planted benchmark items."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -25,6 +26,13 @@ def test_a_fingerprint_is_the_majority_of_every_bit(spark):
         assert fingerprint == np.packbits(2 * votes.sum(axis=0) > size).view(np.int64)[0]
 
 
+def test_the_adder_network_is_small_enough_to_be_compiled(spark, capsys):
+    features = spark.range(9).selectExpr("id", "transform(sequence(0, id), x -> x) AS features")
+    windows = features.selectExpr("*", "1 AS size", "explode(sequence(0, int(id))) AS start")
+    simhash.with_fingerprint(windows, ["id", "size", "start"]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     draw, pairs = random.Random(radius), []
@@ -34,7 +42,8 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
         pairs.append((one - 2**63, other - 2**63))
     keys = (simhash.block_keys(F.col(name), F.lit(17)) for name in "ab")
     variations = set(simhash.block_variations(radius))
-    for ones, others in spark.createDataFrame(pairs, "a long, b long").coalesce(1).select(*keys).collect():
+    rows = spark.createDataFrame(pairs, "a long, b long").coalesce(1)
+    for ones, others in rows.select(*keys).collect():
         assert any(one ^ other in variations for one, other in zip(ones, others))
 
 
@@ -57,7 +66,9 @@ def test_every_literal_copy_is_found_at_any_length_and_offset(documents, benchma
 
 def test_edits_case_shared_phrases_and_odd_rows(documents, benchmark):
     words, intro = prose("item", 54).replace(".", "").split(), prose("instructions", 40)
-    items = [(1, " ".join(words)), (1, " ".join(words)), (2, None), (3, "too short"), (None, prose(9, 9))]
+    items = [
+        (1, " ".join(words)), (1, " ".join(words)), (2, None), (3, "too short"), (None, prose(9, 9))
+    ]
     items += [(no, f"{intro} {prose(no, 10)}") for no in range(10, 30)]
     texts = {
         **dict(enumerate(ODD_TEXTS, 100)),
@@ -73,7 +84,8 @@ def test_edits_case_shared_phrases_and_odd_rows(documents, benchmark):
     docs = documents([*texts.items(), (1, texts[1]), (None, texts[1])])
     rows = passed_on(find_leaks(with_clashing_columns(docs, "similarity"), benchmark(items)))
     assert len(rows) == len(texts) + 2
-    assert sorted((row.doc_id, row.item_ids, row.similarity) for row in rows if row.contaminated) == [
+    leaks = [(row.doc_id, row.item_ids, row.similarity) for row in rows if row.contaminated]
+    assert sorted(leaks) == [
         (1, [1], 1),
         (1, [1], 1),
         (2, [1], 45 / 50),
