@@ -259,15 +259,25 @@ def _trainer(
     candidates = {name: Candidates(each) for name, each in bins.items()}
     layouts = {fold: {limit: Layout(bins[fold, limit]) for limit in limits} for fold in fold_sizes}
     with BlockScanner(fitting, fold_sizes, layouts) as scanner:
-        n_rehearsed = _REHEARSED_ROUNDS * (scanner.rows_per_task <= _MAX_REHEARSING_TASK_ROWS)
         growers = {
-            key: Grower(key, candidates[key.fold, key.settings.max_bins], n_rehearsed)
+            key: Grower(
+                key, candidates[key.fold, key.settings.max_bins], _n_rehearsed(key, scanner)
+            )
             for key in binned
         }
         by_histograms = HistogramTrainer(scanner, growers, base_margins)
         yield _Trainers(trainers | dict.fromkeys(binned, by_histograms))
 
 
+def _n_rehearsed(key: ModelKey, scanner: BlockScanner) -> int:
+    """Return how many rounds to look ahead; more for deep trees, whose rehearsals take longer."""
+    # Without sampling, a rehearsal would only repeat the current round.
+    is_sampled = min(key.settings.row_share, key.settings.column_share) < 1
+    if not is_sampled or scanner.rows_per_task > _MAX_REHEARSING_TASK_ROWS:
+        return 0
+    return _REHEARSED_ROUNDS * (1 if key.settings.max_depth else 2)
+
+
 def _fold_counts(values: DataFrame) -> dict[int, Row]:
     # Any one feature counts every row once.
     counts = values.where("feature = 0").groupBy(FOLD).agg(
