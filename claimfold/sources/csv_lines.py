@@ -59,14 +59,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def check_headers(lines: DataFrame, schema: StructType) -> None:
     """Raise :class:`HeaderMismatchError` unless each file starts with the schema's columns.
 
-    A file whose first line that is not blank is a valid row has merely lost its header. It is
-    read by position, with a warning.
+    A file has merely lost its header if it starts with a valid row, or with blank lines that no
+    column name follows. It is read by position, with a warning.
     """
-    first = F.min(F.struct("line_no", "line_text"))["line_text"].alias("line_text")
-    first_lines = lines.where(~_is_blank()).groupBy("file_name").agg(first)
+    first = F.min(F.struct("line_no", "line_text")).alias("first")
+    firsts = lines.where(~_is_blank()).groupBy("file_name").agg(first)
+    first_lines = firsts.select("file_name", "first.*")
+    declared = F.expr(f"array({', '.join(map(literal, schema.names))})")
+    has_name = F.arrays_overlap(*(F.transform(each, F.lower) for each in (_cells(), declared)))
     state = (
-        F.when(_cells() == F.expr(f"array({', '.join(map(literal, schema.names))})"), "declared")
-        .when(F.col("verdict") == ACCEPTED, "lost")
+        F.when(_cells() == declared, "declared")
+        .when(has_name, "different")
+        .when((F.col("verdict") == ACCEPTED) | (F.col("line_no") > 1), "lost")
         .otherwise("different")
     )
     found = judge_lines(first_lines, schema).groupBy(state).agg(F.count("*"), F.min("file_name"))
