@@ -148,15 +148,14 @@ def bin_summary(counts: DataFrame, edges: Mapping[str, Sequence[float]]) -> Data
     )
 
 
-def grid_counts(values: DataFrame, by: Sequence[str], cells_per_e_fold: int | None) -> DataFrame:
+def grid_counts(values: DataFrame, by: Sequence[str], cells_per_e_fold: int) -> DataFrame:
     """Count each group's ``value`` on a logarithmic grid (Masson, Rim and Lee, 2019).
 
     Returns each cell's ``n`` values from ``low`` to ``high``, with ``n_so_far`` in ascending order
     and the group's ``n_total``. Nulls form an empty cell. The grid bounds the number of cells, and
-    unlike a quantile sketch it does not depend on the order of the rows. Without a resolution
-    every distinct value is a cell; the caller must have checked that they are few.
+    unlike a quantile sketch it does not depend on the order of the rows.
     """
-    cell = f"floor(ln(abs(value)) * {cells_per_e_fold})" if cells_per_e_fold else "value"
+    cell = f"floor(ln(abs(value)) * {cells_per_e_fold})"
     group = Window.partitionBy(*by)
     return (
         values.groupBy(*by, F.signum("value"), F.expr(cell))
