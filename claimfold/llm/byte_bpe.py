@@ -26,6 +26,7 @@ from claimfold.session import ship_package
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _QUERY_BYTES = 2**18
+_QUERY_IDS = 2**18
 _LONG_WORD_BYTES = 64
 
 # A token covers the bytes from start to stop. In a contraction the right token's row becomes the
@@ -76,11 +77,7 @@ WITH RECURSIVE tokens(word, start, stop, id, is_final) AS (
         ANTI JOIN chosen gone ON gone.word = t.word AND gone.middle = t.start))
 SELECT word, start, id FROM tokens WHERE is_final"""
 
-_SPELL_RUNS = """
-SELECT unhex(string_agg(coalesce(hex, error('Unknown token id ' || id)), '' ORDER BY place))
-FROM run_ids LEFT JOIN vocabulary USING (id)
-GROUP BY run
-ORDER BY run"""
+_SPELL_IDS = "SELECT unhex(string_agg(hex, '' ORDER BY place)) FROM ids JOIN vocabulary USING (id)"
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -> DataFrame:
@@ -133,15 +130,18 @@ class Codec:
         return lists(pa.concat_arrays(ids), offsets_of(counts))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        """Return the bytes of each list of ids, decoding it in runs that start at a space."""
+        """Return the bytes of each list of ids. All are spelt in a row, and then cut apart."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
-        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        is_bound = np.append(self._starts_with_space.take(ids, mode="clip"), True)
-        is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        runs = slices(ids.view(np.uint8), bounds * ids.itemsize, pa.binary())
-        data, run_offsets = byte_view(self._run_bytes(runs))
-        return slices(data, run_offsets[np.searchsorted(bounds, offsets)], pa.binary())
+        lengths = self._token_lengths.take(ids, mode="clip") * (ids >= 0)
+        if not lengths.all():
+            raise ValueError(f"Unknown token id {ids[lengths.argmin()]}.")
+        parts = (ids[start : start + _QUERY_IDS] for start in range(0, len(ids), _QUERY_IDS))
+        tables = (
+            pa.table({"place": np.arange(len(own), dtype=np.int32), "id": own}) for own in parts
+        )
+        data = b"".join(self._query(_SPELL_IDS, "ids", rows)[0][0].as_py() for rows in tables)
+        offsets = offsets_of(lengths)[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
+        return slices(np.frombuffer(data, np.uint8), offsets, pa.binary())
 
     @cached_property
     def _piece_ids(self) -> Memo:
@@ -155,20 +155,6 @@ class Codec:
 
         return Memo(encode_pieces, pa.list_(pa.int32()))
 
-    @cached_property
-    def _run_bytes(self) -> Memo:
-        def spelt(runs: pa.Array) -> pa.Array:
-            data, offsets = byte_view(runs)
-            ids = data.view(np.int32)
-            run_nos = owners_of(np.diff(offsets) // ids.itemsize)
-            rows = pa.table({"run": run_nos, "place": np.arange(len(ids)), "id": ids})
-            return self._query(_SPELL_RUNS, "run_ids", rows)[0].combine_chunks()
-
-        def decode_runs(runs: pa.Array) -> pa.Array:
-            return pa.concat_arrays([spelt(runs[part]) for part in by_bytes(runs, _QUERY_BYTES)])
-
-        return Memo(decode_runs, pa.binary(), pa.binary())
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         parts = by_bytes(words, _QUERY_BYTES)
         return pa.concat_arrays([self._contract(*byte_view(words[part])) for part in parts])
@@ -186,7 +172,8 @@ class Codec:
 
         is_long = (np.diff(bounds) > _LONG_WORD_BYTES)[words]
         id_at = np.full(len(data), -1, np.int32)
-        for query, own in (_CONTRACT_LEFTMOST_PAIRS, ~is_long), (_CONTRACT_ALL_OCCURRENCES, is_long):
+        queries = {_CONTRACT_LEFTMOST_PAIRS: ~is_long, _CONTRACT_ALL_OCCURRENCES: is_long}
+        for query, own in queries.items():
             if own.any():
                 tokens = self._query(query, "symbols", symbols.filter(own))
                 word, start, token = (column.to_numpy() for column in tokens.columns)
@@ -203,10 +190,11 @@ class Codec:
         return {base64.b64decode(token): int(rank) for token, rank in lines}
 
     @cached_property
-    def _starts_with_space(self) -> np.ndarray:
-        flags = np.zeros(max(self._ranks.values()) + 1, bool)
-        flags[[rank for token, rank in self._ranks.items() if token[:1].isspace()]] = True
-        return flags
+    def _token_lengths(self) -> np.ndarray:
+        """Each id's bytes; 0 for an id without a token, such as the one after the last."""
+        lengths = np.zeros(max(self._ranks.values()) + 2, np.int32)
+        lengths[list(self._ranks.values())] = list(map(len, self._ranks))
+        return lengths
 
     @cached_property
     def _is_inside_token(self) -> np.ndarray:

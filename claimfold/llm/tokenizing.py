@@ -1,4 +1,4 @@
-"""What the tokenizing operators share: vocabulary files, safe cuts and a memory of recent pieces."""
+"""What the tokenizing operators share: vocabulary files, safe cuts and a memo of recent pieces."""
 
 import os
 from collections.abc import Callable, Iterator
@@ -73,12 +73,11 @@ class Memo:
         self,
         compute: Callable[[pa.Array], pa.Array],
         result_type: pa.DataType,
-        key_type: pa.DataType = pa.string(),
         max_bytes: int = _REMEMBERED_BYTES,
     ) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._keys = pa.array([], key_type)
+        self._keys = pa.array([], pa.string())
         self._values = pa.array([], result_type)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
