@@ -25,6 +25,7 @@ from claimfold.llm.staging import LOAD, Staging, join_spread
 SET_KEY = [DOC_ID, "digest"]
 
 _TILE = ["group", "band", "resident_slice", "visitor_slice"]
+_MAX_SLICE_SETS = 64
 _BITS_PER_SHINGLE = 4
 _LEAST_BAND_RATIO = 1.1
 _MAX_REMEMBERED_LINKS = 2**18
@@ -57,7 +58,8 @@ def tile_links(
     seats = members.withColumn("band", F.explode(bands.otherwise(F.array(band(size)))))
 
     def n_slices(is_own: Column) -> Column:
-        weight = F.sum(F.when(is_own, F.least(size, F.lit(tile_shingles))))
+        counted = F.greatest(size, F.lit(tile_shingles // _MAX_SLICE_SETS))
+        weight = F.sum(F.when(is_own, F.least(counted, F.lit(tile_shingles))))
         return F.ceil(weight / tile_shingles).cast("int")
 
     sides = {"resident": ~F.col("is_visitor"), "visitor": F.col("is_visitor")}
