@@ -1,24 +1,29 @@
 """Arrow functions that work through texts in batches of about equal bytes."""
 
-import math
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfold.llm.arrays import byte_view
 from claimfold.llm.documents import TEXT, text_or_empty, with_fields
-from claimfold.session import ship_package
+from claimfold.session import set_defaults, ship_package
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
+
+# Ten thousand documents a batch would take hundreds of megabytes of buffers outside the heap.
+_TRANSFER_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES)}
 
 
 def even_cuts(n_bytes: int, batch_bytes: int) -> np.ndarray:
-    """Return the offsets that divide so many bytes into the fewest equal batches."""
-    n_batches = max(1, math.ceil(n_bytes / batch_bytes))
+    """Return the offsets that divide so many bytes into equal batches of about that size."""
+    n_batches = max(1, round(n_bytes / batch_bytes))
     return np.arange(n_batches + 1) * n_bytes // n_batches
 
 
@@ -29,19 +34,24 @@ def by_bytes(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]
     return (slice(*bounds) for bounds in pairwise(np.unique([0, *inner, len(texts)]).tolist()))
 
 
+def row_function(spark: SparkSession, function: Callable, schema: str) -> Callable[..., Column]:
+    """Return an Arrow UDF that runs once per row, also if its result is both filtered and kept."""
+    _prepare(spark)
+    # Spark would copy a deterministic call into the filter, and run it in a second worker.
+    return F.arrow_udf(function, schema).asNondeterministic()
+
+
 def with_text_fields(
     docs: DataFrame, compute: Callable[[pa.Array], pa.Array], schema: str
 ) -> DataFrame:
     """Add the struct fields that ``compute`` gives each text of a batch. Nothing is shuffled."""
-    ship_package(docs.sparkSession)
 
-    @F.arrow_udf(schema)
     def text_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _freeing_memory(batches):
             for part in by_bytes(texts):
                 yield compute(texts[part])
 
-    return with_fields(docs, text_fields(text_or_empty()))
+    return with_fields(docs, row_function(docs.sparkSession, text_fields, schema)(text_or_empty()))
 
 
 def map_texts(
@@ -51,11 +61,31 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Return the rows that ``compute`` makes of batches of ``rows``, whose text is never null."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _freeing_memory(batches):
             for part in by_bytes(batch[TEXT], batch_bytes):
                 yield compute(batch[part])
 
     return rows.mapInArrow(each_batch, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    set_defaults(spark, _TRANSFER_DEFAULTS)
+
+
+def _freeing_memory[T](batches: Iterator[T]) -> Iterator[T]:
+    """Workers outlive their tasks, and each allocator would hold on to its own greatest need."""
+    gc.collect()
+    for batch in batches:
+        _release_free_memory()
+        yield batch
+    _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -25,8 +25,8 @@ from claimfold.session import ship_package
 # The split pattern that the rank files were trained with. No match spans a space after a word.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_QUERY_BYTES = 2**18
-_QUERY_IDS = 2**18
+_QUERY_BYTES = 2**17
+_QUERY_IDS = 2**17
 _LONG_WORD_BYTES = 64
 
 # A token covers the bytes from start to stop. In a contraction the right token's row becomes the
@@ -148,8 +148,11 @@ class Codec:
         word_ids = Memo(self._encode_words, pa.list_(pa.int32()))
         pattern = regex.compile(WORD_PATTERN)
 
+        def split(pieces: pa.Array) -> pa.Array:
+            return pa.array(map(pattern.findall, pieces.to_pylist()), pa.list_(pa.string()))
+
         def encode_pieces(pieces: pa.Array) -> pa.Array:
-            words = pa.array(map(pattern.findall, pieces.to_pylist()), pa.list_(pa.string()))
+            words = pa.concat_arrays([split(pieces[own]) for own in by_bytes(pieces, _QUERY_BYTES)])
             ids = word_ids(words.flatten())
             return lists(ids.flatten(), ids.offsets.to_numpy()[words.offsets.to_numpy()])
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimfold.llm.arrays import lists, offsets_of, ranges, run_sums, structs
+from claimfold.llm.batches import row_function
 from claimfold.llm.documents import (
     DOC_ID,
     DOC_KEY,
@@ -22,7 +23,6 @@ from claimfold.llm.documents import (
     with_results,
 )
 from claimfold.llm.staging import LOAD, Staging, join_spread
-from claimfold.session import ship_package
 from claimfold.storage import materialize
 
 # What ends a unit. A sentence never runs past the end of its line.
@@ -67,9 +67,8 @@ def remove_repeated_units(
     with Staging(docs.sparkSession) as staging:
         digests = staging.table(_digests(rows, units, rank_by))
         runs = materialize(_long_runs(_repeats(digests, staging), min_words))
-    ship_package(docs.sparkSession)
     whole = F.array(F.col(ROW_TEXT).cast("string"))
-    cut = F.arrow_udf(_without_runs, _RESULT_SCHEMA)
+    cut = row_function(docs.sparkSession, _without_runs, _RESULT_SCHEMA)
     results = cut(F.when(F.isnull("runs"), whole).otherwise(units), "runs")
     return with_results(rows.join(runs, DOC_KEY, "left"), results)
 

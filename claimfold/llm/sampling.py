@@ -3,9 +3,10 @@
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimfold.llm.documents import TEXT, text_or_empty
 from claimfold.storage import materialize
@@ -22,7 +23,7 @@ class SampleBound:
     n_bytes: int
 
 
-def text_summary() -> list:
+def text_summary() -> list[Column]:
     """Return the columns that :func:`sample_texts` chooses a text by."""
     text = text_or_empty()
     return [F.xxhash64(text).alias("draw"), F.octet_length(text).alias("n_bytes")]
@@ -55,8 +56,12 @@ def sample_texts(docs: DataFrame, candidates: DataFrame, bound: SampleBound) ->
             n_chosen[label] += 1
             n_bytes[label] += size
 
-    schema = StructType([texts.schema[LABEL]]).add("draw", LongType()).add("weight", "double")
-    weighted = [(label, draw, n_texts[label] / n_chosen[label]) for label, draw in chosen]
-    wanted = F.broadcast(spark.createDataFrame(weighted, schema))
+    # From Arrow the table is built without starting further Python workers on the executors.
+    schema = to_arrow_schema(texts.selectExpr(LABEL, "draw", "1D AS weight").schema)
+    weighted = [
+        {LABEL: label, "draw": draw, "weight": n_texts[label] / n_chosen[label]}
+        for label, draw in chosen
+    ]
+    wanted = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(weighted, schema)))
     found = docs.select(*text_summary(), text_or_empty().alias(TEXT)).join(wanted, "draw")
     return found.select(LABEL, "weight", TEXT).distinct()

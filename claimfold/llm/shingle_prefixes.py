@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.llm.arrays import byte_view, lists, offsets_of, run_bounds, run_sums, slices
-from claimfold.llm.batches import BATCH_BYTES
 from claimfold.llm.documents import DOC_KEY, TEXT
 from claimfold.llm.shingles import shingle_sets
 from claimfold.session import ship_package
 
+_BLOCK_BYTES = 4 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 _MOST_COUNTED_PER_BLOCK = 255
 # A count is stored in one byte as this many steps per doubling; 0 means a single document.
@@ -35,7 +35,7 @@ _PROFILE_SCHEMA = """
 
 
 def shingle_profiles(
-    texts: DataFrame, width: int, threshold: Fraction, block_bytes: int = BATCH_BYTES
+    texts: DataFrame, width: int, threshold: Fraction, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """Describe the shingle set of each row of a document key and a ``text``.
 

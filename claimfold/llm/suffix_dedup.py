@@ -34,7 +34,7 @@ from claimfold.llm.arrays import (
     slices,
     structs,
 )
-from claimfold.llm.batches import by_bytes, map_texts
+from claimfold.llm.batches import by_bytes, map_texts, row_function
 from claimfold.llm.documents import DOC_ID, DOC_KEY, ROW_TEXT, TEXT, keyed, with_results
 from claimfold.llm.minimizers import anchor_runs
 from claimfold.llm.staging import LOAD, Staging, join_spread
@@ -86,13 +86,13 @@ def remove_repeated_strings(
         )
         verdicts = materialize(suspects.join(firsts, DOC_KEY, "left"))
 
-    @F.arrow_udf(_RESULT_SCHEMA)
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             for part in by_bytes(columns[0]):
                 yield _without_repeats(*(column[part] for column in columns), window)
 
-    return with_results(rows.join(verdicts, DOC_KEY, "left"), cut(text, "runs", "firsts"))
+    results = row_function(docs.sparkSession, cut, _RESULT_SCHEMA)(text, "runs", "firsts")
+    return with_results(rows.join(verdicts, DOC_KEY, "left"), results)
 
 
 def first_windows(shard: pa.Table, window: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """What the tokenizing operators share: vocabulary files, safe cuts and a memo of recent pieces."""
 
 import os
+from collections import deque
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -67,7 +68,11 @@ def _may_follow_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Calls a function on a column of strings only for those that it has not seen lately."""
+    """Calls a function on a column of strings only for those that it has not seen lately.
+
+    Each call's new results are kept as one chunk, and are never copied. Once the strings exceed
+    ``max_bytes``, the oldest chunks are forgotten.
+    """
 
     def __init__(
         self,
@@ -76,24 +81,28 @@ class Memo:
         max_bytes: int = _REMEMBERED_BYTES,
     ) -> None:
         self._compute = compute
-        self._max_bytes = max_bytes
-        self._keys = pa.array([], pa.string())
-        self._values = pa.array([], result_type)
+        self._result_type = result_type
+        self._free_bytes = max_bytes
+        self._keys: deque[pa.Array] = deque()
+        self._values: deque[pa.Array] = deque()
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         coded = strings.dictionary_encode()
-        keys = coded.dictionary
-        places = pc.index_in(self._keys, keys)
+        places = pc.index_in(pa.chunked_array(self._keys, pa.string()), coded.dictionary)
         known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(keys)), known)
-        parts = [self._values.filter(places.is_valid())]
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        parts = pa.chunked_array(self._values, self._result_type).filter(places.is_valid()).chunks
         if len(new):
-            parts.append(self._compute(keys.take(new)))
-        values = pa.concat_arrays(parts).take(np.concatenate([known, new]).argsort())
-
-        unused = places.is_null()
-        recent_first = pa.concat_arrays([keys, self._keys.filter(unused)])
-        n_kept = np.searchsorted(byte_view(recent_first)[1], self._max_bytes, side="right") - 1
-        self._keys = recent_first[:n_kept]
-        self._values = pa.concat_arrays([values, self._values.filter(unused)])[:n_kept]
-        return values.take(coded.indices)
+            keys = coded.dictionary.take(new)
+            parts.append(self._compute(keys))
+            self._remember(keys, parts[-1])
+        values = pa.chunked_array(parts, self._result_type).combine_chunks()
+        return values.take(np.concatenate([known, new]).argsort()[coded.indices.to_numpy()])
+
+    def _remember(self, keys: pa.Array, values: pa.Array) -> None:
+        self._keys.append(keys)
+        self._values.append(values)
+        self._free_bytes -= len(byte_view(keys)[0])
+        while self._free_bytes < 0:
+            self._free_bytes += len(byte_view(self._keys.popleft())[0])
+            self._values.popleft()
