@@ -35,7 +35,7 @@ from claimfold.llm.arrays import (
     structs,
 )
 from claimfold.llm.batches import by_bytes, map_texts, row_function
-from claimfold.llm.documents import DOC_ID, DOC_KEY, ROW_TEXT, TEXT, keyed, with_results
+from claimfold.llm.documents import DOC_ID, DOC_KEY, ROW_TEXT, TEXT, keyed, let, with_results
 from claimfold.llm.minimizers import anchor_runs
 from claimfold.llm.staging import LOAD, Staging, join_spread
 from claimfold.llm.suffix_array import permuted_lcp, suffix_array
@@ -176,11 +176,12 @@ def _merged_runs(runs: pa.Array) -> pa.Array:
 def _pieces(suspects: DataFrame, window: int) -> DataFrame:
     """Cut the bytes of each run out of its text."""
 
-    def piece(run: Column) -> Column:
-        own = F.col(TEXT).substr(run["start"] + 1, run["n_windows"] + window - 1)
+    def piece(text: Column, run: Column) -> Column:
+        own = text.substr(run["start"] + 1, run["n_windows"] + window - 1)
         return run.dropFields("n_windows").withField(TEXT, own)
 
-    return suspects.select(*DOC_KEY, F.inline(F.transform("runs", piece)))
+    pieces = let(F.col(TEXT), lambda text: F.transform("runs", lambda run: piece(text, run)))
+    return suspects.select(*DOC_KEY, F.inline(pieces))
 
 
 def _earliest_copies(pieces: DataFrame) -> DataFrame:

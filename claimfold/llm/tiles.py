@@ -132,13 +132,15 @@ def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[p
     """Work through consecutive tiles, holding only the residents of one at a time."""
     connected = UnionFind()
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (*_, is_visitor), own in groupby(rows, lambda row: row[: len(_TILE) + 1]):
-        members = (Member(*row[-3:-1], np.frombuffer(row[-1], np.uint64)) for row in own)
-        if not is_visitor:
-            tile = Tile(list(members), threshold)
-            continue
-        for visitor in members:
-            tile.link(visitor, connected)
+    for _, seats in groupby(rows, lambda row: row[: len(_TILE)]):
+        tile = None
+        for is_visitor, own in groupby(seats, lambda row: row[len(_TILE)]):
+            members = (Member(*row[-3:-1], np.frombuffer(row[-1], np.uint64)) for row in own)
+            if not is_visitor:
+                tile = Tile(list(members), threshold)
+            elif tile:
+                for visitor in members:
+                    tile.link(visitor, connected)
         if len(connected) >= _MAX_REMEMBERED_LINKS:
             yield connected.links()
             connected = UnionFind()

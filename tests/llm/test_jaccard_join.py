@@ -118,5 +118,11 @@ def test_the_threshold_itself_long_texts_and_odd_rows(documents):
     assert_equal_to_brute_force(rows, expected | {None: (1, None)})
 
 
+def test_tiles_that_get_no_resident_are_passed_over(documents, many_slices):
+    texts = {no: edited(prose(no % 4, 150), 1, no) for no in range(16)}
+    rows = group_near_duplicates(documents(texts), tile_shingles=1).collect()
+    assert_equal_to_brute_force(rows, brute_force.near_duplicates(texts))
+
+
 def test_an_empty_table(documents):
     assert group_near_duplicates(documents({})).collect() == []
