@@ -116,10 +116,11 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """Render rows ``(conv_id, turn, role, text)`` as ``(conv_id, part_no, formatted, loss_spans)``.
+    """Render rows ``(conv_id, turn, role, text)`` as the parts of conversations.
 
-    A part holds the rows of ``turns_per_part`` consecutive turn numbers, so that an endless
-    conversation is spread over many rows and tasks; its text is that of its parts in order.
+    The result has ``conv_id``, ``part_no``, ``n_parts``, ``formatted`` and ``loss_spans``. A part
+    holds the rows of ``turns_per_part`` consecutive turn numbers, so that an endless conversation
+    is spread over many rows and tasks; its text is that of its ``n_parts`` parts in order.
     ``loss_spans`` lists the ``start`` (from 0) and ``length``, in code points of ``formatted``,
     of each text of the trained role.
 
@@ -129,9 +130,15 @@ def format_conversations(
     """
     place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     source = _turn(text_or_empty("role"), text_or_empty())
-    rows = turns.select(CONV_ID, F.struct(place.alias("place"), source.alias("source")).alias("it"))
-    parts = rows.groupBy(CONV_ID, F.expr(f"it.place div {turns_per_part}").alias("part_no")).agg(
-        F.sort_array(F.collect_list("it"))["source"].alias("turns")
+    part_no = F.call_function("div", place, F.lit(turns_per_part))
+    rows = turns.select(
+        F.struct(CONV_ID, part_no.alias("part_no")).alias("part"),
+        F.struct(place.alias("place"), source.alias("source")).alias("it"),
+    )
+    parts = (
+        rows.groupBy("part")
+        .agg(F.sort_array(F.collect_list("it"))["source"].alias("turns"))
+        .join(_divided(rows).hint("shuffle_hash"), "part", "left")
     )
 
     def rendered(escaped: Column) -> Column:
@@ -141,7 +148,8 @@ def format_conversations(
         )
 
     result = let(F.transform("turns", template.escaped), rendered)
-    return parts.select(CONV_ID, "part_no", F.inline(F.array(result)))
+    n_parts = F.coalesce("n_parts", F.lit(1)).alias("n_parts")
+    return parts.select("part.*", n_parts, F.inline(F.array(result)))
 
 
 def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -163,13 +171,23 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
 
     ``turns_sha256`` hashes role, line feed, text and line feed of every turn, and ``loss_sha256``
     the text under the mask. SHA-256 cannot be computed in parts, so unlike formatting this needs
-    each conversation to fit into one value.
+    each conversation to fit into one value. A conversation of one part is hashed where it lies;
+    only the text of the others is shuffled again.
     """
+    is_whole = F.col("n_parts") == 1
+
+    def hashed_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
     lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
-    recovered = F.struct("part_no", F.array_join(lines, "").alias("lines"), "loss_text")
+    recovered = F.struct(
+        "part_no",
+        hashed_if(is_whole, F.array_join(lines, "")).alias("lines"),
+        hashed_if(is_whole, F.col("loss_text")).alias("loss_text"),
+    )
     conversations = (
         read_back(parts, template)
-        .groupBy(CONV_ID)
+        .groupBy(CONV_ID, "n_parts")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("loss_text")).alias("loss_chars"),
@@ -180,13 +198,22 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     return conversations.select(
         CONV_ID,
         "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+        hashed_if(~is_whole, F.array_join("parts.lines", "")).alias("turns_sha256"),
         "loss_chars",
-        F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+        hashed_if(~is_whole, F.array_join("parts.loss_text", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _divided(rows: DataFrame) -> DataFrame:
+    """Return ``(part, n_parts)`` for the conversations of several parts, reading no text."""
+    # Unlike null ids, structs that hold them are equal to each other.
+    conversation = F.struct(f"part.{CONV_ID}").alias("conversation")
+    parts = rows.select("part").distinct().select("part", conversation)
+    counts = parts.groupBy("conversation").agg(F.count("*").alias("n_parts"))
+    return parts.join(counts.where("n_parts > 1"), "conversation").drop("conversation")
+
+
 def _loss_spans(turns: Column, template: ChatTemplate, trained_role: str) -> Column:
     def after(so_far: Column, turn: Column) -> Column:
         header = len(template.turn_start + template.role_end) + F.length(turn["role"])

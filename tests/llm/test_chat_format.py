@@ -67,6 +67,14 @@ def test_odd_rows_long_texts_and_an_endless_conversation(turns):
     assert digests(format_conversations(turns([]))) == {}
 
 
+def test_digests_do_not_depend_on_how_conversations_are_divided(turns):
+    rows = [(conv_id, no, "assistant", f"t{no}") for conv_id in (1, None) for no in range(5)]
+    rows += [(2, 8, "user", "late"), (2, 9, "assistant", "but whole")]
+    parts = format_conversations(turns(rows), turns_per_part=2)
+    assert dict(parts.select("conv_id", "n_parts").collect()) == {1: 3, None: 3, 2: 1}
+    assert digests(parts) == brute_force.conversation_digests(rows)
+
+
 def test_the_parser_refuses_what_the_grammar_does_not_make(spark):
     turn = "[INST]a[/INST]b</s>"
     wrong = [turn[:-1], f"x{turn}", f"{turn}x", "[INST]a</s>b[/INST]", "[INST]a[/INST]b[INST]</s>"]
