@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, SparkContext, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,11 +127,7 @@ class BlockScanner:
         context = rows.sparkSession.sparkContext
         shared_layouts = self._layouts = context.broadcast(layouts)
         n_rows = sum(fold_sizes.values())
-        n_partitions = max(
-            math.ceil(n_rows / _MAX_PARTITION_ROWS),
-            min(context.defaultParallelism, n_rows // _MIN_PARTITION_ROWS),
-            2,
-        )
+        n_partitions = partition_count(context, n_rows)
         self.rows_per_task = n_rows // n_partitions
 
         def pack(fold: int, matrix: np.ndarray) -> np.ndarray:
@@ -143,7 +139,7 @@ class BlockScanner:
             .sortWithinPartitions(FOLD, ROW_HASH)
             .mapInArrow(lambda batches: _to_blocks(batches, shared_layouts.value), "block binary")
         )
-        self._blocks = _cached(materialize(blocks).rdd.map(lambda row: loads(row.block)))
+        self._blocks = cached(materialize(blocks).rdd.map(lambda row: loads(row.block)))
         self._trees_in_margins: dict[ModelKey, int] = defaultdict(int)
         self._trees_reapplied = 0.0
         self._n_refreshes = 0
@@ -164,7 +160,7 @@ class BlockScanner:
         work = [(key, request, self._lacking(key, trees[key])) for key, request in requests.items()]
 
         def answer(partition: int, blocks: Iterable[Block]) -> Iterable:
-            _spare_loaded_modules()
+            spare_loaded_modules()
             sums = {}
             for block in blocks:
                 for number, (key, request, lacking) in enumerate(work):
@@ -173,7 +169,7 @@ class BlockScanner:
                         sums[number] = sums[number] + share if number in sums else share
             return [((number, partition), total) for number, total in sums.items()]
 
-        totals = _add_up(self._blocks.mapPartitionsWithIndex(answer))
+        totals = add_up(self._blocks.mapPartitionsWithIndex(answer))
         if outdated is not None:
             outdated.unpersist()
         return {key: totals[number] for number, key in enumerate(requests)}
@@ -197,7 +193,7 @@ class BlockScanner:
             }
             return replace(block, margins={**block.margins, **margins})
 
-        outdated, self._blocks = self._blocks, _cached(self._blocks.map(advanced))
+        outdated, self._blocks = self._blocks, cached(self._blocks.map(advanced))
         self._trees_in_margins.update({key: len(own) for key, own in trees.items()})
         self._trees_reapplied = 0.0
         self._n_refreshes += 1
@@ -230,17 +226,24 @@ def _view(block: Block, key: ModelKey, layouts: Layouts, trees: Sequence[Tree])
     return BlockView(block, key, layouts[key.fold][key.settings.max_bins], trees)
 
 
+def partition_count(context: SparkContext, n_rows: int) -> int:
+    """Return how many tasks a scan has: each of bounded size, and large enough to be worth it."""
+    worthwhile = min(context.defaultParallelism, n_rows // _MIN_PARTITION_ROWS)
+    return max(math.ceil(n_rows / _MAX_PARTITION_ROWS), worthwhile, 2)
+
+
 @cache
-def _spare_loaded_modules() -> None:
+def spare_loaded_modules() -> None:
     """Keep the garbage collection that follows every task from walking all imported modules."""
     gc.freeze()
 
 
-def _cached(blocks: RDD) -> RDD:
+def cached(blocks: RDD) -> RDD:
+    """Keep blocks in memory, and on disk where they do not fit."""
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _add_up(sums: RDD) -> dict[int, np.ndarray]:
+def add_up(sums: RDD) -> dict[int, np.ndarray]:
     """Add ``((model, partition), array)`` in a tree, so few arrays per model are collected."""
     while (n_partitions := sums.getNumPartitions()) > _FAN_IN:
         coarser = sums.map(lambda entry: ((entry[0][0], entry[0][1] // _FAN_IN), entry[1]))

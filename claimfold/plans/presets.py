@@ -2,6 +2,7 @@
 
 from claimfold.learners.boosting import BoostingSettings, EarlyStopping
 from claimfold.learners.forest import ForestSettings
+from claimfold.learners.symmetric import SymmetricSettings
 from claimfold.operators.metrics import GINI, LOG_LOSS
 from claimfold.operators.target_encoding import Smoothing
 from claimfold.schema import CATEGORIES, REAL_FEATURES
@@ -126,6 +127,17 @@ RANDOMISED_TREES = ForestSettings(
     random_thresholds=True,
 )
 
+# A booster of symmetric trees, which may serve as a further base model too.
+SYMMETRIC = SymmetricSettings(
+    rounds=900,
+    learning_rate=0.03,
+    depth=8,
+    l2=3.5,
+    newton_steps=4,
+    max_thresholds=8,
+    column_share=0.95,
+)
+
 # The names under which the run log records the settings of a leaf-wise run.
 _LOGGED_SETTINGS = {
     "num_leaves": "max_leaves",
