@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimfold.llm.arrays import byte_view, lists, offsets_of, run_bounds, run_sums, slices
@@ -52,8 +52,12 @@ def shingle_profiles(
     ship_package(spark)
     n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-    block_no = F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block_no).groupBy("block")
+    n_tasks = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_blocks = n_tasks * math.ceil(n_blocks / n_tasks)
+
+    def in_turn(rows: DataFrame, number: str) -> GroupedData:
+        """Hashing so few and heavy groups would give some tasks twice their share."""
+        return rows.repartitionById(n_tasks, number).groupBy(number)
 
     def ask(block: pa.Table) -> pa.Table:
         return _questions(block, width, n_blocks)
@@ -61,12 +65,12 @@ def shingle_profiles(
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _profiles(block, answers, width, threshold)
 
-    answers = (
-        blocks.applyInArrow(ask, "asker long, bucket long, tails binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answers, "asker long, bucket long, commonness binary")
-    )
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(describe, _PROFILE_SCHEMA)
+    block_no = F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_blocks)).cast("int")
+    blocks = in_turn(texts.withColumn("block", block_no), "block")
+    questions = blocks.applyInArrow(ask, "asker int, bucket int, tails binary, counts binary")
+    buckets = in_turn(questions, "bucket")
+    answers = buckets.applyInArrow(_answers, "asker int, bucket int, commonness binary")
+    return blocks.cogroup(in_turn(answers, "asker")).applyInArrow(describe, _PROFILE_SCHEMA)
 
 
 def _questions(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
@@ -78,7 +82,7 @@ def _questions(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
     bounds = run_bounds(hashes)
     hashes = hashes[bounds[:-1]]
     counts = np.diff(bounds).clip(max=_MOST_COUNTED_PER_BLOCK).astype(np.uint8)
-    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int64)
+    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
     bounds = run_bounds(buckets)
     columns = {
         "asker": pa.repeat(block["block"][0], len(bounds) - 1),
