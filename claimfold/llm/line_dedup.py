@@ -32,8 +32,10 @@ UNIT_ENDS = {
     "sentence": r"[\n。！？]|[.!?]\s",
 }
 
-# Shorter units, such as "Yes.", repeat by chance and are no evidence of copying.
+# Shorter units, such as "Yes.", repeat by chance and are no evidence of copying, unless so many
+# repeat in a row that they make a passage.
 _MIN_TELLING_WORDS = 3
+_PASSAGE_WORDS = 50
 
 _RESULT_SCHEMA = """
     kept_text string, removed_spans array<struct<start: long, length: long>>, n_removed long"""
@@ -56,7 +58,8 @@ def remove_repeated_units(
         unit: ``paragraph``, ``line``, or ``sentence``, which cuts lines further and so also finds
             a passage that was pasted into the middle of a line.
         min_words: With 1 every repeat that has a word goes. Otherwise units of fewer than three
-            words go with their neighbours, but do not count towards this minimum.
+            words go with their neighbours, but count towards this minimum only in a run of 50
+            words or more, such as a copied list or menu.
         rank_by: A column that ranks the documents, lowest first and nulls last.
     """
     if unit not in UNIT_ENDS:
@@ -106,13 +109,15 @@ def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
     """Return per document the ``runs`` of consecutive repeats to remove, as ranges of units."""
     in_order = Window.partitionBy(*DOC_KEY).orderBy("unit_no")
     is_telling = F.col("n_words") >= min(_MIN_TELLING_WORDS, min_words)
+    all_words, telling_words = F.sum("n_words"), F.sum(F.when(is_telling, F.col("n_words")))
+    n_words = F.when(all_words >= _PASSAGE_WORDS, all_words).otherwise(telling_words)
     run = F.struct(F.min("unit_no").alias("first"), (F.max("unit_no") + 1).alias("end"))
     return (
         repeats.repartition(*DOC_KEY)
         .dropDuplicates([*DOC_KEY, "unit_no"])
         .withColumn("run_no", F.col("unit_no") - F.row_number().over(in_order))
         .groupBy(*DOC_KEY, "run_no")
-        .agg(run.alias("run"), F.sum(F.when(is_telling, F.col("n_words"))).alias("n_words"))
+        .agg(run.alias("run"), n_words.alias("n_words"))
         .where(F.col("n_words") >= min_words)
         .groupBy(*DOC_KEY)
         .agg(F.sort_array(F.collect_list("run")).alias("runs"))

@@ -78,13 +78,14 @@ def without_repeated_units(texts: Texts, split: str, min_words: int) -> dict[int
         units = []
         for unit in filter(None, regex.split(split, text or "")):
             words = tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", unit.lower()))
-            units.append((words in seen, unit, len(words) * (len(words) >= min(3, min_words))))
+            units.append((words in seen, unit, len(words)))
             seen.add(words)
         kept, spans, position = "", [], 0
         for is_repeat, run in groupby(units, lambda unit: unit[0]):
             _, parts, n_words = zip(*run)
             passage = "".join(parts)
-            if is_repeat and sum(n_words) >= min_words:
+            n_telling = sum(n for n in n_words if n >= min(3, min_words))
+            if is_repeat and (n_telling >= min_words or sum(n_words) >= max(50, min_words)):
                 spans.append((position, len(passage)))
             else:
                 kept += passage

@@ -38,6 +38,19 @@ def test_a_passage_inside_a_line_goes_everywhere_but_the_first_time(documents):
     assert {row.doc_id for row in rows if row.n_removed} == {*range(2, 301), 400, 402}
 
 
+@pytest.mark.parametrize("pattern", ["word{}. ", "entry {}\n"])
+def test_a_passage_of_very_short_units_goes(documents, pattern):
+    # The lists are made up for the test.
+    def listed(n_words: int) -> str:
+        return "".join(map(pattern.format, range(n_words // len(pattern.split()))))
+
+    before, after = f"{prose('before', 20)}\n", prose("after", 20)
+    texts = [listed(60), listed(60), before + listed(60) + after, listed(50), listed(49)]
+    rows = sorted(remove_repeated_units(documents(dict(enumerate(texts)))).collect())
+    assert [row.kept_text for row in rows] == [listed(60), "", before + after, "", listed(49)]
+    assert rows[2].removed_spans == [(len(before), len(listed(60)))]
+
+
 @pytest.mark.parametrize("unit", ["line", "paragraph"])
 def test_the_best_ranked_occurrence_of_every_unit_stays(documents, unit):
     draw = random.Random(0)
