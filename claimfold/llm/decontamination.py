@@ -1,13 +1,15 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-1. Every document is covered with windows of about the items' sizes, each with a SimHash.
-2. A broadcast index of fingerprint blocks finds all item windows within a Hamming radius.
-3. Each hit places the item in the document, where its exact weighted-shingle similarity decides.
-
-Item lengths are rounded down to a short ladder of window sizes. Documents are sampled every few
-words and items at every word, such that every literal copy of an item holds a window equal to an
-indexed one. Edited copies are found if any one of their windows stays within the radius. Windows
-are never shuffled, so the scan costs the same however the corpus is skewed.
+1. An item's anchors are its heaviest shingles, so many that the rest cannot reach the least
+   similarity. A document without any anchor is therefore clean.
+2. The others get a window of about each item size at every word, each with a SimHash.
+3. A broadcast index of fingerprint blocks finds all item windows within a Hamming radius.
+4. Each hit and each anchor places the item in the document, where its exact weighted-shingle
+   similarity decides.
+
+Item lengths are rounded down to a short ladder of window sizes. An edit can push every window of a
+copy out of the radius. Its anchors still place it whole, as long as the edits shift its words by
+at most a fifth of its length. Shingles and windows of documents are never shuffled.
 """
 
 from dataclasses import dataclass
@@ -22,9 +24,10 @@ from claimfold.storage import materialize
 
 ITEM_ID = "item_id"
 
-# Window size and stride, in words. A window fits an item with at least their sum of words.
-_WINDOWS = {1: 1, 3: 2, 7: 2, 11: 3, 17: 4, 25: 5, 39: 8, 63: 12}
+# Each window size, and the fewest words of an item that it fits.
+_WINDOWS = {1: 2, 3: 5, 7: 9, 11: 14, 17: 21, 25: 30, 39: 47, 63: 75}
 _SHORT_WORD_BYTES = 3
+_SIMILARITY_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class LeakSettings:
             and are not looked for.
         min_similarity: The share of an item's shingle weight that a place must hold. A shingle
             weighs less the more items have it, so shared instructions prove little.
-        radius: The most bits in which the fingerprints of a candidate may differ.
+        radius: The most bits in which the fingerprints of matching windows may differ.
         max_index_rows: The most index entries broadcast at once. A larger benchmark is searched
             block by block, with one scan of the documents for each.
     """
@@ -70,9 +73,12 @@ def find_leaks(
         .withColumn("item", F.xxhash64(ITEM_ID, "words"))
     )
     items = materialize(items)
-    places = materialize(candidate_places(texts, items, settings))
+    anchored = materialize(_anchored_places(texts, items, settings))
+    suspects = materialize(texts.join(anchored, DOC_KEY, "left_semi"))
+    proposed = anchored.union(candidate_places(suspects, items, settings))
+    places = materialize(_gathered([proposed.select(*DOC_KEY, F.explode("places").alias("place"))]))
     leaks = (
-        _similarities(texts, items, places, settings.shingle_words)
+        _similarities(suspects, items, places, settings.shingle_words)
         .where(F.col("similarity") >= settings.min_similarity)
         .groupBy(*DOC_KEY)
         .agg(
@@ -99,7 +105,6 @@ def candidate_places(texts: DataFrame, items: DataFrame, settings: LeakSettings)
     keys = F.explode(simhash.block_keys(F.col("fingerprint"), F.col("size"))).alias("key")
     probes = _document_windows(texts, sorted(sizes)).select(*DOC_KEY, "start", "fingerprint", keys)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("entry.fingerprint")))
-    first = (F.col("start") - F.col("entry.start")).alias("first")
 
     def hits(block: DataFrame) -> DataFrame:
         entry = F.struct("item", "n_words", "start", "fingerprint").alias("entry")
@@ -108,10 +113,46 @@ def candidate_places(texts: DataFrame, items: DataFrame, settings: LeakSettings)
             .select("*", F.explode(F.lit(variations)).alias("flips"))
             .select("entry", F.col("key").bitwiseXOR(F.col("flips")).alias("key"))
         )
-        near = probes.join(F.broadcast(index), "key").where(distance <= settings.radius)
-        return near.select(*DOC_KEY, F.struct("entry.item", "entry.n_words", first).alias("place"))
+        return _placed(probes.join(F.broadcast(index), "key").where(distance <= settings.radius))
+
+    return _gathered([hits(block) for block in blocks])
+
+
+def _anchored_places(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Return per document the ``places`` at which it has one of an item's anchors."""
+    anchors = materialize(_anchors(items, settings))
+    keys = let(_words(F.col("text")), lambda words: _shingle_keys(words, settings.shingle_words))
+    probes = texts.select(*DOC_KEY, F.posexplode(keys).alias("start", "key"))
+    entry = F.struct("item", "n_words", "start").alias("entry")
+    blocks = _blocks(anchors, anchors.count(), max(1, settings.max_index_rows))
+    indexes = (F.broadcast(block.select(entry, "key")) for block in blocks)
+    return _gathered([_placed(probes.join(index, "key")) for index in indexes])
+
+
+def _anchors(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Return the ``key`` and ``start`` of the shingles of which every leak of an item has one."""
+    width, of_item = settings.shingle_words, Window.partitionBy("item")
+    weight = F.sum("weight")
+    running_share = weight.over(of_item.orderBy("weight", "shingle")) / weight.over(of_item)
+    heaviest = (
+        _weighted_shingles(items, width)
+        .select("item", F.inline("shingles"))
+        .withColumn("running_share", running_share)
+        .where(F.col("running_share") >= settings.min_similarity - 10**-_SIMILARITY_DECIMALS)
+        .select("item", _shingle_keys(F.split("shingle", " "), width)[0].alias("key"))
+    )
+    keys = F.posexplode(_shingle_keys(F.col("words"), width)).alias("start", "key")
+    shingles = items.select("item", F.size("words").alias("n_words"), keys)
+    return shingles.join(heaviest, ["item", "key"], "left_semi")
+
+
+def _placed(hits: DataFrame) -> DataFrame:
+    first = (F.col("start") - F.col("entry.start")).alias("first")
+    return hits.select(*DOC_KEY, F.struct("entry.item", "entry.n_words", first).alias("place"))
 
-    found = reduce(DataFrame.union, map(hits, blocks))
+
+def _gathered(parts: list[DataFrame]) -> DataFrame:
+    found = reduce(DataFrame.union, parts)
     return found.groupBy(*DOC_KEY).agg(F.collect_set("place").alias("places"))
 
 
@@ -128,7 +169,7 @@ def _blocks(windows: DataFrame, n_windows: int, limit: int) -> list[DataFrame]:
 def _item_windows(items: DataFrame) -> DataFrame:
     """Fingerprint every window of each item, at the greatest size that fits it."""
     n_words = F.size("words")
-    size = F.greatest(*(F.when(n_words >= sum(each), each[0]) for each in _WINDOWS.items()))
+    size = F.greatest(*(F.when(n_words >= fewest, each) for each, fewest in _WINDOWS.items()))
     windows = items.select(
         "item", n_words.alias("n_words"), size.alias("size"), _features(F.col("words"))
     ).withColumn("start", F.explode(F.sequence(F.lit(0), F.size("features") - F.col("size"))))
@@ -136,13 +177,11 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    shapes = ", ".join(f"({size}, {_WINDOWS[size]})" for size in sizes)
-    shapes = F.expr(f"array({shapes})").cast("array<struct<size: int, stride: int>>")
-    fitting = F.filter(shapes, lambda shape: shape["size"] <= F.size("features"))
-    starts = F.sequence(F.lit(0), F.size("features") - F.col("size"), F.col("stride"))
+    fitting = F.filter(F.lit(sizes).cast("array<int>"), lambda size: size <= F.size("features"))
+    starts = F.sequence(F.lit(0), F.size("features") - F.col("size"))
     windows = (
         texts.select(*DOC_KEY, _features(_words(F.col("text"))))
-        .select("*", F.inline(fitting))
+        .select("*", F.explode(fitting).alias("size"))
         .withColumn("start", F.explode(starts))
     )
     return simhash.with_fingerprint(windows, [*DOC_KEY, "size", "start"])
@@ -173,7 +212,7 @@ def _similarities(texts: DataFrame, items: DataFrame, places: DataFrame, width:
 
     def similarity(present: Column) -> Column:
         shared = F.filter("shingles", lambda each: F.array_contains(present, each["shingle"]))
-        return F.round(weight_of(shared) / weight_of(F.col("shingles")), 9)
+        return F.round(weight_of(shared) / weight_of(F.col("shingles")), _SIMILARITY_DECIMALS)
 
     pairs = passages.select("*", salt).join(copies, ["item", "salt"])
     measured = let(_shingles(F.col("passage"), width), similarity)
@@ -215,3 +254,11 @@ def _shingles(words: Column, width: int) -> Column:
         starts, lambda _, at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(width)))
     )
     return F.array_distinct(shingles)
+
+
+def _shingle_keys(words: Column, width: int) -> Column:
+    """Hash the shingle that starts at each word."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    return F.transform(
+        starts, lambda _, at: F.xxhash64(*(F.get(words, at + step) for step in range(width)))
+    )

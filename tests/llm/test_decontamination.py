@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimfold.llm import simhash
-from claimfold.llm.decontamination import LeakSettings, find_leaks
-from tests.llm.made_up import ODD_TEXTS, passed_on, prose, with_clashing_columns
+from claimfold.llm.decontamination import LeakSettings, candidate_places, find_leaks
+from tests.llm import brute_force
+from tests.llm.made_up import ODD_TEXTS, edited, passed_on, prose, with_clashing_columns
 
 
 @pytest.fixture
@@ -64,6 +65,32 @@ def test_every_literal_copy_is_found_at_any_length_and_offset(documents, benchma
         assert (row.contaminated, row.item_ids, row.similarity) == expected
 
 
+def test_a_single_intact_window_is_a_candidate_at_any_offset(spark, documents):
+    # Of an item of 75 words, the first 64 make exactly one window.
+    words = prose("item", 75).replace(".", "").split()
+    items = spark.createDataFrame([(1, words)], "item long, words array<string>").coalesce(1)
+    texts = documents({offset: " ".join(["pad"] * offset + words[:64]) for offset in range(13)})
+    found = candidate_places(texts.withColumn("variant", F.lit(0)), items, LeakSettings(radius=0))
+    offsets = {row.doc_id for row in found.collect() if (1, 75, row.doc_id) in row.places}
+    assert offsets == set(range(13))
+
+
+def test_every_edited_copy_that_is_similar_enough_is_found(documents, benchmark):
+    # The items and their corrupted copies are made up for the test.
+    items = {size: " ".join(f"w{size}x{no}" for no in range(size)) for size in (24, 30, 47, 75)}
+    texts, expected = {}, {}
+    for size, item in items.items():
+        shingles = brute_force.shingle_set(item)
+        for no in range(1000 * size, 1000 * size + 150):
+            texts[no] = f"{'pad ' * (no % 13)}{edited(item, 1 + no % 3, no)} the end"
+            share = len(shingles & brute_force.shingle_set(texts[no])) / len(shingles)
+            if share >= 0.75:
+                expected[no] = [size], pytest.approx(share)
+    rows = find_leaks(documents(texts), benchmark(items.items())).where("contaminated").collect()
+    assert 0 < len(expected) < len(texts)
+    assert {row.doc_id: (row.item_ids, row.similarity) for row in rows} == expected
+
+
 def test_edits_case_shared_phrases_and_odd_rows(documents, benchmark):
     words, intro = prose("item", 54).replace(".", "").split(), prose("instructions", 40)
     items = [
