@@ -19,6 +19,7 @@ from claimfold.llm.documents import (
     ROW,
     ROW_TEXT,
     keyed,
+    let,
     text_or_empty,
     with_results,
 )
@@ -37,6 +38,11 @@ UNIT_ENDS = {
 _MIN_TELLING_WORDS = 3
 _PASSAGE_WORDS = 50
 
+# A whole line in so many documents is boilerplate. One of under three words gets there by chance
+# in a large corpus, so it must also be in this share of the documents.
+_BOILERPLATE_DOCUMENTS = 10
+_BOILERPLATE_SHARE = 0.01
+
 _RESULT_SCHEMA = """
     kept_text string, removed_spans array<struct<start: long, length: long>>, n_removed long"""
 
@@ -52,6 +58,9 @@ def remove_repeated_units(
     if together they have ``min_words`` words. Spans give ``start`` (from 0) and ``length`` in code
     points of the original text.
 
+    Boilerplate goes however short it is, everywhere but the first time: a whole line that ten
+    documents share unit for unit, and at least one in a hundred if it has under three words.
+
     A null text stays null. A text that is removed entirely becomes empty and keeps its row.
 
     Args:
@@ -69,7 +78,10 @@ def remove_repeated_units(
     units = F.regexp_extract_all(text_or_empty(ROW_TEXT), F.lit(pattern), 0)
     with Staging(docs.sparkSession) as staging:
         digests = staging.table(_digests(rows, units, rank_by))
-        runs = materialize(_long_runs(_repeats(digests, staging), min_words))
+        shared = staging.table(_shared_units(digests, staging))
+        n_documents = digests.where("place.unit_no = 0").select("place").distinct().count()
+        boilerplate = _boilerplate(staging.table(_whole_lines(shared)), n_documents, staging)
+        runs = materialize(_merged(_long_runs(shared, min_words).unionByName(boilerplate)))
     whole = F.array(F.col(ROW_TEXT).cast("string"))
     cut = row_function(docs.sparkSession, _without_runs, _RESULT_SCHEMA)
     results = cut(F.when(F.isnull("runs"), whole).otherwise(units), "runs")
@@ -77,7 +89,22 @@ def remove_repeated_units(
 
 
 def _digests(rows: DataFrame, units: Column, rank_by: str | None) -> DataFrame:
-    """Return each unit's ``digest``, ``n_words`` and ``place``, a struct that sorts by rank."""
+    """Return each unit's ``digest``, ``n_words`` and ``place``, a struct that sorts by rank.
+
+    ``starts_line`` and ``ends_line`` tell where in its line the unit stands.
+    """
+
+    def in_lines(units: Column) -> Column:
+        def described(unit: Column, no: Column) -> Column:
+            return F.struct(
+                no.alias("unit_no"),
+                unit.alias("unit"),
+                ((no == 0) | F.get(units, no - 1).contains("\n")).alias("starts_line"),
+                ((no == F.size(units) - 1) | unit.contains("\n")).alias("ends_line"),
+            )
+
+        return F.transform(units, described)
+
     ranks = []
     if rank_by:
         rank = F.col(ROW)[rank_by]
@@ -87,38 +114,101 @@ def _digests(rows: DataFrame, units: Column, rank_by: str | None) -> DataFrame:
     n_spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" ")))
     return (
         rows.where(F.col(DOC_ID).isNotNull())
-        .select(document, F.posexplode(units).alias("unit_no", "unit"))
-        .select("document", "unit_no", words.alias("words"))
+        .select(document, F.inline(let(units, in_lines)))
+        .select("document", "unit_no", "starts_line", "ends_line", words.alias("words"))
         .select(
             F.xxhash64("words").alias("digest"),
             F.when(F.col("words") == "", 0).otherwise(n_spaces + 1).alias("n_words"),
             F.struct("document.*", "unit_no").alias("place"),
+            "starts_line",
+            "ends_line",
         )
     )
 
 
-def _repeats(digests: DataFrame, staging: Staging) -> DataFrame:
-    """Return the units that are not the earliest with their digest."""
+def _shared_units(digests: DataFrame, staging: Staging) -> DataFrame:
+    """Return the units whose digest occurs again. All but the earliest have ``is_repeat``."""
     groups = digests.groupBy("digest").agg(F.count("*").alias(LOAD), F.min("place").alias("first"))
     repeated = staging.table(groups.where(F.col(LOAD) > 1))
     occurrences = join_spread(digests, repeated, ["digest"], F.hash("place"))
-    return occurrences.where("place != first").select("place.*", "n_words")
+    return occurrences.select(*digests.columns, F.expr("place != first").alias("is_repeat"))
 
 
-def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Return per document the ``runs`` of consecutive repeats to remove, as ranges of units."""
+def _numbered_runs(units: DataFrame) -> DataFrame:
+    """Keep each unit once, and give consecutive units of a document the same ``run_no``."""
     in_order = Window.partitionBy(*DOC_KEY).orderBy("unit_no")
+    return (
+        units.select("*", *(f"place.{name}" for name in (*DOC_KEY, "unit_no")))
+        .withColumn("previous", F.lag("unit_no", default=-1).over(in_order))
+        .withColumn("run_no", F.col("unit_no") - F.dense_rank().over(in_order))
+        .where("unit_no != previous")
+    )
+
+
+def _long_runs(shared: DataFrame, min_words: int) -> DataFrame:
+    """Return the runs of consecutive repeats to remove, as units from ``first`` to ``end``."""
     is_telling = F.col("n_words") >= min(_MIN_TELLING_WORDS, min_words)
     all_words, telling_words = F.sum("n_words"), F.sum(F.when(is_telling, F.col("n_words")))
     n_words = F.when(all_words >= _PASSAGE_WORDS, all_words).otherwise(telling_words)
-    run = F.struct(F.min("unit_no").alias("first"), (F.max("unit_no") + 1).alias("end"))
     return (
-        repeats.repartition(*DOC_KEY)
-        .dropDuplicates([*DOC_KEY, "unit_no"])
-        .withColumn("run_no", F.col("unit_no") - F.row_number().over(in_order))
+        _numbered_runs(shared.where("is_repeat"))
         .groupBy(*DOC_KEY, "run_no")
-        .agg(run.alias("run"), n_words.alias("n_words"))
+        .agg(*_unit_range(), n_words.alias("n_words"))
         .where(F.col("n_words") >= min_words)
+        .select(*DOC_KEY, "first", "end")
+    )
+
+
+def _whole_lines(shared: DataFrame) -> DataFrame:
+    """Return the lines that have a word and consist of shared units, each with a ``digest``."""
+    in_order = Window.partitionBy(*DOC_KEY).orderBy("unit_no")
+    digests = F.sort_array(F.collect_list(F.struct("unit_no", "digest")))["digest"]
+    return (
+        _numbered_runs(shared)
+        .withColumn("line_no", F.count_if("starts_line").over(in_order))
+        .groupBy(*DOC_KEY, "run_no", "line_no")
+        .agg(
+            *_unit_range(),
+            F.xxhash64(digests).alias("digest"),
+            F.sum("n_words").alias("n_words"),
+            F.min("place").alias("place"),
+            (F.bool_or("starts_line") & F.bool_or("ends_line")).alias("is_whole"),
+        )
+        .where("is_whole AND n_words > 0")
+        .select("digest", "n_words", "place", "first", "end")
+    )
+
+
+def _boilerplate(lines: DataFrame, n_documents: int, staging: Staging) -> DataFrame:
+    """Return all but the earliest of each line that many documents share, as ranges of units."""
+    document = [f"place.{name}" for name in DOC_KEY]
+    groups = lines.groupBy("digest", "n_words").agg(
+        F.count("*").alias(LOAD),
+        F.count_distinct(*document).alias("n_documents"),
+        F.min("place").alias("earliest"),
+    )
+    is_telling = F.col("n_words") >= _MIN_TELLING_WORDS
+    is_common = (F.col("n_documents") >= _BOILERPLATE_DOCUMENTS) & (
+        is_telling | (F.col("n_documents") >= _BOILERPLATE_SHARE * n_documents)
+    )
+    common = staging.table(groups.where(is_common).select("digest", LOAD, "earliest"))
+    occurrences = join_spread(lines, common, ["digest"], F.hash("place"))
+    return occurrences.where("place != earliest").select(*document, "first", "end")
+
+
+def _unit_range() -> list[Column]:
+    return [F.min("unit_no").alias("first"), (F.max("unit_no") + 1).alias("end")]
+
+
+def _merged(unit_ranges: DataFrame) -> DataFrame:
+    """Return per document its sorted ``runs``, in which ranges that touch or overlap are one."""
+    in_order = Window.partitionBy(*DOC_KEY).orderBy("first", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        unit_ranges.withColumn("after_gap", F.col("first") > reached)
+        .withColumn("run_no", F.count_if("after_gap").over(in_order))
+        .groupBy(*DOC_KEY, "run_no")
+        .agg(F.struct(F.min("first").alias("first"), F.max("end").alias("end")).alias("run"))
         .groupBy(*DOC_KEY)
         .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )

@@ -51,6 +51,23 @@ def test_a_passage_of_very_short_units_goes(documents, pattern):
     assert rows[2].removed_spans == [(len(before), len(listed(60)))]
 
 
+def test_short_lines_that_many_documents_share_go_and_clean_documents_stay(documents):
+    # The footer is made up for the test.
+    footer = "Made by hand. All rights reserved.\nContact us\n"
+    middles = [footer] * 20 + ["Yes.\n"] * 12 + ["See you soon.\n"] * 9
+    middles += [f"Case {no}. Made by hand. All rights reserved.\n" for no in range(20)]
+    middles += [f"Made by hand. Case {no}. All rights reserved.\n" for no in range(20)]
+    middles += [""] * 1400
+    texts = {no: f"Opening {no}.\n{middle}Closing {no}." for no, middle in enumerate(middles)}
+    rows = remove_repeated_units(documents([*texts.items(), (1, texts[1])])).collect()
+    assert len(rows) == len(texts) + 1
+    expected = {
+        no: (texts[no].replace(footer, ""), [(texts[no].index(footer), len(footer))])
+        for no in range(1, 20)
+    }
+    assert_equal_to_brute_force(rows, expected)
+
+
 @pytest.mark.parametrize("unit", ["line", "paragraph"])
 def test_the_best_ranked_occurrence_of_every_unit_stays(documents, unit):
     draw = random.Random(0)
