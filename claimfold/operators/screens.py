@@ -4,15 +4,21 @@ The category screens never join encodings back to the rows. All rows of a level
 same score, so the counts per level and fold are all that the metrics need.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import double_literal, entry_at, quoted
 from claimfold.functions.probability import surprise
-from claimfold.operators.metrics import ranking_scores, ranking_scores_from_counts
+from claimfold.operators.many_ginis import many_ginis
+from claimfold.operators.metrics import ranking_scores_from_counts
+from claimfold.operators.parcels import in_blocks
 from claimfold.operators.running import running_sums
 from claimfold.operators.splits import for_each
 from claimfold.operators.statistics import claim_rate, for_every_feature, value_counts
@@ -29,6 +35,8 @@ from claimfold.storage import materialize
 # Encodings and gains that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
+_PRODUCT_BLOCK_ROWS = 2**17
+
 
 def category_ginis(
     rows: DataFrame, columns: Sequence[str], n_folds: int, smoothing: Smoothing, label: str = LABEL
@@ -69,20 +77,23 @@ def cross_ginis(
 def product_ginis(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """Return the ``gini`` of each pairwise product, beside ``gini_a`` and ``gini_b`` alone."""
     pairs = list(combinations(columns, 2))
-    scores = [f"double({quoted(a)}) * {quoted(b)}" for a, b in pairs]
-    scores += [f"double({quoted(name)})" for name in columns]
-    scored = rows.selectExpr(label, f"posexplode(array({', '.join(scores)})) AS (score_no, value)")
-    ginis = materialize(ranking_scores(scored, ["score_no"], "value", label))
-
-    number = F.col("score_no")
-    rated = ginis.where(number < len(pairs)).select(*_pair_names(pairs, number), "gini")
-    for side in "ab":
-        factors = ginis.where(number >= len(pairs)).select(
-            entry_at(columns, number - len(pairs)).alias(f"feature_{side}"),
-            F.col("gini").alias(f"gini_{side}"),
-        )
-        rated = rated.join(F.broadcast(factors), f"feature_{side}")
-    return rated.select("feature_a", "feature_b", "gini", "gini_a", "gini_b")
+    factors = [*pairs, *((name,) for name in columns)]
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in in_blocks(batches, _PRODUCT_BLOCK_ROWS):
+            labels, values = np.asarray(batch[0]), dict(zip(columns, batch.columns[1:]))
+            for score_no, names in enumerate(factors):
+                product = reduce(pc.multiply, map(values.get, names))
+                if product.null_count < len(product):
+                    is_known = np.asarray(product.is_valid())
+                    yield score_no, labels[is_known], product.drop_null().to_numpy()
+
+    doubles = (f"double({quoted(name)}) AS _{no}" for no, name in enumerate([label, *columns]))
+    by_number = many_ginis(rows.selectExpr(*doubles), products)
+    ginis = {factors[score_no]: gini for score_no, gini in by_number.items()}
+    rated = [(a, b, ginis[a, b], ginis[(a,)], ginis[(b,)]) for a, b in pairs if (a, b) in ginis]
+    schema = "feature_a string, feature_b string, gini double, gini_a double, gini_b double"
+    return rows.sparkSession.createDataFrame(rated, schema)
 
 
 def smoothing_losses(
