@@ -5,13 +5,10 @@ one place where the library uses an RDD: it spares each scan query planning and
 of rows to arrays. Tasks keep no state, so a lost block is simply computed again.
 """
 
-import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
-from itertools import batched
 from operator import add
 from pickle import dumps, loads
 from typing import NamedTuple
@@ -24,22 +21,20 @@ from pyspark.sql import functions as F
 
 from claimfold.functions.columns import value_for
 from claimfold.functions.randomness import uniform
-from claimfold.learners.binning import (
-    ARROW_BATCHES_PER_BLOCK,
-    coded_features,
-    from_binary,
-    rows_by_fold,
-)
-from claimfold.learners.boosting.histograms import Layout
+from claimfold.learners.binning import coded_features, from_binary, rows_by_fold
+from claimfold.learners.boosting.histograms import BinRouter, Layout
 from claimfold.learners.boosting.settings import BoostingSettings
-from claimfold.learners.boosting.trees import Path, Router, Tree, to_probability
+from claimfold.learners.boosting.trees import Path, Tree, to_probability
+from claimfold.operators.parcels import in_blocks
 from claimfold.schema import FOLD, LABEL
+from claimfold.session import prepare_worker
 from claimfold.storage import materialize
 
 ROW_HASH = "_row_hash"
 # A row hash has one bit less than a bag, so that their product fits into a signed 64-bit integer.
 BAG_BITS = 32
 
+_BLOCK_ROWS = 2**17
 _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 4_000_000
 # How many partial sums of one model are added up in one place.
@@ -67,7 +62,11 @@ def row_hash(key: str) -> Column:
 
 def is_in_bag[T: (np.ndarray, Column)](row_hashes: T, bag: int, share: float) -> T:
     """A bag is an odd multiplier: it holds the rows whose hash, so multiplied, is small enough."""
-    return row_hashes * bag % 2**BAG_BITS < math.ceil(share * 2**BAG_BITS)
+    limit = math.ceil(share * 2**BAG_BITS)
+    if isinstance(row_hashes, np.ndarray):
+        # A 32-bit product overflows into just this remainder, without a division.
+        return row_hashes.astype(np.uint32, copy=False) * np.uint32(bag) < limit
+    return row_hashes * bag % 2**BAG_BITS < limit
 
 
 @dataclass(frozen=True)
@@ -90,14 +89,24 @@ class BlockView:
         self._masks: dict[Node, np.ndarray] = {}
         self.layout = layout
         self.codes = block.codes[key.settings.max_bins]
-        self.router = Router(len(self.codes), cache(partial(layout.column, self.codes)))
-        self.margins = self.router.margins(trees, block.margins.get(key, 0.0))
-
-    def derivatives(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return each row's gradient and hessian of the weighted log loss."""
-        labels, probabilities = self._block.labels, to_probability(self.margins)
+        self.router = BinRouter(layout, self.codes)
+        self._trees = trees
+        self._cached_margins = np.broadcast_to(block.margins.get(key, 0.0), len(self.codes))
+
+    @property
+    def margins(self) -> np.ndarray:
+        """The current log odds of all rows."""
+        return self.router.margins(self._trees, self._cached_margins)
+
+    def derivatives(self, rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the weighted log loss's gradients and hessians of some rows, given their codes."""
+        margins = BinRouter(self.layout, codes).margins(self._trees, self._cached_margins[rows])
+        labels, probabilities = self._block.labels.take(rows), to_probability(margins)
+        gradients, hessians = probabilities - labels, probabilities * (1 - probabilities)
+        if self._settings.claim_weight == 1:
+            return gradients, hessians
         weights = np.where(labels, self._settings.claim_weight, 1.0)
-        return weights * (probabilities - labels), weights * probabilities * (1 - probabilities)
+        return weights * gradients, weights * hessians
 
     def mask(self, bag: int, path: Path = ()) -> np.ndarray:
         """Tell which rows are in the bag and reach the node."""
@@ -112,8 +121,10 @@ class BlockView:
 
     def histograms(self, nodes: Sequence[Node]) -> np.ndarray:
         """Return this block's share of the histogram of each node."""
-        masks = [self.mask(*node) for node in nodes]
-        return self.layout.histograms(self.codes, masks, *self.derivatives())
+        members = [np.flatnonzero(self.mask(*node)) for node in nodes]
+        rows = np.concatenate(members)
+        codes = self.codes.T.take(rows, axis=1).T
+        return self.layout.sums(codes, list(map(len, members)), *self.derivatives(rows, codes))
 
 
 # By fold, and then by the limit on the bins.
@@ -160,7 +171,7 @@ class BlockScanner:
         work = [(key, request, self._lacking(key, trees[key])) for key, request in requests.items()]
 
         def answer(partition: int, blocks: Iterable[Block]) -> Iterable:
-            spare_loaded_modules()
+            prepare_worker()
             sums = {}
             for block in blocks:
                 for number, (key, request, lacking) in enumerate(work):
@@ -211,8 +222,8 @@ def _partition_of(fold_sizes: Mapping[int, int], n_partitions: int) -> Column:
 
 
 def _to_blocks(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
-    for batch in map(pa.concat_batches, batched(batches, ARROW_BATCHES_PER_BLOCK)):
-        row_hashes = batch[ROW_HASH].to_numpy().view(np.uint64)
+    for batch in in_blocks(batches, _BLOCK_ROWS):
+        row_hashes = batch[ROW_HASH].to_numpy().astype(np.uint32)
         labels = batch[LABEL].to_numpy() == 1
         for fold, rows in rows_by_fold(batch[FOLD]):
             packed, codes = from_binary(batch["codes"].take(rows)), {}
@@ -232,12 +243,6 @@ def partition_count(context: SparkContext, n_rows: int) -> int:
     return max(math.ceil(n_rows / _MAX_PARTITION_ROWS), worthwhile, 2)
 
 
-@cache
-def spare_loaded_modules() -> None:
-    """Keep the garbage collection that follows every task from walking all imported modules."""
-    gc.freeze()
-
-
 def cached(blocks: RDD) -> RDD:
     """Keep blocks in memory, and on disk where they do not fit."""
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)

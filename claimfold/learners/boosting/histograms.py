@@ -1,7 +1,7 @@
 """Packed bins, the histograms summed from them, and the splits that a histogram offers."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property, partial
 from math import prod
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ import numpy as np
 
 from claimfold.learners.binning import FeatureBins
 from claimfold.learners.boosting.settings import GAIN_DECIMALS, BoostingSettings, Totals
-from claimfold.learners.boosting.trees import Split
+from claimfold.learners.boosting.trees import Router, Split
 
 _CODES_PER_BYTE = 256
 
@@ -17,21 +17,23 @@ _CODES_PER_BYTE = 256
 class Layout:
     """How the bins of one fold's features are stored.
 
-    Neighbouring features with few bins share one code, such as eight flags in a byte. That
+    Several features with few bins share one code, such as eight flags in a byte. That
     shrinks the cached rows, and one count per code serves all the features in it. A histogram
     has three rows (gradients, hessians, row counts) and a column for every bin of every feature.
     """
 
     def __init__(self, bins: Sequence[FeatureBins]) -> None:
         self.bins = bins
-        self._bundles: list[list[int]] = [[]]
-        for feature, feature_bins in enumerate(bins):
-            last = self._bundles[-1]
-            if last and prod(self._shape(last)) * feature_bins.size > _CODES_PER_BYTE:
-                self._bundles.append([])
-            self._bundles[-1].append(feature)
-        self._offsets = np.cumsum([0, *(prod(self._shape(each)) for each in self._bundles)])
-        self._code_type = np.min_scalar_type(np.diff(self._offsets).max() - 1)
+        self._bundles: list[list[int]] = []
+        # Counting costs the same for every code, so the widest features choose their place first.
+        for feature in sorted(range(len(bins)), key=lambda feature: -bins[feature].size):
+            room = _CODES_PER_BYTE // bins[feature].size
+            if bundle := next((b for b in self._bundles if prod(self._shape(b)) <= room), None):
+                bundle.append(feature)
+            else:
+                self._bundles.append([feature])
+        self._n_codes = [prod(self._shape(bundle)) for bundle in self._bundles]
+        self._code_type = np.min_scalar_type(max(self._n_codes) - 1)
 
     def pack(self, matrix: np.ndarray) -> np.ndarray:
         """Return the codes of a matrix of rows by features, as bytes."""
@@ -44,12 +46,23 @@ class Layout:
     def unpack(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the codes at the start of each row of bytes, and the bytes that follow."""
         own, rest = np.hsplit(packed, [len(self._bundles) * self._code_type.itemsize])
-        return own.copy().view(self._code_type), rest
+        return np.asfortranarray(own.copy().view(self._code_type)), rest
+
+    def bin_numbers(self, codes: np.ndarray, feature: int) -> np.ndarray:
+        """Unpack a feature as the numbers of its bins."""
+        (place, stride), size = self._places[feature], self.bins[feature].size
+        if size == 1:
+            return np.zeros(len(codes), np.uint8)
+        leading = codes[:, place] // stride
+        if stride * size == self._n_codes[place]:
+            return leading
+        # Numpy divides whole arrays many times faster than it takes remainders.
+        return leading - leading // size * size
 
     def column(self, codes: np.ndarray, feature: int) -> np.ndarray:
         """Unpack a feature as the lower bounds of its bins, which every split treats alike."""
-        place, values = self._decoders[feature]
-        return values.take(codes[:, place])
+        values = np.append(self.bins[feature].lower_bounds, np.nan)
+        return values.take(self.bin_numbers(codes, feature))
 
     def histograms(
         self,
@@ -59,19 +72,37 @@ class Layout:
         hessians: np.ndarray,
     ) -> np.ndarray:
         """Return one histogram for each node, given as a mask of its rows."""
-        n_codes, n_bundles = self._offsets[-1], len(self._bundles)
-        by_code = np.empty((len(nodes), 3, n_codes))
-        for sums, mask in zip(by_code, nodes):
-            rows = np.flatnonzero(mask)
-            cells = (codes.take(rows, axis=0) + self._offsets[:-1]).ravel()
-            sums[0] = np.bincount(cells, gradients.take(rows).repeat(n_bundles), n_codes)
-            sums[1] = np.bincount(cells, hessians.take(rows).repeat(n_bundles), n_codes)
-            sums[2] = np.bincount(cells, minlength=n_codes)
-        parts = np.split(by_code.reshape(-1, n_codes), self._offsets[1:-1], axis=1)
+        members = [np.flatnonzero(mask) for mask in nodes]
+        rows = np.concatenate(members)
+        return self.sums(codes[rows], list(map(len, members)), gradients[rows], hessians[rows])
+
+    def sums(
+        self,
+        codes: np.ndarray,
+        node_sizes: Sequence[int],
+        gradients: np.ndarray,
+        hessians: np.ndarray,
+    ) -> np.ndarray:
+        """Return one histogram for each node, given their rows and derivatives node after node."""
+        n_nodes, width = len(node_sizes), max(self._n_codes)
+        firsts = (np.arange(n_nodes) * width).repeat(node_sizes)
+        cells = np.empty_like(firsts)
+        # As one complex number, a gradient and its hessian are added in a single step.
+        pairs = np.empty(len(codes), complex)
+        pairs.real, pairs.imag = gradients, hessians
+        sums = np.zeros((len(self._bundles), n_nodes * width), complex)
+        counts = np.empty(sums.shape)
+        for place, column in enumerate(codes.T):
+            np.add(firsts, column, out=cells)
+            np.add.at(sums[place], cells, pairs)
+            counts[place] = np.bincount(cells, minlength=n_nodes * width)
+        by_code = np.stack([sums.real, sums.imag, counts], axis=1).reshape(len(sums), -1, width)
         by_bin = [
-            part if spread is None else part @ spread for part, spread in zip(parts, self._spreads)
+            part[:, :n_codes] if spread is None else part[:, :n_codes] @ spread
+            for part, n_codes, spread in zip(by_code, self._n_codes, self._spreads)
         ]
-        return np.hstack(by_bin).reshape(len(nodes), 3, -1)
+        in_order = np.hstack(by_bin).take(self._bin_order, axis=1)
+        return np.ascontiguousarray(in_order.reshape(3, n_nodes, -1).swapaxes(0, 1))
 
     def _shape(self, bundle: Sequence[int]) -> list[int]:
         return [self.bins[feature].size for feature in bundle]
@@ -82,12 +113,19 @@ class Layout:
         return np.unravel_index(np.arange(prod(shape)), shape)
 
     @cached_property
-    def _decoders(self) -> list[tuple[int, np.ndarray]]:
-        return [
-            (place, np.append(self.bins[feature].lower_bounds, np.nan)[digits])
+    def _places(self) -> dict[int, tuple[int, int]]:
+        """For each feature, which code holds it and what one of its bins adds to that code."""
+        return {
+            feature: (place, prod(self._shape(bundle[turn + 1 :])))
             for place, bundle in enumerate(self._bundles)
-            for feature, digits in zip(bundle, self._digits(bundle))
-        ]
+            for turn, feature in enumerate(bundle)
+        }
+
+    @cached_property
+    def _bin_order(self) -> np.ndarray:
+        """Puts bins that are listed code by code into the order of their features."""
+        features = [feature for bundle in self._bundles for feature in bundle]
+        return np.repeat(features, self._shape(features)).argsort(stable=True)
 
     @cached_property
     def _spreads(self) -> list[np.ndarray | None]:
@@ -100,6 +138,19 @@ class Layout:
         ]
 
 
+class BinRouter(Router):
+    """Routes packed rows by the numbers of their bins, without unpacking them to values."""
+
+    def __init__(self, layout: Layout, codes: np.ndarray) -> None:
+        super().__init__(len(codes), cache(partial(layout.bin_numbers, codes)))
+        self._bins = layout.bins
+
+    def _compare(self, split: Split) -> np.ndarray:
+        numbers, (lower_bounds, _) = self._column(split.feature), self._bins[split.feature]
+        left = numbers < int(lower_bounds.searchsorted(split.threshold))
+        return left | (numbers == len(lower_bounds)) if split.missing_left else left
+
+
 class Ratings(NamedTuple):
     """A node's sums, and each split's gain (minus infinity if not allowed) and left sums."""
 

@@ -69,9 +69,7 @@ class Router:
         if split not in self._sides:
             if len(self._sides) == _MAX_REMEMBERED_SPLITS:
                 self._sides.clear()
-            values, threshold = self._column(split.feature), split.threshold
-            left = ~(values >= threshold) if split.missing_left else values < threshold
-            self._sides[split] = left
+            self._sides[split] = self._compare(split)
         return self._sides[split]
 
     def leaf_numbers(self, tree: Tree) -> np.ndarray:
@@ -94,6 +92,10 @@ class Router:
             margins += np.take(leaf_values(tree), self.leaf_numbers(tree))
         return margins
 
+    def _compare(self, split: Split) -> np.ndarray:
+        values, threshold = self._column(split.feature), split.threshold
+        return ~(values >= threshold) if split.missing_left else values < threshold
+
     def _leaf_numbers(self, tree: Tree, first: np.integer) -> tuple[np.ndarray, np.integer]:
         if not isinstance(tree, Branch):
             return first, first + 1
