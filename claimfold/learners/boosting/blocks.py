@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from claimfold.functions.columns import value_for
 from claimfold.functions.randomness import uniform
-from claimfold.learners.binning import coded_features, from_binary, rows_by_fold
+from claimfold.learners.binning import from_binary, rows_by_fold, to_binary
 from claimfold.learners.boosting.histograms import BinRouter, Layout
 from claimfold.learners.boosting.settings import BoostingSettings
 from claimfold.learners.boosting.trees import Path, Tree, to_probability
-from claimfold.operators.parcels import in_blocks
+from claimfold.operators.parcels import in_blocks, opened
 from claimfold.schema import FOLD, LABEL
 from claimfold.session import prepare_worker
 from claimfold.storage import materialize
@@ -34,6 +34,7 @@ ROW_HASH = "_row_hash"
 # A row hash has one bit less than a bag, so that their product fits into a signed 64-bit integer.
 BAG_BITS = 32
 
+_CODED_SCHEMA = f"{FOLD} int, {ROW_HASH} bigint, {LABEL} int, codes binary"
 _BLOCK_ROWS = 2**17
 _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 4_000_000
@@ -41,7 +42,11 @@ _MAX_PARTITION_ROWS = 4_000_000
 _FAN_IN = 32
 # Margins are cached anew once scans have applied this many trees per fold on top of them.
 _TREES_PER_REFRESH = 256
-_REFRESHES_PER_CHECKPOINT = 8
+# Most of a refresh's cost is fixed in short tasks, so long ones refresh a few times as often.
+_SHORT_TASK_ROWS = 60_000
+_MAX_REFRESH_SPEEDUP = 5
+_REFRESHES_PER_CHECKPOINT = 16
+_REMEMBERED_NODES = 256
 
 
 class ModelKey(NamedTuple):
@@ -119,12 +124,37 @@ class BlockView:
             self._masks[bag, path] = mask
         return self._masks[bag, path]
 
-    def histograms(self, nodes: Sequence[Node]) -> np.ndarray:
-        """Return this block's share of the histogram of each node."""
+    def histograms(self, nodes: Sequence[Node], n_counted: int | None = None) -> np.ndarray:
+        """Return this block's share of each node's histogram; see :meth:`Layout.sums`."""
         members = [np.flatnonzero(self.mask(*node)) for node in nodes]
-        rows = np.concatenate(members)
-        codes = self.codes.T.take(rows, axis=1).T
-        return self.layout.sums(codes, list(map(len, members)), *self.derivatives(rows, codes))
+        rows, sizes = np.concatenate(members), list(map(len, members))
+        codes = self.codes if sizes == [len(self.codes)] else self.codes.T.take(rows, axis=1).T
+        return self.layout.sums(codes, sizes, *self.derivatives(rows, codes), n_counted)
+
+
+class RowCounts:
+    """The row counts of one model's recent nodes. Unlike the gradients, no tree changes them."""
+
+    def __init__(self) -> None:
+        self._known: dict[Node, np.ndarray] = {}
+
+    def plan(self, nodes: Sequence[Node]) -> tuple[list[Node], int]:
+        """Return the distinct nodes, those whose rows must be counted first, and their number."""
+        uncounted = dict.fromkeys(node for node in nodes if node not in self._known)
+        return list(uncounted | dict.fromkeys(nodes)), len(uncounted)
+
+    def complete(self, nodes: Sequence[Node], sums: np.ndarray) -> np.ndarray:
+        """Return the nodes' histograms, given the sums that were taken as planned."""
+        planned, _ = self.plan(nodes)
+        for node, histogram in zip(planned, sums):
+            histogram[2] = self._known.pop(node, histogram[2])
+            self._known[node] = histogram[2].copy()
+        bags = {bag for bag, _ in nodes}
+        for age, node in enumerate(list(reversed(self._known))):
+            if age >= _REMEMBERED_NODES or node[0] not in bags:
+                del self._known[node]
+        places = {node: place for place, node in enumerate(planned)}
+        return sums[[places[node] for node in nodes]]
 
 
 # By fold, and then by the limit on the bins.
@@ -134,18 +164,14 @@ Layouts = Mapping[int, Mapping[int | None, Layout]]
 class BlockScanner:
     """Answers the requests of many models with one scan. Use it as a context manager."""
 
-    def __init__(self, rows: DataFrame, fold_sizes: Mapping[int, int], layouts: Layouts) -> None:
-        context = rows.sparkSession.sparkContext
+    def __init__(self, levels: DataFrame, fold_sizes: Mapping[int, int], layouts: Layouts) -> None:
+        context = levels.sparkSession.sparkContext
         shared_layouts = self._layouts = context.broadcast(layouts)
         n_rows = sum(fold_sizes.values())
         n_partitions = partition_count(context, n_rows)
         self.rows_per_task = n_rows // n_partitions
-
-        def pack(fold: int, matrix: np.ndarray) -> np.ndarray:
-            return np.hstack([each.pack(matrix) for each in shared_layouts.value[fold].values()])
-
         blocks = (
-            rows.select(FOLD, ROW_HASH, LABEL, coded_features(pack))
+            levels.mapInArrow(lambda batches: _coded(batches, shared_layouts.value), _CODED_SCHEMA)
             .repartitionById(n_partitions, _partition_of(fold_sizes, n_partitions))
             .sortWithinPartitions(FOLD, ROW_HASH)
             .mapInArrow(lambda batches: _to_blocks(batches, shared_layouts.value), "block binary")
@@ -154,6 +180,7 @@ class BlockScanner:
         self._trees_in_margins: dict[ModelKey, int] = defaultdict(int)
         self._trees_reapplied = 0.0
         self._n_refreshes = 0
+        self._counts: dict[ModelKey, RowCounts] = defaultdict(RowCounts)
 
     def __enter__(self) -> "BlockScanner":
         return self
@@ -168,22 +195,28 @@ class BlockScanner:
         """Sum the histograms of each model's nodes over its fold, given its trees so far."""
         outdated = self._refresh_if_due({key: trees[key] for key in requests})
         layouts = self._layouts
-        work = [(key, request, self._lacking(key, trees[key])) for key, request in requests.items()]
+        work = [
+            (key, self._counts[key].plan(nodes), self._lacking(key, trees[key]))
+            for key, nodes in requests.items()
+        ]
 
         def answer(partition: int, blocks: Iterable[Block]) -> Iterable:
             prepare_worker()
             sums = {}
             for block in blocks:
-                for number, (key, request, lacking) in enumerate(work):
+                for number, (key, plan, lacking) in enumerate(work):
                     if key.fold == block.fold:
-                        share = _view(block, key, layouts.value, lacking).histograms(request)
+                        share = _view(block, key, layouts.value, lacking).histograms(*plan)
                         sums[number] = sums[number] + share if number in sums else share
             return [((number, partition), total) for number, total in sums.items()]
 
         totals = add_up(self._blocks.mapPartitionsWithIndex(answer))
         if outdated is not None:
             outdated.unpersist()
-        return {key: totals[number] for number, key in enumerate(requests)}
+        return {
+            key: self._counts[key].complete(nodes, totals[number])
+            for number, (key, nodes) in enumerate(requests.items())
+        }
 
     def _lacking(self, key: ModelKey, trees: Sequence[Tree]) -> Sequence[Tree]:
         return trees[self._trees_in_margins[key] :]
@@ -192,7 +225,8 @@ class BlockScanner:
         """Have the next scan cache current margins, and return the blocks that these replace."""
         lacking = {key: self._lacking(key, own) for key, own in trees.items()}
         self._trees_reapplied += sum(map(len, lacking.values())) / len({key.fold for key in trees})
-        if self._trees_reapplied < _TREES_PER_REFRESH:
+        speedup = min(1 + self.rows_per_task / _SHORT_TASK_ROWS, _MAX_REFRESH_SPEEDUP)
+        if self._trees_reapplied * speedup < _TREES_PER_REFRESH:
             return None
         layouts = self._layouts
 
@@ -221,6 +255,17 @@ def _partition_of(fold_sizes: Mapping[int, int], n_partitions: int) -> Column:
     return (start + width * uniform(ROW_HASH, "partition")).cast("int")
 
 
+def _coded(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
+    """Turn parcels of levels into rows of codes, once for each fold that a row serves."""
+    prepare_worker()
+    for block in (block for batch in batches for _, block in opened(batch)):
+        for fold, rows in block.members():
+            parts = [own.pack_bins(block.binned(rows, own.bins)) for own in layouts[fold].values()]
+            columns = {name: block.others[name].take(rows) for name in (ROW_HASH, LABEL)}
+            folds = np.full(len(rows), fold, np.int32)
+            yield pa.record_batch({FOLD: folds, **columns, "codes": to_binary(np.hstack(parts))})
+
+
 def _to_blocks(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches, _BLOCK_ROWS):
         row_hashes = batch[ROW_HASH].to_numpy().astype(np.uint32)

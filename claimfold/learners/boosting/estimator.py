@@ -5,9 +5,10 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfold.functions.columns import require_columns, select_columns
@@ -16,6 +17,7 @@ from claimfold.learners.boosting.blocks import BlockScanner, ModelKey, row_hash
 from claimfold.learners.boosting.exact import ExactTrainer, has_few_values
 from claimfold.learners.boosting.growth import Grower
 from claimfold.learners.boosting.histograms import Candidates, Layout
+from claimfold.learners.boosting.levels import LevelBlock, fit_level_bins, store_levels, summarize
 from claimfold.learners.boosting.model import BoostedTrees
 from claimfold.learners.boosting.settings import BoostingSettings
 from claimfold.learners.boosting.trees import Tree, shifted
@@ -33,6 +35,9 @@ _MIN_ROUNDS_PER_CHECK = 24
 _REHEARSED_ROUNDS = 2
 _MAX_REHEARSING_TASK_ROWS = 100_000
 _LEAST_CLAIM_RATE = 1e-12
+# Stand-ins for a null fold, beyond the range of real ones, and for a label other than 0 and 1.
+_NO_FOLD = 2**31
+_NO_LABEL = 2
 
 logger = logging.getLogger(__name__)
 
@@ -135,22 +140,18 @@ def fit_together(
     ship_package(dataset.sparkSession)
     if not booster.per_fold:
         dataset = dataset.withColumn(FOLD, F.lit(0))
+    label = F.col(booster.label)
     fitting = (in_role(dataset, FIT) if booster.stopping else dataset).select(
-        F.col(FOLD).cast("int"),
+        F.coalesce(F.col(FOLD).cast("int"), F.lit(_NO_FOLD)).alias(FOLD),
         row_hash(booster.key),
-        F.col(booster.label).alias(LABEL),
+        F.when(label == 1, 1).when(label == 0, 0).otherwise(_NO_LABEL).alias(LABEL),
         feature_vector(booster.features, booster.sentinel),
     )
-    values = count_values(fitting)
+    n_features = len(booster.features)
+    levels = store_levels(fitting, n_features, out_of_folds)
     if out_of_folds:
-        # Every row is counted once, in its own fold; only the counts are copied to the others.
-        values, fitting = (
-            in_role(fold_roles(each, out_of_folds), FIT) for each in (values, fitting)
-        )
-        sums = (F.sum(name).alias(name) for name in ("n", "claims", "others"))
-        values = values.groupBy(FOLD, "feature", "value").agg(*sums)
-    values = materialize(values)
-    folds = _fold_counts(values)
+        fitting = in_role(fold_roles(fitting, out_of_folds), FIT)
+    folds = _fold_counts(levels)
     base_margins = {
         ModelKey(fold, settings): _base_margin(counts, settings)
         for settings in variants
@@ -159,7 +160,7 @@ def fit_together(
     run = _Run(booster, select_columns(dataset, list(dict.fromkeys([*needed, FOLD]))), base_margins)
     if folds:
         fold_sizes = {fold: counts.n_rows for fold, counts in folds.items()}
-        with _trainer(fitting, values, fold_sizes, base_margins, len(booster.features)) as trainer:
+        with _trainer(fitting, levels, fold_sizes, base_margins, n_features) as trainer:
             run.train(trainer)
     return [replace(run.model(settings), per_fold=booster.per_fold) for settings in variants]
 
@@ -240,25 +241,30 @@ class _Trainers:
 @contextmanager
 def _trainer(
     fitting: DataFrame,
-    values: DataFrame,
+    levels: DataFrame,
     fold_sizes: Mapping[int, int],
     base_margins: Mapping[ModelKey, float],
     n_features: int,
 ) -> Iterator[Trainer]:
     """Train by histograms, or to the same trees by sorting where unbinned values are too many."""
-    trainers = {}
+    trainers, bins = {}, {}
     unbinned = {key: start for key, start in base_margins.items() if key.settings.max_bins is None}
-    if unbinned and not has_few_values(values):
-        trainers = dict.fromkeys(unbinned, ExactTrainer(fitting, unbinned, n_features))
+    if unbinned:
+        values = materialize(count_values(fitting))
+        if has_few_values(values):
+            bins = fit_bins(values, [None])
+        else:
+            trainers = dict.fromkeys(unbinned, ExactTrainer(fitting, unbinned, n_features))
     binned = [key for key in base_margins if key not in trainers]
     if not binned:
         yield _Trainers(trainers)
         return
     limits = {key.settings.max_bins for key in binned}
-    bins = fit_bins(values, limits)
+    if bounded := limits - {None}:
+        bins |= fit_level_bins(levels, max(n_features, 1), max(fold_sizes.values()), bounded)
     candidates = {name: Candidates(each) for name, each in bins.items()}
     layouts = {fold: {limit: Layout(bins[fold, limit]) for limit in limits} for fold in fold_sizes}
-    with BlockScanner(fitting, fold_sizes, layouts) as scanner:
+    with BlockScanner(levels, fold_sizes, layouts) as scanner:
         growers = {
             key: Grower(
                 key, candidates[key.fold, key.settings.max_bins], _n_rehearsed(key, scanner)
@@ -278,20 +284,27 @@ def _n_rehearsed(key: ModelKey, scanner: BlockScanner) -> int:
     return _REHEARSED_ROUNDS * (1 if key.settings.max_depth else 2)
 
 
-def _fold_counts(values: DataFrame) -> dict[int, Row]:
-    # Any one feature counts every row once.
-    counts = values.where("feature = 0").groupBy(FOLD).agg(
-        F.sum("n").alias("n_rows"),
-        F.sum("claims").alias("n_claims"),
-        F.sum("others").alias("n_others"),
-    )
-    folds = {row[FOLD]: row for row in counts.collect()}
-    if None in folds or any(row.n_claims + row.n_others < row.n_rows for row in folds.values()):
+class _FoldCounts(NamedTuple):
+    n_rows: int
+    n_others: int
+    n_claims: int
+    n_unlabelled: int
+
+
+def _fold_counts(levels: DataFrame) -> dict[int, _FoldCounts]:
+    def by_label(block: LevelBlock) -> Iterator[tuple[int, np.ndarray]]:
+        labels = block.others[LABEL].to_numpy()
+        for fold, rows in block.members():
+            yield fold, np.append(len(rows), np.bincount(labels[rows], minlength=_NO_LABEL + 1))
+
+    sums = summarize(levels, by_label, lambda _, parts: sum(parts).tolist())
+    folds = {fold: _FoldCounts(*sums[fold]) for fold in sorted(sums)}
+    if _NO_FOLD in folds or any(counts.n_unlabelled for counts in folds.values()):
         raise ValueError("Every fitting row needs a fold and a label of 0 or 1.")
-    return dict(sorted(folds.items()))
+    return folds
 
 
-def _base_margin(counts: Row, settings: BoostingSettings) -> float:
+def _base_margin(counts: _FoldCounts, settings: BoostingSettings) -> float:
     """Return the log odds of the weighted claim rate."""
     claims = settings.claim_weight * counts.n_claims
     rate = min(max(claims / (claims + counts.n_others), _LEAST_CLAIM_RATE), 1 - _LEAST_CLAIM_RATE)

@@ -37,11 +37,15 @@ class Layout:
 
     def pack(self, matrix: np.ndarray) -> np.ndarray:
         """Return the codes of a matrix of rows by features, as bytes."""
-        codes = np.empty((len(matrix), len(self._bundles)), self._code_type)
-        for place, bundle in enumerate(self._bundles):
-            digits = [self.bins[feature].assign(matrix[:, feature]) for feature in bundle]
-            codes[:, place] = np.ravel_multi_index(digits, self._shape(bundle))
-        return codes.view(np.uint8)
+        return self.pack_bins([bins.assign(values) for bins, values in zip(self.bins, matrix.T)])
+
+    def pack_bins(self, numbers: Sequence[np.ndarray]) -> np.ndarray:
+        """Return the codes of rows that are given by their bins in each feature, as bytes."""
+        codes = np.zeros((len(self._bundles), len(numbers[0])), self._code_type)
+        for feature, (place, stride) in self._places.items():
+            if self.bins[feature].size > 1:
+                codes[place] += numbers[feature].astype(self._code_type) * stride
+        return codes.T.copy().view(np.uint8)
 
     def unpack(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the codes at the start of each row of bytes, and the bytes that follow."""
@@ -82,20 +86,25 @@ class Layout:
         node_sizes: Sequence[int],
         gradients: np.ndarray,
         hessians: np.ndarray,
+        n_counted: int | None = None,
     ) -> np.ndarray:
-        """Return one histogram for each node, given their rows and derivatives node after node."""
+        """Return one histogram for each node, given their rows and derivatives node after node.
+
+        With ``n_counted``, only so many of the first nodes get row counts, and the others zeros.
+        """
         n_nodes, width = len(node_sizes), max(self._n_codes)
-        firsts = (np.arange(n_nodes) * width).repeat(node_sizes)
-        cells = np.empty_like(firsts)
+        firsts = np.arange(0, n_nodes * width, width, np.min_scalar_type(n_nodes * width))
+        firsts, cells = firsts.repeat(node_sizes), np.empty(len(codes), np.intp)
+        counted = cells[: sum(node_sizes[:n_counted])]
         # As one complex number, a gradient and its hessian are added in a single step.
         pairs = np.empty(len(codes), complex)
         pairs.real, pairs.imag = gradients, hessians
         sums = np.zeros((len(self._bundles), n_nodes * width), complex)
         counts = np.empty(sums.shape)
         for place, column in enumerate(codes.T):
-            np.add(firsts, column, out=cells)
+            cells[:] = firsts + column if n_nodes > 1 else column
             np.add.at(sums[place], cells, pairs)
-            counts[place] = np.bincount(cells, minlength=n_nodes * width)
+            counts[place] = np.bincount(counted, minlength=n_nodes * width)
         by_code = np.stack([sums.real, sums.imag, counts], axis=1).reshape(len(sums), -1, width)
         by_bin = [
             part[:, :n_codes] if spread is None else part[:, :n_codes] @ spread
