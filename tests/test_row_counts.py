@@ -1,8 +1,12 @@
 """Scans count the rows of a node only where that tells them something new."""
 
 import numpy as np
+import pytest
 
-from claimfold.learners.boosting.blocks import RowCounts
+from claimfold.learners.binning import FeatureBins
+from claimfold.learners.boosting import BoostingSettings
+from claimfold.learners.boosting.blocks import Block, BlockView, ModelKey, RowCounts
+from claimfold.learners.boosting.histograms import Layout
 from claimfold.learners.boosting.trees import Split
 
 ROOT = 1, ()
@@ -17,3 +21,20 @@ def test_a_node_is_counted_once_while_its_bag_is_in_use():
     assert found[:, :, 0].tolist() == [[3, 5, 9], [1, 2, 4], [3, 5, 9]]
     counts.complete([(3, ())], np.zeros((1, 3, 1)))
     assert counts.plan([ROOT]) == ([ROOT], 1)
+
+
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        (BoostingSettings(min_leaf_hessian=6), [0, 0]),
+        (BoostingSettings(min_leaf_hessian=6, min_leaf_rows=2), [1, 2]),
+        (BoostingSettings(min_leaf_hessian=6, second_order=False), [1, 2]),
+        (BoostingSettings(), [1, 2]),
+    ],
+)
+def test_rows_are_counted_only_where_counts_can_decide_a_split(settings, expected):
+    layout = Layout([FeatureBins(np.arange(2.0), False)])
+    codes, _ = layout.unpack(layout.pack(np.array([[0.0], [1.0], [1.0]])))
+    block = Block(0, np.arange(3), np.array([True, False, False]), {255: codes}, {})
+    (histogram,) = BlockView(block, ModelKey(0, settings), layout, []).histograms([ROOT])
+    assert histogram.tolist() == [[-0.5, 1], [0.25, 0.5], expected]
