@@ -1,11 +1,30 @@
-"""How many tasks a scan gets."""
+"""How many tasks a scan gets, and how evenly they are loaded."""
 
 from types import SimpleNamespace
 
-from claimfold.learners.boosting.blocks import partition_count
+from claimfold.learners.boosting import Booster, BoostingSettings, estimator
+from claimfold.learners.boosting.blocks import BlockScanner, partition_count
 
 
 def test_large_scans_run_in_full_waves():
     context = SimpleNamespace(defaultParallelism=12)
     sizes = 100, 20_000, 48_000_000, 60_000_000, 100_000_000
     assert [partition_count(context, n_rows) for n_rows in sizes] == [2, 5, 12, 24, 36]
+
+
+def test_folds_sum_their_roots_in_the_same_scans(spark, monkeypatch):
+    monkeypatch.setattr(estimator, "_MIN_LOCKSTEP_TASK_ROWS", 0)
+    scan, depths = BlockScanner.scan, []
+
+    def recorded(scanner, requests, trees):
+        depths.append({key.fold: len(nodes[0][1]) for key, nodes in requests.items()})
+        return scan(scanner, requests, trees)
+
+    monkeypatch.setattr(BlockScanner, "scan", recorded)
+    # Fold 0 has no claims, so each of its trees is a single leaf.
+    rows = spark.range(600, numPartitions=2).selectExpr(
+        "id", "int(id % 2) AS fold", "id % 7 AS x", "int(fold = 1 AND x > 3) AS target"
+    )
+    model = Booster(["x"], BoostingSettings(rounds=3, max_depth=4), per_fold=True).fit(rows)
+    assert depths == [{0: 0, 1: 0}, {1: 1}] * 3
+    assert list(map(len, model.trees.values())) == [3, 3]
